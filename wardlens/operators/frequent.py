@@ -1,0 +1,60 @@
+"""Heavy hitters in one pass, without shuffling the long tail."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_BLOCK_ROWS = 1_000_000
+
+
+def frequent_values(
+    rows: DataFrame, group: str, value: str, share: float, error: float
+) -> DataFrame:
+    """Find the texts that make up at least `share` of their group's rows; neither may be null.
+
+    Each block of rows reports only the values above `error` of the block, at most 1 / `error` of
+    them. An `estimate` is therefore never too high, and too low by at most `error` times the
+    group's exact `total`. All values of the asked share appear, and none under `share - error`.
+    """
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({group: pa.string(), value: pa.string(), "count_all": pa.int64()})
+        for block in _blocks(batches):
+            grouped = block.group_by([group, value], use_threads=False)
+            counts = grouped.aggregate([([], "count_all")])
+            for name in counts[group].unique().to_pylist():
+                own = counts.filter(pc.equal(counts[group], name))
+                size = pc.sum(own["count_all"]).as_py()
+                common = own.filter(pc.greater(own["count_all"], error * size)).to_pylist()
+                total = {group: name, value: None, "count_all": size}
+                yield pa.RecordBatch.from_pylist([*common, total], schema)
+
+    tallies = (
+        rows.select(group, value)
+        .mapInArrow(summarise, f"{group} string, {value} string, count_all bigint")
+        .groupBy(group, value)
+        .agg(F.sum("count_all").alias("estimate"))
+    )
+    total = f"max(CASE WHEN {value} IS NULL THEN estimate END) OVER (PARTITION BY {group})"
+    return tallies.withColumn("total", F.expr(total)).where(
+        F.isnotnull(value) & (F.col("estimate") >= (share - error) * F.col("total"))
+    )
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, held_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_rows += batch.num_rows
+        if held_rows >= _BLOCK_ROWS:
+            yield pa.Table.from_batches(held)
+            held, held_rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
