@@ -15,9 +15,11 @@ def to_number(column: str) -> Column:
     """Parse a text column as finite doubles; anything else becomes null."""
     text = identifier(column)
     number = f"try_cast({text} AS DOUBLE)"
+    # Words such as "Not Available" sort after all numbers, so they never reach the pattern.
+    decimal = f"{text} < ':' AND {text} RLIKE r'{DECIMAL_TEXT}'"
     # Text of up to four characters cannot overflow, and adding zero turns -0 into 0.
     finite = f"octet_length({text}) <= 4 OR abs({number}) < double('inf')"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{DECIMAL_TEXT}' AND ({finite}) THEN {number} + 0 END")
+    return F.expr(f"CASE WHEN {decimal} AND ({finite}) THEN {number} + 0 END")
 
 
 def to_long(column: str) -> Column:

@@ -14,16 +14,18 @@ NOT_AVAILABLE = "Not Available"
 
 def strip(text: Column | str) -> Column:
     """Remove outer white space of any kind; `trim` removes only the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = _column(text)
+    return F.when(_has_visible_ends(text), text).otherwise(_trimmed(text))
 
 
 def title_case(text: Column | str) -> Column:
     """Start every run of letters in upper case and continue it in lower case.
 
-    `initcap` starts a word only after a space, so each run is lent one for the call.
+    `initcap` starts a word only after a space, so a run that follows anything else is lent one.
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    by_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(_column(text).rlike(r"[^ \p{L}]\p{L}"), by_runs).otherwise(F.initcap(text))
 
 
 def tidy(text: Column | str) -> Column:
@@ -33,8 +35,10 @@ def tidy(text: Column | str) -> Column:
 
 def padded_id(text: Column | str) -> Column:
     """Strip a hospital id and give it back its leading zeros. Longer ids are never cut."""
-    stripped = strip(text)
-    return F.lpad(stripped, F.greatest(F.length(stripped), F.lit(ID_WIDTH)), "0")
+    text = _column(text)
+    stripped = _trimmed(text)
+    padded = F.lpad(stripped, F.greatest(F.length(stripped), F.lit(ID_WIDTH)), "0")
+    return F.when((F.length(text) >= ID_WIDTH) & _has_visible_ends(text), text).otherwise(padded)
 
 
 def contains_ignoring_case(text: Column | str, part: str) -> Column:
@@ -50,3 +54,16 @@ def normalised_name(header_field: Column) -> Column:
 def letters_and_digits(text: Column | str) -> Column:
     """Lower-case a name and drop its spacing and punctuation. Accents stay."""
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", "")
+
+
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def _has_visible_ends(text: Column) -> Column:
+    """Whether a text starts and ends in visible ASCII, which is far cheaper to see than to trim."""
+    return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
