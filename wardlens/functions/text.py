@@ -1,44 +1,48 @@
-"""Text cleaning."""
+"""Text cleaning.
+
+Most values need no repair, so a comparison or a short search first lets those pass the patterns.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every Unicode white-space character, the no-break ones included. The last is U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+from wardlens.functions.quoting import identifier
+
 ID_WIDTH = 6
 # What an id of nothing but white space becomes once it is padded.
 BLANK_ID = "0" * ID_WIDTH
 # How the releases spell a withheld value.
 NOT_AVAILABLE = "Not Available"
 
+# Unicode white space, the no-break kinds included, and the four ASCII separator controls.
+_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_OUTER_SPACE = rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
 
-def strip(text: Column | str) -> Column:
+
+def strip(column: str) -> Column:
     """Remove outer white space of any kind; `trim` removes only the plain space."""
-    text = _column(text)
-    return F.when(_has_visible_ends(text), text).otherwise(_trimmed(text))
+    text = identifier(column)
+    return F.expr(f"if({_has_visible_ends(text)}, {text}, {_stripped(text)})")
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(column: str) -> Column:
     """Start every run of letters in upper case and continue it in lower case.
 
     `initcap` starts a word only after a space, so a run that follows anything else is lent one.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    by_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    return F.when(_column(text).rlike(r"[^ \p{L}]\p{L}"), by_runs).otherwise(F.initcap(text))
-
+    text = identifier(column)
+    spaced = rf"regexp_replace({text}, r'\pL+', ' $0')"
+    by_runs = rf"regexp_replace(initcap({spaced}), r' (?=\pL)', '')"
+    return F.expr(rf"if({text} RLIKE r'[^ \pL]\pL', {by_runs}, initcap({text}))")
 
-def tidy(text: Column | str) -> Column:
-    """Strip and title-case a name or a place."""
-    return title_case(strip(text))
 
-
-def padded_id(text: Column | str) -> Column:
+def padded_id(column: str) -> Column:
     """Strip a hospital id and give it back its leading zeros. Longer ids are never cut."""
-    text = _column(text)
-    stripped = _trimmed(text)
-    padded = F.lpad(stripped, F.greatest(F.length(stripped), F.lit(ID_WIDTH)), "0")
-    return F.when((F.length(text) >= ID_WIDTH) & _has_visible_ends(text), text).otherwise(padded)
+    text = identifier(column)
+    stripped = _stripped(text)
+    padded = f"lpad({stripped}, greatest(length({stripped}), {ID_WIDTH}), '0')"
+    complete = f"length({text}) >= {ID_WIDTH} AND {_has_visible_ends(text)}"
+    return F.expr(f"if({complete}, {text}, {padded})")
 
 
 def contains_ignoring_case(text: Column | str, part: str) -> Column:
@@ -48,22 +52,18 @@ def contains_ignoring_case(text: Column | str, part: str) -> Column:
 
 def normalised_name(header_field: Column) -> Column:
     """Turn a header field such as ` City/Town` into a column name such as `city_town`."""
-    return F.translate(F.lower(strip(header_field)), " /", "__")
+    return F.translate(F.lower(F.regexp_replace(header_field, _OUTER_SPACE, "")), " /", "__")
 
 
 def letters_and_digits(text: Column | str) -> Column:
     """Lower-case a name and drop its spacing and punctuation. Accents stay."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", "")
-
-
-def _column(text: Column | str) -> Column:
-    return F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(F.lower(text), r"[^\pL\p{Nd}]+", "")
 
 
-def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def _stripped(text: str) -> str:
+    return f"regexp_replace({text}, r'{_OUTER_SPACE}', '')"
 
 
-def _has_visible_ends(text: Column) -> Column:
-    """Whether a text starts and ends in visible ASCII, which is far cheaper to see than to trim."""
-    return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+def _has_visible_ends(text: str) -> str:
+    last = f"substr({text}, -1)"
+    return f"{text} >= '!' AND {text} < '~' AND {last} >= '!' AND {last} < '~'"

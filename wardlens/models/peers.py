@@ -43,8 +43,7 @@ def peer_clusters(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> Data
     """
     centres = [list(row) for row in profiles.select(PROFILE_COLUMNS).distinct().take(clusters + 1)]
     if len(centres) > clusters:
-        points = profiles.select(array_to_vector(F.array(*PROFILE_COLUMNS)).alias("features"))
-        centres = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points).clusterCenters()
+        centres = _fitted_centres(profiles, clusters, seed)
     assigned = _assigned(profiles, centres or [np.zeros(len(PROFILE_COLUMNS))])
     groups = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"),
@@ -57,7 +56,23 @@ def peer_clusters(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> Data
     )
 
 
+def _fitted_centres(profiles: DataFrame, clusters: int, seed: int) -> list[Point]:
+    """Centres that all have members: the farthest point replaces any that k-means leaves idle."""
+    points = profiles.select(array_to_vector(F.array(*PROFILE_COLUMNS)).alias("features"))
+    centres = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points).clusterCenters()
+    for _ in range(clusters):
+        assigned = _assigned(profiles, centres)
+        in_use = sorted(assigned.select("cluster_id").distinct().collect())
+        if len(in_use) == clusters:
+            break
+        farthest = assigned.orderBy(F.array_min("gaps").desc(), "hospital_id").first()
+        centres = [centres[row.cluster_id] for row in in_use]
+        centres.append([farthest[name] for name in PROFILE_COLUMNS])
+    return centres
+
+
 def _assigned(profiles: DataFrame, centres: Sequence[Point]) -> DataFrame:
+    """Add `gaps`, the squared distances to the centres, and the nearest one's `cluster_id`."""
     gaps = ", ".join(
         " + ".join(f"pow({name} - {float(x)!r}D, 2)" for name, x in zip(PROFILE_COLUMNS, centre))
         for centre in centres

@@ -16,13 +16,13 @@ from wardlens.datasets import (
 from wardlens.functions.numbers import to_number
 from wardlens.functions.quoting import identifier, literal
 from wardlens.functions.ratings import BETTER_THAN_NATION, WORSE_THAN_NATION
-from wardlens.functions.text import BLANK_ID, NOT_AVAILABLE, padded_id, strip, tidy
+from wardlens.functions.text import BLANK_ID, NOT_AVAILABLE, padded_id, strip
 from wardlens.operators.columns import union_by_name
 from wardlens.operators.dedupe import first_values
 from wardlens.operators.snapshots import latest_date
 from wardlens.plans.ingest import ORIGIN_COLUMNS
 from wardlens.plans.measures import MEASURE_KEY
-from wardlens.plans.silver import TYPE_WITHHELD, latest_hospitals, measure_key
+from wardlens.plans.silver import TYPE_WITHHELD, measure_key, newest_per_hospital, with_tidy_names
 from wardlens.sources.scratch import materialize
 
 _NUMERIC_COLUMNS = {*COUNT_COLUMNS, *(name for dataset in DATASETS for name in dataset.numbers)}
@@ -175,14 +175,14 @@ def recover_missing_ids(bronze: Mapping[Dataset, DataFrame], history: DataFrame)
             f"'{dataset.extract_name}' AS table_name",
             *origin,
             "facility_id",
-            "facility_name",
-            "city_town",
+            "facility_name AS hospital_name",
+            "city_town AS city",
         )
         for dataset, table in bronze.items()
     )
+    unidentified = rows.where(F.isnull("facility_id") | (strip("facility_id") == ""))
     return (
-        rows.where(F.isnull("facility_id") | (strip("facility_id") == ""))
-        .withColumns({"hospital_name": tidy("facility_name"), "city": tidy("city_town")})
+        with_tidy_names(unidentified, ["hospital_name", "city"])
         .join(materialize(candidates, "candidates"), clue, "left")
         .selectExpr(
             "table_name",
@@ -200,7 +200,7 @@ def rating_audit(dimension: DataFrame, ratings: DataFrame) -> DataFrame:
         .groupBy("hospital_id")
         .agg(F.count("*").alias("rating_rows"), F.max("has_overall_rating").alias("rated"))
     )
-    last_known = latest_hospitals(ratings.where("has_overall_rating")).selectExpr(
+    last_known = newest_per_hospital(ratings.where("has_overall_rating")).selectExpr(
         "hospital_id", "hospital_overall_rating AS last_rating", "snapshot_date AS last_rated_date"
     )
     status = (

@@ -29,7 +29,7 @@ def merge_latest_hospitals(table: Table, bronze: DataFrame) -> DataFrame:
 
     Returns `hospital_id`, `action` and `previous_source_row` of the hospitals that changed.
     """
-    incoming = as_silver(silver.latest_hospitals(silver.hospital_history(bronze)))
+    incoming = as_silver(silver.latest_hospitals(bronze))
     compared = ["snapshot_date", "source_row"]
     changes = merge(table, incoming, ["hospital_id"], compared, _NEWER_LISTING)
     return changes.select("hospital_id", _action(), "previous_source_row")

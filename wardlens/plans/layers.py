@@ -73,7 +73,7 @@ def silver_rows(name: str, bronze: DataFrame) -> DataFrame:
     if name == datasets.HOSPITAL_HISTORY:
         return silver.hospital_history(bronze)
     if name == datasets.HOSPITAL_LATEST:
-        return silver.latest_hospitals(silver.hospital_history(bronze))
+        return silver.latest_hospitals(bronze)
     return silver.clean_measures(bronze, SILVER_SOURCES[name])
 
 

@@ -20,19 +20,24 @@ MEASURE_KEY = ["domain", "hospital_id", "measure_id", "snapshot_date"]
 LONG_FACT_COLUMNS = [*MEASURE_KEY, "score", "case_count", "source_row"]
 
 
-def stack(typed: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Stack typed or silver measure tables, leaving out the rows without a hospital.
+def stack(cleaned: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Stack silver measure tables, leaving out the rows without a hospital.
 
     Beside `LONG_FACT_COLUMNS` the result has `stars`, a patient survey's star rating, and the
     flags `worse` and `better`, set where the comparison with the nation is worded exactly so.
     """
-    frames = (_long_form(rows, dataset) for dataset, rows in typed.items())
-    return union_by_name(frames).where("hospital_id IS NOT NULL")
+    return union_by_name(
+        _long_form(rows.where("hospital_id IS NOT NULL"), dataset)
+        for dataset, rows in cleaned.items()
+    )
 
 
 def reported(bronze: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Bronze measure tables or streams in long form, with their repeats."""
-    return stack({dataset: typed_measures(rows, dataset) for dataset, rows in bronze.items()})
+    """Bronze measure tables or streams in the form that `stack` gives, but with their repeats."""
+    return union_by_name(
+        _long_form(typed_measures(rows.where("facility_id IS NOT NULL"), dataset), dataset)
+        for dataset, rows in bronze.items()
+    )
 
 
 def first_reports(long_rows: DataFrame) -> DataFrame:

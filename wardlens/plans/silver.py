@@ -1,12 +1,14 @@
 """Cleaning: from bronze text to typed silver rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.datasets import HOSPITALS, Dataset
 from wardlens.functions.numbers import to_number
 from wardlens.functions.ratings import is_rating_eligible
-from wardlens.functions.text import NOT_AVAILABLE, padded_id, strip, tidy
+from wardlens.functions.text import NOT_AVAILABLE, padded_id, strip, title_case
 from wardlens.operators.columns import rename, require_columns, with_absent_as_null
 from wardlens.operators.dedupe import first_per_key
 
@@ -41,13 +43,35 @@ def hospital_history(bronze: DataFrame) -> DataFrame:
 
     Repeated rows all stay. Only rows whose type is withheld go; a null type is not withheld.
     """
+    return with_tidy_names(_typed_hospitals(bronze))
+
+
+def latest_hospitals(bronze: DataFrame) -> DataFrame:
+    """Each hospital's newest row of the history, whole.
+
+    Title-casing is the costly step, so it is left until the rows have been chosen.
+    """
+    return with_tidy_names(newest_per_hospital(_typed_hospitals(bronze)))
+
+
+def newest_per_hospital(rows: DataFrame) -> DataFrame:
+    """The row of each hospital's greatest snapshot; of several there, the first in the source."""
+    return first_per_key(rows, ["hospital_id"], [F.desc("snapshot_date"), "source_row"])
+
+
+def with_tidy_names(rows: DataFrame, names: Sequence[str] = TITLE_CASED) -> DataFrame:
+    """Strip and title-case names and places."""
+    stripped = rows.withColumns({name: strip(name) for name in names})
+    return stripped.withColumns({name: title_case(name) for name in names})
+
+
+def _typed_hospitals(bronze: DataFrame) -> DataFrame:
     return (
         conform(bronze, HOSPITALS)
         .where(f"NOT ({TYPE_WITHHELD})")
         .withColumns(
             {
                 "hospital_id": padded_id("hospital_id"),
-                **{name: tidy(name) for name in TITLE_CASED},
                 "hospital_overall_rating": to_number("hospital_overall_rating"),
                 "rating_eligible": is_rating_eligible(F.col("hospital_type")),
             }
@@ -56,11 +80,6 @@ def hospital_history(bronze: DataFrame) -> DataFrame:
     )
 
 
-def latest_hospitals(history: DataFrame) -> DataFrame:
-    """Each hospital's newest row of the history, whole; of equally new rows the first."""
-    return first_per_key(history, ["hospital_id"], [F.desc("snapshot_date"), "source_row"])
-
-
 def measure_key(dataset: Dataset) -> list[str]:
     """The columns by which a silver measure table is unique."""
     return ["hospital_id", dataset.measure_column, "snapshot_date"]

@@ -13,7 +13,7 @@ def dim_hospital_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a slowly changing dimension: one row per period of an unchanged description."""
     versions = history.hospital_versions(Inputs(spark, data_dir, HOSPITALS).history)
     table = new_layer(spark, "gold").table("dim_hospital_versions")
-    return table.overwrite(as_gold(versions)).read().selectExpr(*versions.columns)
+    return table.overwrite(as_gold(versions)).read().drop("created_at")
 
 
 def hospital_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def scorecard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir, HOSPITALS, SURVEYS, *QUALITY_DATASETS)
     scorecards = history.past_scorecards(inputs.history, inputs.quality, inputs.satisfaction)
     table = new_layer(spark, "gold").table("scorecard_history", Layout(("scorecard_date",)))
-    return table.overwrite(as_gold(scorecards)).read().selectExpr(*scorecards.columns)
+    return table.overwrite(as_gold(scorecards)).read().drop("created_at")
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def gold_quality_refresh(
     table = layers.gold_table(new_layer(spark, "gold"), datasets.FACT_QUALITY)
     table.overwrite(layers.as_gold(base))
     touched = incremental.refresh_quality_fact(table, inputs.reported, measures.reported(later))
-    refreshed = table.read().selectExpr(*base.columns).join(touched, HOSPITAL_SNAPSHOT, "left")
+    refreshed = table.read().drop("created_at").join(touched, HOSPITAL_SNAPSHOT, "left")
     return refreshed.fillna({"action": "kept"})
 
 

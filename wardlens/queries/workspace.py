@@ -26,7 +26,7 @@ class Inputs:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return gold.hospital_dimension(silver.latest_hospitals(self.history))
+        return gold.hospital_dimension(silver.latest_hospitals(self.bronze[datasets.HOSPITALS]))
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -68,7 +68,7 @@ def new_layer(spark: SparkSession, label: str) -> Layer:
 def store_gold(layer: Layer, name: str, rows: DataFrame) -> DataFrame:
     """Overwrite a gold table and read its rows back, without their time stamp."""
     table = layers.gold_table(layer, name).overwrite(layers.as_gold(rows))
-    return table.read().selectExpr(*rows.columns)
+    return table.read().drop("created_at")
 
 
 def store_star_schema(layer: Layer, inputs: Inputs) -> None:

@@ -13,6 +13,13 @@ from wardlens.sources.tables import Layer, Layout, MissingTableError, Table
 
 # Each load writes partitions of its own, so adding files to a snapshot rewrites nothing.
 BY_SNAPSHOT_AND_LOAD = Layout(partition_by=("snapshot_date", "load_no"))
+# The columns by which loaded records are ordered: the file, then the place in it.
+RECORD_ORDER_SCHEMA = "file_path string, record_no bigint"
+
+
+def with_source_row(records: DataFrame) -> DataFrame:
+    """Give loaded records the `source_row` that decides which of several repeats came first."""
+    return records.withColumn("source_row", F.struct("file_path", "record_no"))
 
 
 class BronzeLayer(Layer):
@@ -46,7 +53,7 @@ class BronzeLayer(Layer):
         """All snapshots of a dataset as one table, with a `source_row` that orders repeats."""
         table = self.table(dataset.bronze_table)
         if table.exists():
-            return table.read().withColumn("source_row", F.struct("file_path", "record_no"))
+            return with_source_row(table.read())
         path = self.path_of(dataset)
         rows = self.spark.read.parquet(path, mergeSchema=path == table.path)
         if "source_row" not in rows.columns:

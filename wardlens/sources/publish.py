@@ -6,7 +6,7 @@ Locations are paths or URIs that both Spark and `pyarrow.fs` can open: a shared
 
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 from uuid import uuid4
 
@@ -27,40 +27,40 @@ ship_with_tasks(__name__)
 _CHUNK_BYTES = 8 * 2**20
 _TABLE = ["layer", "table_name"]
 _LISTING = "layer string, table_name string, relative_path string"
-OTHER_BUILD = "the target holds files of another build of this table; publish to a new target"
+OTHER_BUILD = "the target holds files of another build of this table"
+
+# A file system, and a folder on it.
+_Place = tuple[arrow_fs.FileSystem, str]
 
 
 def publish(
-    spark: SparkSession, layers: Mapping[str, str], targets: Mapping[str, str]
+    spark: SparkSession,
+    layers: Mapping[str, str],
+    targets: Mapping[str, str],
+    supersede: bool = False,
 ) -> DataFrame:
     """Copy every Parquet file of each layer to `<its target>/<layer name>/<relative path>`.
 
     Returns one row per file, with its `error` if it failed; a failed file stops no other.
-    Publishing again writes the same names, so it doubles nothing. Nothing is ever removed from a
-    target. A rebuilt table has new file names, and is refused where its former files still lie.
+    Publishing again writes the same names, so it doubles nothing.
+
+    A rebuilt table has new file names, so it is refused where its former files still lie. With
+    `supersede` those are first archived under the target's `_superseded`. Nothing is deleted.
     """
     roots = {layer: _qualified(spark, location) for layer, location in layers.items()}
     destinations = {layer: _qualified(spark, f"{targets[layer]}/{layer}") for layer in layers}
     stored = _parquet_files(spark, roots)
-    foreign = _parquet_files(spark, destinations).join(stored, ["layer", "relative_path"], "anti")
-    refused = foreign.select(_TABLE).distinct().withColumn("error", F.lit(OTHER_BUILD))
-    files = stored.join(refused, _TABLE, "left")
-
-    def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connect = cache(_connect)
-        for batch in batches:
-            entries = batch.to_pylist()
-            for entry in entries:
-                layer, path = entry["layer"], entry["relative_path"]
-                try:
-                    if entry["error"] is None:
-                        _copy(connect(roots[layer]), connect(destinations[layer]), path)
-                except (OSError, pa.ArrowException) as error:
-                    entry["error"] = str(error)
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "relative_path")
-    receipts = materialize(spread.mapInArrow(copy_files, f"{_LISTING}, error string"), "receipts")
+    former = (
+        _parquet_files(spark, destinations)
+        .join(stored.select(_TABLE).distinct(), _TABLE, "left_semi")
+        .join(stored, ["layer", "relative_path"], "left_anti")
+    )
+    if supersede:
+        archives = {name: f"{root}/_superseded/{uuid4().hex}" for name, root in destinations.items()}
+        pending = former.withColumn("error", F.lit(None).cast("string"))
+        former = _transfer(pending, _archive, destinations, archives).where("error IS NOT NULL")
+    refused = former.select(_TABLE).distinct().withColumn("error", F.lit(OTHER_BUILD))
+    receipts = _transfer(stored.join(refused, _TABLE, "left"), _copy, roots, destinations)
     _report(receipts, list(layers))
     return receipts
 
@@ -140,15 +140,39 @@ def _parquet_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
     return union_by_name(listings)
 
 
-def _connect(root: str) -> tuple[arrow_fs.FileSystem, str]:
+def _transfer(
+    files: DataFrame,
+    action: Callable[[_Place, _Place, str], None],
+    sources: Mapping[str, str],
+    targets: Mapping[str, str],
+) -> DataFrame:
+    """Run an action on the executors for each file without an `error`, and note how it went."""
+
+    def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connect = cache(_connect)
+        for batch in batches:
+            entries = batch.to_pylist()
+            for entry in entries:
+                layer, path = entry["layer"], entry["relative_path"]
+                try:
+                    if entry["error"] is None:
+                        action(connect(sources[layer]), connect(targets[layer]), path)
+                except (OSError, pa.ArrowException) as error:
+                    entry["error"] = str(error)
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    spread = files.select(*_TABLE, "relative_path", "error").repartition(tasks, "relative_path")
+    return materialize(spread.mapInArrow(transfer, f"{_LISTING}, error string"), "receipts")
+
+
+def _connect(root: str) -> _Place:
     if root.startswith("file:"):
         return arrow_fs.LocalFileSystem(), root.removeprefix("file:")
     return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
 
 
-def _copy(
-    source: tuple[arrow_fs.FileSystem, str], target: tuple[arrow_fs.FileSystem, str], path: str
-) -> None:
+def _copy(source: _Place, target: _Place, path: str) -> None:
     """Stream one file under a hidden name and rename it, so no reader sees a part of it."""
     (source_fs, source_root), (target_fs, target_root) = source, target
     folder, _, name = f"{target_root}/{path}".rpartition("/")
@@ -161,3 +185,11 @@ def _copy(
         while chunk := reader.read(_CHUNK_BYTES):
             writer.write(chunk)
     target_fs.move(draft, f"{folder}/{name}")
+
+
+def _archive(source: _Place, archive: _Place, path: str) -> None:
+    """Move one file within its file system, unless an earlier attempt of the task has done so."""
+    (fs, source_root), archived = source, f"{archive[1]}/{path}"
+    if not fs.get_file_info(archived).is_file:
+        fs.create_dir(archived.rpartition("/")[0])
+        fs.move(f"{source_root}/{path}", archived)

@@ -14,10 +14,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlens.functions.quoting import identifier
 from wardlens.sources.filesystem import FileSystem
 
 RECORD_FILE = "_table.json"
 _SWAP_LOCK = Lock()
+# A rename from one path to another; and the paths that a swap retires, with the renames it installs.
+_Move = tuple[str, str]
+_Changes = tuple[list[str], list[_Move]]
 
 
 class MissingTableError(FileNotFoundError):
@@ -71,11 +75,15 @@ class Table:
     def path(self) -> str:
         return f"{self.layer.location}/{self.name}"
 
+    @property
+    def record_path(self) -> str:
+        return f"{self.path}/{RECORD_FILE}"
+
     def record(self) -> dict | None:
         """What was noted when the table was finished, or None if it is not finished."""
         Swap(self.layer, self.swap_name).finish()
-        path = f"{self.path}/{RECORD_FILE}"
-        return self.layer.fs.read_json(path) if self.layer.fs.exists(path) else None
+        fs = self.layer.fs
+        return fs.read_json(self.record_path) if fs.exists(self.record_path) else None
 
     def exists(self) -> bool:
         return self.record() is not None
@@ -84,9 +92,14 @@ class Table:
         """A text that changes whenever the table is written."""
         return self._finished_record()["version"]
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._finished_record()["schema"])
+
     def read(self) -> DataFrame:
-        schema = StructType.fromJson(self._finished_record()["schema"])
-        return self.layer.spark.read.schema(schema).parquet(self.path)
+        """The rows of a finished table, with their columns in the order they were written in."""
+        schema = self.schema()
+        rows = self.layer.spark.read.schema(schema).parquet(self.path)
+        return rows.selectExpr(*map(identifier, schema.names))
 
     def _finished_record(self) -> dict:
         record = self.record()
@@ -98,7 +111,7 @@ class Table:
         """Rebuild the table whole from rows that do not read it; `notes` go into its record."""
         Swap(self.layer, self.swap_name).finish()
         self.layout.write(rows, self.path, "overwrite")
-        self.layer.fs.create_json(f"{self.path}/{RECORD_FILE}", _record(rows.schema, **notes))
+        self.layer.fs.create_json(self.record_path, _record(rows.schema, **notes))
         return self
 
     def update(self, rows: DataFrame, replacing: Iterable[Sequence] = ()) -> None:
@@ -108,12 +121,22 @@ class Table:
         swap.commit()
 
 
+@dataclass(frozen=True)
+class _Staged:
+    """Rows written aside for a table, and the partitions that go even without new rows."""
+
+    folder: str
+    schema: StructType
+    emptied: set[tuple[str, ...]]
+
+
 class Swap:
     """Updates tables so that a stop at any point leaves either all old or all new rows.
 
-    New rows are written aside first. Then the renames that put them in place are noted in one
-    small file and carried out; whoever opens a table next completes them if need be. Replaced
-    folders are kept under `_superseded`, for rollback and for the storage's retention rule.
+    Spark's own overwrite deletes before it commits, which loses a table that is updated from its
+    own rows. Here the new rows are written aside first. The renames that put them in place are
+    noted in one small file and then carried out; whoever opens the table next completes them if
+    need be. Replaced folders are kept under `_superseded`, so that an update can be undone.
     """
 
     def __init__(self, layer: Layer, name: str):
@@ -121,7 +144,7 @@ class Swap:
         self._root = layer.location
         self._name = name
         self._plan_file = f"{layer.location}/_staging/{name}.json"
-        self._staged: dict[Table, list[tuple[str, StructType, set]]] = {}
+        self._staged: dict[Table, list[_Staged]] = {}
 
     def stage(self, table: Table, rows: DataFrame, replacing: Iterable[Sequence] = ()) -> None:
         """Write rows that will replace the partitions they fall in, or all of a flat table.
@@ -130,8 +153,8 @@ class Swap:
         """
         folder = f"{self._root}/_staging/{table.name}-{uuid4().hex}"
         table.layout.write(rows, folder, "errorifexists")
-        replaced = {tuple(map(str, values)) for values in replacing}
-        self._staged.setdefault(table, []).append((folder, rows.schema, replaced))
+        emptied = {tuple(map(str, values)) for values in replacing}
+        self._staged.setdefault(table, []).append(_Staged(folder, rows.schema, emptied))
 
     def withdraw(self, table: Table) -> None:
         """Leave a table out of the commit."""
@@ -141,10 +164,12 @@ class Swap:
         """Put everything that was staged in place."""
         archive = f"{self._root}/_superseded/{self._name}-{uuid4().hex}"
         plan = {"archive": archive, "retire": [], "install": []}
-        for table in self._staged:
-            retired, installed = self._changes(table)
-            plan["retire"] += [(table.path + sub, f"{archive}/{table.name}{sub}") for sub in retired]
-            plan["install"] += [(folder + sub, table.path + sub) for folder, sub in installed]
+        for table, staged in self._staged.items():
+            in_part = table.exists() and table.layout.partition_by
+            changes = self._partition_changes if in_part else self._whole_table_changes
+            retired, installed = changes(table, staged)
+            plan["retire"] += [(path, archive + path.removeprefix(self._root)) for path in retired]
+            plan["install"] += installed
         self._fs.create_json(self._plan_file, plan)
         self.finish()
 
@@ -162,39 +187,51 @@ class Swap:
                     self._fs.move(staged, live)
             self._fs.move(self._plan_file, f"{plan['archive']}/_swap.json")
 
-    def _changes(self, table: Table) -> tuple[list[str], list[tuple[str, str]]]:
-        """The sub-paths to retire, and the (staging folder, sub-path) pairs to install."""
-        folders, schemas, replaced = zip(*self._staged[table])
-        stored = table.record()
-        depth = len(table.layout.partition_by)
-        in_part = stored is not None and depth > 0
-        if in_part:
-            schemas = (StructType.fromJson(stored["schema"]), *schemas)
+    def _whole_table_changes(self, table: Table, staged: list[_Staged]) -> _Changes:
+        """The first staged folder becomes the table, and the others' partitions move into it."""
+        first, *others = staged
+        self._stage_record(first, [part.schema for part in staged])
+        retired = [table.path] if self._fs.exists(table.path) else []
+        return retired, [(first.folder, table.path), *self._arrivals(table, others).values()]
+
+    def _partition_changes(self, table: Table, staged: list[_Staged]) -> _Changes:
+        """Staged partitions and a new record take the place of the stored ones."""
+        record = self._stage_record(staged[0], [table.schema(), *(part.schema for part in staged)])
+        arrivals = self._arrivals(table, staged)
+        going = set(arrivals).union(*(part.emptied for part in staged))
+        stored = self._partitions(table.path, table.layout)
+        retired = [f"{table.path}/{stored[values]}" for values in going.intersection(stored)]
+        return [*retired, table.record_path], [*arrivals.values(), (record, table.record_path)]
+
+    def _stage_record(self, part: _Staged, schemas: list[StructType]) -> str:
+        """Write a record with the columns of all the schemas, and return its path."""
         fields = {field.name: field for schema in schemas for field in schema}
-        self._fs.create_json(f"{folders[0]}/{RECORD_FILE}", _record(StructType([*fields.values()])))
+        path = f"{part.folder}/{RECORD_FILE}"
+        self._fs.create_json(path, _record(StructType(list(fields.values()))))
+        return path
+
+    def _arrivals(self, table: Table, staged: list[_Staged]) -> dict[tuple[str, ...], _Move]:
+        """The move that brings each staged partition into the table, by the partition's values."""
+        return {
+            values: (f"{part.folder}/{place}", f"{table.path}/{place}")
+            for part in staged
+            for values, place in self._partitions(part.folder, table.layout).items()
+        }
 
-        new = {
-            values: (folder, sub)
-            for folder in (folders if in_part else folders[1:])
-            for values, sub in self._partitions(folder, depth).items()
+    def _partitions(self, folder: str, layout: Layout) -> dict[tuple[str, ...], str]:
+        """The relative path of each partition under a folder, by the partition's values."""
+        paths: list[list[str]] = [[]]
+        for column in layout.partition_by:
+            paths = [
+                [*steps, name]
+                for steps in paths
+                for name in self._fs.children("/".join([folder, *steps]))
+                if name.startswith(f"{column}=")
+            ]
+        return {
+            tuple(unquote(step.partition("=")[2]) for step in steps): "/".join(steps)
+            for steps in paths
         }
-        if not in_part:
-            return [""] if self._fs.exists(table.path) else [], [(folders[0], ""), *new.values()]
-        going = set(new).union(*replaced)
-        old = [sub for values, sub in self._partitions(table.path, depth).items() if values in going]
-        return [*old, f"/{RECORD_FILE}"], [*new.values(), (folders[0], f"/{RECORD_FILE}")]
-
-    def _partitions(self, folder: str, depth: int) -> dict[tuple[str, ...], str]:
-        """The sub-path of each partition under a folder, by the partition's values."""
-        found = {(): ""}
-        for _ in range(depth):
-            found = {
-                (*values, unquote(name.partition("=")[2])): f"{sub}/{name}"
-                for values, sub in found.items()
-                for name in self._fs.children(folder + sub)
-                if "=" in name
-            }
-        return found
 
 
 def _record(schema: StructType, **notes: object) -> dict:

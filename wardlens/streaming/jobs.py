@@ -49,7 +49,7 @@ def maintain_dimension(hospitals: DataFrame, dimension: Table) -> DataStreamWrit
 
     def apply(batch: DataFrame, _: int) -> None:
         stored = [dimension.read()] if dimension.exists() else []
-        dimension.update(silver.latest_hospitals(union_by_name([*stored, as_gold(batch)])))
+        dimension.update(silver.newest_per_hospital(union_by_name([*stored, as_gold(batch)])))
 
     return described.writeStream.foreachBatch(apply)
 

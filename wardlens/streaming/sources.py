@@ -1,21 +1,18 @@
-"""Streams of bronze rows and of deliveries, read with declared schemas."""
+"""Streams of bronze rows and of deliveries, read with declared schemas.
+
+A stream sees the files that are added to a folder. It does not see rows that are taken away, so
+after a re-delivery has replaced a file's records in bronze, rebuild the tables in batch.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.datasets import Dataset
+from wardlens.sources.bronze import RECORD_ORDER_SCHEMA, BronzeLayer, with_source_row
 from wardlens.sources.scratch import scratch_folder
 
-LOAD_SCHEMA = "snapshot_date string, ingested_at timestamp"
-
-
-def bronze_schema(dataset: Dataset, columns: Sequence[str] = ()) -> str:
-    """The schema of a bronze stream, with the given source columns or all that any job reads."""
-    texts = ", ".join(f"{name} string" for name in columns or dataset.source_columns)
-    return f"source_row bigint, {texts}, {LOAD_SCHEMA}"
-
 
 def watch(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
@@ -39,3 +36,18 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
         stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return watch(spark, path, schema, math.ceil(files / batches))
+
+
+def bronze_stream(
+    bronze: BronzeLayer,
+    dataset: Dataset,
+    columns: Sequence[str] = (),
+    read: Callable[[SparkSession, str, str], DataFrame] = watch,
+) -> DataFrame:
+    """Stream a bronze table, with the given source columns or all that any job reads."""
+    texts = ", ".join(f"{name} string" for name in columns or dataset.source_columns)
+    schema = f"{texts}, snapshot_date string, ingested_at timestamp"
+    path = bronze.path_of(dataset)
+    if bronze.table(dataset.bronze_table).exists():
+        return with_source_row(read(bronze.spark, path, f"{RECORD_ORDER_SCHEMA}, {schema}"))
+    return read(bronze.spark, path, f"source_row bigint, {schema}")
