@@ -2,13 +2,18 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardlens.datasets import DATASETS
 from wardlens.queries import statements
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
+TABLES = ["raw_files", *(dataset.extract_name for dataset in DATASETS)]
 SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -20,15 +25,15 @@ SPARK_TYPES = {
 }
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """Run DuckDB SQL over a folder's tables; return its columns with Spark's types, and its rows."""
+    """Run DuckDB SQL over a folder's tables; return its columns, in Spark's types, and rows."""
     with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+        for name in TABLES:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.sql(statements.expand(sql))
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
@@ -38,19 +43,18 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return run_sql(data_dir, sql)[1]
 
 
-def assert_matches_statement(frame: DataFrame, data_dir: str, name: str) -> None:
+def assert_matches_statement(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
+    """Assert that columns, types and rows are those of a statement; for reports, the order too."""
+    result = _as_arrow(result)
     columns, expected = run_sql(data_dir, f"SELECT * FROM {name}")
-    assert frame.dtypes == columns
-    assert_same_rows(rows_of(frame), expected, ordered=name.startswith("report_"))
+    fields = from_arrow_schema(result.schema)
+    assert [(field.name, field.dataType.simpleString()) for field in fields] == columns
+    assert_same_rows(result, expected, ordered=name.startswith("report_"))
 
 
-def assert_same_rows(
-    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], ordered: bool = False
-) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, ordered: bool = False) -> None:
     """Assert that two lists of rows are equal, floats to nine digits, in any order by default."""
-    if isinstance(actual, DataFrame):
-        actual = rows_of(actual)
-    actual, expected = [tuple(row) for row in actual], [tuple(row) for row in expected]
+    actual, expected = _as_tuples(actual), _as_tuples(expected)
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
@@ -59,6 +63,14 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def _as_tuples(rows: Rows) -> list[tuple]:
+    return rows_of(rows) if isinstance(rows, DataFrame | pa.Table) else list(map(tuple, rows))
+
+
 def _close(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)

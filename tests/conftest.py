@@ -1,7 +1,9 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests import odd_tables
@@ -21,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # A zone far from UTC shows any result that depends on the session's.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -43,7 +45,8 @@ def large_sample_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Tables full of nulls, repeats and damage, with a third of the rows on one key."""
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables.bronze(), odd_tables.deliveries())
+    folder = tmp_path_factory.mktemp("odd")
+    return write_tables(folder, odd_tables.bronze(), odd_tables.deliveries())
 
 
 @pytest.fixture(scope="session")
@@ -52,13 +55,48 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
     """Each of the small input folders in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark, data_dir):
+    """Start the queries of a module's selected tests side by side; one alone leaves cores idle."""
+    queries = [
+        test.callspec.params["query"]
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query)
+            for query in dict.fromkeys(queries)
+        }
+
+
+@pytest.fixture
+def result(started_queries, query) -> pa.Table:
+    """What the test's parameter `query` returns for `data_dir`."""
+    return started_queries[query].result()
+
+
 @pytest.fixture
 def layer(spark, tmp_path) -> Layer:
     """An empty layer to store tables in."""
     return Layer(spark, str(tmp_path / "layer"))
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Keep Spark from gathering small inputs in one task or broadcasting them."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -49,8 +49,8 @@ def stored_scores(bronze: BronzeLayer):
         streams.stream_bronze_ingest,
     ],
 )
-def test_query_agrees_with_a_plain_reading_of_the_files(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), getattr(LandingZone(data_dir), query.__name__)())
+def test_query_agrees_with_a_plain_reading_of_the_files(query, data_dir, result):
+    assert_same_rows(result, getattr(LandingZone(data_dir), query.__name__)())
 
 
 def test_manifest_agrees_with_a_plain_reading_of_the_files(spark, data_dir):
