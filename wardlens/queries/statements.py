@@ -19,7 +19,7 @@ MACROS = {
         rf"array_to_string(list_transform(regexp_extract_all({_STRIPPED}, '\pL+|\PL+|^$'), "
         "lambda run: upper(run[1]) || lower(run[2:])), '')"
     ),
-    "number": f"(CASE WHEN isfinite({_NUMBER}) THEN {_NUMBER} END)",
+    "number": f"(CASE WHEN {_NUMBER} = 0 THEN 0 WHEN isfinite({_NUMBER}) THEN {_NUMBER} END)",
     "thousandths": "(round_even(round(@ * 1000, 6), 0) / 1000)",
     "half_up": "(round(round(@ * 1e#, 6)) / 1e#)",
     "tier": (
