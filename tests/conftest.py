@@ -89,14 +89,26 @@ def layer(spark, tmp_path) -> Layer:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
-    """Keep Spark from gathering small inputs in one task or broadcasting them."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def configure(spark):
+    """Add session settings that last until the end of the test."""
+    added = []
+
+    def add(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            added.append(name)
+
+    yield add
+    for name in added:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_on_a_cluster(configure):
+    """Keep Spark from gathering small inputs in one task or broadcasting them."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )

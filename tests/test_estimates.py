@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from tests.comparison import rows_of, sql_rows
+from wardlens.datasets import SPENDING
+from wardlens.plans import estimates
 from wardlens.queries import data_quality, scores
 
 
@@ -20,10 +22,10 @@ def test_coverage_is_within_five_percent_or_two_hospitals(spark, tables):
            GROUP BY CUBE (table_name, snapshot_date)""",
     )
     found = rows_of(data_quality.approx_hospital_coverage(spark, tables))
-    estimates = {row[:3]: row[3] for row in found}
+    estimated = {row[:3]: row[3] for row in found}
     assert len(found) == len(exact)
     for *group, hospitals in exact:
-        assert abs(estimates[*group] - hospitals) <= max(2, 0.05 * hospitals)
+        assert abs(estimated[*group] - hospitals) <= max(2, 0.05 * hospitals)
 
 
 def test_every_heavy_id_is_found_and_no_light_one(spark, tables):
@@ -44,6 +46,17 @@ def test_every_heavy_id_is_found_and_no_light_one(spark, tables):
     assert not found
 
 
+def test_heavy_ids_are_found_among_more_ids_than_a_sketch_holds(spark):
+    spread_or_rare = "CASE id % 100 WHEN 0 THEN 'spread' WHEN 50 THEN 'spread' ELSE string(id) END"
+    rows = spark.range(400_000, numPartitions=4).selectExpr(
+        f"if(id < 30000 AND id % 50 > 0, 'clumped', {spread_or_rare}) AS facility_id",
+        "'2024-01-01' AS snapshot_date",
+    )
+    heavy = estimates.heavy_hospitals({SPENDING: rows})
+    found = dict(rows_of(heavy.select("hospital_id", "row_estimate")))
+    assert found == pytest.approx({"spread": 8000, "clumped": 29_400}, abs=400)
+
+
 def test_percentiles_are_scores_within_the_rank_error(spark, tables):
     exact = sql_rows(
         tables,
@@ -51,10 +64,10 @@ def test_percentiles_are_scores_within_the_rank_error(spark, tables):
            FROM fact_measures_long WHERE score IS NOT NULL GROUP BY ALL""",
     )
     found = rows_of(scores.approx_measure_quantiles(spark, tables))
-    estimates = {row[:3]: row[3:] for row in found}
+    estimated = {row[:3]: row[3:] for row in found}
     assert len(found) == len(exact)
     for domain, measure, count, values in exact:
-        for fraction, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates[domain, measure, count]):
+        for fraction, estimate in zip((0.1, 0.5, 0.9, 0.99), estimated[domain, measure, count]):
             assert estimate in values
             assert np.less(values, estimate).sum() <= (fraction + 0.002) * count + 1
             assert np.less_equal(values, estimate).sum() >= (fraction - 0.002) * count - 1

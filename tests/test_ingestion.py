@@ -83,16 +83,28 @@ def test_loading_again_writes_nothing(bronze):
     assert_same_rows(stored_scores(bronze), [(FIRST, "1"), (FIRST, "2")])
 
 
-def test_a_redelivery_replaces_its_own_records_and_leaves_other_snapshots_unwritten(bronze):
-    load(bronze, (FIRST, "Score\n1\n2", 0), (NEIGHBOUR, "Score\n3", 0), (SECOND, "Score\n4", 0))
-    april = f"{bronze.path_of(SPENDING)}/snapshot_date=2024-04-01"
-    before = stored_files(april)
-    load(bronze, (FIRST, "Note,Score\nnew,5", 1), first_id=10)
+def test_a_redelivery_rewrites_only_the_parquet_file_that_held_its_records(bronze):
+    latecomer = file_path(SPENDING, "hospitals_01_2024", "east")
+    load(bronze, (latecomer, "Score\n3", 0), (SECOND, "Score\n4", 0))
+    untouched = stored_files(bronze.path_of(SPENDING))
+    together = delivery_table([(FIRST, "Score\n1\n2", 0), (NEIGHBOUR, "Score\n5", 0)], first_id=10)
+    ingest.load(landing.snapshot_files(bronze.spark.createDataFrame(together).coalesce(1)), bronze)
+
+    load(bronze, (FIRST, "Note,Score\nnew,6", 1), first_id=20)
     assert_same_rows(
         bronze.rows(SPENDING).select("file_path", "score", "note"),
-        [(FIRST, "5", "new"), (NEIGHBOUR, "3", None), (SECOND, "4", None)],
+        [(FIRST, "6", "new"), (NEIGHBOUR, "5", None), (SECOND, "4", None), (latecomer, "3", None)],
     )
-    assert stored_files(april) == before != set()
+    load(bronze, (NEIGHBOUR, "Score\n7", 1), first_id=30)
+    assert_same_rows(stored_scores(bronze).select("score"), list("3467"))
+    assert set() < untouched < stored_files(bronze.path_of(SPENDING))
+
+
+def test_a_redelivery_finds_its_records_whatever_the_snapshot_is_called(bronze):
+    path = file_path(SPENDING, "hospitals_[a b]*_{c,d}=%41+")
+    load(bronze, (path, "Score\n1", 0))
+    assert load(bronze, (path, "Score\n2", 1), first_id=2) == {}
+    assert_same_rows(stored_scores(bronze), [(path, "2")])
 
 
 @pytest.mark.parametrize(

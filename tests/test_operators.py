@@ -8,14 +8,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from wardlens.operators import columns, dedupe, ordering, skew, snapshots
 from wardlens.operators.components import connected_components
 from wardlens.operators.correlation import pairwise_correlations
 from wardlens.operators.edit_join import close_pairs
-from wardlens.operators.frequent import frequent_values
 from wardlens.operators.least_squares import fit_linear
 from wardlens.operators.neighbours import nearest_neighbours
 from wardlens.session import local_frame
@@ -47,6 +47,10 @@ def by_key(values: list[tuple]) -> dict[str | None, list[tuple]]:
     return groups
 
 
+def largest_task(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):
@@ -97,6 +101,18 @@ def test_running_counts_carry_over_from_slice_to_slice(frame, values):
     assert_same_rows(counts.select("key", "value", "count", "below", "total"), expected)
 
 
+def test_running_counts_within_subgroups(frame, values):
+    counts = frame.groupBy(F.expr("id % 2 AS half"), "key", "value").count()
+    counted = ordering.with_running_count(counts, ["half"], "value", "count", subgroup="key")
+    expected = set()
+    for key, number, value in values:
+        group = [row for row in values if row[1] % 2 == number % 2]
+        below = [sum(row[2] < value for row in rows) for rows in (group, by_key(group)[key])]
+        expected.add((number % 2, key, value, *below, len(by_key(group)[key])))
+    shown = ["half", "key", "value", "below", "subgroup_below", "subgroup_total"]
+    assert_same_rows(counted.select(shown), expected)
+
+
 def test_quantiles_are_exact(frame, values):
     fractions = {"least": 0.0, "low": 0.013, "half": 0.5, "high": 0.77, "most": 1.0}
     counts = ordering.value_counts(frame, ["key"], "value")
@@ -121,8 +137,23 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, frame,
     one = local_frame(spark, [("hot", 1), ("a", 2), ("lonely", 3), (None, 4)], "key string, n int")
     joined = skew.left_join_many(one, frame, ["key"], spread_by="id")
     assert_same_rows(joined, one.join(frame, "key", "left"))
-    task_sizes = joined.groupBy(F.spark_partition_id()).count()
-    assert task_sizes.agg(F.max("count")).first()[0] < len(by_key(values)["hot"]) / 2
+    assert largest_task(joined) < len(by_key(values)["hot"]) / 2
+
+
+@pytest.mark.parametrize("limit", [0, 10_000], ids=["too large to broadcast", "small"])
+def test_a_summary_reaches_each_row_once_without_crowding_a_task(configure, frame, values, limit):
+    configure({skew.BROADCAST_LIMIT: str(limit)})
+    totals = frame.groupBy("key").agg(F.count("*").alias("count"), F.sum("value").alias("total"))
+    joined = skew.join_summary(frame, totals.where("key IS DISTINCT FROM 'a'"), ["key"], "id")
+    expected = [
+        (*row, sum(value for *_, value in rows))
+        for key, rows in by_key(values).items()
+        for row in rows
+        if key != "a"
+    ]
+    assert ("SortMergeJoin" in plan_of(joined)) == (limit == 0)
+    assert_same_rows(joined, expected)
+    assert largest_task(joined) < len(by_key(values)["hot"]) / 2
 
 
 def test_group_sizes_and_minima(frame, values):
@@ -220,18 +251,6 @@ def test_correlations_use_the_observations_that_both_variables_have(spark):
     assert_same_rows(pairwise_correlations(frame, ["id"], "name", "value"), expected)
 
 
-def test_frequent_values_keep_their_error_bound_however_they_are_spread(spark, chance):
-    texts = [f"rare{number}" for number in range(9000)] + ["spread"] * 200 + ["light"] * 99
-    chance.shuffle(texts)
-    texts = ["clumped"] * 690 + texts + ["clumped"] * 11
-    frame = local_frame(spark, [("all", text) for text in texts], "source string, text string")
-    found = {row.text: row for row in frequent_values(frame, "source", "text", 0.02, 0.005).collect()}
-    assert found.keys() == {"spread", "clumped"}
-    for text, row in found.items():
-        assert row.total == 10_000
-        assert 0 <= texts.count(text) - row.estimate <= 50
-
-
 def test_least_squares_agrees_with_numpy_and_notices_dependent_features(spark):
     generator = np.random.default_rng(0)
     features = generator.normal(size=(200, 2))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import clamp
+from wardlens.plans.benchmarks import with_scale
 from wardlens.plans.measures import MEASURE, MEASURE_KEY
-from wardlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,20 +28,11 @@ def estimate_scores(measures: DataFrame, held_out: Column) -> DataFrame:
     The windows hold one hospital's rows in one subject, at most measures times snapshots.
     """
     known = F.when(~held_out, F.col("score"))
-    rows = materialize(measures.select(*MEASURE_KEY, "score", known.alias("known")), "scores")
-    scales = (
-        rows.groupBy(MEASURE)
-        .agg(
-            F.avg("known").alias("mean"),
-            F.stddev_samp("known").alias("spread"),
-            F.expr("min(known) < max(known) AS varies"),
-        )
-        .where("varies")
-    )
+    scores = measures.select(*MEASURE_KEY, "score", known.alias("known"))
     limit = _MAX_STANDARD_SCORE
     standard = clamp(F.expr("try_divide(known - mean, spread)"), -limit, limit)
     rows = (
-        rows.join(materialize(scales, "scales"), MEASURE)
+        with_scale(scores, MEASURE, "known")
         .repartition("hospital_id", "domain")
         .withColumns({"standard": standard, "fitted": F.lit(0.0)})
     )

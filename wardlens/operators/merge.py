@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.columns import union_by_name
+from wardlens.operators.joins import join_matching_nulls
 from wardlens.operators.snapshots import snapshot_dates
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Table
@@ -23,8 +24,7 @@ def upsert(
         stored = table.read()
         if snapshots is not None:
             stored = stored.where(F.col("snapshot_date").isin(list(snapshots)))
-        keys = scope.columns
-        kept = stored.join(_prefixed(scope, "scope", keys), _matching("scope", keys), "left_anti")
+        kept = join_matching_nulls(stored, scope, scope.columns, "left_anti")
         rows = union_by_name([kept, rows])
     table.update(rows, replacing=[(date,) for date in snapshots or ()])
 
@@ -38,28 +38,12 @@ def merge(
     `compared` columns, which are never null and are called `previous_<name>`. Returns the rows
     that were applied, with those columns. If there are none, nothing is written.
     """
-    rivals = _prefixed(table.read(), "previous", [*keys, *compared])
-    contest = incoming.join(rivals, _matching("previous", keys), "left")
-    winners = contest.where(f"previous_{compared[0]} IS NULL OR ({wins})")
-    changes = materialize(winners.drop(*(f"previous_{key}" for key in keys)), "changes")
+    rivals = table.read().selectExpr(*keys, *(f"{name} AS previous_{name}" for name in compared))
+    contest = join_matching_nulls(incoming, rivals, keys, "left")
+    changes = materialize(contest.where(f"previous_{compared[0]} IS NULL OR ({wins})"), "changes")
 
     snapshots = snapshot_dates(changes) if table.layout.partition_by else None
     if snapshots or (snapshots is None and not changes.isEmpty()):
         rows = changes.drop(*(f"previous_{name}" for name in compared))
         upsert(table, rows, changes.select(*keys), snapshots)
     return changes
-
-
-def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the other columns of `changes` to the rows with the same key; null for the rest."""
-    renamed = changes.withColumnsRenamed({key: f"changed_{key}" for key in keys})
-    joined = rows.join(renamed, _matching("changed", keys), "left")
-    return joined.drop(*(f"changed_{key}" for key in keys))
-
-
-def _prefixed(rows: DataFrame, prefix: str, names: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*(f"{name} AS {prefix}_{name}" for name in names))
-
-
-def _matching(prefix: str, keys: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{key} <=> {prefix}_{key}" for key in keys))

@@ -22,29 +22,49 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Data
     return materialize(ranged, "slices").withColumn("_group", F.struct(*group))
 
 
-def with_running_count(rows: DataFrame, group: Sequence[str], order: str, weight: str) -> DataFrame:
-    """Add `below`, the weight of the group's earlier rows, and `total`, that of all its rows.
+def with_running_count(
+    rows: DataFrame, group: Sequence[str], order: str, weight: str, subgroup: str | None = None
+) -> DataFrame:
+    """Add `below`, the weight of the group's rows of lower order, and `total`, that of all of them.
 
-    `lowest` is the group's first order value. `rows` must be unique by group and order: count
-    equal values first and pass that count as the weight.
+    `lowest` is the group's first order value. With a `subgroup` column, the same three figures
+    within it are added as `subgroup_below` and so on. `rows` must be unique by group, subgroup and
+    order: count equal values first and pass that count as the weight.
     """
     sliced = _sliced(rows, group, [order]).withColumn("_weight", F.col(weight))
-    offsets = (
-        sliced.groupBy(_SLICE)
+    scopes = {"": ["_group"]}
+    if subgroup:
+        sliced = sliced.withColumn("_subgroup", F.struct(subgroup))
+        scopes["subgroup_"] = ["_group", "_subgroup"]
+    counted = sliced
+    for prefix, scope in scopes.items():
+        place = [*scope, "_slice"]
+        in_slice = Window.partitionBy(place).orderBy(order)
+        equal = in_slice.rangeBetween(Window.currentRow, Window.currentRow)
+        lower = F.sum("_weight").over(in_slice) - F.sum("_weight").over(equal)
+        counted = (
+            counted.withColumn("_lower", lower)
+            .join(_slice_offsets(sliced, scope, order, prefix), place)
+            .withColumn(f"{prefix}below", F.expr("_offset + _lower"))
+            .drop("_offset", "_lower")
+        )
+    return counted.drop(*_SLICE, "_subgroup", "_weight")
+
+
+def _slice_offsets(sliced: DataFrame, scope: list[str], order: str, prefix: str) -> DataFrame:
+    """Per slice of a scope, the weight of its earlier slices and the figures of the whole scope."""
+    whole = f"PARTITION BY {', '.join(scope)}"
+    return (
+        sliced.groupBy(*scope, "_slice")
         .agg(F.sum("_weight").alias("_weight"), F.min(order).alias("lowest"))
         .selectExpr(
-            *_SLICE,
-            "sum(_weight) OVER (PARTITION BY _group ORDER BY _slice) - _weight AS _offset",
-            "sum(_weight) OVER (PARTITION BY _group) AS total",
-            "min(lowest) OVER (PARTITION BY _group) AS lowest",
+            *scope,
+            "_slice",
+            f"sum(_weight) OVER ({whole} ORDER BY _slice) - _weight AS _offset",
+            f"sum(_weight) OVER ({whole}) AS {prefix}total",
+            f"min(lowest) OVER ({whole}) AS {prefix}lowest",
         )
     )
-    so_far = Window.partitionBy(_SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.join(offsets, _SLICE)
-        .withColumn("below", F.expr("_offset - _weight") + F.sum("_weight").over(so_far))
-        .drop(*_SLICE, "_offset", "_weight")
-    )
 
 
 def value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Joins and group totals that stay balanced when one key holds much of a table.
 
-Rows get a salt from a column that varies within their key. Only the (key, salt) pairs that occur
-are given a copy of the other side, so an ordinary key is not replicated at all. The salt is a
-hash and never random: a retried task sends its rows to the same places.
+Rows get a salt from a column that varies within their key, and only keys with many rows are given
+many copies of the other side. The salt is a hash and never random: a retried task sends its rows
+to the same places.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +10,40 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.operators.joins import join_matching_nulls
+from wardlens.sources.scratch import materialize
+
 SALTS = 1024
+# The session setting that limits the measured size of a broadcast summary, and its default.
+BROADCAST_LIMIT = "spark.wardlens.maxBroadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_FIELD = 16
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to the figures that a summary of them holds for their key; nulls match.
+
+    `summary` is unique by key, and its column `count` says how many of the rows have that key. It
+    is computed now and measured. If it is small it is broadcast and the rows stay where they are.
+    Otherwise both sides are shuffled, with the rows of hot keys spread over many tasks.
+    """
+    summary = materialize(summary, "summary")
+    size, covered = summary.agg(F.sum(_row_bytes(summary)), F.sum("count")).first()
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES))
+    if size is None or size <= int(limit):
+        return join_matching_nulls(rows, F.broadcast(summary.drop("count")), keys, how)
+
+    # A key gets salts in proportion to its rows. Fewer than `SALTS` keys can have more than one,
+    # which bounds what is broadcast here.
+    summary = summary.withColumn("_salts", F.ceil(F.col("count") * SALTS / covered))
+    hot_keys = F.broadcast(summary.where("_salts > 1").select(*keys, "_salts"))
+    salt = F.expr(f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
+    salted = join_matching_nulls(rows, hot_keys, keys, "left").withColumn("_salt", salt)
+    copies = summary.withColumn("_salt", F.explode(F.expr("sequence(0, _salts - 1)")))
+    copies = copies.drop("count").hint("merge")
+    return join_matching_nulls(salted, copies, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
 def left_join_many(
@@ -22,7 +51,8 @@ def left_join_many(
 ) -> DataFrame:
     """Left-join rows that are unique by key to any number of partners.
 
-    Adaptive execution cannot split the right side of a left join, so this salts it.
+    Adaptive execution cannot split the right side of a left join, so this salts it, and copies a
+    left row once for each salt that its partners use.
     """
     many = _salted(many, spread_by)
     salts_in_use = many.select(*keys, "_salt").distinct()
@@ -43,6 +73,17 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: s
     return _with_group_value(rows, keys, value, name, F.min(value), F.min)
 
 
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the memory that a row of texts, numbers and flags takes."""
+    texts = [name for name, kind in rows.dtypes if kind.startswith(("string", "struct", "array"))]
+    lengths = (f"coalesce(octet_length(string({name})), 0)" for name in texts)
+    return F.expr(" + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *lengths]))
+
+
 def _with_group_value(
     rows: DataFrame,
     keys: Sequence[str],

@@ -19,12 +19,18 @@ from wardlens.functions.ratings import BETTER_THAN_NATION, WORSE_THAN_NATION
 from wardlens.functions.text import BLANK_ID, NOT_AVAILABLE, padded_id, strip
 from wardlens.operators.columns import union_by_name
 from wardlens.operators.dedupe import first_values
+from wardlens.operators.skew import join_summary
 from wardlens.operators.snapshots import latest_date
 from wardlens.plans.ingest import ORIGIN_COLUMNS
 from wardlens.plans.measures import MEASURE_KEY
 from wardlens.plans.silver import TYPE_WITHHELD, measure_key, newest_per_hospital, with_tidy_names
 from wardlens.sources.scratch import materialize
 
+# Why cleaning drops a bronze row.
+TYPE_NOT_AVAILABLE = "type_not_available"
+NULL_MEASURE_ID = "null_measure_id"
+REPEATED_KEY = "repeated_key"
+
 _NUMERIC_COLUMNS = {*COUNT_COLUMNS, *(name for dataset in DATASETS for name in dataset.numbers)}
 
 
@@ -84,22 +90,15 @@ def rejected_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     if dataset == HOSPITALS:
         nothing_kept = F.lit(None).cast(bronze.schema["source_row"].dataType)
         return rows.where(TYPE_WITHHELD).withColumns(
-            {"kept_source_row": nothing_kept, "reason": F.lit("type_not_available")}
+            {"kept_source_row": nothing_kept, "reason": F.lit(TYPE_NOT_AVAILABLE)}
         )
-    measure, key = dataset.measure_column, measure_key(dataset)
-    repeated = (
-        rows.where(F.isnotnull(measure))
-        .groupBy(key)
-        .agg(F.count("*").alias("copies"), F.min("source_row").alias("kept_source_row"))
-        .where("copies > 1")
-        .select(F.struct(*key).alias("_key"), "kept_source_row")
-    )
+    key, has_measure = measure_key(dataset), F.isnotnull(dataset.measure_column)
+    kept = F.min(F.when(has_measure, F.col("source_row"))).alias("kept_source_row")
+    repeated = rows.groupBy(key).agg(F.count("*").alias("count"), kept).where("count > 1")
     return (
-        rows.withColumn("_key", F.struct(*key))
-        .join(materialize(repeated, "repeated-keys"), "_key", "left")
-        .where(f"{measure} IS NULL OR source_row > kept_source_row")
-        .withColumn("reason", F.expr(f"if({measure} IS NULL, 'null_measure_id', 'repeated_key')"))
-        .drop("_key")
+        join_summary(rows, repeated, key, spread_by="source_row", how="left")
+        .where(~has_measure | (F.col("source_row") > F.col("kept_source_row")))
+        .withColumn("reason", F.when(has_measure, REPEATED_KEY).otherwise(NULL_MEASURE_ID))
     )
 
 
@@ -161,36 +160,40 @@ def recover_missing_ids(bronze: Mapping[Dataset, DataFrame], history: DataFrame)
 
     `hospital_id` is filled only where exactly one hospital fits.
     """
-    clue = ["hospital_name", "city", "snapshot_date"]
+    name_and_town = ["hospital_name", "city"]
+    clue = [*name_and_town, "snapshot_date"]
     candidates = (
         history.where(f"hospital_id != '{BLANK_ID}' AND hospital_name != '' AND city != ''")
         .select(*clue, "hospital_id")
         .distinct()
         .groupBy(clue)
-        .agg(F.count("*").alias("candidate_count"), F.min("hospital_id").alias("hospital_id"))
+        .agg(F.count("*").alias("candidates"), F.min("hospital_id").alias("candidate"))
     )
-    origin = ["source_row", "snapshot_date"]
     rows = union_by_name(
         table.selectExpr(
             f"'{dataset.extract_name}' AS table_name",
-            *origin,
+            "source_row",
+            "snapshot_date",
             "facility_id",
             "facility_name AS hospital_name",
             "city_town AS city",
         )
         for dataset, table in bronze.items()
     )
-    unidentified = rows.where(F.isnull("facility_id") | (strip("facility_id") == ""))
-    return (
-        with_tidy_names(unidentified, ["hospital_name", "city"])
-        .join(materialize(candidates, "candidates"), clue, "left")
+    lost = rows.where(F.isnull("facility_id") | (strip("facility_id") == "")).drop("facility_id")
+    lost = materialize(with_tidy_names(lost, name_and_town), "unidentified")
+    proposals = (
+        lost.groupBy(clue)
+        .count()
+        .join(candidates, clue, "left")
         .selectExpr(
-            "table_name",
-            *origin,
-            "coalesce(candidate_count, 0) AS candidate_count",
-            "CASE WHEN candidate_count = 1 THEN hospital_id END AS hospital_id",
+            *clue,
+            "count",
+            "coalesce(candidates, 0) AS candidate_count",
+            "CASE WHEN candidates = 1 THEN candidate END AS hospital_id",
         )
     )
+    return join_summary(lost, proposals, clue, spread_by="source_row").drop(*name_and_town)
 
 
 def rating_audit(dimension: DataFrame, ratings: DataFrame) -> DataFrame:

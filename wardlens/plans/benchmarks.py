@@ -4,6 +4,8 @@ A measure's scores in one snapshot come from every hospital, so nothing here sor
 them in one place: ranks and quantiles are read off the counts of distinct scores.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from wardlens.datasets import (
 from wardlens.operators.correlation import pairwise_correlations
 from wardlens.operators.dedupe import top_per_key
 from wardlens.operators.ordering import quantiles, value_counts, with_running_count
+from wardlens.operators.skew import join_summary
 from wardlens.plans.measures import MEASURE_KEY, MEASURE_SNAPSHOT
 from wardlens.plans.regional import with_state
 from wardlens.sources.scratch import materialize
@@ -60,6 +63,7 @@ def outliers(measures: DataFrame, reach: float = 3.0, min_scores: int = 10) -> D
         .where(f"hospital_count >= {min_scores} AND p25 < p75")
         .select(
             *MEASURE_SNAPSHOT,
+            F.col("hospital_count").alias("count"),
             (F.col("p25") - spread).alias("low_fence"),
             (F.col("p75") + spread).alias("high_fence"),
         )
@@ -68,7 +72,7 @@ def outliers(measures: DataFrame, reach: float = 3.0, min_scores: int = 10) -> D
         F.expr("score - high_fence") > FENCE_TOLERANCE, "high"
     )
     return (
-        scores.join(materialize(fences, "fences"), MEASURE_SNAPSHOT)
+        join_summary(scores, fences, MEASURE_SNAPSHOT, spread_by="hospital_id")
         .select(*MEASURE_KEY, "score", "low_fence", "high_fence", side.alias("side"))
         .where("side IS NOT NULL")
     )
@@ -77,22 +81,17 @@ def outliers(measures: DataFrame, reach: float = 3.0, min_scores: int = 10) -> D
 def peer_ranks(measures: DataFrame, dimension: DataFrame) -> DataFrame:
     """Place each score among all hospitals and among those of its state, lowest first."""
     scores = materialize(with_state(_scored(measures), dimension), "scores")
-    value = [*MEASURE_SNAPSHOT, "score"]
-    # A score counts once in the nation, which is the region null, and once in its state.
-    regional = scores.withColumn("region", F.explode(F.expr("array_distinct(array(NULL, state))")))
-    counts = value_counts(regional, [*MEASURE_SNAPSHOT, "region"], "score")
-    in_nation = "CASE WHEN region IS NULL THEN coalesce(try_divide(below, total - 1), 0) END"
-    places = counts.select(
-        *value,
-        F.struct("region").alias("place"),
-        F.max(F.expr(in_nation)).over(Window.partitionBy(value)).alias("national_percentile"),
-        F.expr("CASE WHEN region IS NOT NULL THEN below + 1 END AS state_rank"),
-        F.expr("CASE WHEN region IS NOT NULL THEN total END AS state_peers"),
+    standing = ["score", *MEASURE_SNAPSHOT, "state"]
+    counts = scores.groupBy(standing).count()
+    places = with_running_count(counts, MEASURE_SNAPSHOT, "score", "count", "state").selectExpr(
+        *standing,
+        "count",
+        "coalesce(try_divide(below, total - 1), 0) AS national_percentile",
+        "CASE WHEN state IS NOT NULL THEN subgroup_below + 1 END AS state_rank",
+        "CASE WHEN state IS NOT NULL THEN subgroup_total END AS state_peers",
     )
-    return (
-        scores.withColumn("place", F.expr("struct(state AS region)"))
-        .join(materialize(places, "places"), [*value, "place"])
-        .select(*MEASURE_KEY, "state", "score", "national_percentile", "state_rank", "state_peers")
+    return join_summary(scores, places, standing, spread_by="hospital_id").select(
+        *MEASURE_KEY, "state", "score", "national_percentile", "state_rank", "state_peers"
     )
 
 
@@ -131,6 +130,22 @@ def correlations(measures: DataFrame, min_observations: int = 30) -> DataFrame:
     )
 
 
+def with_scale(measures: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Add the `mean` and `spread` of each group's values, leaving out groups that do not vary."""
+    rows = materialize(measures, "values")
+    scales = (
+        rows.groupBy(*group)
+        .agg(
+            F.count("*").alias("count"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("spread"),
+            (F.min(value) < F.max(value)).alias("varies"),
+        )
+        .where("varies")
+    )
+    return join_summary(rows, scales.drop("varies"), group, spread_by="hospital_id")
+
+
 def standard_scores(measures: DataFrame) -> DataFrame:
     """Each hospital's profile: the mean standard score of its measures in five subjects.
 
@@ -142,17 +157,8 @@ def standard_scores(measures: DataFrame) -> DataFrame:
         .select(*MEASURE_KEY, value.alias("value"))
         .where("value IS NOT NULL")
     )
-    scales = (
-        values.groupBy(MEASURE_SNAPSHOT)
-        .agg(
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("spread"),
-            F.expr("min(value) < max(value) AS varies"),
-        )
-        .where("varies")
-    )
     return (
-        values.join(scales, MEASURE_SNAPSHOT)
+        with_scale(values, MEASURE_SNAPSHOT, "value")
         .withColumn("z", F.expr("try_divide(value - mean, spread)"))
         .groupBy(HOSPITAL_SNAPSHOT)
         .agg(

@@ -1,5 +1,6 @@
 """Sketches and samples: answers of bounded size and stated error."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from wardlens.datasets import Dataset
 from wardlens.functions.text import padded_id
 from wardlens.operators.columns import union_by_name
-from wardlens.operators.frequent import frequent_values
 from wardlens.operators.ordering import with_running_count
 from wardlens.plans.measures import MEASURE
 
@@ -63,10 +63,17 @@ def measure_percentiles(measures: DataFrame) -> DataFrame:
 def heavy_hospitals(bronze: Mapping[Dataset, DataFrame], share: float = 0.02) -> DataFrame:
     """The ids that hold at least `share` of a table's rows, as when many sites file under one.
 
-    Ids a little below the share may appear too; see `frequent_values`.
+    Each task keeps one sketch per table, so the long tail of ids is never shuffled. An estimate is
+    never too low, and too high by less than a twentieth of the share.
     """
-    heavy = frequent_values(_identified_rows(bronze), "table_name", "hospital_id", share, share / 5)
-    return heavy.withColumnsRenamed({"estimate": "row_estimate", "total": "table_rows"})
+    sketch = f"approx_top_k(hospital_id, {math.ceil(2 / share)}, {math.ceil(100 / share)})"
+    return (
+        _identified_rows(bronze)
+        .groupBy("table_name")
+        .agg(F.expr(sketch).alias("commonest"), F.count("*").alias("table_rows"))
+        .selectExpr("table_name", "inline(commonest) AS (hospital_id, row_estimate)", "table_rows")
+        .where(F.col("row_estimate") / F.col("table_rows") >= share)
+    )
 
 
 def audit_sample(dimension: DataFrame, one_in: int, salt: str) -> DataFrame:

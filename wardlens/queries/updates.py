@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens import datasets
 from wardlens.datasets import HOSPITAL_SNAPSHOT, HOSPITALS, SURVEYS
-from wardlens.operators.merge import with_changes
+from wardlens.operators.joins import join_matching_nulls
 from wardlens.plans import gold, incremental, layers, measures, silver
 from wardlens.queries.cleaning import HOSPITAL_COLUMNS
 from wardlens.queries.workspace import Inputs, new_layer
@@ -23,7 +23,8 @@ def hospital_latest_upsert(
     bronze = Inputs(spark, data_dir, HOSPITALS).bronze[HOSPITALS]
     table = _silver_as_of(bronze, datasets.HOSPITAL_LATEST, cutoff)
     changes = incremental.merge_latest_hospitals(table, bronze.where(~_before(cutoff)))
-    merged = with_changes(table.read().selectExpr(*HOSPITAL_COLUMNS), changes, ["hospital_id"])
+    stored = table.read().selectExpr(*HOSPITAL_COLUMNS)
+    merged = join_matching_nulls(stored, changes, ["hospital_id"], "left")
     stored_before = F.expr("if(action IS NULL, source_row, previous_source_row)")
     return merged.withColumn("previous_source_row", stored_before).fillna({"action": "unchanged"})
 
@@ -36,8 +37,8 @@ def silver_surveys_merge(
     table = _silver_as_of(bronze, SURVEYS.silver_table, cutoff)
     changes = incremental.merge_measures(table, bronze.where(~_before(cutoff)), SURVEYS)
     keys = silver.measure_key(SURVEYS)
-    merged = with_changes(table.read().select(*keys, *SURVEYS.numbers, "source_row"), changes, keys)
-    return merged.fillna({"action": "unchanged"})
+    stored = table.read().select(*keys, *SURVEYS.numbers, "source_row")
+    return join_matching_nulls(stored, changes, keys, "left").fillna({"action": "unchanged"})
 
 
 def gold_quality_refresh(

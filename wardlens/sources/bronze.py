@@ -11,7 +11,8 @@ from wardlens.operators.columns import normalise_names
 from wardlens.session import run_all
 from wardlens.sources.tables import Layer, Layout, MissingTableError, Table
 
-# Each load writes partitions of its own, so adding files to a snapshot rewrites nothing.
+# `load_no` is the load that last wrote a record. As each load has partitions of its own, adding
+# files to a snapshot rewrites nothing.
 BY_SNAPSHOT_AND_LOAD = Layout(partition_by=("snapshot_date", "load_no"))
 # The columns by which loaded records are ordered: the file, then the place in it.
 RECORD_ORDER_SCHEMA = "file_path string, record_no bigint"

@@ -19,8 +19,9 @@ from wardlens.sources.filesystem import FileSystem
 
 RECORD_FILE = "_table.json"
 _SWAP_LOCK = Lock()
-# A rename from one path to another; and the paths that a swap retires, with the renames it installs.
+# A rename, from one path to another.
 _Move = tuple[str, str]
+# The paths that a swap retires, and the renames that install their successors.
 _Changes = tuple[list[str], list[_Move]]
 
 
@@ -101,6 +102,11 @@ class Table:
         rows = self.layer.spark.read.schema(schema).parquet(self.path)
         return rows.selectExpr(*map(identifier, schema.names))
 
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's files."""
+        reader = self.layer.spark.read.schema(self.schema()).option("basePath", self.path)
+        return reader.parquet(*files)
+
     def _finished_record(self) -> dict:
         record = self.record()
         if record is None:
@@ -123,11 +129,12 @@ class Table:
 
 @dataclass(frozen=True)
 class _Staged:
-    """Rows written aside for a table, and the partitions that go even without new rows."""
+    """Rows written aside for a table, and the further partitions and files that they replace."""
 
     folder: str
     schema: StructType
     emptied: set[tuple[str, ...]]
+    files: Sequence[str]
 
 
 class Swap:
@@ -146,15 +153,23 @@ class Swap:
         self._plan_file = f"{layer.location}/_staging/{name}.json"
         self._staged: dict[Table, list[_Staged]] = {}
 
-    def stage(self, table: Table, rows: DataFrame, replacing: Iterable[Sequence] = ()) -> None:
+    def stage(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: Iterable[Sequence] = (),
+        replacing_files: Sequence[str] = (),
+    ) -> None:
         """Write rows that will replace the partitions they fall in, or all of a flat table.
 
-        The partitions whose values are listed in `replacing` go even if no new row falls in them.
+        The partitions whose values are listed in `replacing` go even if no new row falls in them,
+        and so do the single files of other partitions that are listed in `replacing_files`.
         """
         folder = f"{self._root}/_staging/{table.name}-{uuid4().hex}"
         table.layout.write(rows, folder, "errorifexists")
         emptied = {tuple(map(str, values)) for values in replacing}
-        self._staged.setdefault(table, []).append(_Staged(folder, rows.schema, emptied))
+        staged = _Staged(folder, rows.schema, emptied, replacing_files)
+        self._staged.setdefault(table, []).append(staged)
 
     def withdraw(self, table: Table) -> None:
         """Leave a table out of the commit."""
@@ -201,6 +216,7 @@ class Swap:
         going = set(arrivals).union(*(part.emptied for part in staged))
         stored = self._partitions(table.path, table.layout)
         retired = [f"{table.path}/{stored[values]}" for values in going.intersection(stored)]
+        retired += [file for part in staged for file in part.files]
         return [*retired, table.record_path], [*arrivals.values(), (record, table.record_path)]
 
     def _stage_record(self, part: _Staged, schemas: list[StructType]) -> str:
