@@ -19,8 +19,8 @@ def test_a_whole_run(spark, tmp_path, capsys):
     assert run("build", locations="raw bronze silver gold") == 0
     assert capsys.readouterr().out.count(": ok") == 20
 
-    assert run("reports", locations="gold target") == 0
-    top_states = (tmp_path / "target" / "top_states" / "top_states.csv").read_text()
+    assert run("reports", f"--target={tmp_path}/reports", locations="gold") == 0
+    top_states = (tmp_path / "reports" / "top_states" / "top_states.csv").read_text()
     assert top_states.splitlines()[1:] == ['"Ut","2","3.5","1"']
 
     assert run("register", "--database=command_line", locations="gold") == 0
@@ -30,8 +30,19 @@ def test_a_whole_run(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/to-gold/gold/{datasets.SCORECARD}").count() == 3
 
     query = ["query", "report_rating_trends", f"--data={tmp_path}/bronze"]
-    assert main([*query, f"--target={tmp_path}/trends"]) == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/trends"), [(JANUARY, 3.5, 2, 1)])
+    assert main([*query, f"--output={tmp_path}/trends"]) == 0
+    assert run("stream", "rating_trends", locations="bronze target checkpoint") == 0
+    for trends in ("trends", "target/rating_trends"):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{trends}"), [(JANUARY, 3.5, 2, 1)])
+
+
+def test_a_query_keeps_its_tables_at_a_target(spark, odd_dir, tmp_path):
+    locations = [f"--data={odd_dir}", f"--target={tmp_path}"]
+    assert main(["query", "silver_quality_checks", *locations]) == 0
+    failures = spark.read.parquet(f"{tmp_path}/failed_checks")
+    assert failures.where("check_name = 'id_format' AND failing_row LIKE '%1234567%'").count() > 0
+    with pytest.raises(SystemExit, match="takes no --target"):
+        main(["query", "report_top_states", *locations])
 
 
 @pytest.mark.usefixtures("spark")

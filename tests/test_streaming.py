@@ -1,6 +1,6 @@
 """Streaming jobs that are stopped, restarted, and handed their rows out of order."""
 
-from collections.abc import Callable, Sequence
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,15 +8,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_statement, assert_same_rows
-from tests.made_up import APRIL, JANUARY, JULY, bronze_table, delivery_table, file_path, listing, score
-from wardlens import datasets
-from wardlens.datasets import HOSPITALS, INFECTIONS, QUALITY_DATASETS, SPENDING, SURVEYS, Dataset
+from tests.made_up import (
+    APRIL,
+    JANUARY,
+    JULY,
+    bronze_table,
+    delivery_table,
+    file_path,
+    listing,
+    score,
+)
+from wardlens.datasets import HOSPITALS, INFECTIONS, SPENDING, Dataset
 from wardlens.plans import ingest
 from wardlens.sources import landing
 from wardlens.sources.bronze import BronzeLayer
-from wardlens.sources.tables import BY_SNAPSHOT_SORTED, UNPARTITIONED, Table
-from wardlens.streaming import jobs
-from wardlens.streaming.sources import bronze_stream, watch
+from wardlens.sources.tables import Layer
+from wardlens.streaming import jobs, live
+from wardlens.streaming.sources import watch
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -29,40 +37,42 @@ def forget_last_commit(checkpoint: Path) -> None:
 class Feed:
     """Bronze folders that files arrive in, and a job that is started anew for each run."""
 
-    def __init__(self, spark, folder: Path, job: Callable, sources: Sequence[Dataset], table: Table):
-        self.folder, self.job, self.sources, self.table = folder, job, sources, table
+    def __init__(self, spark, folder: Path, table: live.LiveTable):
+        self.folder, self.table = folder, table
         self.bronze = BronzeLayer(spark, str(folder))
+        self.target = Layer(spark, str(folder / "live"))
         self.checkpoint = folder / "checkpoint"
-        for dataset in sources:
+        for dataset in table.sources:
             (folder / dataset.extract_name).mkdir()
 
-    def deliver(self, dataset: Dataset, rows: pa.Table | list[dict]) -> None:
+    def deliver(self, dataset: Dataset, rows: pa.Table | list[dict]) -> Path:
         folder = self.folder / dataset.extract_name
-        table = bronze_table(dataset, rows) if isinstance(rows, list) else rows
-        pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
+        file = folder / f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(bronze_table(dataset, rows) if isinstance(rows, list) else rows, file)
+        return file
 
     def run(self):
-        streams = {dataset: bronze_stream(self.bronze, dataset) for dataset in self.sources}
-        argument = streams if len(streams) > 1 else streams[self.sources[0]]
-        jobs.catch_up(self.job(argument, self.table), str(self.checkpoint))
-        return self.table.read().drop("created_at")
-
-
-RESTARTED = {
-    "stream_hospital_latest": (jobs.maintain_dimension, [HOSPITALS], UNPARTITIONED),
-    "stream_rating_trends": (jobs.maintain_rating_trends, [HOSPITALS], UNPARTITIONED),
-    "stream_rating_drop_alerts": (jobs.maintain_drop_alerts, [HOSPITALS], UNPARTITIONED),
-    "stream_load_monitor": (jobs.maintain_load_counts, datasets.DATASETS, UNPARTITIONED),
-    "stream_survey_satisfaction": (jobs.maintain_satisfaction_fact, [SURVEYS], BY_SNAPSHOT_SORTED),
-    "stream_quality_metrics": (jobs.maintain_quality_fact, QUALITY_DATASETS, BY_SNAPSHOT_SORTED),
+        stored = self.table.catch_up(self.bronze, self.target, str(self.checkpoint))
+        return stored.read().drop("created_at")
+
+
+STATEMENTS = {
+    "stream_hospital_latest": live.DIMENSION,
+    "stream_rating_trends": live.RATING_TRENDS,
+    "stream_rating_drop_alerts": live.RATING_DROPS,
+    "stream_load_monitor": live.LOAD_COUNTS,
+    "stream_survey_satisfaction": live.SATISFACTION,
+    "stream_quality_metrics": live.QUALITY,
 }
 
 
-@pytest.mark.parametrize("name", RESTARTED)
-def test_a_job_that_redoes_a_batch_after_a_crash_ends_right(spark, tmp_path, layer, odd_dir, name):
-    job, sources, layout = RESTARTED[name]
-    feed = Feed(spark, tmp_path, job, sources, layer.table("result", layout))
-    tables = {source: pq.read_table(f"{odd_dir}/{source.extract_name}.parquet") for source in sources}
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_job_that_redoes_a_batch_after_a_crash_ends_right(spark, tmp_path, odd_dir, name):
+    feed = Feed(spark, tmp_path, STATEMENTS[name])
+    tables = {
+        dataset: pq.read_table(f"{odd_dir}/{dataset.extract_name}.parquet")
+        for dataset in feed.table.sources
+    }
     for dataset, rows in tables.items():
         feed.deliver(dataset, rows[len(rows) // 2 :])
     feed.run()
@@ -73,19 +83,19 @@ def test_a_job_that_redoes_a_batch_after_a_crash_ends_right(spark, tmp_path, lay
     assert_matches_statement(feed.run(), odd_dir, name)
 
 
-def test_late_snapshots_move_and_withdraw_alerts(spark, tmp_path, layer):
-    feed = Feed(spark, tmp_path, jobs.maintain_drop_alerts, [HOSPITALS], layer.table("alerts"))
+def test_late_snapshots_move_and_withdraw_alerts(spark, tmp_path):
+    feed = Feed(spark, tmp_path, live.RATING_DROPS)
     feed.deliver(HOSPITALS, [listing("1", JANUARY, "4", source_row=9), listing("1", JULY, "3")])
     assert_same_rows(feed.run(), [("000001", JULY, JANUARY, 4.0, 3.0, True)])
-    feed.deliver(HOSPITALS, [listing("1", APRIL, "2")])
+    written_long_ago = feed.deliver(HOSPITALS, [listing("1", APRIL, "2")])
+    os.utime(written_long_ago, (1e9, 1e9))
     assert_same_rows(feed.run(), [("000001", APRIL, JANUARY, 4.0, 2.0, True)])
     feed.deliver(HOSPITALS, [listing("1", JANUARY, None, source_row=8)])
     assert_same_rows(feed.run(), [])
 
 
-def test_a_subject_waits_for_no_other_and_an_earlier_row_displaces_a_later(spark, tmp_path, layer):
-    table = layer.table("quality", BY_SNAPSHOT_SORTED)
-    feed = Feed(spark, tmp_path, jobs.maintain_quality_fact, [INFECTIONS, SPENDING], table)
+def test_a_subject_waits_for_no_other_and_an_earlier_row_displaces_a_later(spark, tmp_path):
+    feed = Feed(spark, tmp_path, live.QUALITY)
     shown = ["infections_avg_score", "infections_measure_count", "medicare_spending_score"]
     feed.deliver(SPENDING, [score("1", APRIL, "A", "9", source_row=5)])
     assert_same_rows(feed.run().select(shown), [(None, None, 9.0)])
@@ -117,18 +127,18 @@ def test_deliveries_are_loaded_once_across_a_crash_and_broken_ones_are_logged(sp
     assert_same_rows(logged, [(1, None), (2, None), (3, landing.TOO_MANY_FIELDS)])
 
 
-def test_loaded_bronze_can_be_streamed_on(spark, tmp_path, layer):
-    header = "Facility ID,Measure ID,Score"
-    files = [
-        (file_path(SPENDING, sender="south"), f"{header}\n1,A,9", 0),
-        (file_path(SPENDING, sender="north"), f"{header}\n2,A,2\n1,A,1\n1,A,9", 0),
-    ]
+def test_a_stream_follows_the_loads_into_bronze(spark, tmp_path, layer):
     bronze = BronzeLayer(spark, str(tmp_path / "bronze"))
-    ingest.ingest(spark.createDataFrame(delivery_table(files)), bronze)
-    table = layer.table("quality", BY_SNAPSHOT_SORTED)
-    job = jobs.maintain_quality_fact({SPENDING: bronze_stream(bronze, SPENDING)}, table)
-    jobs.catch_up(job, str(tmp_path / "checkpoint"))
+    loads = [
+        (file_path(SPENDING, sender="south"), "1,A,9"),
+        (file_path(SPENDING, sender="north"), "2,A,2\n1,A,1\n1,A,9"),
+        (file_path(INFECTIONS), "2,A,3"),
+    ]
+    for number, (path, records) in enumerate(loads):
+        files = delivery_table([(path, f"Facility ID,Measure ID,Score\n{records}", 0)], number)
+        ingest.ingest(spark.createDataFrame(files), bronze)
+        table = live.QUALITY.catch_up(bronze, layer, str(tmp_path / "checkpoint"))
+    shown = ["hospital_id", "snapshot_date", "medicare_spending_score", "infections_avg_score"]
     assert_same_rows(
-        table.read().select("hospital_id", "snapshot_date", "medicare_spending_score"),
-        [("000001", JANUARY, 1.0), ("000002", JANUARY, 2.0)],
+        table.read().select(shown), [("000001", JANUARY, 1.0, None), ("000002", JANUARY, 2.0, 3.0)]
     )

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,9 @@ from wardlens.queries import (
 )
 from wardlens.session import build_session
 from wardlens.sources import catalog, export, publish
+from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.tables import Layer
+from wardlens.streaming import live
 
 LAYERS = ("bronze", "silver", "gold")
 _QUERY_MODULES = (
@@ -82,10 +85,13 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, *LAYERS, "target").add_argument(
         "--supersede", action="store_true", help="archive the files of earlier builds at the target"
     )
+    stream = command("stream", _stream, "bronze", "target", "checkpoint")
+    stream.add_argument("table", choices=live.LIVE_TABLES)
     command("list", _list)
     query = command("query", _query, "data")
     query.add_argument("name", choices=available_queries(), metavar="name")
-    query.add_argument("--target", metavar="LOCATION", help="a new folder for the whole result")
+    query.add_argument("--output", metavar="LOCATION", help="a new folder for the whole result")
+    query.add_argument("--target", metavar="LOCATION", help="where to keep the tables it stores")
     return parser
 
 
@@ -137,6 +143,13 @@ def _publish(options: argparse.Namespace) -> int:
     return int(not receipts.where("error IS NOT NULL").isEmpty())
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Bring a table up to date with the bronze files that arrived since the checkpoint."""
+    spark = build_session(options.master)
+    bronze, target = BronzeLayer(spark, options.bronze), Layer(spark, options.target)
+    live.LIVE_TABLES[options.table].catch_up(bronze, target, options.checkpoint)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in available_queries().items():
@@ -145,9 +158,14 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run one query over a landing zone or a bronze layer; show its first rows or store it."""
-    result = available_queries()[options.name](build_session(options.master), options.data)
+    query = available_queries()[options.name]
     if options.target:
-        result.write.parquet(options.target)
+        if "target" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} takes no --target")
+        query = partial(query, target=options.target)
+    result = query(build_session(options.master), options.data)
+    if options.output:
+        result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 

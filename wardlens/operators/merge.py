@@ -21,29 +21,36 @@ def upsert(
     neither read nor rewritten.
     """
     if table.exists():
-        stored = table.read()
-        if snapshots is not None:
-            stored = stored.where(F.col("snapshot_date").isin(list(snapshots)))
-        kept = join_matching_nulls(stored, scope, scope.columns, "left_anti")
+        kept = join_matching_nulls(_stored(table, snapshots), scope, scope.columns, "left_anti")
         rows = union_by_name([kept, rows])
     table.update(rows, replacing=[(date,) for date in snapshots or ()])
 
 
 def merge(
-    table: Table, incoming: DataFrame, keys: Sequence[str], compared: Sequence[str], wins: str
+    table: Table,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    compared: Sequence[str],
+    wins: str,
+    snapshots: Sequence[str] | None = None,
 ) -> DataFrame:
     """Insert the rows whose key is new, and let others replace the stored row if they win.
 
-    `incoming` is unique by key. `wins` is a SQL condition over its columns and the stored row's
-    `compared` columns, which are never null and are called `previous_<name>`. Returns the rows
-    that were applied, with those columns. If there are none, nothing is written.
+    `incoming` is unique by key and, for a table stored by snapshot, lies within `snapshots`.
+    `wins` is a SQL condition over its columns and the stored row's `compared` columns, which are
+    never null and are called `previous_<name>`. Returns the rows that were applied, with those
+    columns. A snapshot in which none is applied is not rewritten.
     """
-    rivals = table.read().selectExpr(*keys, *(f"{name} AS previous_{name}" for name in compared))
+    previous = {name: f"previous_{name}" for name in compared}
+    rivals = _stored(table, snapshots).select(*keys, *compared).withColumnsRenamed(previous)
     contest = join_matching_nulls(incoming, rivals, keys, "left")
-    changes = materialize(contest.where(f"previous_{compared[0]} IS NULL OR ({wins})"), "changes")
-
-    snapshots = snapshot_dates(changes) if table.layout.partition_by else None
-    if snapshots or (snapshots is None and not changes.isEmpty()):
-        rows = changes.drop(*(f"previous_{name}" for name in compared))
-        upsert(table, rows, changes.select(*keys), snapshots)
+    changes = materialize(contest.where(f"{previous[compared[0]]} IS NULL OR ({wins})"), "changes")
+    if not changes.isEmpty():
+        changed = None if snapshots is None else snapshot_dates(changes)
+        upsert(table, changes.drop(*previous.values()), changes.select(*keys), changed)
     return changes
+
+
+def _stored(table: Table, snapshots: Sequence[str] | None) -> DataFrame:
+    rows = table.read()
+    return rows if snapshots is None else rows.where(F.col("snapshot_date").isin(list(snapshots)))

@@ -42,7 +42,9 @@ def merge_measures(table: Table, bronze: DataFrame, dataset: Dataset) -> DataFra
     """
     keys = silver.measure_key(dataset)
     incoming = as_silver(silver.clean_measures(bronze, dataset))
-    return merge(table, incoming, keys, ["source_row"], _EARLIER_IN_SOURCE).select(*keys, _action())
+    snapshots = snapshot_dates(bronze)
+    changes = merge(table, incoming, keys, ["source_row"], _EARLIER_IN_SOURCE, snapshots)
+    return changes.select(*keys, _action())
 
 
 def refresh_quality_fact(table: Table, reported: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Every job as one call: `query(spark, data_dir)` returns its result as a DataFrame.
 
 `data_dir` is the landing zone for the ingestion queries and a bronze layer for all others. It is
-only read. Tables that a job stores go to a new scratch folder that lasts as long as the
-application; use `wardlens.plans.layers` or the command line to store them for good.
+only read. Tables that a job stores go to its `target` if it is given one, and otherwise to a new
+scratch folder that lasts as long as the application.
 
 `sql/` states most results a second time, in DuckDB's SQL, and the tests compare the two.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens import datasets
 from wardlens.datasets import Dataset
 from wardlens.plans import gold, layers, run_metrics, silver
-from wardlens.queries.workspace import new_layer
+from wardlens.queries.workspace import output_layer
 from wardlens.session import raise_first
 from wardlens.sources.bronze import BronzeLayer
 
@@ -17,9 +17,9 @@ HOSPITAL_COLUMNS = [
 ]
 
 
-def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_layer_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build all eight silver tables and report the rows read and written for each."""
-    layer = new_layer(spark, "silver")
+    layer = output_layer(spark, "silver", target)
     run = layers.build_silver(spark, data_dir, layer.location)
     return run_metrics.silver_metrics(run, BronzeLayer(spark, data_dir), layer)
 
@@ -76,6 +76,6 @@ def _measure_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> Data
 
 
 def _built(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    layer = new_layer(spark, "silver")
+    layer = output_layer(spark, "silver")
     raise_first(layers.build_silver(spark, data_dir, layer.location, [name]).errors)
     return layer.read(name)

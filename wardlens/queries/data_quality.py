@@ -15,7 +15,7 @@ from wardlens.datasets import (
 )
 from wardlens.operators.columns import union_by_name
 from wardlens.plans import audits, estimates, expectations, silver
-from wardlens.queries.workspace import Inputs, new_layer
+from wardlens.queries.workspace import Inputs, output_layer
 from wardlens.session import run_all
 
 
@@ -24,10 +24,12 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.column_profile(Inputs(spark, data_dir, *DATASETS).bronze)
 
 
-def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_rejected_rows(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Quarantine each bronze row that cleaning drops, so that bronze and silver reconcile."""
     bronze = Inputs(spark, data_dir, *DATASETS).bronze
-    layer = new_layer(spark, "rejected")
+    layer = output_layer(spark, "rejected", target)
 
     def store(dataset: Dataset) -> None:
         layer.table(dataset.extract_name).overwrite(audits.rejected_rows(bronze[dataset], dataset))
@@ -50,7 +52,9 @@ def number_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.number_parse_losses(Inputs(spark, data_dir, *DATASETS).bronze)
 
 
-def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_quality_checks(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Check ranges, consistency and links in the cleaned tables, and store the failing rows."""
     inputs = Inputs(spark, data_dir, HOSPITALS, COMPLICATIONS, SURVEYS)
     listings = inputs.history.select(
@@ -62,7 +66,7 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for dataset in (COMPLICATIONS, SURVEYS)
     )
-    failures = new_layer(spark, "audit").table("failed_checks")
+    failures = output_layer(spark, "audit", target).table("failed_checks")
     return expectations.run_checks(listings, complications, surveys, inputs.dimension, failures)
 
 
@@ -92,10 +96,12 @@ def national_comparison_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_hospital_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hospital_coverage(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Estimate the reporting hospitals per subject and snapshot from small stored sketches."""
     sketches = estimates.coverage_sketches(Inputs(spark, data_dir, *MEASURE_DATASETS).bronze)
-    table = new_layer(spark, "audit").table("coverage_sketches")
+    table = output_layer(spark, "audit", target).table("coverage_sketches")
     return estimates.coverage(table.overwrite(sketches).read())
 
 

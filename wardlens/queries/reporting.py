@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens import datasets
 from wardlens.datasets import HOSPITALS, INFECTIONS, SURVEYS, TIMELY_CARE, UNPLANNED_VISITS
 from wardlens.plans import regional, reports
-from wardlens.queries.workspace import Inputs, new_layer, store_star_schema
+from wardlens.queries.workspace import Inputs, output_layer, store_star_schema
 from wardlens.sources import export
 from wardlens.sources.scratch import scratch_folder
 
@@ -48,7 +48,7 @@ def report_emergency_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_export_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the seven reports as quoted CSV files and return the lines that were written."""
-    layer = new_layer(spark, "gold")
+    layer = output_layer(spark, "gold")
     inputs = Inputs(spark, data_dir, HOSPITALS, SURVEYS, INFECTIONS, UNPLANNED_VISITS)
     store_star_schema(layer, inputs)
     results = reports.all_reports(layer.read(datasets.SCORECARD), layer.read(datasets.FACT_RATINGS))

@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens import datasets
 from wardlens.datasets import HOSPITALS, QUALITY_DATASETS, SURVEYS
 from wardlens.plans import gold, layers, measures, run_metrics
-from wardlens.queries.workspace import Inputs, new_layer, store_gold, store_star_schema
+from wardlens.queries.workspace import Inputs, output_layer, store_gold, store_star_schema
 from wardlens.session import raise_first, run_all
 from wardlens.sources import catalog, publish
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.tables import BY_SNAPSHOT
 
 
-def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_layer_run(
+    spark: SparkSession, data_dir: str, target: str | None = None, silver_target: str | None = None
+) -> DataFrame:
     """Build the five gold tables from stored silver and report row and coverage figures."""
-    cleaned, layer = new_layer(spark, "silver"), new_layer(spark, "gold")
+    cleaned = output_layer(spark, "silver", silver_target)
+    layer = output_layer(spark, "gold", target)
     layers.build_silver(spark, data_dir, cleaned.location, layers.SILVER_FOR_GOLD)
     run = layers.build_gold(spark, cleaned.location, layer.location)
     return run_metrics.gold_metrics(run, layer)
@@ -25,38 +28,38 @@ def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_dim_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hospital dimension: one current description per hospital."""
     rows = Inputs(spark, data_dir, HOSPITALS).dimension
-    return store_gold(new_layer(spark, "gold"), datasets.DIM_HOSPITAL, rows)
+    return store_gold(output_layer(spark, "gold"), datasets.DIM_HOSPITAL, rows)
 
 
 def gold_fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the rating fact: stars and shares of better measures in every snapshot."""
     rows = Inputs(spark, data_dir, HOSPITALS).ratings
-    return store_gold(new_layer(spark, "gold"), datasets.FACT_RATINGS, rows)
+    return store_gold(output_layer(spark, "gold"), datasets.FACT_RATINGS, rows)
 
 
 def gold_fact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the quality fact: complications, infections, readmissions and spending."""
     rows = Inputs(spark, data_dir, *QUALITY_DATASETS).quality
-    return store_gold(new_layer(spark, "gold"), datasets.FACT_QUALITY, rows)
+    return store_gold(output_layer(spark, "gold"), datasets.FACT_QUALITY, rows)
 
 
 def gold_fact_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the patient satisfaction fact from the star measures."""
     rows = Inputs(spark, data_dir, SURVEYS).satisfaction
-    return store_gold(new_layer(spark, "gold"), datasets.FACT_SATISFACTION, rows)
+    return store_gold(output_layer(spark, "gold"), datasets.FACT_SATISFACTION, rows)
 
 
 def gold_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the scorecard: every hospital with its latest figures and its performance tier."""
-    layer = new_layer(spark, "gold")
+    layer = output_layer(spark, "gold")
     store_star_schema(layer, Inputs(spark, data_dir, HOSPITALS, SURVEYS, *QUALITY_DATASETS))
     return layer.read(datasets.SCORECARD).selectExpr(*gold.SCORECARD_COLUMNS)
 
 
-def fact_measures_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_measures_long(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the six cleaned measure tables as one long fact, for analysis across subjects."""
     rows = Inputs(spark, data_dir, *datasets.MEASURE_DATASETS).measures
-    table = new_layer(spark, "gold").table("fact_measures_long", BY_SNAPSHOT)
+    table = output_layer(spark, "gold", target).table("fact_measures_long", BY_SNAPSHOT)
     table.overwrite(layers.as_gold(rows.select(measures.LONG_FACT_COLUMNS)))
     return table.read().select(measures.LONG_FACT_COLUMNS)
 
@@ -65,7 +68,7 @@ def gold_catalog_register(
     spark: SparkSession, data_dir: str, database: str = "hospital_quality_preview"
 ) -> DataFrame:
     """Register the gold tables in a catalog database and count what SQL sees of each."""
-    layer = new_layer(spark, "gold")
+    layer = output_layer(spark, "gold")
     store_star_schema(layer, Inputs(spark, data_dir, HOSPITALS, SURVEYS, *QUALITY_DATASETS))
     tables = [layers.gold_table(layer, name) for name in datasets.GOLD_TABLES]
     catalog.register(spark, database, tables)
@@ -74,7 +77,7 @@ def gold_catalog_register(
 
 def publish_layers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store all three layers, publish them under `target`, and account for every table."""
-    stored = {name: new_layer(spark, name) for name in ("bronze", "silver", "gold")}
+    stored = {name: output_layer(spark, name) for name in ("bronze", "silver", "gold")}
     locations = {name: layer.location for name, layer in stored.items()}
 
     def build() -> None:

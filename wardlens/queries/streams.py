@@ -1,23 +1,14 @@
 """Queries that replay stored tables through a streaming job and return the table it keeps."""
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from wardlens import datasets
-from wardlens.datasets import HOSPITALS, SURVEYS, Dataset
 from wardlens.plans import ingest
-from wardlens.plans.layers import gold_table
-from wardlens.queries.workspace import new_layer
-from wardlens.session import run_all
+from wardlens.queries.workspace import output_layer
 from wardlens.sources import landing
 from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.scratch import scratch_folder
-from wardlens.sources.tables import Table
-from wardlens.streaming import jobs
-from wardlens.streaming.sources import bronze_stream, replay
+from wardlens.streaming import jobs, live
+from wardlens.streaming.sources import replay
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,63 +23,35 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hospital_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hospital dimension current from a stream of hospital rows."""
-    hospitals = bronze_stream(BronzeLayer(spark, data_dir), HOSPITALS, read=replay)
-    table = gold_table(new_layer(spark, "gold"), datasets.DIM_HOSPITAL)
-    return _caught_up(jobs.maintain_dimension(hospitals, table), table)
+    return _replayed(spark, data_dir, live.DIMENSION)
 
 
 def stream_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rating trend report current as hospital rows arrive."""
-    hospitals = _replayed(spark, data_dir, [HOSPITALS])[HOSPITALS]
-    table = new_layer(spark, "reports").table("rating_trends")
-    return _caught_up(jobs.maintain_rating_trends(hospitals, table), table).orderBy("snapshot_date")
+    return _replayed(spark, data_dir, live.RATING_TRENDS).orderBy("snapshot_date")
 
 
 def stream_rating_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a hospital's stars fall, and correct it when a snapshot comes late."""
-    hospitals = _replayed(spark, data_dir, [HOSPITALS])[HOSPITALS]
-    table = new_layer(spark, "alerts").table("rating_drops")
-    return _caught_up(jobs.maintain_drop_alerts(hospitals, table), table)
+    return _replayed(spark, data_dir, live.RATING_DROPS)
 
 
 def stream_survey_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate a stream of patient survey rows and keep the satisfaction fact current."""
-    surveys = _replayed(spark, data_dir, [SURVEYS])[SURVEYS]
-    table = gold_table(new_layer(spark, "gold"), datasets.FACT_SATISFACTION)
-    return _caught_up(jobs.maintain_satisfaction_fact(surveys, table), table)
+    return _replayed(spark, data_dir, live.SATISFACTION)
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine four measure streams that arrive at different times into one quality fact."""
-    streams = _replayed(spark, data_dir, datasets.QUALITY_DATASETS)
-    table = gold_table(new_layer(spark, "gold"), datasets.FACT_QUALITY)
-    return _caught_up(jobs.maintain_quality_fact(streams, table), table)
+    return _replayed(spark, data_dir, live.QUALITY)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch daily load volumes per table and snapshot, with missing ids and late top-ups."""
-    streams = _replayed(spark, data_dir, datasets.DATASETS, lambda _: ["facility_id"])
-    table = new_layer(spark, "audit").table("load_counts")
-    return _caught_up(jobs.maintain_load_counts(streams, table), table)
-
-
-def _figure_columns(dataset: Dataset) -> list[str]:
-    verdict = {"compared_to_national"}.intersection(dataset.source_columns)
-    return [*dataset.required_columns, *verdict]
-
-
-def _replayed(
-    spark: SparkSession,
-    data_dir: str,
-    needed: Iterable[Dataset],
-    columns_of: Callable[[Dataset], Sequence[str]] = _figure_columns,
-) -> dict[Dataset, DataFrame]:
-    open_stream = partial(bronze_stream, BronzeLayer(spark, data_dir), read=replay)
-    return run_all(
-        spark, {dataset: partial(open_stream, dataset, columns_of(dataset)) for dataset in needed}
-    )
+    return _replayed(spark, data_dir, live.LOAD_COUNTS)
 
 
-def _caught_up(writer: DataStreamWriter, table: Table) -> DataFrame:
-    jobs.catch_up(writer, scratch_folder(table.layer.spark, "stream"))
-    return table.read().drop("created_at")
+def _replayed(spark: SparkSession, data_dir: str, table: live.LiveTable) -> DataFrame:
+    bronze, target = BronzeLayer(spark, data_dir), output_layer(spark, "live")
+    stored = table.catch_up(bronze, target, scratch_folder(spark, "stream"), read=replay)
+    return stored.read().drop("created_at")

@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.datasets import COMPLICATIONS, HOSPITALS, QUALITY_DATASETS, SURVEYS, UNPLANNED_VISITS
 from wardlens.plans import history, identity
 from wardlens.plans.layers import as_gold
-from wardlens.queries.workspace import Inputs, new_layer
+from wardlens.queries.workspace import Inputs, output_layer
 from wardlens.sources.tables import Layout
 
 
-def dim_hospital_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_hospital_versions(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store a slowly changing dimension: one row per period of an unchanged description."""
     versions = history.hospital_versions(Inputs(spark, data_dir, HOSPITALS).history)
-    table = new_layer(spark, "gold").table("dim_hospital_versions")
+    table = output_layer(spark, "gold", target).table("dim_hospital_versions")
     return table.overwrite(as_gold(versions)).read().drop("created_at")
 
 
@@ -21,11 +23,12 @@ def hospital_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_changes(Inputs(spark, data_dir, HOSPITALS).history)
 
 
-def scorecard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the scorecard as it stood at every snapshot, using nothing from later ones."""
     inputs = Inputs(spark, data_dir, HOSPITALS, SURVEYS, *QUALITY_DATASETS)
     scorecards = history.past_scorecards(inputs.history, inputs.quality, inputs.satisfaction)
-    table = new_layer(spark, "gold").table("scorecard_history", Layout(("scorecard_date",)))
+    by_date = Layout(partition_by=("scorecard_date",))
+    table = output_layer(spark, "gold", target).table("scorecard_history", by_date)
     return table.overwrite(as_gold(scorecards)).read().drop("created_at")
 
 

@@ -10,7 +10,7 @@ from wardlens.datasets import HOSPITAL_SNAPSHOT, HOSPITALS, SURVEYS
 from wardlens.operators.joins import join_matching_nulls
 from wardlens.plans import gold, incremental, layers, measures, silver
 from wardlens.queries.cleaning import HOSPITAL_COLUMNS
-from wardlens.queries.workspace import Inputs, new_layer
+from wardlens.queries.workspace import Inputs, output_layer
 from wardlens.sources.tables import Table
 
 DEFAULT_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
@@ -50,7 +50,7 @@ def gold_quality_refresh(
     earlier = {dataset: rows.where(before) for dataset, rows in inputs.bronze.items()}
     later = {dataset: rows.where(~before) for dataset, rows in inputs.bronze.items()}
     base = gold.quality_fact(measures.from_bronze(earlier))
-    table = layers.gold_table(new_layer(spark, "gold"), datasets.FACT_QUALITY)
+    table = layers.gold_table(output_layer(spark, "gold"), datasets.FACT_QUALITY)
     table.overwrite(layers.as_gold(base))
     touched = incremental.refresh_quality_fact(table, inputs.reported, measures.reported(later))
     refreshed = table.read().drop("created_at").join(touched, HOSPITAL_SNAPSHOT, "left")
@@ -62,6 +62,6 @@ def _before(cutoff: datetime) -> Column:
 
 
 def _silver_as_of(bronze: DataFrame, name: str, cutoff: datetime) -> Table:
-    table = layers.silver_table(new_layer(bronze.sparkSession, "silver"), name)
+    table = layers.silver_table(output_layer(bronze.sparkSession, "silver"), name)
     rows = layers.silver_rows(name, bronze.where(_before(cutoff)))
     return table.overwrite(layers.as_silver(rows))

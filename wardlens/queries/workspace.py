@@ -60,9 +60,9 @@ class Inputs:
         return {dataset: self.bronze[dataset] for dataset in wanted if dataset in self.bronze}
 
 
-def new_layer(spark: SparkSession, label: str) -> Layer:
-    """An empty layer in the shared scratch space."""
-    return Layer(spark, scratch_folder(spark, label))
+def output_layer(spark: SparkSession, label: str, target: str | None = None) -> Layer:
+    """The layer at `target`, or without one a new layer in the shared scratch space."""
+    return Layer(spark, target or scratch_folder(spark, label))
 
 
 def store_gold(layer: Layer, name: str, rows: DataFrame) -> DataFrame:

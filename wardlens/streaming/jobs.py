@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardlens.datasets import HOSPITAL_SNAPSHOT, SURVEYS, Dataset
+from wardlens.datasets import HOSPITAL_SNAPSHOT, HOSPITALS, Dataset
 from wardlens.operators.columns import union_by_name
 from wardlens.operators.dedupe import first_values
 from wardlens.operators.merge import upsert
@@ -24,6 +24,8 @@ from wardlens.sources import landing
 from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.tables import Layout, Table
 
+Streams = Mapping[Dataset, DataFrame]
+
 _SECONDS_PER_DAY = 86_400
 
 
@@ -42,26 +44,27 @@ def load_bronze(deliveries: DataFrame, bronze: BronzeLayer) -> DataStreamWriter:
     return landing.snapshot_files(deliveries).writeStream.foreachBatch(apply)
 
 
-def maintain_dimension(hospitals: DataFrame, dimension: Table) -> DataStreamWriter:
+def maintain_dimension(bronze: Streams, dimension: Table) -> DataStreamWriter:
     """Keep each hospital's newest description, with the snapshot and row it comes from."""
-    cleaned = silver.hospital_history(hospitals).where("hospital_id IS NOT NULL")
-    described = cleaned.select(*gold.DIMENSION_COLUMNS, "snapshot_date", "source_row")
 
     def apply(batch: DataFrame, _: int) -> None:
-        stored = [dimension.read()] if dimension.exists() else []
-        dimension.update(silver.newest_per_hospital(union_by_name([*stored, as_gold(batch)])))
+        latest = silver.latest_hospitals(batch).where("hospital_id IS NOT NULL")
+        arrived = as_gold(latest.select(*gold.DIMENSION_COLUMNS, "snapshot_date", "source_row"))
+        if dimension.exists():
+            arrived = silver.newest_per_hospital(dimension.read().unionByName(arrived))
+        dimension.update(arrived)
 
-    return described.writeStream.foreachBatch(apply)
+    return bronze[HOSPITALS].writeStream.foreachBatch(apply)
 
 
-def maintain_rating_trends(hospitals: DataFrame, report: Table) -> DataStreamWriter:
+def maintain_rating_trends(bronze: Streams, report: Table) -> DataStreamWriter:
     """Keep the rating trend report current. Spark's state is one row per snapshot."""
-    trends = reports.ratings_by_snapshot(_rating_reports(hospitals))
+    trends = reports.ratings_by_snapshot(_rating_reports(bronze))
     writer = trends.writeStream.outputMode("complete")
     return writer.foreachBatch(lambda rows, _: report.update(rows))
 
 
-def maintain_load_counts(bronze: Mapping[Dataset, DataFrame], counts: Table) -> DataStreamWriter:
+def maintain_load_counts(bronze: Streams, counts: Table) -> DataStreamWriter:
     """Count rows and missing ids per table, snapshot and UTC day of loading.
 
     `days_late` is the time since that table's first load of the snapshot.
@@ -87,18 +90,18 @@ def maintain_load_counts(bronze: Mapping[Dataset, DataFrame], counts: Table) ->
     return daily.writeStream.outputMode("complete").foreachBatch(apply)
 
 
-def maintain_quality_fact(bronze: Mapping[Dataset, DataFrame], fact: Table) -> DataStreamWriter:
+def maintain_quality_fact(bronze: Streams, fact: Table) -> DataStreamWriter:
     """Keep the quality fact current. A hospital's row never waits for the other streams."""
     return _maintain_fact(measures.reported(bronze), gold.quality_fact, fact)
 
 
-def maintain_satisfaction_fact(surveys: DataFrame, fact: Table) -> DataStreamWriter:
+def maintain_satisfaction_fact(bronze: Streams, fact: Table) -> DataStreamWriter:
     """Keep the patient satisfaction fact current."""
-    reported = gold.star_measures(measures.reported({SURVEYS: surveys}))
+    reported = gold.star_measures(measures.reported(bronze))
     return _maintain_fact(reported, gold.satisfaction_fact, fact)
 
 
-def maintain_drop_alerts(hospitals: DataFrame, alerts: Table) -> DataStreamWriter:
+def maintain_drop_alerts(bronze: Streams, alerts: Table) -> DataStreamWriter:
     """Keep an alert for every fall in stars. A late snapshot may add, alter or withdraw one."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
@@ -108,11 +111,11 @@ def maintain_drop_alerts(hospitals: DataFrame, alerts: Table) -> DataStreamWrite
         drops = history.rating_drops(seen.join(touched, "hospital_id", "left_semi"))
         upsert(alerts, drops, touched)
 
-    return _rating_reports(hospitals).writeStream.foreachBatch(apply)
+    return _rating_reports(bronze).writeStream.foreachBatch(apply)
 
 
-def _rating_reports(hospitals: DataFrame) -> DataFrame:
-    return history.rating_reports(silver.hospital_history(hospitals))
+def _rating_reports(bronze: Streams) -> DataFrame:
+    return history.rating_reports(silver.hospital_history(bronze[HOSPITALS]))
 
 
 def _maintain_fact(
@@ -120,7 +123,10 @@ def _maintain_fact(
 ) -> DataStreamWriter:
     def apply(batch: DataFrame, batch_no: int) -> None:
         seen, new = _remember(fact, measures.first_reports(batch), batch_no)
-        refresh_fact(fact, summarise, seen, new.select(HOSPITAL_SNAPSHOT).distinct())
+        # A key has one row per batch at most, so no hospital is hot, and a single shuffle can
+        # serve both to remove the repeats and to summarise.
+        by_pair = seen.repartition(*HOSPITAL_SNAPSHOT)
+        refresh_fact(fact, summarise, by_pair, new.select(HOSPITAL_SNAPSHOT).distinct())
 
     return reported.writeStream.foreachBatch(apply)
 

@@ -13,12 +13,16 @@ from wardlens.datasets import Dataset
 from wardlens.sources.bronze import RECORD_ORDER_SCHEMA, BronzeLayer, with_source_row
 from wardlens.sources.scratch import scratch_folder
 
+# Opens a path as a stream with a schema, as `watch` and `replay` do.
+Reader = Callable[[SparkSession, str, str], DataFrame]
+
 
 def watch(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that lie in a folder or arrive there."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark passes over a file that arrives with a modification time over a week old.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -39,10 +43,7 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
 
 
 def bronze_stream(
-    bronze: BronzeLayer,
-    dataset: Dataset,
-    columns: Sequence[str] = (),
-    read: Callable[[SparkSession, str, str], DataFrame] = watch,
+    bronze: BronzeLayer, dataset: Dataset, columns: Sequence[str] = (), read: Reader = watch
 ) -> DataFrame:
     """Stream a bronze table, with the given source columns or all that any job reads."""
     texts = ", ".join(f"{name} string" for name in columns or dataset.source_columns)
