@@ -74,6 +74,15 @@ def test_scorecard_from_files_equals_that_from_their_records(spark, data_dir, tm
     assert_matches_statement(scorecard, write_tables(tmp_path, records), "gold_scorecard")
 
 
+@pytest.mark.parametrize("extra", [-1, 0])
+def test_the_records_of_a_large_file_are_all_kept_and_numbered_through(bronze, extra):
+    numbers = range(1, 2 * landing.RECORDS_PER_PIECE + extra + 1)
+    load(bronze, (FIRST, "\n".join(["Score", *map(str, numbers)]), 0))
+    stored = bronze.rows(SPENDING).select("record_no", "score")
+    assert_same_rows(stored, [(number, str(number)) for number in numbers])
+    assert_same_rows(bronze.delivery_log.read().select("row_count"), [(len(numbers),)])
+
+
 def test_loading_again_writes_nothing(bronze):
     files = [(FIRST, "Score\n1\n2", 0), (SECOND, CUT_OFF, 0)]
     load(bronze, *files)

@@ -59,17 +59,25 @@ def has_record_wider_than(text: Column | str, width: Column) -> Column:
     return F.regexp_like(text, F.format_string(template, width - 1, width))
 
 
+def field_count(record: Column) -> Column:
+    """The number of fields in one record."""
+    return F.array_size(_fields_as_written(record))
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record. The two usual quoting styles need only a split."""
     inner = F.substring(record, 2, F.length(record) - 2)
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return (
         F.when(~record.contains('"'), F.split(record, ","))
         .when(record.rlike(_ALL_FIELDS_QUOTED), F.split(inner, '","'))
-        .otherwise(F.transform(as_written, _unquote))
+        .otherwise(F.transform(_fields_as_written(record), _unquote))
     )
 
 
+def _fields_as_written(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
 def _unquote(field: Column) -> Column:
     quoted = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after_quotes = F.regexp_extract(field, _QUOTED_FIELD, 2)

@@ -15,17 +15,15 @@ def to_number(column: str) -> Column:
     """Parse a text column as finite doubles; anything else becomes null."""
     text = identifier(column)
     number = f"try_cast({text} AS DOUBLE)"
-    # Words such as "Not Available" sort after all numbers, so they never reach the pattern.
-    decimal = f"{text} < ':' AND {text} RLIKE r'{DECIMAL_TEXT}'"
     # Text of up to four characters cannot overflow, and adding zero turns -0 into 0.
     finite = f"octet_length({text}) <= 4 OR abs({number}) < double('inf')"
-    return F.expr(f"CASE WHEN {decimal} AND ({finite}) THEN {number} + 0 END")
+    return F.expr(f"CASE WHEN {_reads_as(text, DECIMAL_TEXT)} AND ({finite}) THEN {number} + 0 END")
 
 
 def to_long(column: str) -> Column:
     """Parse a text column as 64-bit integers written without point or exponent, else null."""
     text = identifier(column)
-    return F.expr(f"CASE WHEN {text} RLIKE r'{INTEGER_TEXT}' THEN try_cast({text} AS BIGINT) END")
+    return F.expr(f"CASE WHEN {_reads_as(text, INTEGER_TEXT)} THEN try_cast({text} AS BIGINT) END")
 
 
 def round_half_even(expression: str, decimals: int = 3) -> Column:
@@ -52,3 +50,8 @@ def plain_decimal(number: Column | str) -> Column:
 def clamp(number: Column, low: float, high: float) -> Column:
     """Limit a number to a range. Null stays null."""
     return F.when(number < low, low).when(number > high, high).otherwise(number)
+
+
+def _reads_as(text: str, pattern: str) -> str:
+    # Words such as "Not Available" sort after all numbers, so they never reach the pattern.
+    return f"{text} < ':' AND {text} RLIKE r'{pattern}'"

@@ -102,4 +102,6 @@ def typed_measures(bronze: DataFrame, dataset: Dataset) -> DataFrame:
 
 def clean_measures(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """Clean a measure table and keep the first row of each key, even if its values are null."""
-    return first_per_key(typed_measures(bronze, dataset), measure_key(dataset), ["source_row"])
+    # With the snapshot first, the sort that finds the repeats also suits the partitioned write.
+    key = ["snapshot_date", "hospital_id", dataset.measure_column]
+    return first_per_key(typed_measures(bronze, dataset), key, ["source_row"])

@@ -1,12 +1,14 @@
 """The landing zone: delivered files as rows, where they lie and what they hold."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.datasets import DATASETS
 from wardlens.functions import delimited
 from wardlens.functions.text import normalised_name
-from wardlens.operators.dedupe import first_per_key
+from wardlens.operators.skew import join_summary
 from wardlens.sources.filesystem import FileSystem
 
 DELIVERY_SCHEMA = "file_id bigint, file_path string, delivered_at timestamp, file_bytes binary"
@@ -15,6 +17,7 @@ DELIVERY_KEY = ["file_path", "file_id"]
 ENCODING = "ISO-8859-1"
 EXPECTED_FILES = [dataset.file_name for dataset in DATASETS]
 SNAPSHOT_FOLDER = "hospitals_[^_/]*_[^_/]*"
+RECORDS_PER_PIECE = 10_000
 
 # What can be wrong with a record. The first three keep its whole file from being loaded.
 NO_HEADER = "no_header"
@@ -83,73 +86,88 @@ def expected_files(deliveries: DataFrame) -> DataFrame:
     ).withColumn("file_path", F.concat_ws("/", "folder_path", "source_file"))
 
 
-def newest_per_path(deliveries: DataFrame) -> DataFrame:
-    """The latest row of each path, for rows that do not carry the files' bytes."""
-    return first_per_key(deliveries, ["file_path"], [F.desc("delivered_at"), F.desc("file_id")])
+def current_files(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of every snapshot file."""
+    return _one_delivery_per_file(deliveries, F.max)
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The latest delivery of each path. It is chosen without reading or sorting any bytes."""
-    chosen = newest_per_path(deliveries.select(*DELIVERY_KEY, "delivered_at"))
-    return deliveries.join(chosen, DELIVERY_KEY, "left_semi")
+def original_files(deliveries: DataFrame) -> DataFrame:
+    """The first delivery of every snapshot file."""
+    return _one_delivery_per_file(deliveries, F.min)
 
 
-def earliest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The first delivery of each path."""
-    keys = deliveries.select(*DELIVERY_KEY, "delivered_at")
-    chosen = first_per_key(keys, ["file_path"], ["delivered_at", "file_id"])
-    return deliveries.join(chosen, DELIVERY_KEY, "left_semi")
+def open_pieces(deliveries: DataFrame) -> DataFrame:
+    """Replace the bytes of each delivery by what they hold, in pieces that many tasks can share.
 
+    * `piece`: counts from 0. Every file has a first piece, even an empty one.
+    * `records`: the text of the piece's records. A file's header is the first of them.
 
-def current_files(deliveries: DataFrame) -> DataFrame:
-    """The latest delivery of every snapshot file."""
-    return snapshot_files(latest_deliveries(deliveries))
+    The other new columns describe the whole file:
+
+    * `problem`: why it cannot be loaded, or null if it can.
+    * `last_record`: the number of its last record, the header being 0.
+    * `row_count`: its records after the header; null if it cannot be loaded.
+    * `header`: the header's fields as written; null without a complete header.
+    * `column_names`: those fields normalised, with `.1`, `.2` appended to repeats.
+    """
+    earlier_copies = "size(filter(slice(names, 1, place), other -> other = name))"
+    numbered = f"(name, place) -> concat_ws('.', name, string(nullif({earlier_copies}, 0)))"
+    unique_names = f"if(names = array_distinct(names), names, transform(names, {numbered}))"
+    return (
+        _cut_into_pieces(deliveries)
+        .withColumn("header", delimited.split_fields(F.col("header")))
+        .withColumn("names", F.transform("header", normalised_name))
+        .selectExpr(
+            "* EXCEPT (names)",
+            f"{unique_names} AS column_names",
+            "CASE WHEN problem IS NULL THEN last_record END AS row_count",
+        )
+    )
 
 
 def open_files(deliveries: DataFrame) -> DataFrame:
-    """Replace the bytes of each delivery by what they hold.
+    """One row per delivery, with those columns of `open_pieces` that describe the whole file."""
+    return open_pieces(deliveries).where("piece = 0").drop("piece", "records")
 
-    * `records`: the text of each record, the header first.
-    * `header`: the header's fields as written; null without a complete header.
-    * `column_names`: those fields normalised, with `.1`, `.2` appended to repeats.
-    * `problem`: why the file cannot be loaded, or null if it can.
-    * `row_count`: the records after the header; null if the file cannot be loaded.
+
+def records_of(pieces: DataFrame, *carried: str) -> DataFrame:
+    """One row per `record` with `carried` and its `record_no`; a null record for an empty piece."""
+    records = pieces.selectExpr(*carried, "piece", "posexplode_outer(records) AS (place, record)")
+    number = f"piece * {RECORDS_PER_PIECE}L + coalesce(place, 0) AS record_no"
+    return records.selectExpr(*carried, number, "record")
+
+
+def _cut_into_pieces(deliveries: DataFrame) -> DataFrame:
+    """Check each file and cut it up.
+
+    No step here has a lambda function, so Spark fuses them all and copies no whole file from one
+    to the next. `problem` comes out of the generator, where a filter on it cannot be pushed past:
+    that would repeat the splitting inside the filter.
     """
     first, last = F.get("records", 0), F.try_element_at("records", F.lit(-1))
     problem = (
         F.when(first.isNull(), NO_HEADER)
         .when(delimited.ends_inside_quotes(last), OPEN_QUOTE)
-        .when(delimited.has_record_wider_than("text", F.size("header")), TOO_MANY_FIELDS)
+        .when(delimited.has_record_wider_than("text", F.col("width")), TOO_MANY_FIELDS)
     )
-    header = F.when(~delimited.ends_inside_quotes(first), delimited.split_fields(first))
-    earlier_copies = "size(filter(slice(names, 1, place), other -> other = name))"
-    numbered = f"concat_ws('.', name, string(nullif({earlier_copies}, 0)))"
+    piece_count = F.expr(f"int((size(records) - 1) DIV {RECORDS_PER_PIECE}) + 1")
     return (
         deliveries.withColumn("text", F.decode("file_bytes", ENCODING))
         .withColumn("records", delimited.split_records("text"))
-        .withColumn("header", header)
-        # A filter on a generated column stays above the generator. On a plain column it would be
-        # pushed down with its whole expression inlined, and read each file several times over.
-        .withColumn("problem", F.explode(F.array(problem)))
-        .withColumn("names", F.transform("header", normalised_name))
+        .withColumn("header", F.when(~delimited.ends_inside_quotes(first), first))
+        .withColumn("width", delimited.field_count(F.col("header")))
+        .select("*", F.posexplode(F.array_repeat(problem, piece_count)).alias("piece", "problem"))
         .selectExpr(
-            *(name for name in deliveries.columns if name != "file_bytes"),
-            "records",
-            "header",
-            f"transform(names, (name, place) -> {numbered}) AS column_names",
-            "problem",
-            "CASE WHEN problem IS NULL THEN size(records) - 1L END AS row_count",
+            "* EXCEPT (file_bytes, text, records, width)",
+            f"slice(records, piece * {RECORDS_PER_PIECE} + 1, {RECORDS_PER_PIECE}) AS records",
+            "size(records) - 1L AS last_record",
         )
     )
 
 
-def data_records(opened: DataFrame, *carried: str) -> DataFrame:
-    """One row per record of the files that load: `carried`, `record_no` from 1, and `cells`."""
-    records = opened.where("problem IS NULL").selectExpr(
-        *carried, "posexplode(slice(records, 2, size(records)))"
-    )
-    return records.select(
-        *carried,
-        F.expr("pos + 1L AS record_no"),
-        delimited.split_fields(F.col("col")).alias("cells"),
-    )
+def _one_delivery_per_file(deliveries: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    """Only the paths that came more than once need a choice, and it reads none of their bytes."""
+    chosen = choose(F.struct("delivered_at", "file_id"))["file_id"].alias("chosen")
+    paths = deliveries.groupBy("file_path").agg(F.count("*").alias("count"), chosen)
+    marked = join_summary(deliveries, paths.where("count > 1"), ["file_path"], "file_id", "left")
+    return snapshot_files(marked.where("chosen IS NULL OR chosen = file_id").drop("chosen"))
