@@ -146,11 +146,22 @@ class LandingZone:
             status = "skipped" if file is None else "success" if file.loads else "failed"
             yield path, name, date_of(folder), status, file and file.row_count, status == "failed"
 
+    def sender_delivery_report(self):
+        expected = defaultdict(list)
+        for path, _, _, file in self._expected():
+            expected[path.split("/")[0]].append(file)
+        for sender, files in expected.items():
+            found = [file for file in files if file]
+            loaded = [file for file in found if file.loads]
+            counts = len(files), len(loaded), len(files) - len(found), len(found) - len(loaded)
+            latest = max((file.date for file in loaded), default=None)
+            yield sender, *counts, sum(file.row_count for file in loaded), latest
+
     def raw_snapshot_profile(self):
         for path, folder, name, file in self._expected():
             if folder == "hospitals_01_2024":
-                header = file and file.header
-                yield path, name, bool(file), file and file.row_count, header and len(header), header
+                header, row_count = (file.header, file.row_count) if file else (None, None)
+                yield path, name, bool(file), row_count, header and len(header), header
 
     def bronze_snapshot_reload(self):
         for path, (first, *later) in self.by_path.items():

@@ -43,6 +43,7 @@ def stored_scores(bronze: BronzeLayer):
         ingestion.raw_type_inference,
         ingestion.raw_schema_drift,
         ingestion.raw_bad_records,
+        ingestion.sender_delivery_report,
         ingestion.bronze_ingest,
         ingestion.bronze_snapshot_reload,
         ingestion.bronze_union_by_name,

@@ -10,6 +10,7 @@ from wardlens.operators.skew import BROADCAST_LIMIT
 from wardlens.plans import silver
 from wardlens.queries import data_quality, reporting, scores, timelines
 from wardlens.queries.workspace import Inputs
+from wardlens.sources import landing
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -47,6 +48,16 @@ def test_names_are_title_cased_after_the_latest_rows_are_chosen(spark, sample_di
     assert "initcap" not in plan[plan.index("Exchange") :]
 
 
+def test_a_file_is_split_once_and_cut_up_within_one_generated_stage(spark, configure, sample_dir):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    files = landing.current_files(landing.read_deliveries(spark, sample_dir))
+    plan = plan_of(landing.open_pieces(files).where("problem IS NULL"))
+    whole_file_steps = [line for line in plan.splitlines() if re.search(r"text#|slice\(rec", line)]
+    assert plan.count("regexp_extract_all(text#") == 1
+    assert len({re.search(r"- (\*\(\d+\))", line)[1] for line in whole_file_steps}) == 1
+    assert "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [

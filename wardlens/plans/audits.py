@@ -102,6 +102,36 @@ def rejected_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def row_reconciliation(bronze: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Account for the rows of measure tables on their way to gold, per table and snapshot.
+
+    Bronze loses the rows without a measure and the repeats on the way to silver, and silver loses
+    those without a hospital on the way to gold.
+    """
+    keys = union_by_name(
+        rows.select(
+            F.lit(dataset.extract_name).alias("table_name"),
+            "snapshot_date",
+            padded_id("facility_id").alias("hospital_id"),
+            F.col(dataset.measure_column).alias("measure_id"),
+        )
+        for dataset, rows in bronze.items()
+    )
+    return (
+        keys.groupBy(keys.columns)
+        .count()
+        .groupBy("table_name", "snapshot_date")
+        .agg(
+            F.sum("count").alias("bronze_rows"),
+            F.expr("sum(if(measure_id IS NULL, count, 0)) AS without_measure"),
+            F.expr("sum(if(measure_id IS NULL, 0, count - 1)) AS repeats"),
+            F.count("measure_id").alias("silver_rows"),
+            F.expr("count(measure_id) FILTER (WHERE hospital_id IS NULL) AS without_hospital"),
+            F.expr("count(measure_id, hospital_id) AS gold_rows"),
+        )
+    )
+
+
 def duplicate_key_conflicts(reported: DataFrame) -> DataFrame:
     """The keys of long measure rows whose repeats disagree. Null counts as a score of its own."""
     return (

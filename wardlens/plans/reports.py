@@ -1,8 +1,9 @@
-"""The seven standing reports. Each is totally ordered, so its export never varies."""
+"""Reports on the ratings. The seven standing ones are totally ordered, so no export ever varies."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.dates import utc_day
 from wardlens.functions.ratings import BELOW_AVERAGE, HIGH_PERFORMING, HIGH_RATING
 
 RATING = "hospital_overall_rating"
@@ -119,6 +120,28 @@ def all_reports(scorecard: DataFrame, ratings: DataFrame) -> dict[str, DataFrame
     }
 
 
+def trend_restatements(history: DataFrame) -> DataFrame:
+    """The rating trend of each snapshot as it stood after every UTC day that loaded ratings of it.
+
+    `revision` counts from 0, so any higher one is a figure that late rows restated.
+    """
+    loads = (
+        _rated(history.where("hospital_id IS NOT NULL"))
+        .groupBy("snapshot_date", utc_day("ingested_at").alias("load_day"))
+        .agg(_rows("ratings_added"), F.sum(RATING).alias("stars"))
+    )
+    so_far = Window.partitionBy("snapshot_date").orderBy("load_day")
+    rated = F.sum("ratings_added").over(so_far)
+    return loads.select(
+        "snapshot_date",
+        (F.row_number().over(so_far) - 1).alias("revision"),
+        "load_day",
+        "ratings_added",
+        rated.alias("hospitals_rated"),
+        F.round(F.sum("stars").over(so_far) / rated, 3).alias("avg_rating"),
+    )
+
+
 def scorecard_cube(scorecard: DataFrame) -> DataFrame:
     """Scorecard figures for every combination of state, type and owner, with all subtotals.
 

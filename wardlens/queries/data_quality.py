@@ -42,6 +42,11 @@ def silver_rejected_rows(
     )
 
 
+def measure_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each snapshot's measure rows in bronze, silver and gold, and explain the losses."""
+    return audits.row_reconciliation(Inputs(spark, data_dir, *MEASURE_DATASETS).bronze)
+
+
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated measure keys whose scores disagree, which keeping the first row hides."""
     return audits.duplicate_key_conflicts(Inputs(spark, data_dir, *MEASURE_DATASETS).reported)

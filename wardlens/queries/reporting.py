@@ -56,6 +56,11 @@ def report_export_csv(spark: SparkSession, data_dir: str, target: str | None = N
     return export.exported_lines(spark, paths)
 
 
+def rating_trend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late loads changed each snapshot's mean rating after it was first reported."""
+    return reports.trend_restatements(Inputs(spark, data_dir, HOSPITALS).history)
+
+
 def scorecard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute scorecard figures by state, type and ownership, with all subtotals."""
     return reports.scorecard_cube(Inputs(spark, data_dir, HOSPITALS, SURVEYS).scorecard)

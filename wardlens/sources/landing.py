@@ -141,8 +141,8 @@ def _cut_into_pieces(deliveries: DataFrame) -> DataFrame:
     """Check each file and cut it up.
 
     No step here has a lambda function, so Spark fuses them all and copies no whole file from one
-    to the next. `problem` comes out of the generator, where a filter on it cannot be pushed past:
-    that would repeat the splitting inside the filter.
+    to the next. `problem` and `records` come out of generators, which keeps later filters and
+    projections from being folded into these steps, where they would split or copy the file anew.
     """
     first, last = F.get("records", 0), F.try_element_at("records", F.lit(-1))
     problem = (
@@ -151,16 +151,16 @@ def _cut_into_pieces(deliveries: DataFrame) -> DataFrame:
         .when(delimited.has_record_wider_than("text", F.col("width")), TOO_MANY_FIELDS)
     )
     piece_count = F.expr(f"int((size(records) - 1) DIV {RECORDS_PER_PIECE}) + 1")
+    in_piece = f"slice(records, piece * {RECORDS_PER_PIECE} + 1, {RECORDS_PER_PIECE})"
     return (
         deliveries.withColumn("text", F.decode("file_bytes", ENCODING))
         .withColumn("records", delimited.split_records("text"))
         .withColumn("header", F.when(~delimited.ends_inside_quotes(first), first))
         .withColumn("width", delimited.field_count(F.col("header")))
         .select("*", F.posexplode(F.array_repeat(problem, piece_count)).alias("piece", "problem"))
+        .withColumn("last_record", F.expr("size(records) - 1L"))
         .selectExpr(
-            "* EXCEPT (file_bytes, text, records, width)",
-            f"slice(records, piece * {RECORDS_PER_PIECE} + 1, {RECORDS_PER_PIECE}) AS records",
-            "size(records) - 1L AS last_record",
+            "* EXCEPT (file_bytes, text, records, width)", f"explode(array({in_piece})) AS records"
         )
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.datasets import HOSPITAL_SNAPSHOT, HOSPITALS, Dataset
+from wardlens.functions.dates import utc_day
 from wardlens.operators.columns import union_by_name
 from wardlens.operators.dedupe import first_values
 from wardlens.operators.merge import upsert
@@ -26,8 +27,6 @@ from wardlens.sources.tables import Layout, Table
 
 Streams = Mapping[Dataset, DataFrame]
 
-_SECONDS_PER_DAY = 86_400
-
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Work off everything that has arrived since the checkpoint, batch by batch, and stop."""
@@ -69,17 +68,17 @@ def maintain_load_counts(bronze: Streams, counts: Table) -> DataStreamWriter:
 
     `days_late` is the time since that table's first load of the snapshot.
     """
-    day = f"date_from_unix_date(int(floor(unix_seconds(ingested_at) / {_SECONDS_PER_DAY})))"
     loads = union_by_name(
         rows.selectExpr(
             f"'{dataset.extract_name}' AS table_name",
-            f"{day} AS load_day",
+            "ingested_at",
             "snapshot_date",
             "facility_id IS NULL AS lacks_id",
         )
         for dataset, rows in bronze.items()
     )
-    daily = loads.groupBy("table_name", "load_day", "snapshot_date").agg(
+    load_day = utc_day("ingested_at").alias("load_day")
+    daily = loads.groupBy("table_name", load_day, "snapshot_date").agg(
         F.count("*").alias("row_count"), F.count_if("lacks_id").alias("null_id_count")
     )
 
