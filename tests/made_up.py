@@ -15,7 +15,12 @@ NOON = datetime(2025, 9, 30, 12, tzinfo=UTC)
 
 _TIME = pa.timestamp("us", "UTC")
 _DELIVERY_SCHEMA = pa.schema(
-    {"file_id": pa.int64(), "file_path": pa.string(), "delivered_at": _TIME, "file_bytes": pa.binary()}
+    {
+        "file_id": pa.int64(),
+        "file_path": pa.string(),
+        "delivered_at": _TIME,
+        "file_bytes": pa.binary(),
+    }
 )
 
 
@@ -25,7 +30,7 @@ def listing(hospital: str | None, date: str, rating: str | None = None, **others
     return {"facility_id": hospital, "snapshot_date": date, **usual, **others}
 
 
-def score(hospital: str | None, date: str, measure: str | None, value: str | None, **others) -> dict:
+def score(hospital: str | None, date: str, measure: str | None, value: str, **others) -> dict:
     """A row of a measure table with a score."""
     place = {"facility_id": hospital, "snapshot_date": date}
     return {**place, "measure_id": measure, "score": value, **others}

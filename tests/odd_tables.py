@@ -10,13 +10,13 @@ from wardlens.functions.ratings import BETTER_THAN_NATION, WORSE_THAN_NATION
 # The one-digit month sorts after October, as dates are compared as text.
 DATES = ["2023-10-01", "2024-01-01", "2024-10-01", "2024-4-01", "2025-01-01"]
 HOSPITAL_COUNT = 40
-ODD_IDS = [None, "", " \t", "7", " 000012　", "1234567", "01F", "é1"]
+ODD_IDS = [None, "", " \t", "7", "\xa0000012\u3000", "1234567", "01F", "é1"]
 ODD_NUMBERS = [
     *(None, "", " ", "Not Available", "1,234", "12%", "1d", "1f", "NAN", "inf", "0x1p3", "1e999"),
-    *("<11", " 3", "٣", "4.", ".5", " 3 ", "+3", "3e0", "-0", "\t2\n", "3.5", "6", "250"),
+    *("<11", "\xa03", "٣", "4.", ".5", " 3 ", "+3", "3e0", "-0", "\t2\n", "3.5", "6", "250"),
 ]
 TEXTS = {
-    "facility_name": ["ST ÉLAN'S 3RD", "st. élan's 3rd", "ST ELANS 3D", " O-NEIL ", "--", ""],
+    "facility_name": ["ST ÉLAN'S 3RD", "st. élan's 3rd", "ST ELANS 3D", " O-NEIL\xa0", "--", ""],
     "city_town": ["ASHBY", " ashby", "ÜLM", "Not Available", ""],
     "state": ["UT", " ut", "CO", "Not Available"],
     "hospital_type": [ACUTE, ACUTE, "Childrens", "Rural", "Not Available", " Not Available"],
@@ -27,7 +27,7 @@ TEXTS = {
     "footnote": ["1", "😀 long, \"quoted\"\r\ntext " * 40],
     "compared_to_national": [
         *[WORSE_THAN_NATION] * 8,
-        *(BETTER_THAN_NATION, f" {BETTER_THAN_NATION} ", WORSE_THAN_NATION.upper(), "Same"),
+        *(BETTER_THAN_NATION, f" {BETTER_THAN_NATION}\xa0", WORSE_THAN_NATION.upper(), "Same"),
     ],
 }
 MEASURES = ["M_1", "M_2", "m_1 "]
@@ -100,7 +100,9 @@ def _row(chance: random.Random, dataset: Dataset, hospital: str, date: str, meas
         return chance.choice(ODD_NUMBERS) if chance.random() < 0.2 else usual
 
     def shared(*odd_values: str) -> str:
-        return chance.choice(odd_values) if chance.random() < 0.1 else f"{chance.randrange(4000):04}"
+        if chance.random() < 0.1:
+            return chance.choice(odd_values)
+        return f"{chance.randrange(4000):04}"
 
     return {
         **{name: chance.choice([*values, *values, None]) for name, values in TEXTS.items()},

@@ -32,7 +32,7 @@ def all_texts(alphabet: str, longest: int) -> list[str]:
 
 def test_strip_removes_what_python_calls_white_space(evaluate):
     characters = map(chr, range(0x3100))
-    values = [*(f"{one}a{one}b{one}" for one in characters), *all_texts("  a~é", 4)]
+    values = [*(f"{one}a{one}b{one}" for one in characters), *all_texts(" \xa0a~é", 4)]
     assert evaluate(text.strip("x"), values) == {value: value.strip() for value in values}
 
 
@@ -52,7 +52,7 @@ def test_ids_are_padded_and_never_cut(evaluate):
     cases = {
         "12": "000012",
         " 01F ": "00001F",
-        "12345 ": "012345",
+        "12345\xa0": "012345",
         "1234567": "1234567",
         "éééé": "00éééé",
         "\t": "000000",
@@ -68,7 +68,7 @@ def test_header_fields_become_column_names(evaluate):
 
 def test_only_finite_decimal_text_is_a_number(evaluate):
     accepted = {"1": 1, " 3 ": 3, "1e3": 1000, "+5": 5, "-.5": -0.5, "4.": 4, "\t2\r\n": 2}
-    refused = ["1,234", "12%", "1d", "1f", "NaN", "inf", "0x1p3", "1e999", " 1", "٣", "", None]
+    refused = ["1,234", "12%", "1d", "1f", "NaN", "inf", "0x1p3", "1e999", "\xa01", "٣", "", None]
     cases = {**accepted, **dict.fromkeys(refused)}
     assert evaluate(numbers.to_number("x"), cases) == cases
 
@@ -88,6 +88,11 @@ def test_halves_round_to_even_whatever_the_float_noise(evaluate):
     assert evaluate(numbers.round_half_even("x"), cases, "double") == cases
 
 
+def test_halves_round_away_from_zero_whatever_the_float_noise(evaluate):
+    cases = {0.0625: 0.063, -0.0625: -0.063, 13.7675 - 1e-14: 13.768, 13.76749: 13.767, None: None}
+    assert evaluate(numbers.round_half_up(F.col("x"), 3), cases, "double") == cases
+
+
 def test_a_ratio_to_zero_is_null(spark):
     counts = local_frame(spark, [(1.0, 16.0), (0.0, 0.0), (None, 2.0)], "part double, whole double")
     ratios = rows_of(counts.select(numbers.safe_ratio("part", "whole")))

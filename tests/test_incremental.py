@@ -43,7 +43,8 @@ def test_only_a_newer_or_an_earlier_listed_row_replaces_a_hospital(spark, layer)
         listing("3", APRIL, source_row=41),
         listing("4", JANUARY, source_row=60),
     ]
-    stored, later = (spark.createDataFrame(bronze_table(HOSPITALS, rows)) for rows in (stored, later))
+    stored = spark.createDataFrame(bronze_table(HOSPITALS, stored))
+    later = spark.createDataFrame(bronze_table(HOSPITALS, later))
     table = stored_silver(layer, datasets.HOSPITAL_LATEST, stored)
 
     assert_same_rows(

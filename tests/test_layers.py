@@ -196,7 +196,8 @@ def test_fact_files_are_ordered_by_hospital(sample):
 def test_the_reports_add_up_to_each_other(sample):
     scorecard = sample.rows(datasets.SCORECARD)
     results = reports.all_reports(scorecard, sample.rows(datasets.FACT_RATINGS))
-    tiers, _, _, by_rating, trends, owners, emergency = (rows.toPandas() for rows in results.values())
+    tables = [rows.toPandas() for rows in results.values()]
+    tiers, _, _, by_rating, trends, owners, emergency = tables
     in_tier = dict(zip(tiers.performance_tier, tiers.hospital_count))
     rated, latest = scorecard.count() - in_tier["Unrated"], trends.iloc[-1]
 

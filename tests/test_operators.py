@@ -210,8 +210,8 @@ def test_close_pairs_are_all_found(spark, chance, crowded_block):
         if (distance := edit_distance(one, other)) <= 2
     ]
     rows = [(block, text) for block, texts in blocks.items() for text in texts]
-    pairs = close_pairs(local_frame(spark, rows, "town string, text string"), ["town"], crowded_block)
-    assert_same_rows(pairs, expected)
+    texts = local_frame(spark, rows, "town string, text string")
+    assert_same_rows(close_pairs(texts, ["town"], crowded_block), expected)
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 900])

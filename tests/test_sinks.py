@@ -35,7 +35,8 @@ def store(spark, layer):
     """Overwrite a table with one row on each of the dates."""
 
     def stored(name: str, *dates: str):
-        rows = local_frame(spark, [("007", date) for date in dates], "id string, snapshot_date string")
+        columns = "id string, snapshot_date string"
+        rows = local_frame(spark, [("007", date) for date in dates], columns)
         return layer.table(name, BY_SNAPSHOT).overwrite(rows)
 
     return stored
@@ -70,8 +71,8 @@ def test_only_parquet_files_are_published_and_never_doubled(layer, store, publis
     store("facts", JANUARY, APRIL)
     for _ in range(2):
         assert_same_rows(published(), [("facts", 2, 2, 0)])
-    arrived = {str(path.relative_to(target / "gold")) for path in target.rglob("*") if path.is_file()}
-    assert arrived == stored_files(layer.location)
+    arrived = [path.relative_to(target / "gold") for path in target.rglob("*") if path.is_file()]
+    assert set(map(str, arrived)) == stored_files(layer.location)
 
 
 def test_a_failed_file_stops_no_other(store, published, target):

@@ -15,7 +15,7 @@ from wardlens.plans import silver
 from wardlens.session import local_frame
 from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.filesystem import FileSystem
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, short_lived_folder
 from wardlens.sources.tables import BY_SNAPSHOT, UNPARTITIONED, MissingTableError
 
 COLUMNS = "snapshot_date string, n int"
@@ -94,6 +94,14 @@ def test_bronze_of_another_loader_is_read_by_column_name_and_in_file_order(spark
     )
 
 
+def test_a_short_lived_folder_goes_at_the_end_of_its_block_and_takes_nothing_else(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with short_lived_folder(spark, "numbers") as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+    assert not Path(folder).exists()
+    assert lasting.count() == 3
+
+
 def test_scratch_rows_lie_in_the_shared_folder(spark):
     rows = materialize(spark.range(3), "numbers")
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()

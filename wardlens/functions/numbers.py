@@ -36,6 +36,11 @@ def round_half_even(expression: str, decimals: int = 3) -> Column:
     return F.expr(f"CASE WHEN abs({expression}) < 1e15 THEN {rounded} ELSE {expression} END")
 
 
+def round_half_up(number: Column, decimals: int) -> Column:
+    """Round with halves going away from zero, after dropping noise as `round_half_even` does."""
+    return F.round(F.round(number, decimals + 6), decimals)
+
+
 def safe_ratio(part: str, whole: str) -> Column:
     """One column divided by another, to three decimals; null where the divisor is zero."""
     return round_half_even(f"try_divide({identifier(part)}, {identifier(whole)})")

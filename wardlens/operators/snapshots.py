@@ -43,12 +43,12 @@ def successive_states(rows: DataFrame, dates: Column, key: str, state: Column) -
         F.when(follows_on, F.lag("state").over(own_rows)).alias("state_before"),
         F.lead("position").over(own_rows).eqNullSafe(position + 1).alias("stays"),
     )
-    arrival = "struct(position, state_before AS before, state AS after, true AS happens)"
-    departure = "struct(position + 1 AS position, state AS before, NULL AS after, !stays AS happens)"
+    arrival = "struct(position, state_before AS before, state AS after, true AS occurs)"
+    departure = "struct(position + 1 AS position, state AS before, NULL AS after, !stays AS occurs)"
     return (
         linked.selectExpr(key, f"inline(array({arrival}, {departure}))")
         .withColumn("dates", dates)
-        .where("happens AND position BETWEEN 2 AND size(dates)")
+        .where("occurs AND position BETWEEN 2 AND size(dates)")
         .selectExpr(
             key,
             "get(dates, position - 2) AS previous_date",

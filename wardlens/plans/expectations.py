@@ -11,11 +11,11 @@ from wardlens.operators.skew import with_group_size
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Table
 
-_WELL_FORMED_ID = r"\A[0-9A-Z]{6}\z"
+_WELL_FORMED_ID = r"hospital_id RLIKE r'\A[0-9A-Z]{6}\z'"
 
 # Each check is a SQL condition: true passes, false fails, and null means "not checked".
 HOSPITAL_CHECKS = {
-    "id_format": f"(hospital_id RLIKE r'{_WELL_FORMED_ID}' AND hospital_id != '{BLANK_ID}') IS TRUE",
+    "id_format": f"({_WELL_FORMED_ID} AND hospital_id != '{BLANK_ID}') IS TRUE",
     "listed_once": "listings = 1",
     "rating_range": "hospital_overall_rating IN (1, 2, 3, 4, 5)",
 }

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import utc_day
+from wardlens.functions.numbers import round_half_up
 from wardlens.functions.ratings import BELOW_AVERAGE, HIGH_PERFORMING, HIGH_RATING
 
 RATING = "hospital_overall_rating"
@@ -15,7 +16,7 @@ def tier_distribution(scorecard: DataFrame) -> DataFrame:
     tiers = scorecard.groupBy("performance_tier").agg(_rows("hospital_count"))
     # The window spans one row per tier.
     share = 100 * F.col("hospital_count") / F.sum("hospital_count").over(Window.partitionBy())
-    return tiers.withColumn("percentage", F.round(share, 1)).orderBy(
+    return tiers.withColumn("percentage", round_half_up(share, 1)).orderBy(
         F.desc("hospital_count"), "performance_tier"
     )
 
@@ -138,7 +139,7 @@ def trend_restatements(history: DataFrame) -> DataFrame:
         "load_day",
         "ratings_added",
         rated.alias("hospitals_rated"),
-        F.round(F.sum("stars").over(so_far) / rated, 3).alias("avg_rating"),
+        round_half_up(F.sum("stars").over(so_far) / rated, 3).alias("avg_rating"),
     )
 
 
@@ -184,7 +185,7 @@ def _rows(name: str) -> Column:
 
 
 def _mean(column: str, decimals: int, name: str) -> Column:
-    return F.round(F.avg(column), decimals).alias(name)
+    return round_half_up(F.avg(column), decimals).alias(name)
 
 
 def _in_tier(tier: str, name: str) -> Column:

@@ -3,19 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import datasets
-from wardlens.datasets import Dataset
-from wardlens.plans import gold, layers, run_metrics, silver
-from wardlens.queries.workspace import output_layer
+from wardlens.plans import layers, run_metrics
+from wardlens.queries.workspace import main_columns, output_layer
 from wardlens.session import raise_first
 from wardlens.sources.bronze import BronzeLayer
 
-HOSPITAL_COLUMNS = [
-    *gold.DIMENSION_COLUMNS,
-    "hospital_overall_rating",
-    "snapshot_date",
-    "source_row",
-]
-
 
 def silver_layer_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build all eight silver tables and report the rows read and written for each."""
@@ -26,56 +18,45 @@ def silver_layer_run(spark: SparkSession, data_dir: str, target: str | None = No
 
 def silver_hospital_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the hospital list of every snapshot and keep it as full history."""
-    return _built(spark, data_dir, datasets.HOSPITAL_HISTORY).selectExpr(*HOSPITAL_COLUMNS)
+    return _built(spark, data_dir, datasets.HOSPITAL_HISTORY)
 
 
 def silver_hospital_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each hospital's newest valid description."""
-    return _built(spark, data_dir, datasets.HOSPITAL_LATEST).selectExpr(*HOSPITAL_COLUMNS)
+    return _built(spark, data_dir, datasets.HOSPITAL_LATEST)
 
 
 def silver_complications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and deduplicate the complication and death measures."""
-    return _measure_table(spark, data_dir, datasets.COMPLICATIONS)
+    return _built(spark, data_dir, datasets.COMPLICATIONS.silver_table)
 
 
 def silver_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and deduplicate the patient survey results."""
-    return _measure_table(spark, data_dir, datasets.SURVEYS)
+    return _built(spark, data_dir, datasets.SURVEYS.silver_table)
 
 
 def silver_infections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and deduplicate the infection measures."""
-    return _measure_table(spark, data_dir, datasets.INFECTIONS)
+    return _built(spark, data_dir, datasets.INFECTIONS.silver_table)
 
 
 def silver_timely_care(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and deduplicate the timely and effective care measures."""
-    return _measure_table(spark, data_dir, datasets.TIMELY_CARE)
+    return _built(spark, data_dir, datasets.TIMELY_CARE.silver_table)
 
 
 def silver_unplanned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and deduplicate the readmission and unplanned visit measures."""
-    return _measure_table(spark, data_dir, datasets.UNPLANNED_VISITS)
+    return _built(spark, data_dir, datasets.UNPLANNED_VISITS.silver_table)
 
 
 def silver_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and deduplicate the spending per patient."""
-    return _measure_table(spark, data_dir, datasets.SPENDING)
-
-
-def _measure_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    return _built(spark, data_dir, dataset.silver_table).selectExpr(
-        *silver.measure_key(dataset),
-        "hospital_name",
-        "city",
-        *dataset.numbers,
-        *dataset.optional_texts,
-        "source_row",
-    )
+    return _built(spark, data_dir, datasets.SPENDING.silver_table)
 
 
 def _built(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     layer = output_layer(spark, "silver")
     raise_first(layers.build_silver(spark, data_dir, layer.location, [name]).errors)
-    return layer.read(name)
+    return layer.read(name).selectExpr(*main_columns(layers.SILVER_SOURCES[name]))

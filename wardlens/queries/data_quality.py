@@ -15,7 +15,7 @@ from wardlens.datasets import (
 )
 from wardlens.operators.columns import union_by_name
 from wardlens.plans import audits, estimates, expectations, silver
-from wardlens.queries.workspace import Inputs, output_layer
+from wardlens.queries.workspace import Inputs, main_columns, output_layer
 from wardlens.session import run_all
 
 
@@ -62,13 +62,9 @@ def silver_quality_checks(
 ) -> DataFrame:
     """Check ranges, consistency and links in the cleaned tables, and store the failing rows."""
     inputs = Inputs(spark, data_dir, HOSPITALS, COMPLICATIONS, SURVEYS)
-    listings = inputs.history.select(
-        "hospital_id", "snapshot_date", "hospital_type", "hospital_overall_rating", "source_row"
-    )
+    listings = inputs.history.select(main_columns(HOSPITALS))
     complications, surveys = (
-        silver.clean_measures(inputs.bronze[dataset], dataset).select(
-            *silver.measure_key(dataset), *dataset.numbers, "source_row"
-        )
+        silver.clean_measures(inputs.bronze[dataset], dataset).select(main_columns(dataset))
         for dataset in (COMPLICATIONS, SURVEYS)
     )
     failures = output_layer(spark, "audit", target).table("failed_checks")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import ingest
+from wardlens.plans import holdings
 from wardlens.queries.workspace import output_layer
 from wardlens.sources import landing
 from wardlens.sources.bronze import BronzeLayer
@@ -16,7 +16,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = replay(spark, f"{data_dir}/{landing.DELIVERY_TABLE}", landing.DELIVERY_SCHEMA)
     bronze = BronzeLayer(spark, scratch_folder(spark, "bronze"))
     jobs.catch_up(jobs.load_bronze(deliveries, bronze), scratch_folder(spark, "stream"))
-    return ingest.stored_records(bronze).select(
+    return holdings.stored_records(bronze).select(
         "file_path", "record_no", "file_id", "table_name", "snapshot_date", "fields"
     )
 

@@ -9,8 +9,7 @@ from wardlens import datasets
 from wardlens.datasets import HOSPITAL_SNAPSHOT, HOSPITALS, SURVEYS
 from wardlens.operators.joins import join_matching_nulls
 from wardlens.plans import gold, incremental, layers, measures, silver
-from wardlens.queries.cleaning import HOSPITAL_COLUMNS
-from wardlens.queries.workspace import Inputs, output_layer
+from wardlens.queries.workspace import Inputs, main_columns, output_layer
 from wardlens.sources.tables import Table
 
 DEFAULT_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
@@ -23,7 +22,7 @@ def hospital_latest_upsert(
     bronze = Inputs(spark, data_dir, HOSPITALS).bronze[HOSPITALS]
     table = _silver_as_of(bronze, datasets.HOSPITAL_LATEST, cutoff)
     changes = incremental.merge_latest_hospitals(table, bronze.where(~_before(cutoff)))
-    stored = table.read().selectExpr(*HOSPITAL_COLUMNS)
+    stored = table.read().selectExpr(*main_columns(HOSPITALS))
     merged = join_matching_nulls(stored, changes, ["hospital_id"], "left")
     stored_before = F.expr("if(action IS NULL, source_row, previous_source_row)")
     return merged.withColumn("previous_source_row", stored_before).fillna({"action": "unchanged"})

@@ -60,6 +60,14 @@ class Inputs:
         return {dataset: self.bronze[dataset] for dataset in wanted if dataset in self.bronze}
 
 
+def main_columns(dataset: Dataset) -> list[str]:
+    """The columns of a dataset's silver rows that results show; the stored rows have more."""
+    if dataset == datasets.HOSPITALS:
+        return [*gold.DIMENSION_COLUMNS, *dataset.numbers, "snapshot_date", "source_row"]
+    figures = [*dataset.numbers, *dataset.optional_texts]
+    return [*silver.measure_key(dataset), "hospital_name", "city", *figures, "source_row"]
+
+
 def output_layer(spark: SparkSession, label: str, target: str | None = None) -> Layer:
     """The layer at `target`, or without one a new layer in the shared scratch space."""
     return Layer(spark, target or scratch_folder(spark, label))

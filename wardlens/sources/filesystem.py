@@ -1,6 +1,8 @@
 """Metadata operations on whichever Hadoop file system holds a location."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -61,3 +63,13 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a new, uniquely named folder that is removed at the end of the block."""
+        folder = self.make_temporary_folder(parent, label)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+            self._fs.cancelDeleteOnExit(self._path(folder))

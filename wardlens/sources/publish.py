@@ -56,7 +56,7 @@ def publish(
         .join(stored, ["layer", "relative_path"], "left_anti")
     )
     if supersede:
-        archives = {name: f"{root}/_superseded/{uuid4().hex}" for name, root in destinations.items()}
+        archives = {layer: f"{destinations[layer]}/_superseded/{uuid4().hex}" for layer in layers}
         pending = former.withColumn("error", F.lit(None).cast("string"))
         former = _transfer(pending, _archive, destinations, archives).where("error IS NOT NULL")
     refused = former.select(_TABLE).distinct().withColumn("error", F.lit(OTHER_BUILD))

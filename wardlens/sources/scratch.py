@@ -3,6 +3,7 @@
 import re
 import tempfile
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,29 +12,38 @@ from wardlens.sources.filesystem import FileSystem
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    root = _shared_root(spark).rstrip("/")
+    root = _shared_root(spark)
     return FileSystem(spark, root).make_temporary_folder(root, f"wardlens-{label}")
 
 
-def materialize(
-    rows: DataFrame, label: str, partition_by: Sequence[str] = (), **write_options: str
-) -> DataFrame:
+def short_lived_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Like `scratch_folder`, but only for a `with` block, so a stream's batches leave nothing."""
+    root = _shared_root(spark)
+    return FileSystem(spark, root).temporary_folder(root, f"wardlens-{label}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into scratch Parquet, and read them from there.
 
-    This cuts the lineage and survives the loss of any executor. It also shows Spark the true size
-    of the rows, so a join broadcasts them only if they really are small.
+    This cuts the lineage and survives the loss of any executor. Unlike a checkpoint it lets each
+    reader skip columns, and it shows Spark how large the rows really are.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    return write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+def write_and_read(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **write_options: str
+) -> DataFrame:
+    """Write rows as Parquet to a path that does not exist yet, and read them from there."""
     rows.write.options(**write_options).parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
