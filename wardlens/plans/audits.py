@@ -5,23 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.datasets import (
-    COUNT_COLUMNS,
-    DATASETS,
-    HOSPITAL_SNAPSHOT,
-    HOSPITALS,
-    MEASURE_DATASETS,
-    Dataset,
-)
-from wardlens.functions.numbers import to_number
-from wardlens.functions.quoting import identifier, literal
+from wardlens.datasets import HOSPITAL_SNAPSHOT, HOSPITALS, MEASURE_DATASETS, Dataset
 from wardlens.functions.ratings import BETTER_THAN_NATION, WORSE_THAN_NATION
-from wardlens.functions.text import BLANK_ID, NOT_AVAILABLE, padded_id, strip
+from wardlens.functions.text import BLANK_ID, padded_id, strip
 from wardlens.operators.columns import union_by_name
 from wardlens.operators.dedupe import first_values
 from wardlens.operators.skew import join_summary
 from wardlens.operators.snapshots import latest_date
-from wardlens.plans.ingest import ORIGIN_COLUMNS
 from wardlens.plans.measures import MEASURE_KEY
 from wardlens.plans.silver import TYPE_WITHHELD, measure_key, newest_per_hospital, with_tidy_names
 from wardlens.sources.scratch import materialize
@@ -31,55 +21,6 @@ TYPE_NOT_AVAILABLE = "type_not_available"
 NULL_MEASURE_ID = "null_measure_id"
 REPEATED_KEY = "repeated_key"
 
-_NUMERIC_COLUMNS = {*COUNT_COLUMNS, *(name for dataset in DATASETS for name in dataset.numbers)}
-
-
-def column_profile(bronze: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Count the nulls, withheld and distinct values of each source column in each snapshot."""
-    cells = union_by_name(
-        _cells(rows, dataset, set(rows.columns).difference(ORIGIN_COLUMNS, ["source_row"]))
-        for dataset, rows in bronze.items()
-    )
-    column = ["table_name", "snapshot_date", "column_name"]
-    return (
-        cells.groupBy(*column, "value")
-        .count()
-        .groupBy(column)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
-            F.expr(f"sum(if(value = '{NOT_AVAILABLE}', count, 0)) AS not_available_count"),
-            F.count("value").alias("distinct_count"),
-            F.max(F.length("value")).alias("max_length"),
-        )
-    )
-
-
-def number_parse_losses(bronze: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Group the texts that parsing turns into null by their shape: `1,234` has the shape `9,9`."""
-    cells = union_by_name(
-        _cells(rows, dataset, _NUMERIC_COLUMNS.intersection(rows.columns))
-        for dataset, rows in bronze.items()
-    )
-    shape = F.regexp_replace("value", "[0-9]+", "9")
-    # Lost texts repeat heavily, so counting them first leaves few to shape and to sort.
-    return (
-        cells.where(F.isnotnull("value") & to_number("value").isNull())
-        .groupBy("table_name", "column_name", "value")
-        .count()
-        .groupBy("table_name", "column_name", shape.alias("shape"))
-        .agg(F.sum("count").alias("value_count"), F.min("value").alias("example"))
-    )
-
-
-def _cells(rows: DataFrame, dataset: Dataset, columns: set[str]) -> DataFrame:
-    entries = ", ".join(f"{literal(name)}, string({identifier(name)})" for name in sorted(columns))
-    return rows.selectExpr(
-        f"'{dataset.extract_name}' AS table_name",
-        "snapshot_date",
-        f"stack({len(columns)}, {entries}) AS (column_name, value)",
-    )
-
 
 def rejected_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """The bronze rows that do not reach silver, whole, each with its `reason`.

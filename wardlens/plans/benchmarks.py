@@ -17,6 +17,7 @@ from wardlens.datasets import (
     SURVEYS,
     UNPLANNED_VISITS,
 )
+from wardlens.functions.numbers import round_half_even
 from wardlens.operators.correlation import pairwise_correlations
 from wardlens.operators.dedupe import top_per_key
 from wardlens.operators.ordering import quantiles, value_counts, with_running_count
@@ -106,7 +107,7 @@ def top_movers(measures: DataFrame, count: int = 10) -> DataFrame:
                 "previous_score": F.lag("score").over(in_time),
             }
         )
-        .withColumn("score_change", F.expr("round(score - previous_score, 6)"))
+        .withColumn("score_change", round_half_even("score - previous_score", 6))
         .where("score_change != 0")
     )
     largest_first = [F.abs("score_change").desc(), "hospital_id"]

@@ -14,14 +14,14 @@ from wardlens.datasets import (
     Dataset,
 )
 from wardlens.operators.columns import union_by_name
-from wardlens.plans import audits, estimates, expectations, silver
+from wardlens.plans import audits, estimates, expectations, profiles, silver
 from wardlens.queries.workspace import Inputs, main_columns, output_layer
 from wardlens.session import run_all
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column per snapshot, to spot empty columns and sudden changes."""
-    return audits.column_profile(Inputs(spark, data_dir, *DATASETS).bronze)
+    return profiles.column_profile(Inputs(spark, data_dir, *DATASETS).bronze)
 
 
 def silver_rejected_rows(
@@ -54,7 +54,7 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which kinds of text silently turn into null when numbers are parsed."""
-    return audits.number_parse_losses(Inputs(spark, data_dir, *DATASETS).bronze)
+    return profiles.number_parse_losses(Inputs(spark, data_dir, *DATASETS).bronze)
 
 
 def silver_quality_checks(
