@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

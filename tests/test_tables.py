@@ -2,6 +2,7 @@
 
 import itertools
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from wardlens.plans import silver
 from wardlens.session import local_frame
 from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.filesystem import FileSystem
-from wardlens.sources.scratch import materialize, short_lived_folder
+from wardlens.sources.scratch import materialize, scratch_folder, short_lived_folder
 from wardlens.sources.tables import BY_SNAPSHOT, UNPARTITIONED, MissingTableError
 
 COLUMNS = "snapshot_date string, n int"
@@ -102,6 +103,12 @@ def test_a_short_lived_folder_goes_at_the_end_of_its_block_and_takes_nothing_els
     assert lasting.count() == 3
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "numbers")
+
+
 def test_scratch_rows_lie_in_the_shared_folder(spark):
     rows = materialize(spark.range(3), "numbers")
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()

@@ -47,9 +47,9 @@ def join_summary(
 
 
 def left_join_many(
-    one: DataFrame, many: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame, many: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """Left-join rows that are unique by key to any number of partners.
+    """Left-join rows to a table in which a key may have any number of partners.
 
     Adaptive execution cannot split the right side of a left join, so this salts it, and copies a
     left row once for each salt that its partners use.
@@ -57,7 +57,7 @@ def left_join_many(
     many = _salted(many, spread_by)
     salts_in_use = many.select(*keys, "_salt").distinct()
     return (
-        one.join(salts_in_use, list(keys), "left")
+        rows.join(salts_in_use, list(keys), "left")
         .join(many, [*keys, "_salt"], "left")
         .drop("_salt")
     )

@@ -31,9 +31,11 @@ def name_matches(dimension: DataFrame) -> DataFrame:
     def bearers(role: str, id_column: str) -> DataFrame:
         return hospitals.withColumnsRenamed({"text": role, "hospital_id": id_column})
 
+    # Both expansions are salted, so the matches of a very common name come from many tasks.
+    halves = left_join_many(pairs, bearers("shorter", "one"), [*_TOWN, "shorter"], spread_by="one")
+    halves = materialize(halves, "half-matches")
     return (
-        left_join_many(pairs, bearers("shorter", "one"), [*_TOWN, "shorter"], spread_by="one")
-        .join(bearers("longer", "other"), [*_TOWN, "longer"])
+        left_join_many(bearers("longer", "other"), halves, [*_TOWN, "longer"], spread_by="one")
         .where("edit_distance > 0 OR one < other")
         .selectExpr(
             "least(one, other) AS hospital_id_a",

@@ -65,10 +65,13 @@ def fact_measures_long(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def gold_catalog_register(
-    spark: SparkSession, data_dir: str, database: str = "hospital_quality_preview"
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    database: str = "hospital_quality_preview",
 ) -> DataFrame:
     """Register the gold tables in a catalog database and count what SQL sees of each."""
-    layer = output_layer(spark, "gold")
+    layer = output_layer(spark, "gold", target)
     store_star_schema(layer, Inputs(spark, data_dir, HOSPITALS, SURVEYS, *QUALITY_DATASETS))
     tables = [layers.gold_table(layer, name) for name in datasets.GOLD_TABLES]
     catalog.register(spark, database, tables)

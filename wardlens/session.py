@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables shrink to a few bytes per row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # A build plans and compiles many short stages; these make each of them cheaper.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
