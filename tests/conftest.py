@@ -24,10 +24,6 @@ def spark(tmp_path_factory):
         # A zone far from UTC shows any result that depends on the session's.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
         "spark.driver.memory": "6g",
-        # Tiny inputs never pay back the optimising compiler's work.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
     }

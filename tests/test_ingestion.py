@@ -28,7 +28,9 @@ def bronze(spark, tmp_path) -> BronzeLayer:
 
 
 def load(bronze: BronzeLayer, *files: tuple[str, str, int], first_id: int = 1) -> dict:
-    return ingest.ingest(bronze.spark.createDataFrame(delivery_table(files, first_id)), bronze)
+    """Load files together, in one task, into the two tables that these tests use."""
+    deliveries = bronze.spark.createDataFrame(delivery_table(files, first_id)).coalesce(1)
+    return ingest.load(landing.snapshot_files(deliveries), bronze, [SPENDING, INFECTIONS])
 
 
 def stored_scores(bronze: BronzeLayer):
@@ -97,8 +99,7 @@ def test_a_redelivery_rewrites_only_the_parquet_file_that_held_its_records(bronz
     latecomer = file_path(SPENDING, "hospitals_01_2024", "east")
     load(bronze, (latecomer, "Score\n3", 0), (SECOND, "Score\n4", 0))
     untouched = stored_files(bronze.path_of(SPENDING))
-    together = delivery_table([(FIRST, "Score\n1\n2", 0), (NEIGHBOUR, "Score\n5", 0)], first_id=10)
-    ingest.load(landing.snapshot_files(bronze.spark.createDataFrame(together).coalesce(1)), bronze)
+    load(bronze, (FIRST, "Score\n1\n2", 0), (NEIGHBOUR, "Score\n5", 0), first_id=10)
 
     load(bronze, (FIRST, "Note,Score\nnew,6", 1), first_id=20)
     assert_same_rows(
@@ -178,9 +179,10 @@ def test_a_tree_of_csv_files_is_a_landing_zone_too(spark, bronze, tmp_path):
     assert_same_rows(stored_scores(bronze), [(FIRST, "22"), (paths[1], "é")])
 
 
-def test_a_landing_zone_without_snapshots_is_reported(bronze, caplog):
+def test_a_landing_zone_without_snapshots_is_reported(spark, bronze, caplog):
+    deliveries = spark.createDataFrame(delivery_table([("north/notes.txt", "", 0)]))
     with caplog.at_level(logging.WARNING):
-        assert load(bronze, ("north/notes.txt", "", 0)) == {}
+        assert ingest.ingest(deliveries, bronze) == {}
     assert "no snapshot folder" in caplog.text
     assert all(bronze.rows(dataset).isEmpty() for dataset in DATASETS)
 
