@@ -1,11 +1,13 @@
 """Connected components by repeated contraction.
 
 This follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Their small-star
-step is done by a union-find over each partition's edges, which also swallows whole chains at
+step is done by a union-find over a bounded run of edges, which also swallows whole chains at
 once. No step adds edges, and the number of steps grows with the logarithm of the graph's size.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,26 +17,44 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.skew import with_group_minimum
 from wardlens.session import ship_with_tasks
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import intermediates, materialize
 
 ship_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
     """Map each `node` to the least node of its component, its `parent`.
 
-    `edges` has two columns of one type, without nulls. A component's least node gets no row.
+    `edges` has two columns of one type, without nulls. A component's least node gets no row. A task
+    holds about `edges_at_once` edges in memory, and only two rounds are on disk at any time.
     """
     ends = edges.columns
     forest = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     forest = forest.where("node != parent")
+    contract = partial(_contract_in_runs, edges_at_once=edges_at_once)
+    with ExitStack() as rounds:
+        while True:
+            # Contracting before the shuffle too leaves a hub one edge per task.
+            combined = forest.mapInArrow(contract, forest.schema)
+            combined = combined.repartition("node").sortWithinPartitions("node")
+            with rounds.pop_all():
+                store = rounds.enter_context(intermediates(edges.sparkSession, "forest"))
+                forest = store(combined.mapInArrow(contract, forest.schema))
+            if _is_flat(forest):
+                return materialize(forest, "components")
+            forest = _hang_on_least_neighbour(forest)
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to a union-find in which `root[i]` is the least index connected to index `i`."""
     while True:
-        # Contracting before the shuffle too leaves a hub one edge per task.
-        combined = forest.mapInArrow(_contract, forest.schema).repartition("node")
-        forest = materialize(combined.mapInArrow(_contract, forest.schema), "forest")
-        if _is_flat(forest):
-            return forest
-        forest = _hang_on_least_neighbour(forest)
+        apart = root[left] != root[right]
+        if not apart.any():
+            return root
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
 
 
 def _hang_on_least_neighbour(forest: DataFrame) -> DataFrame:
@@ -58,20 +78,25 @@ def _is_flat(forest: DataFrame) -> bool:
     )
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by one edge from each node to the least node it reaches."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    nodes = pa.chunked_array([*edges["node"].chunks, *edges["parent"].chunks]).unique().sort()
+def _contract_in_runs(
+    batches: Iterator[pa.RecordBatch], edges_at_once: int
+) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= edges_at_once:
+            stars = _contract(pa.concat_batches(held))
+            yield stars[:-1]
+            # In sorted input the greatest node's edges may go on, and they must meet.
+            held = [stars[-1:]]
+    if held:
+        yield _contract(pa.concat_batches(held))
+
+
+def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace edges by one edge from each node to the least node it reaches, in node order."""
+    nodes = pa.concat_arrays(edges.columns).unique().sort()
     left, right = (pc.index_in(column, nodes).to_numpy() for column in edges.columns)
-    root = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
+    root = unite(np.arange(len(nodes)), left, right)
     children = np.flatnonzero(root != np.arange(len(nodes)))
-    yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
+    return pa.record_batch([nodes.take(children), nodes.take(root[children])], schema=edges.schema)

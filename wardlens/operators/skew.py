@@ -34,7 +34,21 @@ def join_summary(
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES))
     if size is None or size <= int(limit):
         return join_matching_nulls(rows, F.broadcast(summary.drop("count")), keys, how)
+    return _join_on_salts(rows, summary, covered, keys, spread_by, how)
 
+
+def join_salted(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like `join_summary`, for a summary that grows with the rows and so is never broadcast."""
+    summary = materialize(summary, "summary")
+    covered = summary.agg(F.sum("count")).first()[0]
+    return _join_on_salts(rows, summary, covered or 1, keys, spread_by, how)
+
+
+def _join_on_salts(
+    rows: DataFrame, summary: DataFrame, covered: int, keys: Sequence[str], spread_by: str, how: str
+) -> DataFrame:
     # A key gets salts in proportion to its rows. Fewer than `SALTS` keys can have more than one,
     # which bounds what is broadcast here.
     summary = summary.withColumn("_salts", F.ceil(F.col("count") * SALTS / covered))

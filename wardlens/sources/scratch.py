@@ -2,13 +2,21 @@
 
 import re
 import tempfile
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.session import session_settings
 from wardlens.sources.filesystem import FileSystem
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once rows are written, nothing reads the shuffle files that led to them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
@@ -31,11 +39,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+@contextmanager
+def intermediates(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a function like `materialize` whose tables are freed at the end of the block."""
+    numbers = count()
+    with short_lived_folder(spark, label) as folder:
+        yield lambda rows: write_and_read(rows, f"{folder}/{next(numbers)}")
+
+
 def write_and_read(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **write_options: str
 ) -> DataFrame:
     """Write rows as Parquet to a path that does not exist yet, and read them from there."""
-    rows.write.options(**write_options).parquet(path, partitionBy=list(partition_by) or None)
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.options(**write_options).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -46,5 +63,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="wardlens-")
