@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,9 +16,9 @@ from tests.comparison import assert_same_rows, plan_of, rows_of
 from wardlens.operators import columns, dedupe, ordering, skew, snapshots
 from wardlens.operators.components import connected_components
 from wardlens.operators.correlation import pairwise_correlations
-from wardlens.operators.edit_join import close_pairs
+from wardlens.operators.edit_join import candidate_pairs, close_pairs
 from wardlens.operators.least_squares import fit_linear
-from wardlens.operators.neighbours import nearest_neighbours
+from wardlens.operators.neighbours import divide_into_cells, nearest_neighbours
 from wardlens.session import local_frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -182,7 +183,9 @@ def test_successive_states_show_arrivals_departures_and_returns(spark):
     )
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark, chance):
+@pytest.mark.parametrize("at_once", [100, 10_000], ids=["in runs", "whole partitions"])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, configure, chance, at_once):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     nodes = chance.sample(range(100_000), 3000)
     edges = [*itertools.pairwise(nodes[:1000]), *((nodes[1000], end) for end in nodes[1000:2000])]
     edges += [tuple(chance.choices(nodes[2000:], k=2)) for _ in range(500)]
@@ -192,13 +195,13 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, chance):
         members.update(dict.fromkeys(joined, joined))
     least = {node: min(group) for node, group in members.items()}
     assert_same_rows(
-        connected_components(local_frame(spark, edges, "one bigint, other bigint")),
+        connected_components(local_frame(spark, edges, "one bigint, other bigint"), at_once),
         [(node, parent) for node, parent in least.items() if node != parent],
     )
 
 
-@pytest.mark.parametrize("crowded_block", [1, 1000], ids=["by deletions", "by segments"])
-def test_close_pairs_are_all_found(spark, chance, crowded_block):
+@pytest.mark.parametrize("texts_per_salt", [3, 1000], ids=["salted", "unsalted"])
+def test_close_pairs_are_all_found(spark, chance, texts_per_salt):
     stem = "".join(chance.choices("abc", k=62))
     short = {"".join(chance.choices("abé", k=chance.randint(1, 7))) for _ in range(150)}
     long = {stem[:cut] + extra + stem[cut:] for cut in (0, 30) for extra in ("", "x", "xy", "xyzw")}
@@ -211,7 +214,23 @@ def test_close_pairs_are_all_found(spark, chance, crowded_block):
     ]
     rows = [(block, text) for block, texts in blocks.items() for text in texts]
     texts = local_frame(spark, rows, "town string, text string")
-    assert_same_rows(close_pairs(texts, ["town"], crowded_block), expected)
+    assert_same_rows(close_pairs(texts, ["town"], texts_per_salt), expected)
+
+
+@pytest.mark.parametrize("size", [500, 4000])
+def test_long_names_with_a_shared_part_have_few_candidates_each(spark, chance, size):
+    shared = "saintmarymemorialhospital"
+    names = [shared + "".join(chance.choices(string.ascii_lowercase, k=47)) for _ in range(size)]
+    rows = [("town", name + ending) for name in names for ending in ("a", "b")]
+    candidates = candidate_pairs(local_frame(spark, rows, "town string, text string"), ["town"])
+    assert size <= candidates.count() <= 9 * size
+
+
+def test_no_cell_outgrows_its_limit_however_the_points_cluster(spark, chance):
+    points = [([chance.gauss() * 0.1 ** (n % 9), n % 2],) for n in range(6000)]
+    placed, levels = divide_into_cells(local_frame(spark, points, "point array<double>"), 10)
+    sizes = [row["count"] for row in placed.groupBy("cell").count().collect()]
+    assert len(levels) >= 3 and sum(sizes) == len(points) and max(sizes) <= 10
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 900])

@@ -1,12 +1,8 @@
 """An exact self-join of texts that are at most two edits apart, as an equi-join on signatures.
 
-Two kinds of signature are used. Two close texts are sure to share one of either kind.
-
-* Segments (Li et al., "Pass-Join", 2011): cut the shorter text in three, and one piece is found
-  unchanged and near its place in the longer one. There are few of these per text, but a common
-  piece such as "hospital" brings many texts together, so they serve blocks of a bounded size.
-* Deletions (Bocek et al., "FastSS", 2007): deleting up to two characters from each leaves the same
-  text. There are many of these, but only near-copies share one, so they serve crowded blocks.
+An edit destroys at most q of a text's q-grams, so two close texts share one of their 2q + 1 rarest
+(the prefix filter of Chaudhuri et al., 2006). Grams are ranked within each block. A part that many
+texts share, such as "hospital", therefore signs none of those that have something of their own.
 """
 
 from collections.abc import Sequence
@@ -14,84 +10,58 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.columns import union_by_name
-from wardlens.operators.skew import with_group_size
+from wardlens.operators.dedupe import top_per_key
+from wardlens.operators.skew import join_salted
 from wardlens.sources.scratch import materialize
 
 MAX_EDITS = 2
-CROWDED_BLOCK = 1000
-# A text's deletions grow with the square of its length, while its segments get ever more telling.
-_LONGEST_FOR_DELETIONS = 64
+_GRAM = 4
 
 
-def close_pairs(
-    texts: DataFrame, block: Sequence[str], crowded_block: int = CROWDED_BLOCK
-) -> DataFrame:
+def close_pairs(texts: DataFrame, block: Sequence[str], texts_per_salt: int = 256) -> DataFrame:
     """Pair the different texts of a block that are at most two edits apart.
 
     `texts` is unique by the block columns and `text`, and has no nulls. The result has the block
-    columns, `shorter`, `longer` and `edit_distance`, once per pair. `crowded_block` is the number
-    of texts from which a block changes its kind of signature; the result does not depend on it.
+    columns, `shorter`, `longer` and `edit_distance`, once per pair.
     """
-    sized = with_group_size(texts.select(*block, "text"), block, "text", "block_size")
-    sized = materialize(sized.withColumn("size", F.length("text")), "texts")
-
-    def by_deletions(shorter_size: str) -> str:
-        return f"(block_size >= {crowded_block} AND {shorter_size} <= {_LONGEST_FOR_DELETIONS})"
-
-    def signatures(role: str, slack: int) -> DataFrame:
-        """Sign each text for every size, down to `slack` less, that its pair's shorter may have."""
-        shorter_sizes = F.expr(f"sequence(greatest(size - {slack}, 0), size)")
-        cases = sized.withColumn("shorter_size", F.explode(shorter_sizes))
-        signed = union_by_name(
-            [
-                _segments(cases.where(f"NOT {by_deletions('shorter_size')}"), max_shift=slack),
-                _deletions(sized.where(by_deletions(f"size - {slack}"))),
-            ]
-        )
-        return signed.select(
-            *block, F.xxhash64("kind", "piece").alias("signature"), F.col("text").alias(role)
-        )
-
-    # Spark does not see how much signing multiplies the rows, and must not broadcast them.
     return (
-        signatures("shorter", 0)
-        .hint("merge")
-        .join(signatures("longer", MAX_EDITS), ["signature", *block])
-        .where("struct(length(shorter), shorter AS text) < struct(length(longer), longer AS text)")
+        candidate_pairs(texts, block, texts_per_salt)
         .withColumn("edit_distance", F.levenshtein("shorter", "longer", MAX_EDITS))
         .where("edit_distance > 0")
-        .drop("signature")
         .distinct()
     )
 
 
-def _segments(cases: DataFrame, max_shift: int) -> DataFrame:
-    """The pieces of a text that may be a segment of a text of `shorter_size` characters.
+def candidate_pairs(texts: DataFrame, block: Sequence[str], texts_per_salt: int = 256) -> DataFrame:
+    """The pairs of nearly equal length, once for each signature that they share.
 
-    Some segment that no edit touches has at most as many edits before it as segments, and likewise
-    behind it. That bounds how far it can have moved.
+    A signature gets a salt for every `texts_per_salt` of its texts, which spreads it over tasks.
     """
-    parts = MAX_EDITS + 1
-    start, end = (f"int(shorter_size * {index} DIV {parts})" for index in ("part", "(part + 1)"))
+    signed = materialize(_signatures(texts, block), "signatures")
+    salts = f"ceil(bearers / {texts_per_salt})"
+    key = [*block, "gram"]
+    shorter = signed.selectExpr(*key, f"pmod(xxhash64(text), {salts}) AS salt", "text AS shorter")
+    longer = signed.selectExpr(*key, f"explode(sequence(0, {salts} - 1)) AS salt", "text AS longer")
     return (
-        cases.withColumn("part", F.explode(F.expr(f"sequence(0, {MAX_EDITS})")))
-        .withColumn("shift", F.explode(F.expr(f"sequence(-{max_shift}, {max_shift})")))
-        .where(f"abs(shift) <= part AND abs(size - shorter_size - shift) <= {MAX_EDITS} - part")
-        .withColumns(
-            {
-                "kind": F.expr(f"shorter_size * {parts} + part"),
-                "piece": F.expr(f"substr(text, {start} + shift + 1, {end} - {start})"),
-            }
-        )
+        shorter.hint("merge")
+        .join(longer, [*key, "salt"])
+        .where(f"length(longer) - length(shorter) <= {MAX_EDITS}")
+        .where("struct(length(shorter), shorter AS text) < struct(length(longer), longer AS text)")
+        .select(*block, "shorter", "longer")
     )
 
 
-def _deletions(texts: DataFrame) -> DataFrame:
-    """A text without the characters at two places; a place beyond its end deletes nothing."""
-    rest = "left(text, one - 1), substr(text, one + 1, other - one - 1), substr(text, other + 1)"
-    return (
-        texts.withColumn("one", F.explode(F.expr("sequence(1, size + 1)")))
-        .withColumn("other", F.explode(F.expr("sequence(one + 1, greatest(size, one) + 1)")))
-        .withColumns({"kind": F.lit(-1), "piece": F.expr(f"concat({rest})")})
-    )
+def _signatures(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Those of each text's rarest grams that another text has too, with the number of `bearers`."""
+    padding = " " * (_GRAM - 1)
+    starts = f"sequence(1, length(text) + {_GRAM - 1})"
+    own = f"transform({starts}, start -> substr(padded, start, {_GRAM}))"
+    # Every text has the empty gram. It signs only those so short that edits can destroy all others.
+    grams = texts.selectExpr(*block, "text", f"'{padding}' || text || '{padding}' AS padded")
+    grams = grams.selectExpr(*block, "text", f"explode(array_union({own}, array(''))) AS gram")
+    key = [*block, "gram"]
+    shared = grams.groupBy(key).count().where("count > 1").withColumn("bearers", F.col("count"))
+    counted = join_salted(grams, shared, key, spread_by="text", how="left")
+    rarest_first = [F.asc_nulls_first("bearers"), F.desc("gram")]
+    rarest = top_per_key(counted, [*block, "text"], rarest_first, MAX_EDITS * _GRAM + 1, "place")
+    return rarest.where("bearers IS NOT NULL").drop("place")

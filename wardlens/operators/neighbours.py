@@ -1,8 +1,9 @@
 """Exact nearest neighbours of points in a few dimensions.
 
-Space is cut into cells of about equally many points. Each point first searches its own cell, which
-bounds how far its neighbours can be. It is then sent to just those other cells that reach within
-that distance. Equal points are folded into one beforehand, so they cannot crowd a cell.
+Space is cut into cells, and any cell with too many points is cut again, so no cell grows with the
+input. Each point first searches its own cell, which bounds how far away its neighbours can be.
+It is then sent to just those other cells that reach within that distance. Equal points are
+folded into one beforehand, so they cannot crowd a cell.
 """
 
 import math
@@ -15,16 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.dedupe import top_per_key
-from wardlens.operators.skew import left_join_many
+from wardlens.operators.skew import join_summary, left_join_many
 from wardlens.session import ship_with_tasks
 from wardlens.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 POINTS_PER_CELL = 8192
-# The cuts are chosen from a sample of at most about a million points, whatever the input.
-_MAX_DEPTH = 14
-_SAMPLE_PER_CELL = 64
+# A full cell is halved up to four times at once, at the medians of a sample of its points.
+_CUTS_AT_ONCE = 4
+_SAMPLE_PER_CELL = 1024
 _POINTS_PER_TILE = 256
 _QUERIES_PER_STEP = 4096
 
@@ -42,7 +43,7 @@ def nearest_neighbours(
     )
     # One more than `count` of equal points stand for them all, as one may be the asker itself.
     stand_ins = materialize(top_per_key(located, ["point"], ["id"], count + 1, "copy"), "stand-ins")
-    found = _search(stand_ins, count + 1, points_per_cell)
+    found = _search(stand_ins, count + 1, max(points_per_cell, count + 1))
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("peers"))), 1, count + 1)
     by_point = found.groupBy("point").agg(nearest.alias("peers"))
     others = f"slice(filter(peers, peer -> peer.peer_id != id), 1, {count})"
@@ -55,43 +56,77 @@ def nearest_neighbours(
 
 def _search(stand_ins: DataFrame, count: int, points_per_cell: int) -> DataFrame:
     """For each distinct `point` and each cell it must look at, the cell's nearest `peers`."""
-    cells = _choose_cells(stand_ins, points_per_cell)
+    placed, levels = divide_into_cells(stand_ins, points_per_cell)
     id_type = stand_ins.schema["id"].dataType.simpleString()
     answer = f"point array<double>, peers array<struct<distance: double, peer_id: {id_type}>>"
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell", pa.array(cells.home(_matrix(batch["point"]))))
-
     def search_home(members: pa.Table) -> pa.Table:
-        askers = members.filter(members["copy"].to_numpy() == 1)["point"]
-        peers, reach = _peers(askers, members, count)
-        asker, cell = cells.within_reach(_matrix(askers), reach)
-        offsets = np.searchsorted(asker, np.arange(len(askers) + 1)).astype(np.int32)
-        further = pa.ListArray.from_arrays(offsets, cell)
-        return pa.table({"point": askers, "peers": peers, "further_cells": further})
+        askers = members.filter(members["copy"].to_numpy() == 1)
+        peers, reach = _peers(askers["point"], members, count)
+        found = {"point": askers["point"], "peers": peers, "home": askers["cell"], "reach": reach}
+        return pa.table(found)
 
     def search_abroad(visitors: pa.Table, members: pa.Table) -> pa.Table:
         askers = visitors["point"] if members.num_rows else visitors["point"][:0]
         return pa.table({"point": askers, "peers": _peers(askers, members, count)[0]})
 
-    placed = stand_ins.mapInArrow(place, f"{stand_ins.schema.toDDL()}, cell bigint")
     at_home = materialize(
-        placed.groupBy("cell").applyInArrow(search_home, f"{answer}, further_cells array<bigint>"),
+        placed.groupBy("cell").applyInArrow(search_home, f"{answer}, home string, reach double"),
         "home-peers",
     )
-    visitors = at_home.select("point", F.explode("further_cells").alias("cell"))
+    visitors = _in_whole_space(at_home.drop("peers"))
+    for cuts in levels:
+        visitors = _descend(visitors, cuts)
+    visitors = visitors.where("cell != home").select("point", "cell")
     abroad = visitors.groupBy("cell").cogroup(placed.groupBy("cell"))
-    return at_home.drop("further_cells").unionByName(abroad.applyInArrow(search_abroad, answer))
-
-
-def _choose_cells(points: DataFrame, points_per_cell: int) -> "_Cells":
-    size = points.count()
-    depth = min(_depth_for(size, points_per_cell), _MAX_DEPTH)
-    if depth == 0:
-        return _Cells.fit(np.empty((0, 0)), 0)
-    sample = points.select("point").sample(min(1.0, _SAMPLE_PER_CELL * 2**depth / size), seed=0)
-    return _Cells.fit(_matrix(sample.toArrow()["point"]), depth)
+    return at_home.select("point", "peers").unionByName(abroad.applyInArrow(search_abroad, answer))
+
+
+def divide_into_cells(points: DataFrame, limit: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Give each `point` a `cell` of at most `limit` rows, and return the cuts of each level too.
+
+    No point may have more than `limit` rows. The cuts are chosen on the executors.
+    """
+
+    def choose_cuts(sample: pa.Table) -> pa.Table:
+        cell = sample.select(["cell", "size"])[:1].rename_columns(["cell", "count"])
+        depth = min(_depth_for(cell["count"][0].as_py(), limit), _CUTS_AT_ONCE)
+        cuts = _Cells.fit(_matrix(sample["point"]), depth)
+        return cell.append_column("axis", [[cuts.axis]]).append_column("cut", [[cuts.cut]])
+
+    placed, levels = _in_whole_space(points.withColumn("reach", F.lit(0.0))), []
+    while not (full := placed.groupBy("cell").count().where(f"count > {limit}")).isEmpty():
+        members = join_summary(placed, full.withColumn("size", F.col("count")), ["cell"], "point")
+        sample = members.where(f"pmod(xxhash64(point, cell), size) < {_SAMPLE_PER_CELL}")
+        columns = "cell string, count bigint, axis array<bigint>, cut array<double>"
+        cuts = materialize(sample.groupBy("cell").applyInArrow(choose_cuts, columns), "cuts")
+        placed = materialize(_descend(placed, cuts), "cells")
+        levels.append(cuts)
+    return placed.drop("reach", "gaps"), levels
+
+
+def _in_whole_space(points: DataFrame) -> DataFrame:
+    """`gaps` holds for each axis how far a point lies outside its `cell`."""
+    return points.selectExpr("*", "'' AS cell", "array_repeat(0D, size(point)) AS gaps")
+
+
+def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Replace each cell that was cut by its nearest part, and by all others within `reach`."""
+    axis = "int(get(axis, node))"
+    far_gaps = f"transform(gaps, (gap, i) -> if(i = {axis}, offset, gap))"
+    crosses = "offset IS NOT NULL AND sqrt(reduce(far_gaps, 0D, (sum, x) -> sum + x * x)) < reach"
+    near = "struct(coalesce(2 * node + int(offset > 0), node) AS node, gaps)"
+    far = "struct(2 * node + int(offset <= 0) AS node, far_gaps AS gaps)"
+    sides = f"inline(if({crosses}, array({near}, {far}), array({near})))"
+    rows = join_summary(points, cuts, ["cell"], "point", "left").withColumn("node", F.lit(1))
+    for _ in range(_CUTS_AT_ONCE):
+        rows = (
+            rows.withColumn("offset", F.expr(f"get(point, {axis}) - get(cut, node)"))
+            .withColumn("far_gaps", F.expr(far_gaps))
+            .selectExpr("* EXCEPT (node, gaps, offset, far_gaps)", sides)
+        )
+    part = F.expr("if(cut IS NULL, cell, cell || '/' || node)")
+    return rows.withColumn("cell", part).select(*points.columns)
 
 
 def _depth_for(size: int, points_per_cell: int) -> int:
