@@ -6,7 +6,7 @@ them in one place: ranks and quantiles are read off the counts of distinct score
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.datasets import (
@@ -22,7 +22,7 @@ from wardlens.operators.correlation import pairwise_correlations
 from wardlens.operators.dedupe import top_per_key
 from wardlens.operators.ordering import quantiles, value_counts, with_running_count
 from wardlens.operators.skew import join_summary
-from wardlens.plans.measures import MEASURE_KEY, MEASURE_SNAPSHOT
+from wardlens.plans.measures import MEASURE, MEASURE_KEY, MEASURE_SNAPSHOT
 from wardlens.plans.regional import with_state
 from wardlens.sources.scratch import materialize
 
@@ -96,6 +96,38 @@ def peer_ranks(measures: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def higher_is_better() -> Column:
+    """The usual direction of a measure, by its domain or its id's ending; null if it has none."""
+    lower_domains = [dataset.domain for dataset in (COMPLICATIONS, UNPLANNED_VISITS, SPENDING)]
+    return (
+        F.when(F.col("domain").isin(lower_domains), False)
+        .when(F.col("measure_id").rlike(r"_(RATIO|MIN|LOW|WALKOUT_PCT)\z"), False)
+        .when(F.col("measure_id").rlike(r"_(STARS|RATING|TOP|PCT)\z"), True)
+    )
+
+
+def strengths_and_weaknesses(measures: DataFrame, direction: Column, count: int = 3) -> DataFrame:
+    """The measures on which each hospital stands furthest above and below the nation's middle.
+
+    `direction` says by domain and measure whether higher is better. `standing` is the share of the
+    measure's scores in the snapshot that are worse, with equal ones counted half.
+    """
+    # Adding zero turns a negated zero back into the plain one.
+    merit = F.when(direction, F.col("score")).when(~direction, -F.col("score")) + 0.0
+    directed = _scored(measures).withColumn("merit", merit).where("merit IS NOT NULL")
+    scores = materialize(directed, "scores")
+    level = [*MEASURE_SNAPSHOT, "merit"]
+    standings = value_counts(scores, MEASURE_SNAPSHOT, "merit").selectExpr(
+        *level, "count", "(below + count / 2) / total AS standing", "total AS peer_count"
+    )
+    placed = join_summary(scores, standings.where("standing != 0.5"), level, "hospital_id")
+    sided = placed.withColumn("side", F.expr("if(standing > 0.5, 'strength', 'weakness')"))
+    outermost_first = [F.expr("if(standing > 0.5, -standing, standing)"), *MEASURE]
+    return top_per_key(sided, [*HOSPITAL_SNAPSHOT, "side"], outermost_first, count, "place").select(
+        *HOSPITAL_SNAPSHOT, "side", "place", *MEASURE, "score", "standing", "peer_count"
+    )
+
+
 def top_movers(measures: DataFrame, count: int = 10) -> DataFrame:
     """Per measure and snapshot, the hospitals whose score moved most since their last one."""
     in_time = Window.partitionBy("hospital_id", "domain", "measure_id").orderBy("snapshot_date")

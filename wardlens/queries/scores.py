@@ -1,6 +1,6 @@
 """Queries that compare hospitals' scores, measure by measure."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardlens.datasets import (
     COMPLICATIONS,
@@ -25,6 +25,15 @@ def measure_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmarks.peer_ranks(inputs.measures, inputs.dimension)
 
 
+def hospital_strengths_weaknesses(
+    spark: SparkSession, data_dir: str, higher_is_better: Column | None = None
+) -> DataFrame:
+    """Name each hospital's three best and three worst measures against the nation."""
+    direction = benchmarks.higher_is_better() if higher_is_better is None else higher_is_better
+    measures = Inputs(spark, data_dir, *MEASURE_DATASETS).measures
+    return benchmarks.strengths_and_weaknesses(measures, direction)
+
+
 def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag scores far outside their measure's usual range, such as slipped decimal points."""
     return benchmarks.outliers(Inputs(spark, data_dir, *MEASURE_DATASETS).measures)
