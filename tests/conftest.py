@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         # A zone far from UTC shows any result that depends on the session's.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
         "spark.driver.memory": "6g",
+        # The tests run many tiny jobs, for which the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -31,23 +33,29 @@ def spark(tmp_path_factory):
     return build_session("local[*, 2]", settings)
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Sample tables with enough hospitals to judge a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Tables full of nulls, repeats and damage, with a third of the rows on one key."""
     folder = tmp_path_factory.mktemp("odd")
-    return write_tables(folder, odd_tables.bronze(), odd_tables.deliveries())
+    return write_tables(folder, odd_tables.bronze(), *odd_tables.deliveries_and_corrections())
 
 
 @pytest.fixture(scope="session")

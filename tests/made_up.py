@@ -81,6 +81,7 @@ def write_tables(
     folder: Path,
     bronze: Mapping[Dataset, Sequence[Mapping]] | None = None,
     files: Iterable[tuple[str, str, int]] = (),
+    corrections: Iterable[tuple[str, str, int]] = (),
 ) -> str:
     """Write the seven bronze tables and the deliveries; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -88,6 +89,7 @@ def write_tables(
         table = bronze_table(dataset, (bronze or {}).get(dataset, ()))
         pq.write_table(table, folder / f"{dataset.extract_name}.parquet")
     pq.write_table(delivery_table(files), folder / "raw_files.parquet")
+    pq.write_table(delivery_table(corrections), folder / "raw_corrections.parquet")
     return str(folder)
 
 

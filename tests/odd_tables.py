@@ -82,6 +82,18 @@ def deliveries() -> list[tuple[str, str, int]]:
     return files + [(path, "Facility ID,Measure ID,Score\n2,M,2", 0) for path in strays]
 
 
+def deliveries_and_corrections() -> tuple[list[tuple], list[tuple]]:
+    """The deliveries, and further ones that reuse their ids and often their very instant."""
+    chance, files = random.Random(0), deliveries()
+    corrections = []
+    for path, _, minutes in files[:20] + chance.choices(files, k=60):
+        name = path.rpartition("/")[2]
+        lines = chance.choice([text for own, text, _ in files if own.endswith(name)]).split("\n")
+        text = "\n".join(lines[: chance.randint(1, len(lines))] + lines[1:3])
+        corrections.append((path, text, minutes + chance.choice([-1, 0, 0, 5])))
+    return files, corrections
+
+
 def _rows(chance: random.Random, dataset: Dataset, hospitals: int) -> list[dict]:
     measures = {HOSPITALS: [None], SURVEYS: STAR_MEASURES}.get(dataset, MEASURES)
     ids = [*(f"{number:06}" for number in range(1, hospitals + 1)), *ODD_IDS]

@@ -10,6 +10,7 @@ from math import isfinite
 
 import pyarrow.parquet as pq
 
+from wardlens.datasets import DATASETS, Dataset
 from wardlens.functions.delimited import NULL_TOKENS
 from wardlens.sources.landing import EXPECTED_FILES
 
@@ -62,6 +63,7 @@ def date_of(folder: str) -> str:
 class Delivery:
     delivered_at: datetime
     file_id: int
+    source_no: int
     file_path: str
     file_bytes: bytes
 
@@ -96,13 +98,40 @@ class Delivery:
     def numbered_fields(self) -> list[tuple[int, list[str]]]:
         return [(number, sorted(map("=".join, cells))) for number, cells in self.numbered_values()]
 
+    def keyed_records(self) -> dict[tuple, tuple[int, list[str]]]:
+        """The records by hospital, measure and occurrence."""
+        (dataset,) = (dataset for dataset in DATASETS if dataset.file_name == self.name)
+        seen, keyed = Counter(), {}
+        for (_, cells), record in zip(self.numbered_values(), self.numbered_fields()):
+            hospital, measure = map(dict(cells).get, ("facility_id", dataset.measure_column))
+            key = hospital and hospital.strip().rjust(6, "0"), measure
+            seen[key] += 1
+            keyed[*key, seen[key]] = record
+        return keyed
+
+
+def bronze_records(files: list[Delivery]) -> dict[Dataset, list[dict]]:
+    """The bronze rows that sound files stand for, in the order that decides between repeats."""
+    return {
+        dataset: [
+            {**{k: v for k, v in cells if k in dataset.source_columns}, "snapshot_date": file.date}
+            for file in sorted(files, key=lambda file: file.file_path)
+            if file.name == dataset.file_name
+            for _, cells in file.numbered_values()
+        ]
+        for dataset in DATASETS
+    }
+
 
 class LandingZone:
     """Has one method for each ingestion query, which gives the rows that it should return."""
 
-    def __init__(self, data_dir: str):
-        table = pq.read_table(f"{data_dir}/raw_files.parquet")
-        self.deliveries = sorted(Delivery(**row) for row in table.to_pylist())
+    def __init__(self, data_dir: str, tables: tuple[str, ...] = ("raw_files",)):
+        self.deliveries = sorted(
+            Delivery(**row, source_no=number)
+            for number, name in enumerate(tables)
+            for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+        )
         self.by_path = defaultdict(list)
         for file in self.deliveries:
             if is_snapshot_folder(file.folder) and file.name in EXPECTED_FILES:
@@ -218,3 +247,15 @@ class LandingZone:
                 elif (found := len(record)) != (wanted := len(file.header)):
                     problem = "too_many_fields" if found > wanted else "too_few_fields"
                     yield path, number, problem, found, wanted, not file.loads
+
+    def redelivery_record_changes(self):
+        for path, files in self.by_path.items():
+            sound = [(number, file) for number, file in enumerate(files, start=1) if file.loads]
+            for (_, earlier), (number, file) in pairwise([(0, None), *sound]):
+                old, new = earlier.keyed_records() if earlier else {}, file.keyed_records()
+                which = path, number, file.file_id, earlier and earlier.file_id
+                for key in old | new if number > 1 else ():
+                    numbers, fields = zip(*(side.get(key, (None, None)) for side in (old, new)))
+                    kind = "added" if key not in old else "altered" if key in new else "removed"
+                    if fields[0] != fields[1]:
+                        yield *which, file.table, file.date, *key, kind, *numbers, *fields

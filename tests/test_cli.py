@@ -6,6 +6,7 @@ from tests.comparison import assert_same_rows
 from tests.made_up import JANUARY, file_path
 from wardlens import datasets
 from wardlens.cli import main
+from wardlens.sources.tables import Layer
 
 
 def test_a_whole_run(spark, tmp_path, capsys):
@@ -17,7 +18,10 @@ def test_a_whole_run(spark, tmp_path, capsys):
     listing.write_text("Facility ID,State,Hospital overall rating\n1,UT,5\n2,ut,2\n3,CO,N/A\n")
 
     assert run("build", locations="raw bronze silver gold") == 0
-    assert capsys.readouterr().out.count(": ok") == 20
+    printed = capsys.readouterr().out
+    assert printed.count(": ok") == 20
+    assert "bronze.hcahps_hospital files_skipped: 1\n" in printed
+    assert "gold.fact_hospital_ratings avg_rating: 3.5\n" in printed
 
     assert run("reports", f"--target={tmp_path}/reports", locations="gold") == 0
     top_states = (tmp_path / "reports" / "top_states" / "top_states.csv").read_text()
@@ -25,6 +29,8 @@ def test_a_whole_run(spark, tmp_path, capsys):
 
     assert run("register", "--database=command_line", locations="gold") == 0
     assert spark.table(f"command_line.{datasets.SCORECARD}").count() == 3
+    assert main(["reports", "--database=command_line", f"--target={tmp_path}/by-name"]) == 0
+    assert (tmp_path / "by-name" / "top_states" / "top_states.csv").read_text() == top_states
 
     assert run("publish", f"--target={tmp_path}/to-{{layer}}", locations="bronze silver gold") == 0
     assert spark.read.parquet(f"{tmp_path}/to-gold/gold/{datasets.SCORECARD}").count() == 3
@@ -32,8 +38,9 @@ def test_a_whole_run(spark, tmp_path, capsys):
     query = ["query", "report_rating_trends", f"--data={tmp_path}/bronze"]
     assert main([*query, f"--output={tmp_path}/trends"]) == 0
     assert run("stream", "rating_trends", locations="bronze target checkpoint") == 0
-    for trends in ("trends", "target/rating_trends"):
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{trends}"), [(JANUARY, 3.5, 2, 1)])
+    streamed = Layer(spark, f"{tmp_path}/target").read("rating_trends").drop("created_at")
+    for trends in (spark.read.parquet(f"{tmp_path}/trends"), streamed):
+        assert_same_rows(trends, [(JANUARY, 3.5, 2, 1)])
 
 
 def test_a_query_keeps_its_tables_at_a_target(spark, odd_dir, tmp_path):

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_statement, assert_same_rows
 from tests.made_up import delivery_table, file_path, stored_files, write_tables
-from tests.plain_loader import LandingZone
+from tests.plain_loader import LandingZone, bronze_records
 from wardlens.datasets import DATASETS, HOSPITALS, INFECTIONS, SPENDING
-from wardlens.plans import ingest, intake, layers, silver
+from wardlens.plans import holdings, ingest, intake, silver
 from wardlens.queries import ingestion, streams
 from wardlens.sources import landing
 from wardlens.sources.bronze import BronzeLayer
@@ -63,16 +63,7 @@ def test_manifest_agrees_with_a_plain_reading_of_the_files(spark, data_dir):
 
 
 def test_scorecard_from_files_equals_that_from_their_records(spark, data_dir, tmp_path):
-    files = sorted(LandingZone(data_dir).loaded, key=lambda file: file.file_path)
-    records = {
-        dataset: [
-            {**{k: v for k, v in cells if k in dataset.source_columns}, "snapshot_date": file.date}
-            for file in files
-            if file.name == dataset.file_name
-            for _, cells in file.numbered_values()
-        ]
-        for dataset in DATASETS
-    }
+    records = bronze_records(LandingZone(data_dir).loaded)
     scorecard = ingestion.raw_to_scorecard(spark, data_dir)
     assert_matches_statement(scorecard, write_tables(tmp_path, records), "gold_scorecard")
 
@@ -95,7 +86,7 @@ def test_loading_again_writes_nothing(bronze):
     assert_same_rows(stored_scores(bronze), [(FIRST, "1"), (FIRST, "2")])
 
 
-def test_a_redelivery_rewrites_only_the_parquet_file_that_held_its_records(bronze):
+def test_a_redelivery_rewrites_only_the_partition_that_held_its_records(bronze):
     latecomer = file_path(SPENDING, "hospitals_01_2024", "east")
     load(bronze, (latecomer, "Score\n3", 0), (SECOND, "Score\n4", 0))
     untouched = stored_files(bronze.path_of(SPENDING))
@@ -165,18 +156,25 @@ def test_snapshots_can_be_stored_with_only_their_own_columns(spark, bronze):
     assert_same_rows(combined.select("hospital_id", "beds"), [("1", None), ("2", "20")])
 
 
-def test_a_tree_of_csv_files_is_a_landing_zone_too(spark, bronze, tmp_path):
-    zone = tmp_path / "landing zone"
-    paths = [FIRST, file_path(SPENDING, sender="far south 100%")]
-    for path in (*paths, "north/notes.txt"):
-        (zone / path).parent.mkdir(parents=True, exist_ok=True)
-        (zone / path).write_bytes(b"Score\n\xe9")
-    assert not layers.build_bronze(spark, str(zone), bronze.location).errors
-    assert_same_rows(stored_scores(bronze), [(path, "é") for path in paths])
+def test_a_large_load_is_kept_in_buckets_that_are_rewritten_singly(bronze, monkeypatch):
+    monkeypatch.setattr(ingest, "RECORDS_PER_BUCKET", 5)
+    paths = [file_path(SPENDING, sender=f"sender{number}") for number in range(20)]
+    load(bronze, *((path, "Score\n1", 0) for path in paths))
+    before = stored_files(bronze.path_of(SPENDING))
+    load(bronze, (paths[0], "Score\n2", 1), first_id=100)
+    assert len(before - stored_files(bronze.path_of(SPENDING))) == 1 < len(before)
+    assert_same_rows(stored_scores(bronze), [(paths[0], "2"), *((path, "1") for path in paths[1:])])
 
-    (zone / FIRST).write_bytes(b"Score\n22")
-    layers.build_bronze(spark, str(zone), bronze.location)
-    assert_same_rows(stored_scores(bronze), [(FIRST, "22"), (paths[1], "é")])
+
+def test_rare_header_names_add_no_columns_and_lose_no_values(bronze, monkeypatch):
+    monkeypatch.setattr(ingest, "NAMES_AS_COLUMNS", 1)
+    files = [(FIRST, "Note\na", 0), (SECOND, "Note,7,,Score,8\nb,c,d,1,N/A", 0)]
+    ingest.ingest(bronze.spark.createDataFrame(delivery_table(files)), bronze)
+    assert {"note", "7", "8"} & set(bronze.rows(SPENDING).columns) == {"note"}
+    assert_same_rows(
+        holdings.stored_records(bronze).select("fields"),
+        [(["note=a"],), (["7=c", "=d", "note=b", "score=1"],)],
+    )
 
 
 def test_a_landing_zone_without_snapshots_is_reported(spark, bronze, caplog):

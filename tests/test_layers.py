@@ -1,5 +1,6 @@
 """Silver and gold builds over a few hospitals whose results are worked out by hand."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import (
     APRIL,
     JANUARY,
+    NOON,
     bronze_table,
     listing,
     score,
@@ -17,6 +19,7 @@ from tests.made_up import (
     write_tables,
 )
 from wardlens import datasets
+from wardlens.cli import main
 from wardlens.datasets import (
     COMPLICATIONS,
     HOSPITALS,
@@ -155,6 +158,36 @@ def test_a_failed_table_is_reported_and_stops_only_what_needs_it(spark, tmp_path
     assert house.gold_run.succeeded == [datasets.DIM_HOSPITAL, datasets.FACT_RATINGS]
 
 
+def test_gold_on_a_failed_silver_step_is_marked_stale_and_fails_the_command(spark, tmp_path):
+    house = Lakehouse(spark, tmp_path).build()
+    without_scores = bronze_table(SPENDING, BRONZE[SPENDING]).drop_columns("score")
+    pq.write_table(without_scores, tmp_path / "bronze" / "bronze_spending.parquet")
+    bronze, silver, gold = (f"--{name}={tmp_path / name}" for name in ("bronze", "silver", "gold"))
+    assert main(["silver", bronze, silver, "--resume"]) == 1
+    assert main(["gold", silver, gold, "--resume"]) == 1
+
+    assert layers.step_statuses(house.silver)[SPENDING.silver_table].startswith("failed")
+    assert house.silver.read(SPENDING.silver_table).count() == 1
+    assert {step for step in layers.step_statuses(house.gold).items() if step[1] != "ok"} == {
+        (datasets.FACT_QUALITY, f"stale: built on {SPENDING.silver_table}"),
+        (datasets.SCORECARD, f"stale: built on {datasets.FACT_QUALITY}"),
+    }
+
+
+def test_the_merge_command_gives_the_tables_of_a_rebuild(spark, tmp_path, built):
+    late = {"ingested_at": NOON + timedelta(days=1)}
+    earlier = {dataset: rows[:1] for dataset, rows in BRONZE.items()}
+    house = Lakehouse(spark, tmp_path, write_tables(tmp_path / "bronze", earlier)).build()
+    write_tables(
+        tmp_path / "bronze",
+        {dataset: [rows[0], *(row | late for row in rows[1:])] for dataset, rows in BRONZE.items()},
+    )
+    locations = (f"--{name}={tmp_path / name}" for name in ("bronze", "silver", "gold"))
+    assert main(["merge", *locations, "--since=2025-10-01"]) == 0
+    for table in datasets.GOLD_TABLES:
+        assert_same_rows(house.rows(table), built.rows(table))
+
+
 @pytest.mark.parametrize("resume", [False, True])
 def test_a_rerun_over_changed_bronze_leaves_no_stale_rows(spark, tmp_path, resume):
     house = Lakehouse(spark, tmp_path).build()
@@ -195,7 +228,7 @@ def test_fact_files_are_ordered_by_hospital(sample):
 
 def test_the_reports_add_up_to_each_other(sample):
     scorecard = sample.rows(datasets.SCORECARD)
-    results = reports.all_reports(scorecard, sample.rows(datasets.FACT_RATINGS))
+    results = reports.all_reports(sample.rows)
     tables = [rows.toPandas() for rows in results.values()]
     tiers, _, _, by_rating, trends, owners, emergency = tables
     in_tier = dict(zip(tiers.performance_tier, tiers.hospital_count))

@@ -43,6 +43,11 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):
     assert "hospital_type" in re.search("PushedFilters: .*", plan)[0]
 
 
+def test_a_grouped_report_joins_the_ratings_once(spark, sample_dir):
+    steps = operators(plan_of(reporting.report_top_states(spark, sample_dir)))
+    assert [step for step in steps if "Join" in step] == ["SortMergeJoin"]
+
+
 def test_names_are_title_cased_after_the_latest_rows_are_chosen(spark, sample_dir):
     plan = plan_of(Inputs(spark, sample_dir, HOSPITALS).dimension)
     assert "initcap" not in plan[plan.index("Exchange") :]

@@ -3,13 +3,18 @@
 import csv
 import io
 import logging
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import APRIL, JANUARY, stored_files
+from tests.made_up import APRIL, JANUARY, JULY, stored_files, write_tables
+from wardlens.datasets import DATASETS, SCORECARD
 from wardlens.queries import reporting, star_schema
+from wardlens.queries.updates import DEFAULT_CUTOFF
 from wardlens.session import local_frame
 from wardlens.sources import catalog, export, publish
 from wardlens.sources.tables import BY_SNAPSHOT
@@ -51,22 +56,67 @@ def target(tmp_path) -> Path:
 def published(spark, layer, target):
     """Publish the layer; give the rows, delivered files and failed files of each table."""
 
-    def account(**options):
+    def account():
         targets = {"gold": str(target)}
-        receipts = publish.publish(spark, {"gold": layer.location}, targets, **options)
-        return publish.published_tables(receipts, targets).drop("layer")
+        receipts = publish.publish(spark, {"gold": layer.location}, targets)
+        return publish.published_tables(spark, receipts, targets).drop("layer")
 
     return account
 
 
-def test_all_twenty_tables_arrive_with_their_rows(spark, odd_dir):
-    tables = star_schema.publish_layers(spark, odd_dir)
+@contextmanager
+def refusing(date: str):
+    """Make the copies of one snapshot's files fail."""
+    copy = publish._copy
+
+    def copy_or_fail(source, target, path):
+        if date in path:
+            raise OSError("no space left")
+        copy(source, target, path)
+
+    with patch.object(publish, "_copy", copy_or_fail):
+        yield
+
+
+def report_lines(data_dir: str) -> list[tuple]:
+    def line(record) -> str:
+        written = io.StringIO()
+        csv.writer(written, quoting=csv.QUOTE_ALL, lineterminator="").writerow(record)
+        return written.getvalue()
+
+    expected = []
+    for number, name in enumerate(REPORTS, start=1):
+        columns, rows = run_sql(data_dir, f"SELECT * FROM {name}")
+        records = [[column for column, _ in columns], *rows]
+        expected += [(number, place, line(record)) for place, record in enumerate(records)]
+    return expected
+
+
+def test_all_twenty_tables_arrive_with_their_rows_in_place_of_an_earlier_build(
+    spark, sample_dir, odd_dir, target
+):
+    star_schema.publish_layers(spark, sample_dir, str(target))
+    tables = star_schema.publish_layers(spark, odd_dir, str(target))
     complete = tables.where("files_published > 0 AND files_failed = 0")
     _, expected = run_sql(odd_dir, STORED_ROW_COUNTS)
     assert len(expected) == tables.count() == 20
     assert_same_rows(complete.select("layer", "table_name", "row_count"), expected)
 
 
+def test_each_release_is_reported_from_its_own_published_rows(spark, odd_dir, tmp_path, target):
+    earlier = write_tables(tmp_path / "earlier")
+    for dataset in DATASETS:
+        name = f"{dataset.extract_name}.parquet"
+        rows = pq.read_table(f"{odd_dir}/{name}", filters=[("ingested_at", "<", DEFAULT_CUTOFF)])
+        pq.write_table(rows, f"{earlier}/{name}")
+    releases = enumerate(map(report_lines, (earlier, odd_dir)), start=1)
+    assert_same_rows(
+        star_schema.release_to_reports(spark, odd_dir, target=str(target), database="released"),
+        [(number, *line) for number, lines in releases for line in lines],
+    )
+    assert "the%20target/gold" in spark.table(f"released.{SCORECARD}").inputFiles()[0]
+
+
 def test_only_parquet_files_are_published_and_never_doubled(layer, store, published, target):
     store("facts", JANUARY, APRIL)
     for _ in range(2):
@@ -75,22 +125,25 @@ def test_only_parquet_files_are_published_and_never_doubled(layer, store, publis
     assert set(map(str, arrived)) == stored_files(layer.location)
 
 
-def test_a_failed_file_stops_no_other(store, published, target):
+def test_a_failed_file_stops_no_other_and_is_published_next_time(store, published):
     store("facts", JANUARY, APRIL)
-    in_the_way = target / "gold" / "facts" / f"snapshot_date={APRIL}"
-    in_the_way.parent.mkdir(parents=True)
-    in_the_way.touch()
-    assert_same_rows(published(), [("facts", 1, 1, 1)])
+    with refusing(APRIL):
+        assert_same_rows(published(), [("facts", 1, 1, 1)])
+    assert_same_rows(published(), [("facts", 2, 2, 0)])
 
 
-def test_a_rebuilt_table_is_refused_unless_it_may_supersede_the_former(store, published, target):
-    store("facts", JANUARY, APRIL)
-    store("other", JANUARY)
+def test_a_rebuilt_table_replaces_the_former_only_once_it_has_arrived(store, published, target):
+    for name in ("facts", "other", "emptied"):
+        store(name, JANUARY)
     published()
-    store("facts", APRIL)
-    assert_same_rows(published(), [("facts", 2, 0, 1), ("other", 1, 1, 0)])
-    assert_same_rows(published(supersede=True), [("facts", 1, 1, 0), ("other", 1, 1, 0)])
-    assert len(stored_files(target / "gold" / "_superseded")) == 2
+    store("facts", APRIL, JULY)
+    store("other", JANUARY, JULY)
+    store("emptied")
+    replaced = [("other", 2, 2, 0), ("emptied", 0, 0, 0)]
+    with refusing(APRIL):
+        assert_same_rows(published(), [("facts", 1, 0, 1), *replaced])
+    assert_same_rows(published(), [("facts", 2, 2, 0), *replaced])
+    assert len(stored_files(target / "gold" / "_superseded")) == 3
 
 
 def test_an_empty_layer_gives_a_warning(published, caplog):
@@ -118,22 +171,12 @@ def test_a_managed_table_is_never_replaced(spark, store):
 
 
 def test_the_export_holds_the_seven_reports_as_quoted_csv(spark, data_dir):
-    def line(record) -> str:
-        written = io.StringIO()
-        csv.writer(written, quoting=csv.QUOTE_ALL, lineterminator="").writerow(record)
-        return written.getvalue()
-
-    expected = []
-    for number, name in enumerate(REPORTS, start=1):
-        columns, rows = run_sql(data_dir, f"SELECT * FROM {name}")
-        records = [[column for column, _ in columns], *rows]
-        expected += [(number, place, line(record)) for place, record in enumerate(records)]
-    assert_same_rows(reporting.report_export_csv(spark, data_dir), expected)
+    assert_same_rows(reporting.report_export_csv(spark, data_dir), report_lines(data_dir))
 
 
 def test_an_export_replaces_the_one_before(spark, tmp_path):
     for rows in ([("old", 1.0)] * 3, [(' a "b",\\ é', 640.0), ("", None)]):
         report = local_frame(spark, rows, "name string, mean double")
         (path,) = export.export_reports(spark, {"means": report}, str(tmp_path))
-    assert list(tmp_path.rglob("*.csv")) == [Path(path)]
+    assert list(tmp_path.glob("[!_]*/**/*.csv")) == [Path(path)]
     assert Path(path).read_text("utf-8") == '"name","mean"\n" a ""b"",\\ é","640.0"\n"",""\n'

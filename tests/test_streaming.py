@@ -1,13 +1,14 @@
 """Streaming jobs that are stopped, restarted, and handed their rows out of order."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_matches_statement, assert_same_rows
+from tests.comparison import assert_matches_statement, assert_same_rows, sql_rows
 from tests.made_up import (
     APRIL,
     JANUARY,
@@ -17,14 +18,17 @@ from tests.made_up import (
     file_path,
     listing,
     score,
+    stored_files,
+    write_tables,
 )
-from wardlens.datasets import HOSPITALS, INFECTIONS, SPENDING, Dataset
+from tests.plain_loader import LandingZone, bronze_records
+from wardlens.datasets import HOSPITALS, INFECTIONS, SPENDING, SURVEYS, Dataset
 from wardlens.plans import ingest
+from wardlens.session import run_all
 from wardlens.sources import landing
 from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.tables import Layer
 from wardlens.streaming import jobs, live
-from wardlens.streaming.sources import watch
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -52,8 +56,8 @@ class Feed:
         return file
 
     def run(self):
-        stored = self.table.catch_up(self.bronze, self.target, str(self.checkpoint))
-        return stored.read().drop("created_at")
+        stored = self.table.catch_up(self.bronze, self.target, str(self.checkpoint), buckets=3)
+        return stored.read().drop("created_at", "bucket")
 
 
 STATEMENTS = {
@@ -111,8 +115,7 @@ def test_deliveries_are_loaded_once_across_a_crash_and_broken_ones_are_logged(sp
     path = file_path(SPENDING)
 
     def run() -> None:
-        deliveries = watch(spark, str(arrivals), landing.DELIVERY_SCHEMA)
-        jobs.catch_up(jobs.load_bronze(deliveries, bronze), str(checkpoint))
+        jobs.catch_up(jobs.load_bronze(str(arrivals), bronze), str(checkpoint))
 
     pq.write_table(delivery_table([(path, "Score\n1\n2", 0)]), arrivals / "first.parquet")
     run()
@@ -142,3 +145,50 @@ def test_a_stream_follows_the_loads_into_bronze(spark, tmp_path, layer):
     assert_same_rows(
         table.read().select(shown), [("000001", JANUARY, 1.0, None), ("000002", JANUARY, 2.0, 3.0)]
     )
+
+
+def test_all_live_tables_equal_their_batch_results_after_a_redelivery(spark, tmp_path, layer):
+    headers = {
+        HOSPITALS: "Facility ID,Facility Name,Hospital overall rating",
+        SPENDING: "Facility ID,Measure ID,Score",
+        SURVEYS: "Facility ID,HCAHPS Measure ID,Patient Survey Star Rating",
+    }
+
+    def release(folder: str, sender: str, records: str, minutes: int = 0) -> list[tuple]:
+        texts = {dataset: f"{header}\n{records}" for dataset, header in headers.items()}
+        return [(file_path(each, folder, sender), text, minutes) for each, text in texts.items()]
+
+    files = release("hospitals_01_2024", "north", "1,A_STARS,5\n2,B_STARS,5\n3,A_STARS,4")
+    files += release("hospitals_04_2024", "north", "1,C_STARS,4\n2,C_STARS,1\n3,C_STARS,4")
+    files += release("hospitals_04_2024", "south", "3,C_STARS,2\n4,A_STARS,3")
+    # This alters hospital 1, and by withdrawing 2 and 3 uncovers an older row and another sender's.
+    corrected = files + release("hospitals_04_2024", "north", "1,C_STARS,5", minutes=1)
+
+    bronze = BronzeLayer(spark, str(tmp_path / "bronze"))
+    runs = {
+        name: partial(table.catch_up, bronze, layer, str(tmp_path / name), buckets=2)
+        for name, table in STATEMENTS.items()
+    }
+    for deliveries in (files, corrected):
+        in_one_task = spark.createDataFrame(delivery_table(deliveries)).coalesce(1)
+        assert not ingest.ingest(in_one_task, bronze)
+        tables = run_all(spark, runs)
+
+    zone = LandingZone(write_tables(tmp_path / "zone", files=corrected))
+    records = write_tables(tmp_path / "records", bronze_records(zone.loaded))
+    for name, table in tables.items():
+        rows = table.read().drop("created_at", "bucket", "source_row", "load_day")
+        assert_same_rows(rows, sql_rows(records, f"SELECT {', '.join(rows.columns)} FROM {name}"))
+
+
+def test_a_batch_rewrites_only_its_bucket_and_leaves_nothing_behind(spark, tmp_path):
+    feed = Feed(spark, tmp_path, live.DIMENSION)
+    feed.deliver(HOSPITALS, [listing(str(number), JANUARY) for number in range(30)])
+    feed.run()
+    for date in (APRIL, JULY):
+        before = stored_files(feed.target.location)
+        feed.deliver(HOSPITALS, [listing("7", date, source_row=99)])
+        assert feed.run().where(f"snapshot_date = '{date}'").count() == 1
+        after = stored_files(feed.target.location)
+        assert len(before) == len(after) == 6 and len(before & after) == 4
+    assert not list((tmp_path / "live").glob("_*/*"))

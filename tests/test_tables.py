@@ -14,6 +14,7 @@ from tests.made_up import stored_files
 from wardlens.datasets import SPENDING
 from wardlens.plans import silver
 from wardlens.session import local_frame
+from wardlens.sources import tables
 from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.filesystem import FileSystem
 from wardlens.sources.scratch import materialize, scratch_folder, short_lived_folder
@@ -38,6 +39,25 @@ def test_overwriting_leaves_no_stale_partition(spark, layer, kept):
     assert_same_rows(table.overwrite(local_frame(spark, kept, COLUMNS)).read(), kept)
 
 
+def test_a_failed_rebuild_leaves_the_last_good_table(spark, layer):
+    table = layer.table("t", BY_SNAPSHOT).overwrite(local_frame(spark, OLD, COLUMNS))
+    with pytest.raises(Exception, match="disk is full"):
+        table.overwrite(table.read().where("n < 3 OR raise_error('disk is full')"))
+    assert_same_rows(table.read(), OLD)
+
+
+@pytest.mark.parametrize("layout", [UNPARTITIONED, BY_SNAPSHOT], ids=["flat", "partitioned"])
+def test_only_what_an_earlier_run_wrote_is_archived(spark, layer, monkeypatch, layout):
+    rows = local_frame(spark, OLD, COLUMNS)
+    table = layer.table("t", layout).overwrite(rows)
+    of_earlier_run = {Path(file).name for file in stored_files(table.path)}
+    monkeypatch.setattr(tables, "_OWN_PATHS", {})
+    for part in (rows.where("n = 1"), rows, rows):
+        table.update(part)
+    archived = stored_files(f"{layer.location}/_superseded")
+    assert {Path(file).name for file in archived} == of_earlier_run
+
+
 def test_data_without_its_record_is_not_a_table(spark, layer):
     table = layer.table("t")
     local_frame(spark, OLD, COLUMNS).write.parquet(table.path)

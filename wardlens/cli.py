@@ -4,12 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import datasets
-from wardlens.plans import layers, reports
+from wardlens.plans import incremental, layers, reports
+from wardlens.plans.lakehouse import LAYERS, Lakehouse
 from wardlens.queries import (
     cleaning,
     data_quality,
@@ -23,12 +25,11 @@ from wardlens.queries import (
     updates,
 )
 from wardlens.session import build_session
-from wardlens.sources import catalog, export, publish
+from wardlens.sources import catalog, export, landing, publish
 from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.tables import Layer
 from wardlens.streaming import live
 
-LAYERS = ("bronze", "silver", "gold")
 _QUERY_MODULES = (
     ingestion,
     cleaning,
@@ -53,12 +54,29 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+class _Failures(logging.Handler):
+    """Notes whether any step reported an error, since jobs go on after a failed step."""
+
+    def __init__(self):
+        super().__init__(logging.ERROR)
+        self.seen = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.seen = True
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns the exit status: 1 if a table or a file failed, else 0."""
+    """Run one command. Returns the exit status: 1 if a table or a copy failed, else 0."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("wardlens").setLevel(logging.INFO)
-    return options.run(options) or 0
+    log, failures = logging.getLogger("wardlens"), _Failures()
+    log.setLevel(logging.INFO)
+    log.addHandler(failures)
+    try:
+        options.run(options)
+    finally:
+        log.removeHandler(failures)
+    return int(failures.seen)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,14 +97,16 @@ def _parser() -> argparse.ArgumentParser:
         command("gold", _gold, "silver", "gold"),
         command("build", _build, "raw", *LAYERS),
     ):
-        build.add_argument("--resume", action="store_true", help="skip tables that are up to date")
-    command("reports", _reports, "gold", "target")
+        build.add_argument("--resume", action="store_true", help="redo only what is out of date")
+    command("merge", _merge, *LAYERS).add_argument("--since", required=True, type=_instant)
+    exporting = command("reports", _reports, "target").add_mutually_exclusive_group(required=True)
+    exporting.add_argument("--gold", metavar="LOCATION")
+    exporting.add_argument("--database", help="a database in which the gold tables are registered")
     command("register", _register, "gold").add_argument("--database", required=True)
-    command("publish", _publish, *LAYERS, "target").add_argument(
-        "--supersede", action="store_true", help="archive the files of earlier builds at the target"
-    )
+    command("publish", _publish, *LAYERS, "target")
     stream = command("stream", _stream, "bronze", "target", "checkpoint")
     stream.add_argument("table", choices=live.LIVE_TABLES)
+    stream.add_argument("--buckets", type=int, help="how many parts a new table is kept in")
     command("list", _list)
     query = command("query", _query, "data")
     query.add_argument("name", choices=available_queries(), metavar="name")
@@ -95,37 +115,60 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _bronze(options: argparse.Namespace) -> int:
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _lakehouse(options: argparse.Namespace) -> Lakehouse:
+    return Lakehouse(build_session(options.master), options.bronze, options.silver, options.gold)
+
+
+def _bronze(options: argparse.Namespace) -> None:
     """Load the landing zone's current CSV files into the bronze tables."""
     spark = build_session(options.master)
-    return _status({"bronze": layers.build_bronze(spark, options.raw, options.bronze)})
+    files = landing.current_files(landing.read_deliveries(spark, options.raw))
+    _print_statuses({"bronze": layers.build_bronze(files, BronzeLayer(spark, options.bronze))})
 
 
-def _silver(options: argparse.Namespace) -> int:
+def _silver(options: argparse.Namespace) -> None:
     """Clean bronze into the eight silver tables."""
     spark = build_session(options.master)
     run = layers.build_silver(spark, options.bronze, options.silver, resume=options.resume)
-    return _status({"silver": run})
+    _print_statuses({"silver": run})
 
 
-def _gold(options: argparse.Namespace) -> int:
+def _gold(options: argparse.Namespace) -> None:
     """Build the dimension, the facts and the scorecard from silver."""
     spark = build_session(options.master)
     run = layers.build_gold(spark, options.silver, options.gold, resume=options.resume)
-    return _status({"gold": run})
+    _print_statuses({"gold": run})
+
 
+def _build(options: argparse.Namespace) -> None:
+    """Build all three layers from the landing zone, and print their figures."""
+    build = _lakehouse(options).build(options.raw, options.resume)
+    _print_statuses(build.runs)
+    for layer, table, metric, value in sorted(build.figures().collect()):
+        print(f"{layer}.{table} {metric}: {'none' if value is None else format(value, '.15g')}")
 
-def _build(options: argparse.Namespace) -> int:
-    """Build all three layers from the landing zone."""
-    locations = (options.raw, options.bronze, options.silver, options.gold)
-    return _status(layers.build_all(build_session(options.master), *locations, options.resume))
+
+def _merge(options: argparse.Namespace) -> None:
+    """Merge the bronze rows ingested since a time into stored silver, and bring gold up to date."""
+    house = _lakehouse(options)
+    merged = incremental.merge_into_silver(house.bronze, house.silver, options.since)
+    gold = layers.build_gold(house.spark, options.silver, options.gold, resume=True)
+    _print_statuses({"silver": merged, "gold": gold})
 
 
 def _reports(options: argparse.Namespace) -> None:
-    """Export the seven reports over stored gold as CSV files."""
-    gold = Layer(build_session(options.master), options.gold)
-    results = reports.all_reports(gold.read(datasets.SCORECARD), gold.read(datasets.FACT_RATINGS))
-    print(*export.export_reports(gold.spark, results, options.target), sep="\n")
+    """Export the seven reports over stored or registered gold as CSV files."""
+    spark = build_session(options.master)
+    if options.database:
+        results = reports.all_reports(partial(catalog.read, spark, options.database))
+    else:
+        results = reports.all_reports(Layer(spark, options.gold).read)
+    print(*export.export_reports(spark, results, options.target), sep="\n")
 
 
 def _register(options: argparse.Namespace) -> None:
@@ -135,19 +178,18 @@ def _register(options: argparse.Namespace) -> None:
     catalog.register(gold.spark, options.database, tables)
 
 
-def _publish(options: argparse.Namespace) -> int:
+def _publish(options: argparse.Namespace) -> None:
     """Copy the layers' Parquet files to a target, in which {layer} stands for a layer's name."""
-    locations = {layer: getattr(options, layer) for layer in LAYERS}
+    house = _lakehouse(options)
     targets = {layer: options.target.replace("{layer}", layer) for layer in LAYERS}
-    receipts = publish.publish(build_session(options.master), locations, targets, options.supersede)
-    return int(not receipts.where("error IS NOT NULL").isEmpty())
+    publish.publish(house.spark, house.locations, targets)
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Bring a table up to date with the bronze files that arrived since the checkpoint."""
-    spark = build_session(options.master)
+    """Bring a table up to date with what came into bronze since the checkpoint."""
+    spark, table = build_session(options.master), live.LIVE_TABLES[options.table]
     bronze, target = BronzeLayer(spark, options.bronze), Layer(spark, options.target)
-    live.LIVE_TABLES[options.table].catch_up(bronze, target, options.checkpoint)
+    table.catch_up(bronze, target, options.checkpoint, buckets=options.buckets)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -170,9 +212,7 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _status(runs: Mapping[str, layers.LayerRun]) -> int:
+def _print_statuses(runs: Mapping[str, layers.LayerRun]) -> None:
     for layer, run in runs.items():
-        for table in run.tables:
-            outcome = f"failed: {run.errors[table]}" if table in run.errors else "ok"
-            print(f"{layer}.{table}: {outcome}")
-    return int(any(run.errors for run in runs.values()))
+        for table, status in run.statuses.items():
+            print(f"{layer}.{table}: {status}")

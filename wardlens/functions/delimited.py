@@ -12,6 +12,8 @@ are possessive, which keeps the match linear and off the stack however long a fi
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlens.functions.quoting import literal
+
 # Cell texts that stand for a missing value, quoted or not.
 NULL_TOKENS = (
     "",
@@ -74,6 +76,12 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def cell_value(cells: str, place: str) -> str:
+    """SQL for the field at a place from 0; null if the record is short or holds a null token."""
+    cell = f"get({cells}, {place})"
+    return f"CASE WHEN {cell} NOT IN ({', '.join(map(literal, NULL_TOKENS))}) THEN {cell} END"
+
+
 def _fields_as_written(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 

@@ -7,7 +7,7 @@ to the same places.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import join_matching_nulls
@@ -30,9 +30,8 @@ def join_summary(
     Otherwise both sides are shuffled, with the rows of hot keys spread over many tasks.
     """
     summary = materialize(summary, "summary")
-    size, covered = summary.agg(F.sum(_row_bytes(summary)), F.sum("count")).first()
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES))
-    if size is None or size <= int(limit):
+    size, covered = summary.agg(F.sum(row_bytes(summary)), F.sum("count")).first()
+    if fits_broadcast(rows.sparkSession, size):
         return join_matching_nulls(rows, F.broadcast(summary.drop("count")), keys, how)
     return _join_on_salts(rows, summary, covered, keys, spread_by, how)
 
@@ -91,7 +90,12 @@ def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
 
 
-def _row_bytes(rows: DataFrame) -> Column:
+def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+    """Whether rows whose `row_bytes` sum to `size` may be broadcast."""
+    return (size or 0) <= int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def row_bytes(rows: DataFrame) -> Column:
     """About the memory that a row of texts, numbers and flags takes."""
     texts = [name for name, kind in rows.dtypes if kind.startswith(("string", "struct", "array"))]
     lengths = (f"coalesce(octet_length(string({name})), 0)" for name in texts)

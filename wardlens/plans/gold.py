@@ -54,6 +54,8 @@ SCORECARD_COLUMNS = [
     "performance_tier",
     "scorecard_date",
 ]
+# The column that says for how many equal rows one row stands, where they have been counted.
+LISTINGS = "listings"
 
 
 def hospital_dimension(latest: DataFrame) -> DataFrame:
@@ -160,6 +162,27 @@ def scorecard(
     return scored.withColumn("scorecard_date", date)
 
 
+def tallied_scorecard(
+    dimension: DataFrame,
+    ratings: DataFrame,
+    quality: DataFrame | None = None,
+    satisfaction: DataFrame | None = None,
+) -> DataFrame:
+    """The scorecard as reports need it: one row per hospital and rating, weighted by `listings`.
+
+    Counting a hospital's listings first leaves no hot key, so one plain join attaches them.
+    """
+    on_date = F.col("snapshot_date") == latest_date(ratings)
+    facts = [None if fact is None else fact.where(on_date) for fact in (quality, satisfaction)]
+    tallies = ratings.where(on_date).groupBy("hospital_id", "hospital_overall_rating").count()
+    return (
+        _with_summaries(dimension, ["hospital_id"], *facts)
+        .join(tallies, "hospital_id", "left")
+        .select("*", F.coalesce("count", F.lit(1)).alias(LISTINGS), _tier())
+        .drop("count")
+    )
+
+
 def attach_facts(
     hospitals: DataFrame,
     keys: list[str],
@@ -168,13 +191,22 @@ def attach_facts(
     satisfaction: DataFrame | None,
 ) -> DataFrame:
     """Add the scorecard's fact columns and the tier to rows that are unique by `keys`."""
-    columns = [*hospitals.columns, *FROM_RATINGS]
+    summarised = _with_summaries(hospitals, keys, quality, satisfaction)
+    summaries = [name for name in summarised.columns if name not in hospitals.columns]
+    listings = ratings.select(*keys, *FROM_RATINGS, "source_row")
+    return left_join_many(summarised, listings, keys, spread_by="source_row").select(
+        *hospitals.columns, *FROM_RATINGS, *summaries, _tier()
+    )
+
+
+def _with_summaries(
+    hospitals: DataFrame, keys: list[str], quality: DataFrame | None, satisfaction: DataFrame | None
+) -> DataFrame:
     for fact, taken in ((quality, FROM_QUALITY), (satisfaction, FROM_SATISFACTION)):
         if fact is not None:
             hospitals = hospitals.join(fact.select(*keys, *taken), keys, "left")
-            columns += taken
-    listings = ratings.select(*keys, *FROM_RATINGS, "source_row")
-    tier = performance_tier(F.col("hospital_overall_rating"))
-    return left_join_many(hospitals, listings, keys, spread_by="source_row").select(
-        *columns, tier.alias("performance_tier")
-    )
+    return hospitals
+
+
+def _tier() -> Column:
+    return performance_tier(F.col("hospital_overall_rating")).alias("performance_tier")

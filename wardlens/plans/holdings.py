@@ -19,11 +19,12 @@ def stored_records(bronze: BronzeLayer) -> DataFrame:
             f"coalesce({literal(source_name(name) + '=')} || {identifier(name)}, '')"
             for name in sorted(set(rows.columns).difference(ORIGIN_COLUMNS))
         )
+        fields = f"array({fields}) || coalesce(further_fields, array())"
         frames.append(
             rows.selectExpr(
                 *ORIGIN_COLUMNS,
                 f"{literal(dataset.bronze_table)} AS table_name",
-                f"sort_array(array_remove(array({fields}), '')) AS fields",
+                f"sort_array(array_remove({fields}, '')) AS fields",
             )
         )
     return union_by_name(frames)

@@ -4,18 +4,21 @@ Each job leaves the table that a full rebuild over all rows would give, so it ma
 loads may come in any order. A stop leaves the old table or the new one.
 """
 
-from collections.abc import Callable
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.datasets import HOSPITAL_SNAPSHOT, Dataset
+from wardlens.datasets import HOSPITAL_HISTORY, HOSPITAL_LATEST, HOSPITAL_SNAPSHOT, Dataset
 from wardlens.operators.merge import merge, upsert
 from wardlens.operators.snapshots import snapshot_dates
 from wardlens.plans import gold, measures, silver
-from wardlens.plans.layers import as_gold, as_silver
+from wardlens.plans.layers import SILVER_SOURCES, LayerRun, as_gold, as_silver, silver_table
+from wardlens.session import attempt_all
+from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.scratch import materialize
-from wardlens.sources.tables import Table
+from wardlens.sources.tables import Layer, Table
 
 _EARLIER_IN_SOURCE = "source_row < previous_source_row"
 _NEWER_LISTING = (
@@ -56,24 +59,32 @@ def refresh_quality_fact(table: Table, reported: DataFrame, new_rows: DataFrame)
     stored = table.read().selectExpr(*HOSPITAL_SNAPSHOT, "'refreshed' AS action")
     pairs = new_rows.select(HOSPITAL_SNAPSHOT).distinct().join(stored, HOSPITAL_SNAPSHOT, "left")
     touched = materialize(pairs.fillna({"action": "inserted"}), "touched")
-    refresh_fact(table, gold.quality_fact, reported, touched)
+    if snapshots := snapshot_dates(touched):
+        pairs = touched.select(HOSPITAL_SNAPSHOT)
+        in_snapshots = reported.where(F.col("snapshot_date").isin(snapshots))
+        relevant = measures.first_reports(in_snapshots.join(pairs, HOSPITAL_SNAPSHOT, "left_semi"))
+        upsert(table, as_gold(gold.quality_fact(relevant)), pairs, snapshots)
     return touched
 
 
-def refresh_fact(
-    table: Table,
-    summarise: Callable[[DataFrame], DataFrame],
-    reported: DataFrame,
-    touched: DataFrame,
-) -> None:
-    """Recompute a fact from long measure rows, for the touched hospitals and snapshots only."""
-    snapshots = snapshot_dates(touched)
-    if not snapshots and table.exists():
-        return
-    pairs = touched.select(HOSPITAL_SNAPSHOT)
-    in_snapshots = reported.where(F.col("snapshot_date").isin(snapshots))
-    relevant = measures.first_reports(in_snapshots).join(pairs, HOSPITAL_SNAPSHOT, "left_semi")
-    upsert(table, as_gold(summarise(relevant)), pairs, snapshots)
+def merge_into_silver(bronze: BronzeLayer, layer: Layer, since: datetime) -> LayerRun:
+    """Merge the bronze rows that were ingested from `since` on into all stored silver tables."""
+
+    def merge_table(name: str) -> None:
+        table, dataset = silver_table(layer, name), SILVER_SOURCES[name]
+        rows = bronze.rows(dataset)
+        new_rows = rows.where(F.col("ingested_at") >= since)
+        if name == HOSPITAL_LATEST:
+            merge_latest_hospitals(table, new_rows)
+        elif name != HOSPITAL_HISTORY:
+            merge_measures(table, new_rows, dataset)
+        elif table.finished_record() and (snapshots := table.layout.partitions_of(new_rows)):
+            # The history keeps its repeats and so has no key; its snapshots are cleaned anew.
+            cleaned = silver.hospital_history(rows.where(table.layout.within(snapshots)))
+            table.update(as_silver(cleaned), snapshots)
+
+    steps = {name: partial(merge_table, name) for name in SILVER_SOURCES}
+    return LayerRun(tuple(steps), attempt_all(layer.spark, steps))
 
 
 def _action() -> Column:

@@ -1,11 +1,12 @@
 """Building and storing whole layers, each from the stored layer before it.
 
-The tables of a layer are built side by side. One that fails is reported and stops no other.
+The tables of a layer are built side by side. One that fails is reported and stops no other, and
+its last good version stays. Each run notes in the layer's `_runs` folder how every step went.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from wardlens import datasets
 from wardlens.datasets import Dataset
 from wardlens.plans import gold, ingest, measures, silver
 from wardlens.session import attempt_all
-from wardlens.sources import landing
 from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.tables import BY_SNAPSHOT, BY_SNAPSHOT_SORTED, UNPARTITIONED, Layer, Table
 
@@ -33,6 +33,8 @@ GOLD_INPUTS: Mapping[str, tuple[str, ...]] = {
     datasets.SCORECARD: datasets.STAR_TABLES,
 }
 SILVER_FOR_GOLD = tuple(name for table in datasets.STAR_TABLES for name in GOLD_INPUTS[table])
+OK = "ok"
+_RUNS = "_runs"
 _CURRENT_STATE_TABLES = (datasets.HOSPITAL_LATEST, datasets.DIM_HOSPITAL, datasets.SCORECARD)
 
 
@@ -42,11 +44,28 @@ class LayerRun:
 
     tables: tuple[str, ...]
     errors: Mapping[str, BaseException]
+    stale: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    """The tables that stand on inputs whose latest step went wrong, with those inputs."""
 
     @property
     def succeeded(self) -> list[str]:
         return [name for name in self.tables if name not in self.errors]
 
+    @property
+    def statuses(self) -> dict[str, str]:
+        """For each table `ok`, or `failed: ...` or `stale: ...` with the cause."""
+        stale = {name: f"stale: built on {', '.join(on)}" for name, on in self.stale.items()}
+        failed = {name: f"failed: {error}" for name, error in self.errors.items()}
+        return dict.fromkeys(self.tables, OK) | stale | failed
+
+
+def step_statuses(layer: Layer) -> dict[str, str]:
+    """How the latest step for each table of a layer went, whichever run took it."""
+    statuses = {}
+    for run_no in _run_numbers(layer):
+        statuses |= layer.fs.read_json(f"{layer.location}/{_RUNS}/{run_no}.json")
+    return statuses
+
 
 def silver_table(layer: Layer, name: str) -> Table:
     """A silver table with its layout: by snapshot, unless it holds only the current state."""
@@ -90,11 +109,10 @@ def gold_rows(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
     return summarise(measures.stack({SILVER_SOURCES[t]: rows for t, rows in inputs.items()}))
 
 
-def build_bronze(spark: SparkSession, raw_location: str, bronze_location: str) -> LayerRun:
-    """Load the landing zone's current files into the seven bronze tables."""
-    deliveries = landing.read_deliveries(spark, raw_location)
-    errors = ingest.ingest(deliveries, BronzeLayer(spark, bronze_location))
-    return LayerRun(tuple(dataset.bronze_table for dataset in datasets.DATASETS), errors)
+def build_bronze(files: DataFrame, bronze: BronzeLayer) -> LayerRun:
+    """Load deliveries of snapshot files into the seven bronze tables."""
+    tables = tuple(dataset.bronze_table for dataset in datasets.DATASETS)
+    return _Builder(bronze).conclude(LayerRun(tables, ingest.load(files, bronze)))
 
 
 def build_silver(
@@ -106,21 +124,24 @@ def build_silver(
 ) -> LayerRun:
     """Clean stored bronze into the silver tables, overwriting each whole.
 
-    With `resume`, a table that was finished from the bronze rows now stored is left as it is.
+    With `resume`, a table that was finished from the bronze rows now stored is left as it is. If
+    loads have changed them since, only the snapshots of those loads are cleaned again.
     """
     bronze, layer = BronzeLayer(spark, bronze_location), Layer(spark, silver_location)
-    builder = _Builder(layer, SILVER_SOURCES, resume)
+    builder, snapshots = _Builder(layer, resume), bronze.snapshot_versions()
 
     def build(name: str) -> None:
         dataset = SILVER_SOURCES[name]
         builder.build(
             silver_table(layer, name),
             {dataset.bronze_table: bronze.version_of(dataset)},
+            snapshots.get(dataset.bronze_table),
             lambda: as_silver(silver_rows(name, bronze.rows(dataset))),
         )
 
     tables = tuple(tables)
-    return LayerRun(tables, attempt_all(spark, {name: partial(build, name) for name in tables}))
+    errors = attempt_all(spark, {name: partial(build, name) for name in tables})
+    return builder.conclude(LayerRun(tables, errors))
 
 
 def build_gold(
@@ -132,53 +153,78 @@ def build_gold(
 ) -> LayerRun:
     """Build the dimension and facts from stored silver, then the scorecard from those.
 
-    With `resume`, a table that was finished from the inputs now stored is left as it is.
+    With `resume`, a table that was finished from the inputs now stored is left as it is, and a fact
+    is rebuilt only in the snapshots that changed. A table is stale if an input's last step failed.
     """
     cleaned, layer = Layer(spark, silver_location), Layer(spark, gold_location)
-    builder = _Builder(layer, datasets.GOLD_TABLES, resume)
+    builder = _Builder(layer, resume)
 
     def build(name: str, source: Layer) -> None:
+        inputs = [source.table(table) for table in GOLD_INPUTS[name]]
         builder.build(
             gold_table(layer, name),
-            {table: source.table(table).version() for table in GOLD_INPUTS[name]},
+            {table.name: table.version() for table in inputs},
+            _joint_versions([table.record().get("snapshots") for table in inputs]),
             lambda: as_gold(gold_rows(name, source.read)),
         )
 
+    run = LayerRun((), {})
+    earlier = step_statuses(cleaned) | step_statuses(layer)
     tables = tuple(tables)
-    errors = {}
     for names, source in ((datasets.STAR_TABLES, cleaned), ((datasets.SCORECARD,), layer)):
-        wanted = {name: partial(build, name, source) for name in names if name in tables}
-        errors |= attempt_all(spark, wanted)
-    return LayerRun(tables, errors)
-
-
-def build_all(
-    spark: SparkSession,
-    raw_location: str,
-    bronze_location: str,
-    silver_location: str,
-    gold_location: str,
-    resume: bool = False,
-) -> dict[str, LayerRun]:
-    """Run everything from the delivered files to the scorecard. Running it again is safe."""
-    return {
-        "bronze": build_bronze(spark, raw_location, bronze_location),
-        "silver": build_silver(spark, bronze_location, silver_location, resume=resume),
-        "gold": build_gold(spark, silver_location, gold_location, resume=resume),
-    }
+        names = [name for name in names if name in tables]
+        unsound = {name for name, status in (earlier | run.statuses).items() if status != OK}
+        stale = {name: on for name in names if (on := sorted(unsound & {*GOLD_INPUTS[name]}))}
+        errors = attempt_all(spark, {name: partial(build, name, source) for name in names})
+        run = LayerRun((*run.tables, *names), {**run.errors, **errors}, {**run.stale, **stale})
+    return builder.conclude(run)
 
 
 class _Builder:
     """Writes the tables of one run, noting with each its run and the versions of its inputs."""
 
-    def __init__(self, layer: Layer, names: Iterable[str], resume: bool):
-        records = (layer.table(name).record() or {} for name in names)
-        self._run_no = 1 + max(record.get("run_no", 0) for record in records)
+    def __init__(self, layer: Layer, resume: bool = False):
+        self._layer = layer
+        self._run_no = 1 + max(_run_numbers(layer), default=0)
         self._resume = resume
 
-    def build(self, table: Table, inputs: dict[str, str], rows: Callable[[], DataFrame]) -> None:
-        if self._resume and (table.record() or {}).get("inputs") == inputs:
+    def build(
+        self,
+        table: Table,
+        inputs: dict[str, str],
+        snapshots: dict[str, str] | None,
+        rows: Callable[[], DataFrame],
+    ) -> None:
+        """`snapshots` has the inputs' version for each snapshot, where that is known."""
+        record = (self._resume and table.record()) or {}
+        notes = {"run_no": self._run_no, "inputs": inputs, "snapshots": snapshots}
+        before = record.get("snapshots")
+        if record.get("inputs") == inputs:
             log.info("%s is finished and up to date", table.name)
-            return
-        table.overwrite(rows(), run_no=self._run_no, inputs=inputs)
-        log.info("%s written in run %d", table.name, self._run_no)
+        elif table.layout.partition_by and None not in (before, snapshots):
+            changed = sorted({(date,) for date, _ in before.items() ^ snapshots.items()})
+            table.update(rows().where(table.layout.within(changed)), changed, **notes)
+            log.info("%s: %d snapshots rewritten in run %d", table.name, len(changed), self._run_no)
+        else:
+            table.overwrite(rows(), **notes)
+            log.info("%s written in run %d", table.name, self._run_no)
+
+    def conclude(self, run: LayerRun) -> LayerRun:
+        for name, inputs in run.stale.items():
+            log.error("%s is stale: the last step failed for %s", name, ", ".join(inputs))
+        path = f"{self._layer.location}/{_RUNS}/{self._run_no}.json"
+        self._layer.fs.create_json(path, run.statuses)
+        return run
+
+
+def _run_numbers(layer: Layer) -> list[int]:
+    folder = f"{layer.location}/{_RUNS}"
+    files = layer.fs.children(folder) if layer.fs.exists(folder) else []
+    return sorted(int(name.removesuffix(".json")) for name in files if name.endswith(".json"))
+
+
+def _joint_versions(inputs: list[dict[str, str] | None]) -> dict[str, str] | None:
+    if None in inputs:
+        return None
+    dates = set().union(*inputs)
+    return {date: "; ".join(versions.get(date, "") for versions in inputs) for date in dates}

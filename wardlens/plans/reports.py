@@ -1,11 +1,18 @@
-"""Reports on the ratings. The seven standing ones are totally ordered, so no export ever varies."""
+"""Reports on the ratings. The seven standing ones are totally ordered, so no export ever varies.
+
+A row that has the column `listings` counts as that many equal rows.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.datasets import FACT_RATINGS, SCORECARD
 from wardlens.functions.dates import utc_day
 from wardlens.functions.numbers import round_half_up
 from wardlens.functions.ratings import BELOW_AVERAGE, HIGH_PERFORMING, HIGH_RATING
+from wardlens.plans.gold import LISTINGS
 
 RATING = "hospital_overall_rating"
 SATISFACTION = "overall_hcahps_star_rating"
@@ -13,7 +20,7 @@ SATISFACTION = "overall_hcahps_star_rating"
 
 def tier_distribution(scorecard: DataFrame) -> DataFrame:
     """How many hospitals fall in each tier, and their share in percent."""
-    tiers = scorecard.groupBy("performance_tier").agg(_rows("hospital_count"))
+    tiers = _weighted(scorecard).groupBy("performance_tier").agg(_rows("hospital_count"))
     # The window spans one row per tier.
     share = 100 * F.col("hospital_count") / F.sum("hospital_count").over(Window.partitionBy())
     return tiers.withColumn("percentage", round_half_up(share, 1)).orderBy(
@@ -38,9 +45,14 @@ def top_states(scorecard: DataFrame, count: int = 10) -> DataFrame:
 def worst_readmissions(scorecard: DataFrame, count: int = 10) -> DataFrame:
     """The rated hospitals with the highest readmission scores, beside their infection scores."""
     scores = [RATING, "readmission_avg_score", "infections_avg_score"]
+    worst_first = [F.desc("readmission_avg_score"), "hospital_id", RATING]
     return (
-        scorecard.where(" AND ".join(f"{score} IS NOT NULL" for score in scores))
-        .orderBy(F.desc("readmission_avg_score"), "hospital_id", RATING)
+        _weighted(scorecard)
+        .where(" AND ".join(f"{score} IS NOT NULL" for score in scores))
+        .orderBy(worst_first)
+        .limit(count)
+        .withColumn("copy", F.explode(F.expr(f"sequence(1, least({LISTINGS}, {count}))")))
+        .orderBy(worst_first)
         .limit(count)
         .select("hospital_name", "state", "hospital_type", *scores, "performance_tier")
     )
@@ -62,14 +74,14 @@ def satisfaction_by_rating(scorecard: DataFrame) -> DataFrame:
 
 
 def ratings_by_snapshot(ratings: DataFrame) -> DataFrame:
-    """The rows of `rating_trends` in no order, from a table or from a stream."""
+    """The rows of `rating_trends` in no order."""
     return (
         _rated(ratings)
         .groupBy("snapshot_date")
         .agg(
             _mean(RATING, 3, "avg_rating"),
             _rows("hospitals_rated"),
-            F.count_if(F.col(RATING) >= HIGH_RATING).alias("high_performers"),
+            _rows_if(F.col(RATING) >= HIGH_RATING, "high_performers"),
         )
     )
 
@@ -108,8 +120,9 @@ def emergency_services(scorecard: DataFrame) -> DataFrame:
     return _best_first(groups, "emergency_services")
 
 
-def all_reports(scorecard: DataFrame, ratings: DataFrame) -> dict[str, DataFrame]:
+def all_reports(read_gold: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     """The seven reports by name, in the order in which they are numbered."""
+    scorecard, ratings = read_gold(SCORECARD), read_gold(FACT_RATINGS)
     return {
         "tier_distribution": tier_distribution(scorecard),
         "top_states": top_states(scorecard),
@@ -127,9 +140,9 @@ def trend_restatements(history: DataFrame) -> DataFrame:
     `revision` counts from 0, so any higher one is a figure that late rows restated.
     """
     loads = (
-        _rated(history.where("hospital_id IS NOT NULL"))
+        _rated(history.where("hospital_id IS NOT NULL").drop(LISTINGS))
         .groupBy("snapshot_date", utc_day("ingested_at").alias("load_day"))
-        .agg(_rows("ratings_added"), F.sum(RATING).alias("stars"))
+        .agg(_rows("ratings_added"), _total(RATING).alias("stars"))
     )
     so_far = Window.partitionBy("snapshot_date").orderBy("load_day")
     rated = F.sum("ratings_added").over(so_far)
@@ -151,13 +164,14 @@ def scorecard_cube(scorecard: DataFrame) -> DataFrame:
     """
     dimensions = ["state", "hospital_type", "hospital_ownership"]
     # The cube copies each input row eight times, so it runs on the cells and not on the hospitals.
-    cells = scorecard.groupBy(dimensions).agg(
+    by_cell = _weighted(scorecard).groupBy(dimensions)
+    cells = by_cell.agg(
         _rows("hospitals"),
-        F.count(RATING).alias("rated"),
+        _rows_if(F.isnotnull(RATING), "rated"),
         _in_tier(HIGH_PERFORMING, "high"),
-        F.sum(RATING).alias("stars"),
-        F.count(SATISFACTION).alias("surveyed"),
-        F.sum(SATISFACTION).alias("patient_stars"),
+        _total(RATING).alias("stars"),
+        _rows_if(F.isnotnull(SATISFACTION), "surveyed"),
+        _total(SATISFACTION).alias("patient_stars"),
     )
     figures = {
         "hospital_count": F.sum("hospitals"),
@@ -176,20 +190,33 @@ def scorecard_cube(scorecard: DataFrame) -> DataFrame:
     )
 
 
+def _weighted(rows: DataFrame) -> DataFrame:
+    return rows if LISTINGS in rows.columns else rows.withColumn(LISTINGS, F.lit(1))
+
+
 def _rated(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnotnull(RATING))
+    return _weighted(rows).where(F.isnotnull(RATING))
 
 
 def _rows(name: str) -> Column:
-    return F.count("*").alias(name)
+    return F.sum(LISTINGS).alias(name)
+
+
+def _rows_if(condition: Column, name: str) -> Column:
+    return F.sum(F.when(condition, F.col(LISTINGS)).otherwise(0)).alias(name)
+
+
+def _total(column: str) -> Column:
+    return F.expr(f"sum({column} * {LISTINGS})")
 
 
 def _mean(column: str, decimals: int, name: str) -> Column:
-    return round_half_up(F.avg(column), decimals).alias(name)
+    weight = F.expr(f"sum({LISTINGS}) FILTER (WHERE {column} IS NOT NULL)")
+    return round_half_up(_total(column) / weight, decimals).alias(name)
 
 
 def _in_tier(tier: str, name: str) -> Column:
-    return F.count_if(F.col("performance_tier") == tier).alias(name)
+    return _rows_if(F.col("performance_tier") == tier, name)
 
 
 def _best_first(groups: DataFrame, label: str) -> DataFrame:

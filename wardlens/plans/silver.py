@@ -54,9 +54,9 @@ def latest_hospitals(bronze: DataFrame) -> DataFrame:
     return with_tidy_names(newest_per_hospital(_typed_hospitals(bronze)))
 
 
-def newest_per_hospital(rows: DataFrame) -> DataFrame:
+def newest_per_hospital(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The row of each hospital's greatest snapshot; of several there, the first in the source."""
-    return first_per_key(rows, ["hospital_id"], [F.desc("snapshot_date"), "source_row"])
+    return first_per_key(rows, ["hospital_id", *within], [F.desc("snapshot_date"), "source_row"])
 
 
 def with_tidy_names(rows: DataFrame, names: Sequence[str] = TITLE_CASED) -> DataFrame:

@@ -16,47 +16,55 @@ def silver_layer_run(spark: SparkSession, data_dir: str, target: str | None = No
     return run_metrics.silver_metrics(run, BronzeLayer(spark, data_dir), layer)
 
 
-def silver_hospital_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_hospital_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Clean the hospital list of every snapshot and keep it as full history."""
-    return _built(spark, data_dir, datasets.HOSPITAL_HISTORY)
+    return _built(spark, data_dir, datasets.HOSPITAL_HISTORY, target)
 
 
-def silver_hospital_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_hospital_latest(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep each hospital's newest valid description."""
-    return _built(spark, data_dir, datasets.HOSPITAL_LATEST)
+    return _built(spark, data_dir, datasets.HOSPITAL_LATEST, target)
 
 
-def silver_complications(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_complications(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Clean, type and deduplicate the complication and death measures."""
-    return _built(spark, data_dir, datasets.COMPLICATIONS.silver_table)
+    return _built(spark, data_dir, datasets.COMPLICATIONS.silver_table, target)
 
 
-def silver_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_surveys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean, type and deduplicate the patient survey results."""
-    return _built(spark, data_dir, datasets.SURVEYS.silver_table)
+    return _built(spark, data_dir, datasets.SURVEYS.silver_table, target)
 
 
-def silver_infections(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_infections(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean, type and deduplicate the infection measures."""
-    return _built(spark, data_dir, datasets.INFECTIONS.silver_table)
+    return _built(spark, data_dir, datasets.INFECTIONS.silver_table, target)
 
 
-def silver_timely_care(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_timely_care(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean, type and deduplicate the timely and effective care measures."""
-    return _built(spark, data_dir, datasets.TIMELY_CARE.silver_table)
+    return _built(spark, data_dir, datasets.TIMELY_CARE.silver_table, target)
 
 
-def silver_unplanned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_unplanned_visits(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Clean, type and deduplicate the readmission and unplanned visit measures."""
-    return _built(spark, data_dir, datasets.UNPLANNED_VISITS.silver_table)
+    return _built(spark, data_dir, datasets.UNPLANNED_VISITS.silver_table, target)
 
 
-def silver_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_spending(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean, type and deduplicate the spending per patient."""
-    return _built(spark, data_dir, datasets.SPENDING.silver_table)
+    return _built(spark, data_dir, datasets.SPENDING.silver_table, target)
 
 
-def _built(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    layer = output_layer(spark, "silver")
+def _built(spark: SparkSession, data_dir: str, name: str, target: str | None) -> DataFrame:
+    layer = output_layer(spark, "silver", target)
     raise_first(layers.build_silver(spark, data_dir, layer.location, [name]).errors)
     return layer.read(name).selectExpr(*main_columns(layers.SILVER_SOURCES[name]))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens import datasets
 from wardlens.datasets import HOSPITALS, INFECTIONS, SURVEYS, TIMELY_CARE, UNPLANNED_VISITS
 from wardlens.plans import regional, reports
 from wardlens.queries.workspace import Inputs, output_layer, store_star_schema
@@ -51,7 +50,7 @@ def report_export_csv(spark: SparkSession, data_dir: str, target: str | None = N
     layer = output_layer(spark, "gold")
     inputs = Inputs(spark, data_dir, HOSPITALS, SURVEYS, INFECTIONS, UNPLANNED_VISITS)
     store_star_schema(layer, inputs)
-    results = reports.all_reports(layer.read(datasets.SCORECARD), layer.read(datasets.FACT_RATINGS))
+    results = reports.all_reports(layer.read)
     paths = export.export_reports(spark, results, target or scratch_folder(spark, "reports"))
     return export.exported_lines(spark, paths)
 

@@ -1,15 +1,27 @@
 """Queries that build, register and publish the gold tables."""
 
+from collections.abc import Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens import datasets
-from wardlens.datasets import HOSPITALS, QUALITY_DATASETS, SURVEYS
-from wardlens.plans import gold, layers, measures, run_metrics
-from wardlens.queries.workspace import Inputs, output_layer, store_gold, store_star_schema
+from wardlens.datasets import HOSPITALS, QUALITY_DATASETS, SURVEYS, Dataset
+from wardlens.operators.columns import union_by_name
+from wardlens.plans import gold, layers, measures, reports, run_metrics
+from wardlens.plans.lakehouse import Lakehouse
+from wardlens.queries.updates import DEFAULT_CUTOFF
+from wardlens.queries.workspace import (
+    Inputs,
+    output_lakehouse,
+    output_layer,
+    store_gold,
+    store_star_schema,
+)
 from wardlens.session import raise_first, run_all
-from wardlens.sources import catalog, publish
+from wardlens.sources import catalog, export, publish
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.tables import BY_SNAPSHOT
 
@@ -17,41 +29,46 @@ from wardlens.sources.tables import BY_SNAPSHOT
 def gold_layer_run(
     spark: SparkSession, data_dir: str, target: str | None = None, silver_target: str | None = None
 ) -> DataFrame:
-    """Build the five gold tables from stored silver and report row and coverage figures."""
+    """Build the five gold tables from stored silver and report row and coverage figures.
+
+    `layers.step_statuses` tells afterwards which steps failed, and which tables that left stale.
+    """
     cleaned = output_layer(spark, "silver", silver_target)
     layer = output_layer(spark, "gold", target)
     layers.build_silver(spark, data_dir, cleaned.location, layers.SILVER_FOR_GOLD)
     run = layers.build_gold(spark, cleaned.location, layer.location)
-    return run_metrics.gold_metrics(run, layer)
+    return run_metrics.table_metrics(run, layer)
 
 
-def gold_dim_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_hospital(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the hospital dimension: one current description per hospital."""
     rows = Inputs(spark, data_dir, HOSPITALS).dimension
-    return store_gold(output_layer(spark, "gold"), datasets.DIM_HOSPITAL, rows)
+    return store_gold(output_layer(spark, "gold", target), datasets.DIM_HOSPITAL, rows)
 
 
-def gold_fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_fact_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the rating fact: stars and shares of better measures in every snapshot."""
     rows = Inputs(spark, data_dir, HOSPITALS).ratings
-    return store_gold(output_layer(spark, "gold"), datasets.FACT_RATINGS, rows)
+    return store_gold(output_layer(spark, "gold", target), datasets.FACT_RATINGS, rows)
 
 
-def gold_fact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_fact_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the quality fact: complications, infections, readmissions and spending."""
     rows = Inputs(spark, data_dir, *QUALITY_DATASETS).quality
-    return store_gold(output_layer(spark, "gold"), datasets.FACT_QUALITY, rows)
+    return store_gold(output_layer(spark, "gold", target), datasets.FACT_QUALITY, rows)
 
 
-def gold_fact_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_fact_satisfaction(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Build the patient satisfaction fact from the star measures."""
     rows = Inputs(spark, data_dir, SURVEYS).satisfaction
-    return store_gold(output_layer(spark, "gold"), datasets.FACT_SATISFACTION, rows)
+    return store_gold(output_layer(spark, "gold", target), datasets.FACT_SATISFACTION, rows)
 
 
-def gold_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_scorecard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the scorecard: every hospital with its latest figures and its performance tier."""
-    layer = output_layer(spark, "gold")
+    layer = output_layer(spark, "gold", target)
     store_star_schema(layer, Inputs(spark, data_dir, HOSPITALS, SURVEYS, *QUALITY_DATASETS))
     return layer.read(datasets.SCORECARD).selectExpr(*gold.SCORECARD_COLUMNS)
 
@@ -80,17 +97,43 @@ def gold_catalog_register(
 
 def publish_layers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store all three layers, publish them under `target`, and account for every table."""
-    stored = {name: output_layer(spark, name) for name in ("bronze", "silver", "gold")}
-    locations = {name: layer.location for name, layer in stored.items()}
+    house = output_lakehouse(spark)
+    _store_release(house, Inputs(spark, data_dir, *datasets.DATASETS).bronze)
+    targets = dict.fromkeys(house.locations, target or scratch_folder(spark, "published"))
+    receipts = publish.publish(spark, house.locations, targets)
+    return publish.published_tables(spark, receipts, targets)
 
-    def build() -> None:
-        raise_first(layers.build_silver(spark, data_dir, locations["silver"]).errors)
-        raise_first(layers.build_gold(spark, locations["silver"], locations["gold"]).errors)
 
+def release_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    target: str | None = None,
+    database: str = "hospital_quality_released",
+) -> DataFrame:
+    """Publish a release as of a cutoff and the next over it, and run the reports on each."""
+    bronze, house = Inputs(spark, data_dir, *datasets.DATASETS).bronze, output_lakehouse(spark)
+    targets = dict.fromkeys(house.locations, target or scratch_folder(spark, "published"))
+    published_gold = publish.published_layer(spark, targets["gold"], "gold")
+    tables = [layers.gold_table(house.gold, name) for name in datasets.GOLD_TABLES]
+    lines = []
+    for release_no, included in enumerate([F.col("ingested_at") < cutoff, F.lit(True)], start=1):
+        _store_release(house, {dataset: rows.where(included) for dataset, rows in bronze.items()})
+        publish.publish(spark, house.locations, targets)
+        catalog.register(spark, database, tables, published_gold)
+        results = reports.all_reports(partial(catalog.read, spark, database))
+        paths = export.export_reports(spark, results, scratch_folder(spark, "reports"))
+        exported = export.exported_lines(spark, paths)
+        lines.append(exported.selectExpr(f"{release_no} AS release_no", "*"))
+    return union_by_name(lines)
+
+
+def _store_release(house: Lakehouse, bronze: Mapping[Dataset, DataFrame]) -> None:
+    """Store bronze rows as they were handed over, and build silver and gold on them."""
     copies = {
-        dataset.extract_name: partial(stored["bronze"].table(dataset.extract_name).overwrite, rows)
-        for dataset, rows in Inputs(spark, data_dir, *datasets.DATASETS).bronze.items()
+        dataset: partial(house.bronze.extract(dataset).overwrite, rows)
+        for dataset, rows in bronze.items()
     }
-    run_all(spark, {"silver and gold": build, **copies})
-    targets = dict.fromkeys(stored, target or scratch_folder(spark, "published"))
-    return publish.published_tables(publish.publish(spark, locations, targets), targets)
+    run_all(house.spark, copies)
+    for run in house.derive().values():
+        raise_first(run.errors)

@@ -13,9 +13,9 @@ from wardlens.streaming.sources import replay
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files into bronze as they are delivered and re-delivered."""
-    deliveries = replay(spark, f"{data_dir}/{landing.DELIVERY_TABLE}", landing.DELIVERY_SCHEMA)
     bronze = BronzeLayer(spark, scratch_folder(spark, "bronze"))
-    jobs.catch_up(jobs.load_bronze(deliveries, bronze), scratch_folder(spark, "stream"))
+    job = jobs.load_bronze(f"{data_dir}/{landing.DELIVERY_TABLE}", bronze, read=replay)
+    jobs.catch_up(job, scratch_folder(spark, "stream"))
     return holdings.stored_records(bronze).select(
         "file_path", "record_no", "file_id", "table_name", "snapshot_date", "fields"
     )
@@ -54,4 +54,4 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(spark: SparkSession, data_dir: str, table: live.LiveTable) -> DataFrame:
     bronze, target = BronzeLayer(spark, data_dir), output_layer(spark, "live")
     stored = table.catch_up(bronze, target, scratch_folder(spark, "stream"), read=replay)
-    return stored.read().drop("created_at")
+    return stored.read().drop("created_at", "bucket")

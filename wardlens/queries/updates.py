@@ -1,4 +1,7 @@
-"""Queries that store a table as it stood at a cutoff and then merge in the rows loaded since."""
+"""Queries that store a table as it stood at a cutoff and then merge in the rows loaded since.
+
+A table that the `target` already holds is not built anew; the rows are merged into it.
+"""
 
 from datetime import UTC, datetime
 
@@ -16,11 +19,11 @@ DEFAULT_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
 
 
 def hospital_latest_upsert(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, target: str | None = None
 ) -> DataFrame:
     """Upsert later hospital rows into the latest table, and tell what happened to each hospital."""
     bronze = Inputs(spark, data_dir, HOSPITALS).bronze[HOSPITALS]
-    table = _silver_as_of(bronze, datasets.HOSPITAL_LATEST, cutoff)
+    table = _silver_as_of(bronze, datasets.HOSPITAL_LATEST, cutoff, target)
     changes = incremental.merge_latest_hospitals(table, bronze.where(~_before(cutoff)))
     stored = table.read().selectExpr(*main_columns(HOSPITALS))
     merged = join_matching_nulls(stored, changes, ["hospital_id"], "left")
@@ -29,11 +32,11 @@ def hospital_latest_upsert(
 
 
 def silver_surveys_merge(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, target: str | None = None
 ) -> DataFrame:
     """Merge later patient survey rows into silver, and tell what happened to each key."""
     bronze = Inputs(spark, data_dir, SURVEYS).bronze[SURVEYS]
-    table = _silver_as_of(bronze, SURVEYS.silver_table, cutoff)
+    table = _silver_as_of(bronze, SURVEYS.silver_table, cutoff, target)
     changes = incremental.merge_measures(table, bronze.where(~_before(cutoff)), SURVEYS)
     keys = silver.measure_key(SURVEYS)
     stored = table.read().select(*keys, *SURVEYS.numbers, "source_row")
@@ -41,16 +44,16 @@ def silver_surveys_merge(
 
 
 def gold_quality_refresh(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, target: str | None = None
 ) -> DataFrame:
     """Refresh the quality fact where later rows touch it, and tell which rows those are."""
     inputs = Inputs(spark, data_dir, *datasets.QUALITY_DATASETS)
     before = _before(cutoff)
     earlier = {dataset: rows.where(before) for dataset, rows in inputs.bronze.items()}
     later = {dataset: rows.where(~before) for dataset, rows in inputs.bronze.items()}
-    base = gold.quality_fact(measures.from_bronze(earlier))
-    table = layers.gold_table(output_layer(spark, "gold"), datasets.FACT_QUALITY)
-    table.overwrite(layers.as_gold(base))
+    table = layers.gold_table(output_layer(spark, "gold", target), datasets.FACT_QUALITY)
+    if not table.exists():
+        table.overwrite(layers.as_gold(gold.quality_fact(measures.from_bronze(earlier))))
     touched = incremental.refresh_quality_fact(table, inputs.reported, measures.reported(later))
     refreshed = table.read().drop("created_at").join(touched, HOSPITAL_SNAPSHOT, "left")
     return refreshed.fillna({"action": "kept"})
@@ -60,7 +63,8 @@ def _before(cutoff: datetime) -> Column:
     return F.col("ingested_at") < cutoff
 
 
-def _silver_as_of(bronze: DataFrame, name: str, cutoff: datetime) -> Table:
-    table = layers.silver_table(output_layer(bronze.sparkSession, "silver"), name)
-    rows = layers.silver_rows(name, bronze.where(_before(cutoff)))
-    return table.overwrite(layers.as_silver(rows))
+def _silver_as_of(bronze: DataFrame, name: str, cutoff: datetime, target: str | None) -> Table:
+    table = layers.silver_table(output_layer(bronze.sparkSession, "silver", target), name)
+    if not table.exists():
+        table.overwrite(layers.as_silver(layers.silver_rows(name, bronze.where(_before(cutoff)))))
+    return table

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens import datasets
 from wardlens.datasets import Dataset
 from wardlens.plans import gold, layers, measures, silver
+from wardlens.plans.lakehouse import Lakehouse
 from wardlens.session import run_all
 from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.scratch import scratch_folder
@@ -53,8 +54,8 @@ class Inputs:
 
     @cached_property
     def scorecard(self) -> DataFrame:
-        """The scorecard with the facts that the inputs allow."""
-        return gold.scorecard(self.dimension, self.ratings, self.quality, self.satisfaction)
+        """The tallied scorecard, for reports, with the facts that the inputs allow."""
+        return gold.tallied_scorecard(self.dimension, self.ratings, self.quality, self.satisfaction)
 
     def bronze_among(self, wanted: Iterable[Dataset]) -> dict[Dataset, DataFrame]:
         return {dataset: self.bronze[dataset] for dataset in wanted if dataset in self.bronze}
@@ -73,6 +74,11 @@ def output_layer(spark: SparkSession, label: str, target: str | None = None) ->
     return Layer(spark, target or scratch_folder(spark, label))
 
 
+def output_lakehouse(spark: SparkSession, target: str | None = None) -> Lakehouse:
+    """The three layers under `target`, or without one new layers in the shared scratch space."""
+    return Lakehouse.under(spark, target or scratch_folder(spark, "lakehouse"))
+
+
 def store_gold(layer: Layer, name: str, rows: DataFrame) -> DataFrame:
     """Overwrite a gold table and read its rows back, without their time stamp."""
     table = layers.gold_table(layer, name).overwrite(layers.as_gold(rows))

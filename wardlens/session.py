@@ -10,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, before[name])
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with further settings, for work that outlasts any `with` block."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn a handful of tuples into a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)
@@ -69,6 +78,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Go on with rows in another session. Their scans keep the settings they were opened with."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return spark.range(1).where("false").select(*nulls).union(rows)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -5,17 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardlens.datasets import Dataset
+from wardlens.datasets import DATASETS, Dataset
 from wardlens.operators.columns import normalise_names
+from wardlens.operators.ordering import with_running_count
+from wardlens.operators.skew import join_summary
 from wardlens.session import run_all
 from wardlens.sources.tables import Layer, Layout, MissingTableError, Table
 
-# `load_no` is the load that last wrote a record. As each load has partitions of its own, adding
-# files to a snapshot rewrites nothing.
-BY_SNAPSHOT_AND_LOAD = Layout(partition_by=("snapshot_date", "load_no"))
-# The columns by which loaded records are ordered: the file, then the place in it.
-RECORD_ORDER_SCHEMA = "file_path string, record_no bigint"
+# As each load has partitions of its own, adding files to a snapshot rewrites nothing. A large load
+# is spread over buckets by file path, so that replacing a file rewrites little.
+BY_SNAPSHOT_AND_LOAD = Layout(partition_by=("snapshot_date", "load_no", "file_bucket"))
 
 
 def with_source_row(records: DataFrame) -> DataFrame:
@@ -38,6 +39,10 @@ class BronzeLayer(Layer):
         """One row for every delivery that a load has read, whether it could be loaded or not."""
         return self.table("delivery_log", Layout(partition_by=("load_no",)))
 
+    def extract(self, dataset: Dataset) -> Table:
+        """The table in which rows that another loader handed over are stored as they came."""
+        return super().table(dataset.extract_name)
+
     def path_of(self, dataset: Dataset) -> str:
         """Where a dataset's rows are stored."""
         for name in (f"{dataset.extract_name}.parquet", dataset.bronze_table, dataset.extract_name):
@@ -50,6 +55,19 @@ class BronzeLayer(Layer):
         record = self.table(dataset.bronze_table).record()
         return record["version"] if record else self.fs.fingerprint(self.path_of(dataset))
 
+    def snapshot_versions(self) -> dict[str, dict[str, str]]:
+        """By loaded table and snapshot, a text that changes whenever a load brings a sound file."""
+        if not self.delivery_log.exists():
+            return {}
+        sound = self.delivery_log.read().where("problem IS NULL")
+        last_load = F.expr("max(load_no) || ' at ' || unix_micros(max(ingested_at))")
+        loads = sound.groupBy("table_name", "snapshot_date").agg(last_load).collect()
+        return {
+            name: {date: version for table_name, date, version in loads if table_name == name}
+            for name in (dataset.bronze_table for dataset in DATASETS)
+            if self.table(name).exists()
+        }
+
     def rows(self, dataset: Dataset) -> DataFrame:
         """All snapshots of a dataset as one table, with a `source_row` that orders repeats."""
         table = self.table(dataset.bronze_table)
@@ -58,10 +76,31 @@ class BronzeLayer(Layer):
         path = self.path_of(dataset)
         rows = self.spark.read.parquet(path, mergeSchema=path == table.path)
         if "source_row" not in rows.columns:
-            place_in_file = F.struct("_metadata.file_path", "_metadata.row_index")
+            place_in_file = F.expr("struct(_metadata.file_path, _metadata.row_index AS record_no)")
             rows = rows.withColumn("source_row", place_in_file)
         return normalise_names(rows)
 
+    def numbered_rows(self, dataset: Dataset) -> DataFrame:
+        """Like `rows`, but `source_row` is always a number, which aggregates need not sort by.
+
+        Numbers that are worked out here shift when files are added, so they suit one analysis and
+        not a table that later rows are merged into.
+        """
+        rows = self.rows(dataset)
+        if not isinstance(rows.schema["source_row"].dataType, StructType):
+            return rows
+        rows = rows.withColumn("_file", F.col("source_row.file_path"))
+        files = rows.groupBy(F.lit(0).alias("table"), "_file").agg(
+            F.count("*").alias("count"), F.expr("max(source_row.record_no) + 1 AS extent")
+        )
+        firsts = with_running_count(files, ["table"], "_file", "extent")
+        firsts = firsts.selectExpr("_file", "count", "below AS _first")
+        return (
+            join_summary(rows, firsts, ["_file"], spread_by="source_row")
+            .withColumn("source_row", F.expr("_first + source_row.record_no"))
+            .drop("_file", "_first")
+        )
+
     def rows_of(self, datasets: Iterable[Dataset]) -> dict[Dataset, DataFrame]:
-        """Open several datasets at once, so that their listings and schema reads overlap."""
-        return run_all(self.spark, {dataset: partial(self.rows, dataset) for dataset in datasets})
+        """Open the `numbered_rows` of several datasets at once, so that their listings overlap."""
+        return run_all(self.spark, {each: partial(self.numbered_rows, each) for each in datasets})

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.quoting import identifier, literal
 from wardlens.operators.columns import union_by_name
-from wardlens.sources.tables import Table
+from wardlens.sources.tables import Layer, Table
 
 
-def register(spark: SparkSession, database: str, tables: Iterable[Table]) -> None:
+def register(
+    spark: SparkSession, database: str, tables: Iterable[Table], copies: Layer | None = None
+) -> None:
     """Register tables as external tables over their files, in a database made if absent.
 
-    Call it again after a build or an update to pick up new columns and snapshots. That replaces
-    catalog entries only; a managed table of the same name is refused, as its data would go too.
+    With `copies`, the files are those that were published to that layer. Call it again after a
+    build or an update to pick up new columns and snapshots. That replaces catalog entries only; a
+    managed table of the same name is refused, as its data would go too.
     """
     for table in tables:
+        root = (copies or table.layer).location
         # Dropping a database removes its folder, so that must not be the one with the tables.
-        home = literal(f"{table.layer.location}/_database")
+        home = literal(f"{root}/_database")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {home}")
         name = qualified_name(database, table.name)
         columns = table.read().schema.toDDL()
@@ -28,7 +32,7 @@ def register(spark: SparkSession, database: str, tables: Iterable[Table]) -> Non
             spark.sql(f"DROP TABLE {name}")
         partitions = ", ".join(table.layout.partition_by)
         partitioning = f"PARTITIONED BY ({partitions})" if partitions else ""
-        location = f"LOCATION {literal(table.path)}"
+        location = "LOCATION " + literal(f"{root}/{table.name}")
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} {location}")
         if partitions:
             spark.catalog.recoverPartitions(name)
@@ -38,11 +42,15 @@ def qualified_name(database: str, table: str) -> str:
     return f"{identifier(database)}.{identifier(table)}"
 
 
+def read(spark: SparkSession, database: str, table: str) -> DataFrame:
+    return spark.table(qualified_name(database, table))
+
+
 def inventory(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
     """Rows and hospitals per registered table and snapshot; `ALL` for a table without dates."""
     frames = []
     for name in names:
-        rows = spark.table(qualified_name(database, name))
+        rows = read(spark, database, name)
         dates = [column for column in ("snapshot_date", "scorecard_date") if column in rows.columns]
         date = dates[0] if dates else "'ALL'"
         frames.append(

@@ -10,7 +10,7 @@ from wardlens.functions.delimited import split_records
 from wardlens.functions.numbers import plain_decimal
 from wardlens.operators.columns import union_by_name
 from wardlens.session import run_all
-from wardlens.sources.filesystem import FileSystem
+from wardlens.sources.tables import Layer, Swap
 
 _CSV_OPTIONS = {
     "header": True,
@@ -29,20 +29,26 @@ def export_reports(
 ) -> list[str]:
     """Write each report as `<location>/<name>/<name>.csv` and return those paths.
 
-    Every field is quoted, null is an empty field, and an earlier export is replaced.
+    Every field is quoted and null is an empty field. Once all are written they replace an earlier
+    export together, which is kept under `_superseded`.
     """
-    fs = FileSystem(spark, location)
+    target = Layer(spark, location)
+    swap = Swap(target, "export")
+    drafts = swap.new_folder()
 
     def export(name: str) -> None:
-        report, folder = reports[name], f"{location}/{name}"
+        report, folder = reports[name], f"{drafts}/{name}"
         numbers = [column for column, kind in report.dtypes if kind == "double"]
         # Only the last stage, which holds the report's own few rows in order, becomes one task.
         lines = report.withColumns({number: plain_decimal(number) for number in numbers})
-        lines.coalesce(1).write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite")
-        (part,) = (file for file in fs.children(folder) if file.startswith("part-"))
-        fs.move(f"{folder}/{part}", f"{folder}/{name}.csv")
+        lines.coalesce(1).write.options(**_CSV_OPTIONS).csv(folder)
+        (part,) = (file for file in target.fs.children(folder) if file.startswith("part-"))
+        target.fs.move(f"{folder}/{part}", f"{folder}/{name}.csv")
 
     run_all(spark, {name: partial(export, name) for name in reports})
+    moves = [(f"{drafts}/{name}", f"{target.location}/{name}") for name in reports]
+    swap.put_in_place([live for _, live in moves if target.fs.exists(live)], moves)
+    target.fs.remove_own(drafts)
     return [f"{location}/{name}/{name}.csv" for name in reports]
 
 

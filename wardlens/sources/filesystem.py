@@ -1,12 +1,28 @@
 """Metadata operations on whichever Hadoop file system holds a location."""
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from wardlens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A file system as Python tasks reach it, and a folder on it.
+Place = tuple[arrow_fs.FileSystem, str]
+
+
+def connect(qualified_root: str) -> Place:
+    """Open a shared mount, `hdfs://`, `s3a://` or `gs://` with the executor's own credentials."""
+    if qualified_root.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), qualified_root.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", qualified_root))
+
 
 class FileSystem:
     """The few calls that the jobs need beside Spark's readers and writers."""
@@ -27,6 +43,20 @@ class FileSystem:
         """The names of the files and folders directly inside a folder."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that this very run has made, with all that it holds."""
+        self._fs.delete(self._path(path), True)
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def fingerprint(self, path: str) -> str:
         """A text that changes when a file or folder is rewritten or added to."""
         summary = self._fs.getContentSummary(self._path(path))
@@ -60,7 +90,7 @@ class FileSystem:
     def make_temporary_folder(self, parent: str, label: str) -> str:
         """Make a new, uniquely named folder that is removed when the application ends."""
         folder = f"{parent}/{label}-{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
@@ -71,5 +101,5 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own(folder)
             self._fs.cancelDeleteOnExit(self._path(folder))

@@ -7,43 +7,77 @@ from pyspark.sql import functions as F
 
 from wardlens.datasets import DATASETS
 from wardlens.functions import delimited
+from wardlens.functions.quoting import literal
 from wardlens.functions.text import normalised_name
-from wardlens.operators.skew import join_summary
+from wardlens.operators.columns import union_by_name, with_absent_as_null
+from wardlens.operators.sieve import sieve
+from wardlens.session import in_session, session_with
+from wardlens.sources.file_tree import file_content, list_tree
 from wardlens.sources.filesystem import FileSystem
 
 DELIVERY_SCHEMA = "file_id bigint, file_path string, delivered_at timestamp, file_bytes binary"
 DELIVERY_TABLE = "raw_files.parquet"
+CORRECTION_TABLE = "raw_corrections.parquet"
 DELIVERY_KEY = ["file_path", "file_id"]
 ENCODING = "ISO-8859-1"
 EXPECTED_FILES = [dataset.file_name for dataset in DATASETS]
 SNAPSHOT_FOLDER = "hospitals_[^_/]*_[^_/]*"
 RECORDS_PER_PIECE = 10_000
+# Spark reads 4,096 rows into one buffer by default, which rows that are whole files overflow.
+WHOLE_FILE_READS = {"spark.sql.parquet.columnarReaderBatchSize": "4"}
 
 # What can be wrong with a record. The first three keep its whole file from being loaded.
 NO_HEADER = "no_header"
 OPEN_QUOTE = "open_quote"
 TOO_MANY_FIELDS = "too_many_fields"
 TOO_FEW_FIELDS = "too_few_fields"
+# How the problem of a file that could not be read at all begins; the reason follows.
+UNREADABLE = "unreadable: "
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """Read a landing zone as one row per delivery of a file.
 
     `location` is a Parquet table of deliveries, a folder that holds one as `raw_files.parquet`,
-    or else a tree of CSV files.
+    or else a tree of CSV files. A tree is only listed: its rows have their `tree_root` in place of
+    `file_bytes`, until `with_bytes` opens those that were chosen.
     """
     fs = FileSystem(spark, location)
     root = fs.qualified(location)
     table = root if root.endswith(".parquet") else f"{root}/{DELIVERY_TABLE}"
     if fs.exists(table):
-        return spark.read.schema(DELIVERY_SCHEMA).parquet(table)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    file_path = F.substr("path", F.lit(len(root) + 2))
-    return files.select(
-        F.xxhash64(file_path, "modificationTime", "length").alias("file_id"),
-        file_path.alias("file_path"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.col("content").alias("file_bytes"),
+        stored = session_with(spark, WHOLE_FILE_READS).read.schema(DELIVERY_SCHEMA).parquet(table)
+        return in_session(spark, stored)
+    if not fs.exists(root):
+        raise FileNotFoundError(f"no landing zone at {root}")
+    return list_tree(spark, root).selectExpr(
+        "xxhash64(path, modified_micros, size) AS file_id",
+        "path AS file_path",
+        "timestamp_micros(modified_micros) AS delivered_at",
+        f"{literal(root)} AS tree_root",
+    )
+
+
+def with_bytes(deliveries: DataFrame) -> DataFrame:
+    """Give deliveries their `file_bytes`; an unreadable file has none and a `read_error`."""
+    if "tree_root" not in deliveries.columns:
+        return with_absent_as_null(deliveries, ["read_error"])
+    content = file_content(F.col("tree_root"), F.col("file_path"))
+    columns = {"file_bytes": content["bytes"], "read_error": content["error"]}
+    return deliveries.withColumns(columns).drop("tree_root")
+
+
+def combined(*sources: DataFrame) -> DataFrame:
+    """The deliveries of up to ten sources that count their ids separately.
+
+    A source's place in the list becomes the first decimal of its ids, which keeps them apart and
+    in order: delivery 17 of the second source is 17.1.
+    """
+    if len(sources) > 10:
+        raise ValueError("at most ten sources of deliveries can be combined")
+    return union_by_name(
+        rows.withColumn("file_id", F.expr(f"CAST(file_id + 0.{place} AS decimal(21, 1))"))
+        for place, rows in enumerate(map(with_bytes, sources))
     )
 
 
@@ -54,10 +88,9 @@ def snapshot_date(folder_name: Column) -> Column:
 
 def snapshot_files(deliveries: DataFrame) -> DataFrame:
     """Keep deliveries of expected files that lie directly in a snapshot folder, and place them."""
-    file_name = F.substring_index("file_path", "/", -1)
-    folder = F.regexp_extract("file_path", rf"(?:\A|/)({SNAPSHOT_FOLDER})/[^/]*\z", 1)
+    file_name, folder = _file_name(), _snapshot_folder()
     table_name = F.lower(F.translate(F.substring_index(file_name, ".csv", 1), "-", "_"))
-    return deliveries.where(file_name.isin(EXPECTED_FILES) & (folder != "")).withColumns(
+    return deliveries.where(_is_snapshot_file()).withColumns(
         {
             "snapshot_folder": folder,
             "snapshot_date": snapshot_date(folder),
@@ -146,28 +179,46 @@ def _cut_into_pieces(deliveries: DataFrame) -> DataFrame:
     """
     first, last = F.get("records", 0), F.try_element_at("records", F.lit(-1))
     problem = (
-        F.when(first.isNull(), NO_HEADER)
+        F.when(F.isnotnull("read_error"), F.concat(F.lit(UNREADABLE), "read_error"))
+        .when(first.isNull(), NO_HEADER)
         .when(delimited.ends_inside_quotes(last), OPEN_QUOTE)
         .when(delimited.has_record_wider_than("text", F.col("width")), TOO_MANY_FIELDS)
     )
     piece_count = F.expr(f"int((size(records) - 1) DIV {RECORDS_PER_PIECE}) + 1")
     in_piece = f"slice(records, piece * {RECORDS_PER_PIECE} + 1, {RECORDS_PER_PIECE})"
     return (
-        deliveries.withColumn("text", F.decode("file_bytes", ENCODING))
+        with_bytes(deliveries)
+        .withColumn("text", F.decode("file_bytes", ENCODING))
         .withColumn("records", delimited.split_records("text"))
         .withColumn("header", F.when(~delimited.ends_inside_quotes(first), first))
         .withColumn("width", delimited.field_count(F.col("header")))
         .select("*", F.posexplode(F.array_repeat(problem, piece_count)).alias("piece", "problem"))
         .withColumn("last_record", F.expr("size(records) - 1L"))
         .selectExpr(
-            "* EXCEPT (file_bytes, text, records, width)", f"explode(array({in_piece})) AS records"
+            "* EXCEPT (file_bytes, read_error, text, records, width)",
+            f"explode(array({in_piece})) AS records",
         )
     )
 
 
 def _one_delivery_per_file(deliveries: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-    """Only the paths that came more than once need a choice, and it reads none of their bytes."""
+    """The choice is made on the narrow columns, and no file's bytes are shuffled to apply it."""
+    listed = deliveries.where(_is_snapshot_file()).select(*DELIVERY_KEY, "delivered_at")
     chosen = choose(F.struct("delivered_at", "file_id"))["file_id"].alias("chosen")
-    paths = deliveries.groupBy("file_path").agg(F.count("*").alias("count"), chosen)
-    marked = join_summary(deliveries, paths.where("count > 1"), ["file_path"], "file_id", "left")
-    return snapshot_files(marked.where("chosen IS NULL OR chosen = file_id").drop("chosen"))
+    contested = listed.groupBy("file_path").agg(F.count("*").alias("count"), chosen)
+    verdicts = listed.join(contested.where("count > 1"), "file_path", "left").withColumn(
+        "wanted", F.expr("chosen IS NULL OR chosen = file_id")
+    )
+    return sieve(snapshot_files(deliveries), verdicts, DELIVERY_KEY)
+
+
+def _file_name() -> Column:
+    return F.substring_index("file_path", "/", -1)
+
+
+def _snapshot_folder() -> Column:
+    return F.regexp_extract("file_path", rf"(?:\A|/)({SNAPSHOT_FOLDER})/[^/]*\z", 1)
+
+
+def _is_snapshot_file() -> Column:
+    return _file_name().isin(EXPECTED_FILES) & (_snapshot_folder() != "")

@@ -5,175 +5,206 @@ Locations are paths or URIs that both Spark and `pyarrow.fs` can open: a shared
 """
 
 import logging
-import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import cache
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.quoting import literal
 from wardlens.operators.columns import union_by_name
 from wardlens.session import local_frame, ship_with_tasks
-from wardlens.sources.filesystem import FileSystem
+from wardlens.sources.filesystem import Place, connect
 from wardlens.sources.scratch import materialize
+from wardlens.sources.tables import Layer, Swap
 
 log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
 _CHUNK_BYTES = 8 * 2**20
-_TABLE = ["layer", "table_name"]
-_LISTING = "layer string, table_name string, relative_path string"
-OTHER_BUILD = "the target holds files of another build of this table"
+# A table is an entry of its layer's folder: a folder, or a single Parquet file.
+_TABLE = ["layer", "entry"]
+_FILE_COLUMNS = "layer string, entry string, relative_path string"
 
-# A file system, and a folder on it.
-_Place = tuple[arrow_fs.FileSystem, str]
+
+@dataclass(frozen=True)
+class Receipt:
+    """What became of one table. `error` is that of one of its failed files."""
+
+    layer: str
+    table_name: str
+    files_published: int
+    files_failed: int
+    error: str | None
+
+
+def published_layer(spark: SparkSession, target: str, layer: str) -> Layer:
+    """Where the tables of a layer lie at its target."""
+    return Layer(spark, f"{target}/{layer}")
 
 
 def publish(
-    spark: SparkSession,
-    layers: Mapping[str, str],
-    targets: Mapping[str, str],
-    supersede: bool = False,
-) -> DataFrame:
+    spark: SparkSession, layers: Mapping[str, str], targets: Mapping[str, str]
+) -> list[Receipt]:
     """Copy every Parquet file of each layer to `<its target>/<layer name>/<relative path>`.
 
-    Returns one row per file, with its `error` if it failed; a failed file stops no other.
-    Publishing again writes the same names, so it doubles nothing.
-
-    A rebuilt table has new file names, so it is refused where its former files still lie. With
-    `supersede` those are first archived under the target's `_superseded`. Nothing is deleted.
+    A table is copied aside and then takes the place of its earlier build, which is kept under
+    `_superseded`. A failed file stops no other, but its table does not replace an earlier one.
+    Tables that the target already has are not copied, so publishing again finishes a stopped run.
     """
-    roots = {layer: _qualified(spark, location) for layer, location in layers.items()}
-    destinations = {layer: _qualified(spark, f"{targets[layer]}/{layer}") for layer in layers}
-    stored = _parquet_files(spark, roots)
-    former = (
-        _parquet_files(spark, destinations)
-        .join(stored.select(_TABLE).distinct(), _TABLE, "left_semi")
-        .join(stored, ["layer", "relative_path"], "left_anti")
-    )
-    if supersede:
-        archives = {layer: f"{destinations[layer]}/_superseded/{uuid4().hex}" for layer in layers}
-        pending = former.withColumn("error", F.lit(None).cast("string"))
-        former = _transfer(pending, _archive, destinations, archives).where("error IS NOT NULL")
-    refused = former.select(_TABLE).distinct().withColumn("error", F.lit(OTHER_BUILD))
-    receipts = _transfer(stored.join(refused, _TABLE, "left"), _copy, roots, destinations)
+    sources = {name: Layer(spark, location) for name, location in layers.items()}
+    destinations = {name: published_layer(spark, targets[name], name) for name in layers}
+    swaps = {name: Swap(destination, "publish") for name, destination in destinations.items()}
+    for swap in swaps.values():
+        swap.finish()
+    drafts = {name: swap.new_folder() for name, swap in swaps.items()}
+    files = materialize(_compared(_files(spark, sources), _files(spark, destinations)), "files")
+    changed = F.broadcast(files.where("NOT is_current").select(_TABLE).distinct())
+    pending = files.where("is_stored").join(changed, _TABLE, "left_semi")
+    failures = _copy_all(pending, {name: layer.location for name, layer in sources.items()}, drafts)
+    tallies = files.groupBy(_TABLE).agg(F.count_if("is_stored"), F.every("is_current"))
+    tallies = {(layer, entry): figures for layer, entry, *figures in tallies.collect()}
+
+    receipts = []
+    for name, destination in destinations.items():
+        retired, installed = [], []
+        for entry in _entries(sources[name]):
+            live, draft = f"{destination.location}/{entry}", f"{drafts[name]}/{entry}"
+            has_earlier = destination.fs.exists(live)
+            stored, is_current = tallies.get((name, entry), (0, has_earlier))
+            failed, error = failures.get((name, entry), (0, None))
+            published = 0 if failed and has_earlier else stored - failed
+            if not is_current and (published or not failed):
+                if not stored:
+                    destination.fs.make_folder(draft)
+                retired += [live] * has_earlier
+                installed.append((draft, live))
+            receipts.append(Receipt(name, entry.removesuffix(".parquet"), published, failed, error))
+        swaps[name].put_in_place(retired, installed)
+        destination.fs.remove_own(drafts[name])
     _report(receipts, list(layers))
     return receipts
 
 
-def published_tables(receipts: DataFrame, targets: Mapping[str, str]) -> DataFrame:
-    """Account for each table: its files delivered and failed, and the rows now at the target."""
-    spark = receipts.sparkSession
-    tables = receipts.groupBy(_TABLE).agg(*_file_counts()).collect()
-    columns = "layer string, table_name string, published bigint, failed bigint, rows bigint"
-    tallied = [local_frame(spark, [(*table, 0) for table in tables], columns)]
-    for layer in {table.layer for table in tables if table.published}:
-        root = _qualified(spark, f"{targets[layer]}/{layer}")
-        # No stored column is asked for, so one scan can count tables of different schemas.
-        rows = _parquet_reader(spark).schema("_ int").parquet(root)
-        per_file = rows.groupBy(F.col("_metadata.file_path").alias("path")).count()
-        tallied.append(
-            per_file.selectExpr(
-                f"{literal(layer)} AS layer",
-                f"url_decode(replace({_table_name(root)}, '+', '%2B')) AS table_name",
-                "count AS rows",
+def published_tables(
+    spark: SparkSession, receipts: list[Receipt], targets: Mapping[str, str]
+) -> DataFrame:
+    """Account for each table: the rows now at the target, and its files delivered and failed."""
+    columns = "layer string, table_name string, files_published bigint, files_failed bigint"
+    tables = [(r.layer, r.table_name, r.files_published, r.files_failed) for r in receipts]
+    tallied = [local_frame(spark, tables, columns).withColumn("row_count", F.lit(0))]
+    for name, target in targets.items():
+        layer = published_layer(spark, target, name)
+        if layer.fs.exists(layer.location):
+            # No stored column is asked for, so one scan can count tables of different schemas.
+            rows = _parquet_reader(spark).schema("_ int").parquet(layer.location)
+            entry = f"url_decode(replace({_entry(layer)}, '+', '%2B'))"
+            tallied.append(
+                rows.groupBy(F.col("_metadata.file_path").alias("path"))
+                .count()
+                .selectExpr(
+                    f"{literal(name)} AS layer",
+                    f"regexp_replace({entry}, '[.]parquet$', '') AS table_name",
+                    "count AS row_count",
+                )
             )
-        )
+    figures = ("row_count", "files_published", "files_failed")
     return (
         union_by_name(tallied)
-        .groupBy(_TABLE)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("published").alias("files_published"),
-            F.sum("failed").alias("files_failed"),
-        )
+        .groupBy("layer", "table_name")
+        .agg(*(F.sum(figure).alias(figure) for figure in figures))
         .where("files_published IS NOT NULL")
     )
 
 
-def _file_counts() -> list[Column]:
-    return [F.expr("count_if(error IS NULL) AS published"), F.expr("count(error) AS failed")]
+def _report(receipts: list[Receipt], layers: list[str]) -> None:
+    for receipt in receipts:
+        if receipt.files_failed:
+            log.error("%d files failed, such as %s", receipt.files_failed, receipt.error)
+    for layer in layers:
+        own = [receipt for receipt in receipts if receipt.layer == layer]
+        if not any(receipt.files_published or receipt.files_failed for receipt in own):
+            log.warning("the %s layer has no Parquet files to publish", layer)
+        log.info("%s: %d files published", layer, sum(receipt.files_published for receipt in own))
+    log.info("%d files published in all", sum(receipt.files_published for receipt in receipts))
 
 
-def _report(receipts: DataFrame, layers: list[str]) -> None:
-    example = F.expr("min(relative_path || ': ' || error) AS example")
-    totals = receipts.groupBy("layer").agg(*_file_counts(), example).collect()
-    for layer in set(layers).difference(total.layer for total in totals):
-        log.warning("the %s layer has no Parquet files to publish", layer)
-    for total in totals:
-        log.info("%s: %d files published", total.layer, total.published)
-        if total.failed:
-            log.error("%s: %d files failed, such as %s", total.layer, total.failed, total.example)
-    log.info("%d files published in all", sum(total.published for total in totals))
+def _entries(layer: Layer) -> list[str]:
+    """The tables of a layer, those without any file included."""
+    names = layer.fs.children(layer.location) if layer.fs.exists(layer.location) else []
+    return [
+        name
+        for name in sorted(names)
+        if not name.startswith(("_", "."))
+        and (name.endswith(".parquet") or layer.fs.is_folder(f"{layer.location}/{name}"))
+    ]
 
 
-def _qualified(spark: SparkSession, location: str) -> str:
-    return FileSystem(spark, location).qualified(location)
+def _entry(layer: Layer) -> str:
+    """SQL for the first step of the column `path` below a layer's folder."""
+    return f"split_part(path, '/', {layer.location.count('/') + 2})"
 
 
 def _parquet_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
 
-def _table_name(root: str) -> str:
-    """SQL for the first step of the column `path` below a layer's root, without any extension."""
-    return f"regexp_replace(split_part(path, '/', {root.count('/') + 2}), '[.]parquet$', '')"
-
-
-def _parquet_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
+def _files(spark: SparkSession, layers: Mapping[str, Layer]) -> DataFrame:
     """List the Parquet files of each layer. Spark's listing skips folders such as `_staging`."""
-    listings = [local_frame(spark, [], _LISTING)]
-    for layer, root in roots.items():
-        if FileSystem(spark, root).exists(root):
-            files = _parquet_reader(spark).format("binaryFile").load(root)
+    listings = [local_frame(spark, [], f"{_FILE_COLUMNS}, size bigint, modified timestamp")]
+    for name, layer in layers.items():
+        if layer.fs.exists(layer.location):
+            files = _parquet_reader(spark).format("binaryFile").load(layer.location)
             listings.append(
                 files.selectExpr(
-                    f"{literal(layer)} AS layer",
-                    f"{_table_name(root)} AS table_name",
-                    f"substr(path, {len(root) + 2}) AS relative_path",
+                    f"{literal(name)} AS layer",
+                    f"{_entry(layer)} AS entry",
+                    f"substr(path, {len(layer.location) + 2}) AS relative_path",
+                    "length AS size",
+                    "modificationTime AS modified",
                 )
             )
     return union_by_name(listings)
 
 
-def _transfer(
-    files: DataFrame,
-    action: Callable[[_Place, _Place, str], None],
-    sources: Mapping[str, str],
-    targets: Mapping[str, str],
-) -> DataFrame:
-    """Run an action on the executors for each file without an `error`, and note how it went."""
+def _compared(stored: DataFrame, published: DataFrame) -> DataFrame:
+    """Tell for each file of either side whether it `is_stored` and its copy `is_current`."""
+    key = [*_TABLE, "relative_path"]
+    copies = published.withColumnsRenamed({"size": "copy_size", "modified": "copied"})
+    return stored.join(copies, key, "full").selectExpr(
+        *key,
+        "size IS NOT NULL AS is_stored",
+        "coalesce(size = copy_size AND modified <= copied, false) AS is_current",
+    )
+
+
+def _copy_all(
+    files: DataFrame, sources: Mapping[str, str], targets: Mapping[str, str]
+) -> dict[tuple[str, str], list]:
+    """Copy files on the executors; give the number of failures and one of them for each table."""
 
-    def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connect = cache(_connect)
+    def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach = cache(connect)
         for batch in batches:
-            entries = batch.to_pylist()
-            for entry in entries:
-                layer, path = entry["layer"], entry["relative_path"]
+            for file in batch.to_pylist():
+                layer, path = file["layer"], file["relative_path"]
                 try:
-                    if entry["error"] is None:
-                        action(connect(sources[layer]), connect(targets[layer]), path)
+                    _copy(reach(sources[layer]), reach(targets[layer]), path)
                 except (OSError, pa.ArrowException) as error:
-                    entry["error"] = str(error)
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+                    yield pa.RecordBatch.from_pylist([file | {"error": f"{layer}/{path}: {error}"}])
 
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select(*_TABLE, "relative_path", "error").repartition(tasks, "relative_path")
-    return materialize(spread.mapInArrow(transfer, f"{_LISTING}, error string"), "receipts")
+    spread = files.select(*_TABLE, "relative_path").repartition(tasks, "relative_path")
+    failed = spread.mapInArrow(copy_files, f"{_FILE_COLUMNS}, error string")
+    by_table = failed.groupBy(_TABLE).agg(F.count("*"), F.min("error"))
+    return {(layer, entry): figures for layer, entry, *figures in by_table.collect()}
 
 
-def _connect(root: str) -> _Place:
-    if root.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), root.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
-
-
-def _copy(source: _Place, target: _Place, path: str) -> None:
-    """Stream one file under a hidden name and rename it, so no reader sees a part of it."""
+def _copy(source: Place, target: Place, path: str) -> None:
+    """Stream one file under a hidden name and rename it, so a retried task leaves no part of it."""
     (source_fs, source_root), (target_fs, target_root) = source, target
     folder, _, name = f"{target_root}/{path}".rpartition("/")
     draft = f"{folder}/.{name}.{uuid4().hex}"
@@ -185,11 +216,3 @@ def _copy(source: _Place, target: _Place, path: str) -> None:
         while chunk := reader.read(_CHUNK_BYTES):
             writer.write(chunk)
     target_fs.move(draft, f"{folder}/{name}")
-
-
-def _archive(source: _Place, archive: _Place, path: str) -> None:
-    """Move one file within its file system, unless an earlier attempt of the task has done so."""
-    (fs, source_root), archived = source, f"{archive[1]}/{path}"
-    if not fs.get_file_info(archived).is_file:
-        fs.create_dir(archived.rpartition("/")[0])
-        fs.move(f"{source_root}/{path}", archived)

@@ -5,20 +5,26 @@ holds the schema, so reads open no footers, partition values stay text and an em
 read. One job at a time may work on a table.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.functions.quoting import identifier
 from wardlens.sources.filesystem import FileSystem
 
 RECORD_FILE = "_table.json"
+# The values of some partitions of a table, or all that it has.
+Partitions = Collection[Sequence] | None
+EVERYTHING = None
 _SWAP_LOCK = Lock()
+# For each table version that this run wrote, those of the table's paths that this run made.
+_OWN_PATHS: dict[str, set[str]] = {}
 # A rename, from one path to another.
 _Move = tuple[str, str]
 # The paths that a swap retires, and the renames that install their successors.
@@ -36,11 +42,20 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
-    def write(self, rows: DataFrame, path: str, mode: str) -> None:
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows to a path that does not exist yet."""
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-        writer.parquet(path, partitionBy=list(self.partition_by) or None)
+        rows.write.parquet(path, partitionBy=list(self.partition_by) or None)
+
+    def partitions_of(self, rows: DataFrame) -> list[tuple]:
+        """Fetch the values of the partitions that rows fall in."""
+        return list(map(tuple, rows.select(*self.partition_by).distinct().collect()))
+
+    def within(self, partitions: Iterable[Sequence]) -> Column:
+        """A filter for the partitions with these values; a scan skips the folders of all others."""
+        wanted = ["/".join(map(str, values)) for values in partitions]
+        return F.concat_ws("/", *self.partition_by).isin(wanted)
 
 
 UNPARTITIONED = Layout()
@@ -91,10 +106,10 @@ class Table:
 
     def version(self) -> str:
         """A text that changes whenever the table is written."""
-        return self._finished_record()["version"]
+        return self.finished_record()["version"]
 
     def schema(self) -> StructType:
-        return StructType.fromJson(self._finished_record()["schema"])
+        return StructType.fromJson(self.finished_record()["schema"])
 
     def read(self) -> DataFrame:
         """The rows of a finished table, with their columns in the order they were written in."""
@@ -102,39 +117,33 @@ class Table:
         rows = self.layer.spark.read.schema(schema).parquet(self.path)
         return rows.selectExpr(*map(identifier, schema.names))
 
-    def read_files(self, files: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's files."""
-        reader = self.layer.spark.read.schema(self.schema()).option("basePath", self.path)
-        return reader.parquet(*files)
-
-    def _finished_record(self) -> dict:
+    def finished_record(self) -> dict:
+        """Like `record`, but a table that is not finished raises `MissingTableError`."""
         record = self.record()
         if record is None:
             raise MissingTableError(f"no finished table at {self.path}")
         return record
 
     def overwrite(self, rows: DataFrame, **notes: object) -> "Table":
-        """Rebuild the table whole from rows that do not read it; `notes` go into its record."""
-        Swap(self.layer, self.swap_name).finish()
-        self.layout.write(rows, self.path, "overwrite")
-        self.layer.fs.create_json(self.record_path, _record(rows.schema, **notes))
+        """Rebuild the table whole; `notes` go into its record. A stop leaves the last good one."""
+        self.update(rows, EVERYTHING, **notes)
         return self
 
-    def update(self, rows: DataFrame, replacing: Iterable[Sequence] = ()) -> None:
+    def update(self, rows: DataFrame, replacing: Partitions = (), **notes: object) -> None:
         """Swap in rows that may be computed from the table itself; see `Swap.stage`."""
         swap = Swap(self.layer, self.swap_name)
-        swap.stage(self, rows, replacing)
+        swap.stage(self, rows, replacing, **notes)
         swap.commit()
 
 
 @dataclass(frozen=True)
 class _Staged:
-    """Rows written aside for a table, and the further partitions and files that they replace."""
+    """Rows written aside for a table, the further partitions that they replace, and notes."""
 
     folder: str
     schema: StructType
-    emptied: set[tuple[str, ...]]
-    files: Sequence[str]
+    replacing: Partitions
+    notes: dict
 
 
 class Swap:
@@ -143,7 +152,8 @@ class Swap:
     Spark's own overwrite deletes before it commits, which loses a table that is updated from its
     own rows. Here the new rows are written aside first. The renames that put them in place are
     noted in one small file and then carried out; whoever opens the table next completes them if
-    need be. Replaced folders are kept under `_superseded`, so that an update can be undone.
+    need be. What earlier runs wrote is kept under `_superseded`, so that a run can be undone. What
+    this run wrote and then replaced is removed, so a stream's batches do not pile up.
     """
 
     def __init__(self, layer: Layer, name: str):
@@ -153,77 +163,101 @@ class Swap:
         self._plan_file = f"{layer.location}/_staging/{name}.json"
         self._staged: dict[Table, list[_Staged]] = {}
 
+    def new_folder(self) -> str:
+        """A path to write aside to, which readers of the layer do not see."""
+        return f"{self._root}/_staging/{self._name}-{uuid4().hex}"
+
     def stage(
-        self,
-        table: Table,
-        rows: DataFrame,
-        replacing: Iterable[Sequence] = (),
-        replacing_files: Sequence[str] = (),
-    ) -> None:
+        self, table: Table, rows: DataFrame, replacing: Partitions = (), **notes: object
+    ) -> str:
         """Write rows that will replace the partitions they fall in, or all of a flat table.
 
-        The partitions whose values are listed in `replacing` go even if no new row falls in them,
-        and so do the single files of other partitions that are listed in `replacing_files`.
+        The partitions whose values are listed in `replacing` go even if no new row falls in them.
+        Returns the folder in which the rows lie until the commit.
         """
-        folder = f"{self._root}/_staging/{table.name}-{uuid4().hex}"
-        table.layout.write(rows, folder, "errorifexists")
-        emptied = {tuple(map(str, values)) for values in replacing}
-        staged = _Staged(folder, rows.schema, emptied, replacing_files)
-        self._staged.setdefault(table, []).append(staged)
+        folder = self.new_folder()
+        table.layout.write(rows, folder)
+        self._staged.setdefault(table, []).append(_Staged(folder, rows.schema, replacing, notes))
+        return folder
 
     def withdraw(self, table: Table) -> None:
         """Leave a table out of the commit."""
-        self._staged.pop(table, None)
+        for part in self._staged.pop(table, ()):
+            self._fs.remove_own(part.folder)
 
     def commit(self) -> None:
         """Put everything that was staged in place."""
-        archive = f"{self._root}/_superseded/{self._name}-{uuid4().hex}"
-        plan = {"archive": archive, "retire": [], "install": []}
+        all_retired, all_installed, disposable = [], [], set()
         for table, staged in self._staged.items():
-            in_part = table.exists() and table.layout.partition_by
+            record, version = table.record(), uuid4().hex
+            in_part = record and table.layout.partition_by and staged[0].replacing is not EVERYTHING
             changes = self._partition_changes if in_part else self._whole_table_changes
-            retired, installed = changes(table, staged)
-            plan["retire"] += [(path, archive + path.removeprefix(self._root)) for path in retired]
-            plan["install"] += installed
-        self._fs.create_json(self._plan_file, plan)
-        self.finish()
+            retired, installed = changes(table, staged, version)
+            own = _OWN_PATHS.pop(record["version"], set()) if record else set()
+            disposable.update(path for path in retired if {path, table.path} & own)
+            _OWN_PATHS[version] = own | {live for _, live in installed}
+            all_retired += retired
+            all_installed += installed
+        self.put_in_place(all_retired, all_installed, disposable)
+        for table in list(self._staged):
+            self.withdraw(table)
+
+    def put_in_place(
+        self, retired: list[str], installed: list[_Move], disposable: Collection[str] = ()
+    ) -> None:
+        """Retire paths and install others, all or nothing. This run made the `disposable` ones."""
+        archive = f"{self._root}/_superseded/{self._name}-{uuid4().hex}"
+        archived = {path: archive + path.removeprefix(self._root) for path in retired}
+        plan = {"archive": archive, "retire": list(archived.items()), "install": installed}
+        with _SWAP_LOCK:
+            if not retired and len(installed) <= 1:
+                self._carry_out(plan)
+                return
+            self._fs.create_json(self._plan_file, plan)
+            self._carry_out(plan)
+            self._fs.remove_own(self._plan_file)
+        for path in [archive] if len(disposable) == len(retired) else map(archived.get, disposable):
+            self._fs.remove_own(path)
 
     def finish(self) -> None:
-        """Carry out the renames that are noted and not yet done."""
+        """Carry out the renames that a stopped run has left undone."""
         with _SWAP_LOCK:
-            if not self._fs.exists(self._plan_file):
-                return
-            plan = self._fs.read_json(self._plan_file)
-            for live, archived in plan["retire"]:
-                if not self._fs.exists(archived):
-                    self._fs.move(live, archived)
-            for staged, live in plan["install"]:
-                if self._fs.exists(staged):
-                    self._fs.move(staged, live)
-            self._fs.move(self._plan_file, f"{plan['archive']}/_swap.json")
-
-    def _whole_table_changes(self, table: Table, staged: list[_Staged]) -> _Changes:
+            if self._fs.exists(self._plan_file):
+                plan = self._fs.read_json(self._plan_file)
+                self._carry_out(plan)
+                self._fs.move(self._plan_file, f"{plan['archive']}/_swap.json")
+
+    def _carry_out(self, plan: dict) -> None:
+        for live, archived in plan["retire"]:
+            if not self._fs.exists(archived):
+                self._fs.move(live, archived)
+        for staged, live in plan["install"]:
+            if self._fs.exists(staged):
+                self._fs.move(staged, live)
+
+    def _whole_table_changes(self, table: Table, staged: list[_Staged], version: str) -> _Changes:
         """The first staged folder becomes the table, and the others' partitions move into it."""
         first, *others = staged
-        self._stage_record(first, [part.schema for part in staged])
+        self._stage_record(first, [part.schema for part in staged], version)
         retired = [table.path] if self._fs.exists(table.path) else []
         return retired, [(first.folder, table.path), *self._arrivals(table, others).values()]
 
-    def _partition_changes(self, table: Table, staged: list[_Staged]) -> _Changes:
+    def _partition_changes(self, table: Table, staged: list[_Staged], version: str) -> _Changes:
         """Staged partitions and a new record take the place of the stored ones."""
-        record = self._stage_record(staged[0], [table.schema(), *(part.schema for part in staged)])
+        schemas = [table.schema(), *(part.schema for part in staged)]
+        record = self._stage_record(staged[0], schemas, version)
         arrivals = self._arrivals(table, staged)
-        going = set(arrivals).union(*(part.emptied for part in staged))
+        going = {*arrivals, *(tuple(map(str, key)) for part in staged for key in part.replacing)}
         stored = self._partitions(table.path, table.layout)
         retired = [f"{table.path}/{stored[values]}" for values in going.intersection(stored)]
-        retired += [file for part in staged for file in part.files]
         return [*retired, table.record_path], [*arrivals.values(), (record, table.record_path)]
 
-    def _stage_record(self, part: _Staged, schemas: list[StructType]) -> str:
+    def _stage_record(self, part: _Staged, schemas: list[StructType], version: str) -> str:
         """Write a record with the columns of all the schemas, and return its path."""
         fields = {field.name: field for schema in schemas for field in schema}
+        schema = StructType(list(fields.values())).jsonValue()
         path = f"{part.folder}/{RECORD_FILE}"
-        self._fs.create_json(path, _record(StructType(list(fields.values()))))
+        self._fs.create_json(path, {"version": version, **part.notes, "schema": schema})
         return path
 
     def _arrivals(self, table: Table, staged: list[_Staged]) -> dict[tuple[str, ...], _Move]:
@@ -248,7 +282,3 @@ class Swap:
             tuple(unquote(step.partition("=")[2]) for step in steps): "/".join(steps)
             for steps in paths
         }
-
-
-def _record(schema: StructType, **notes: object) -> dict:
-    return {"version": uuid4().hex, **notes, "schema": schema.jsonValue()}

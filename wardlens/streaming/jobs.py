@@ -1,31 +1,34 @@
 """The streaming jobs.
 
-Each function returns a writer that lacks only a checkpoint and a trigger: pass it to `catch_up`,
-or start it with a trigger of your own. Releases are corrected up to a year late, so no job has a
-watermark and none drops a row. Applying a batch twice changes nothing, so a job that is restarted
-from its checkpoint neither loses nor doubles rows.
+Releases are corrected up to a year late, so no job has a watermark and none drops a row. Applying a
+batch twice changes nothing, so a job that is restarted from its checkpoint neither loses nor
+doubles rows.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardlens.datasets import HOSPITAL_SNAPSHOT, HOSPITALS, Dataset
-from wardlens.functions.dates import utc_day
-from wardlens.operators.columns import union_by_name
-from wardlens.operators.dedupe import first_values
-from wardlens.operators.merge import upsert
-from wardlens.plans import gold, history, ingest, measures, reports, silver
-from wardlens.plans.incremental import refresh_fact
+from wardlens.datasets import Dataset
+from wardlens.operators.snapshots import snapshot_dates
+from wardlens.plans import ingest
 from wardlens.plans.layers import as_gold
-from wardlens.session import raise_first
+from wardlens.session import in_session, raise_first, run_all, session_with
 from wardlens.sources import landing
 from wardlens.sources.bronze import BronzeLayer
-from wardlens.sources.tables import Layout, Table
+from wardlens.sources.scratch import intermediates
+from wardlens.sources.tables import EVERYTHING, Layer, Layout, Swap, Table
+from wardlens.streaming.sources import Reader, watch
 
-Streams = Mapping[Dataset, DataFrame]
+Bronze = Mapping[Dataset, DataFrame]
+Step = Callable[[DataFrame], DataFrame]
+
+BRONZE_BYTES_PER_BUCKET = 4 * 2**30
+_LOG_SCHEMA = "file_path string, table_name string, snapshot_date string, problem string"
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -34,110 +37,128 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def load_bronze(deliveries: DataFrame, bronze: BronzeLayer) -> DataStreamWriter:
-    """Load files as they are delivered. Broken ones go to the delivery log and stop nothing."""
+def load_bronze(folder: str, bronze: BronzeLayer, read: Reader = watch) -> DataStreamWriter:
+    """Load a folder's deliveries as they come. Broken ones go to the log and stop nothing."""
+    reading = session_with(bronze.spark, landing.WHOLE_FILE_READS)
+    deliveries = read(reading, folder, landing.DELIVERY_SCHEMA)
 
     def apply(batch: DataFrame, _: int) -> None:
-        raise_first(ingest.load(batch, bronze))
+        raise_first(ingest.load(in_session(bronze.spark, batch), bronze))
 
     return landing.snapshot_files(deliveries).writeStream.foreachBatch(apply)
 
 
-def maintain_dimension(bronze: Streams, dimension: Table) -> DataStreamWriter:
-    """Keep each hospital's newest description, with the snapshot and row it comes from."""
-
-    def apply(batch: DataFrame, _: int) -> None:
-        latest = silver.latest_hospitals(batch).where("hospital_id IS NOT NULL")
-        arrived = as_gold(latest.select(*gold.DIMENSION_COLUMNS, "snapshot_date", "source_row"))
-        if dimension.exists():
-            arrived = silver.newest_per_hospital(dimension.read().unionByName(arrived))
-        dimension.update(arrived)
-
-    return bronze[HOSPITALS].writeStream.foreachBatch(apply)
-
-
-def maintain_rating_trends(bronze: Streams, report: Table) -> DataStreamWriter:
-    """Keep the rating trend report current. Spark's state is one row per snapshot."""
-    trends = reports.ratings_by_snapshot(_rating_reports(bronze))
-    writer = trends.writeStream.outputMode("complete")
-    return writer.foreachBatch(lambda rows, _: report.update(rows))
-
+@dataclass(frozen=True)
+class LiveTable:
+    """A table that a stream keeps current.
 
-def maintain_load_counts(bronze: Streams, counts: Table) -> DataStreamWriter:
-    """Count rows and missing ids per table, snapshot and UTC day of loading.
-
-    `days_late` is the time since that table's first load of the snapshot.
+    A late row can displace one that was already counted, so a result cannot be patched from a batch
+    alone. Beside the table lie its inputs, condensed to one row for each key and `origin`, the file
+    that they came from. Both are partitioned alike, by snapshot or by a hash `bucket` of the
+    hospital, and a batch reads and rewrites just the partitions that it touches.
     """
-    loads = union_by_name(
-        rows.selectExpr(
-            f"'{dataset.extract_name}' AS table_name",
-            "ingested_at",
-            "snapshot_date",
-            "facility_id IS NULL AS lacks_id",
-        )
-        for dataset, rows in bronze.items()
-    )
-    load_day = utc_day("ingested_at").alias("load_day")
-    daily = loads.groupBy("table_name", load_day, "snapshot_date").agg(
-        F.count("*").alias("row_count"), F.count_if("lacks_id").alias("null_id_count")
-    )
-
-    def apply(rows: DataFrame, _: int) -> None:
-        first_day = F.min("load_day").over(Window.partitionBy("table_name", "snapshot_date"))
-        counts.update(rows.withColumn("days_late", F.date_diff("load_day", first_day)))
-
-    return daily.writeStream.outputMode("complete").foreachBatch(apply)
-
-
-def maintain_quality_fact(bronze: Streams, fact: Table) -> DataStreamWriter:
-    """Keep the quality fact current. A hospital's row never waits for the other streams."""
-    return _maintain_fact(measures.reported(bronze), gold.quality_fact, fact)
-
 
-def maintain_satisfaction_fact(bronze: Streams, fact: Table) -> DataStreamWriter:
-    """Keep the patient satisfaction fact current."""
-    reported = gold.star_measures(measures.reported(bronze))
-    return _maintain_fact(reported, gold.satisfaction_fact, fact)
-
-
-def maintain_drop_alerts(bronze: Streams, alerts: Table) -> DataStreamWriter:
-    """Keep an alert for every fall in stars. A late snapshot may add, alter or withdraw one."""
-
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        listed = first_values(batch, HOSPITAL_SNAPSHOT, "source_row")
-        seen, new = _remember(alerts, listed, batch_no)
-        touched = new.select("hospital_id").distinct()
-        drops = history.rating_drops(seen.join(touched, "hospital_id", "left_semi"))
-        upsert(alerts, drops, touched)
-
-    return _rating_reports(bronze).writeStream.foreachBatch(apply)
-
-
-def _rating_reports(bronze: Streams) -> DataFrame:
-    return history.rating_reports(silver.hospital_history(bronze[HOSPITALS]))
-
-
-def _maintain_fact(
-    reported: DataFrame, summarise: Callable[[DataFrame], DataFrame], fact: Table
-) -> DataStreamWriter:
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        seen, new = _remember(fact, measures.first_reports(batch), batch_no)
-        # A key has one row per batch at most, so no hospital is hot, and a single shuffle can
-        # serve both to remove the repeats and to summarise.
-        by_pair = seen.repartition(*HOSPITAL_SNAPSHOT)
-        refresh_fact(fact, summarise, by_pair, new.select(HOSPITAL_SNAPSHOT).distinct())
-
-    return reported.writeStream.foreachBatch(apply)
-
-
-def _remember(target: Table, rows: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
-    """Add a batch to the rows kept beside a table; return all of them, and the batch's own.
-
-    A late row can displace one that was already counted, so a result cannot be patched from the
-    batch alone. Each batch has a partition of its own, which a repeat of the batch replaces.
-    """
-    layout = Layout(partition_by=("batch_no",), sort_by=("snapshot_date",))
-    kept = target.layer.table(f"{target.name}_inputs", layout)
-    kept.update(rows.withColumn("batch_no", F.lit(batch_no)), replacing=[(batch_no,)])
-    seen = kept.read()
-    return seen.drop("batch_no"), seen.where(F.col("batch_no") == batch_no)
+    name: str
+    sources: Sequence[Dataset]
+    columns: Callable[[Dataset], Sequence[str]]
+    """The source columns that are read."""
+    prepare: Callable[[Bronze], DataFrame]
+    """From bronze to inputs, row by row. It keeps `snapshot_date` and `source_row`."""
+    condense: Step
+    """Leaves one input for each key and origin. It may be applied to its own results."""
+    summarise: Step
+    """From all inputs of some partitions to the table's rows."""
+    layout: Layout
+
+    def catch_up(
+        self,
+        bronze: BronzeLayer,
+        target: Layer,
+        checkpoint: str,
+        read: Reader = watch,
+        buckets: int | None = None,
+    ) -> Table:
+        """Apply all that arrived since the checkpoint, which belongs to this table alone."""
+        catch_up(self.writer(bronze, target, read, buckets), checkpoint)
+        return target.table(self.name, self.layout)
+
+    def writer(
+        self, bronze: BronzeLayer, target: Layer, read: Reader = watch, buckets: int | None = None
+    ) -> DataStreamWriter:
+        """The job, lacking only a checkpoint and a trigger. A new checkpoint rebuilds the table.
+
+        Over bronze that this library loads it follows the delivery log, and a re-delivery withdraws
+        what its file brought before. Over another loader's folders it takes the files added to
+        them. The first batch fixes the number of `buckets`, by default from the size of bronze.
+        """
+        if buckets is None:
+            size = sum(bronze.fs.size(bronze.path_of(dataset)) for dataset in self.sources)
+            buckets = 1 + size // BRONZE_BYTES_PER_BUCKET
+        apply = partial(self._apply, target, buckets)
+        if bronze.delivery_log.exists():
+            return self._follow_loads(bronze, read, apply)
+
+        def stream(dataset: Dataset) -> DataFrame:
+            texts = ", ".join(f"{name} string" for name in self.columns(dataset))
+            schema = f"source_row bigint, {texts}, snapshot_date string, ingested_at timestamp"
+            return read(bronze.spark, bronze.path_of(dataset), schema)
+
+        streams = run_all(bronze.spark, {each: partial(stream, each) for each in self.sources})
+        return self.prepare(streams).withColumn("origin", F.lit("")).writeStream.foreachBatch(apply)
+
+    def _follow_loads(self, bronze: BronzeLayer, read: Reader, apply: Callable) -> DataStreamWriter:
+        def apply_entries(entries: DataFrame, batch_no: int) -> None:
+            files = entries.selectExpr("file_path AS origin", "snapshot_date").distinct()
+            rows = self.prepare({dataset: bronze.rows(dataset) for dataset in self.sources})
+            rows = rows.withColumn("origin", F.col("source_row.file_path"))
+            apply(_from_files(rows, files), batch_no, files)
+
+        tables = [dataset.bronze_table for dataset in self.sources]
+        entries = read(bronze.spark, bronze.delivery_log.path, _LOG_SCHEMA)
+        sound = entries.where(F.col("table_name").isin(tables) & F.isnull("problem"))
+        return sound.writeStream.foreachBatch(apply_entries)
+
+    def _apply(
+        self,
+        target: Layer,
+        buckets: int,
+        rows: DataFrame,
+        batch_no: int,
+        replaced_files: DataFrame | None = None,
+    ) -> None:
+        """Update the table and its inputs in one swap, which also notes the batch as done."""
+        table = target.table(self.name, self.layout)
+        kept = Table(target, f"{self.name}_inputs", self.layout, table.swap_name)
+        notes = {"batch_no": batch_no, "buckets": buckets}
+        if batch_no:
+            record = kept.finished_record()
+            if record["batch_no"] >= batch_no:
+                return
+            notes["buckets"] = record["buckets"]
+        placed = partial(self._with_bucket, buckets=notes["buckets"])
+
+        swap, touched = Swap(target, table.swap_name), EVERYTHING
+        with intermediates(target.spark, "batch") as store:
+            inputs = placed(self.condense(rows))
+            if batch_no:
+                arrived, held = store(inputs), kept.read()
+                touched = set(self.layout.partitions_of(arrived))
+                if replaced_files is not None:
+                    touched.update(self.layout.partitions_of(_from_files(held, replaced_files)))
+                    held = held.join(replaced_files, "origin", "left_anti")
+                held = held.where(self.layout.within(touched))
+                inputs = placed(self.condense(held.unionByName(arrived)))
+            folder = swap.stage(kept, inputs, touched, **notes)
+        inputs = target.spark.read.schema(inputs.schema).parquet(folder)
+        swap.stage(table, placed(as_gold(self.summarise(inputs.drop("origin", "bucket")))), touched)
+        swap.commit()
+
+    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
+        if "bucket" not in self.layout.partition_by:
+            return rows
+        return rows.withColumn("bucket", F.expr(f"int(pmod(xxhash64(hospital_id), {buckets}))"))
+
+
+def _from_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    in_snapshots = rows.where(F.col("snapshot_date").isin(snapshot_dates(files)))
+    return in_snapshots.join(files, "origin", "left_semi")

@@ -1,18 +1,24 @@
-"""The tables that can be kept current from streams of bronze rows, and what each one reads."""
+"""The tables that can be kept current from streams of bronze rows, and how each is computed."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardlens import datasets
-from wardlens.datasets import HOSPITALS, QUALITY_DATASETS, SURVEYS, Dataset
-from wardlens.session import run_all
-from wardlens.sources.bronze import BronzeLayer
-from wardlens.sources.tables import BY_SNAPSHOT_SORTED, UNPARTITIONED, Layer, Layout, Table
-from wardlens.streaming import jobs
-from wardlens.streaming.sources import Reader, bronze_stream, watch
+from wardlens.datasets import HOSPITAL_SNAPSHOT, HOSPITALS, QUALITY_DATASETS, SURVEYS, Dataset
+from wardlens.functions.dates import utc_day
+from wardlens.operators.columns import union_by_name
+from wardlens.operators.dedupe import first_values
+from wardlens.plans import gold, history, measures, reports, silver
+from wardlens.sources.tables import BY_SNAPSHOT, Layout
+from wardlens.streaming.jobs import Bronze, LiveTable, Step
+
+_BY_BUCKET = Layout(partition_by=("bucket",), sort_by=("hospital_id",))
+_BY_SNAPSHOT_AND_BUCKET = Layout(partition_by=("snapshot_date", "bucket"), sort_by=("hospital_id",))
+_LOAD = ["table_name", "load_day", "snapshot_date"]
+_LOAD_COUNTS = ["row_count", "null_id_count"]
 
 
 def _figure_columns(dataset: Dataset) -> list[str]:
@@ -20,45 +26,101 @@ def _figure_columns(dataset: Dataset) -> list[str]:
     return [*dataset.required_columns, *verdict]
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A table, the streaming job that keeps it, and the bronze columns that the job reads."""
+def _first_by(keys: Sequence[str]) -> Step:
+    return partial(first_values, keys=[*keys, "origin"], order="source_row")
+
+
+def _sums(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _descriptions(bronze: Bronze) -> DataFrame:
+    listed = silver.hospital_history(bronze[HOSPITALS]).where("hospital_id IS NOT NULL")
+    return listed.select(*gold.DIMENSION_COLUMNS, "snapshot_date", "source_row")
+
+
+def _rating_reports(bronze: Bronze) -> DataFrame:
+    return history.rating_reports(silver.hospital_history(bronze[HOSPITALS]))
 
-    name: str
-    job: Callable[[jobs.Streams, Table], DataStreamWriter]
-    sources: Sequence[Dataset]
-    layout: Layout = UNPARTITIONED
-    columns: Callable[[Dataset], Sequence[str]] = _figure_columns
 
-    def catch_up(
-        self, bronze: BronzeLayer, target: Layer, checkpoint: str, read: Reader = watch
-    ) -> Table:
-        """Apply the files that arrived since the checkpoint, which belongs to this table alone."""
-        opening = {
-            dataset: partial(bronze_stream, bronze, dataset, self.columns(dataset), read)
-            for dataset in self.sources
-        }
-        table = target.table(self.name, self.layout)
-        jobs.catch_up(self.job(run_all(bronze.spark, opening), table), checkpoint)
-        return table
+def _loaded_rows(bronze: Bronze) -> DataFrame:
+    return union_by_name(
+        rows.select(
+            F.lit(dataset.extract_name).alias("table_name"),
+            utc_day("ingested_at").alias("load_day"),
+            "snapshot_date",
+            "source_row",
+            F.lit(1).alias("row_count"),
+            F.isnull("facility_id").cast("int").alias("null_id_count"),
+        )
+        for dataset, rows in bronze.items()
+    )
 
 
+def _daily_loads(inputs: DataFrame) -> DataFrame:
+    """`days_late` is the time since that table's first load of the snapshot."""
+    first_day = F.min("load_day").over(Window.partitionBy("table_name", "snapshot_date"))
+    daily = _sums(inputs, _LOAD, _LOAD_COUNTS)
+    return daily.withColumn("days_late", F.date_diff("load_day", first_day))
+
+
+# Each hospital's newest description, with the snapshot and row that it comes from.
 DIMENSION = LiveTable(
     datasets.DIM_HOSPITAL,
-    jobs.maintain_dimension,
     [HOSPITALS],
     columns=lambda dataset: dataset.source_columns,
+    prepare=_descriptions,
+    condense=partial(silver.newest_per_hospital, within=["origin"]),
+    summarise=silver.newest_per_hospital,
+    layout=_BY_BUCKET,
 )
+# A hospital's row never waits for the other subjects' streams.
 QUALITY = LiveTable(
-    datasets.FACT_QUALITY, jobs.maintain_quality_fact, QUALITY_DATASETS, BY_SNAPSHOT_SORTED
+    datasets.FACT_QUALITY,
+    QUALITY_DATASETS,
+    _figure_columns,
+    prepare=measures.reported,
+    condense=_first_by(measures.MEASURE_KEY),
+    summarise=lambda inputs: gold.quality_fact(measures.first_reports(inputs)),
+    layout=_BY_SNAPSHOT_AND_BUCKET,
 )
 SATISFACTION = LiveTable(
-    datasets.FACT_SATISFACTION, jobs.maintain_satisfaction_fact, [SURVEYS], BY_SNAPSHOT_SORTED
+    datasets.FACT_SATISFACTION,
+    [SURVEYS],
+    _figure_columns,
+    prepare=lambda bronze: gold.star_measures(measures.reported(bronze)),
+    condense=_first_by(measures.MEASURE_KEY),
+    summarise=lambda inputs: gold.satisfaction_fact(measures.first_reports(inputs)),
+    layout=_BY_SNAPSHOT_AND_BUCKET,
+)
+RATING_TRENDS = LiveTable(
+    "rating_trends",
+    [HOSPITALS],
+    _figure_columns,
+    prepare=lambda bronze: _rating_reports(bronze).withColumn(gold.LISTINGS, F.lit(1)),
+    condense=lambda rows: _sums(rows, ["snapshot_date", reports.RATING, "origin"], [gold.LISTINGS]),
+    summarise=reports.ratings_by_snapshot,
+    layout=BY_SNAPSHOT,
+)
+# An alert for every fall in stars. A late snapshot may add, alter or withdraw one.
+RATING_DROPS = LiveTable(
+    "rating_drops",
+    [HOSPITALS],
+    _figure_columns,
+    prepare=_rating_reports,
+    condense=_first_by(HOSPITAL_SNAPSHOT),
+    summarise=history.rating_drops,
+    layout=_BY_BUCKET,
 )
-RATING_TRENDS = LiveTable("rating_trends", jobs.maintain_rating_trends, [HOSPITALS])
-RATING_DROPS = LiveTable("rating_drops", jobs.maintain_drop_alerts, [HOSPITALS])
+# Rows and missing ids per table, snapshot and UTC day of loading.
 LOAD_COUNTS = LiveTable(
-    "load_counts", jobs.maintain_load_counts, datasets.DATASETS, columns=lambda _: ["facility_id"]
+    "load_counts",
+    datasets.DATASETS,
+    columns=lambda _: ["facility_id"],
+    prepare=_loaded_rows,
+    condense=partial(_sums, keys=[*_LOAD, "origin"], counts=_LOAD_COUNTS),
+    summarise=_daily_loads,
+    layout=BY_SNAPSHOT,
 )
 LIVE_TABLES = {
     table.name: table

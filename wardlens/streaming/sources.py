@@ -1,17 +1,11 @@
-"""Streams of bronze rows and of deliveries, read with declared schemas.
-
-A stream sees the files that are added to a folder. It does not see rows that are taken away, so
-after a re-delivery has replaced a file's records in bronze, rebuild the tables in batch.
-"""
+"""Streams of Parquet files, read with declared schemas."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.datasets import Dataset
-from wardlens.sources.bronze import RECORD_ORDER_SCHEMA, BronzeLayer, with_source_row
-from wardlens.sources.scratch import scratch_folder
+from wardlens.sources.scratch import scratch_folder, write_and_read
 
 # Opens a path as a stream with a schema, as `watch` and `replay` do.
 Reader = Callable[[SparkSession, str, str], DataFrame]
@@ -29,26 +23,12 @@ def watch(
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table from its start in about `batches` batches, as for a backfill.
+    """Stream a stored table from its start in about `batches` batches, to rehearse a job.
 
-    A batch is made of whole files, so a table of too few files is first copied in pieces.
+    A batch is made of whole files, so the columns of the schema are first copied in pieces.
     """
     stored = spark.read.schema(schema).parquet(path)
-    files = len(stored.inputFiles())
-    if files < batches:
-        path = f"{scratch_folder(spark, 'replay')}/rows"
-        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
-        files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return watch(spark, path, schema, math.ceil(files / batches))
-
-
-def bronze_stream(
-    bronze: BronzeLayer, dataset: Dataset, columns: Sequence[str] = (), read: Reader = watch
-) -> DataFrame:
-    """Stream a bronze table, with the given source columns or all that any job reads."""
-    texts = ", ".join(f"{name} string" for name in columns or dataset.source_columns)
-    schema = f"{texts}, snapshot_date string, ingested_at timestamp"
-    path = bronze.path_of(dataset)
-    if bronze.table(dataset.bronze_table).exists():
-        return with_source_row(read(bronze.spark, path, f"{RECORD_ORDER_SCHEMA}, {schema}"))
-    return read(bronze.spark, path, f"source_row bigint, {schema}")
+    pieces = f"{scratch_folder(spark, 'replay')}/rows"
+    rows_per_batch = str(math.ceil(stored.count() / batches))
+    files = write_and_read(stored, pieces, maxRecordsPerFile=rows_per_batch).inputFiles()
+    return watch(spark, pieces, schema, math.ceil(len(files) / batches))
