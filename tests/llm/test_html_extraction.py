@@ -17,6 +17,7 @@ from wardlens.session import local_frame
 
 COLUMNS = "page_id bigint, url string, html string"
 LONG = prose(0, 60)
+MENU = "<ul>" + "<li><a href=/>Another page</a>" * 3 + "</ul>"
 FURNITURE = (
     f"<header><h1>Site</h1></header><nav><a href='/a>b'>Home</a></nav><aside><p>{LONG}</aside>"
     f'<div id="cookie-bar">{LONG}</div><div class="x ad-slot">{LONG}</div><div hidden>{LONG}</div>'
@@ -45,6 +46,12 @@ def own_text(html: str) -> str:
         (f"<form><div class=sidebar-layout><main><p>story</main>{FURNITURE}</div>", ["story"]),
         ("<form><div class=ad-wrap><article><h1>T</h1><p>story</article></div>", ["T", "story"]),
         ("<article><p>one<div class=ad>buy</div><div class=ad>it</div><p>two", ["one", "two"]),
+        ("<article><header><h1>T</h1></header><h2 id=cookies>a<p>b", ["T", "a", "b"]),
+        (f"<title>T - Site</title><div><h1>T</h1><div><p>{LONG}</div></div><p>x", ["T", LONG]),
+        (f"<div><div>{MENU * 9}<p>short story</p>{MENU}</div></div>", ["short story"]),
+        (f"<table><tr><td>left<td>{LONG}<br>end<td><p>right</table>", [f"{LONG} end"]),
+        (f"<div><p>top</div><div><p>{LONG}</div><div><p>bottom</div>", [LONG]),
+        (f"<div class=c1>{LONG}</div><div class=c2>other</div><div class=c1>b</div>", [LONG, "b"]),
         (FURNITURE, []),
         ("<p>cut <a href='x", ["cut"]),
     ],
@@ -69,7 +76,7 @@ def test_the_host_outvotes_a_misleading_page(spark, configure, broadcast_limit):
     configure({BROADCAST_LIMIT: broadcast_limit})
 
     def page(number: int, story: str, talk: str) -> str:
-        return f'<div class="k{number} z"><p>{story}</p></div><div class="q"><p>{talk}</p></div>'
+        return f'<div class="z k-{number}"><p>{story}</p></div><div class="q"><p>{talk}</p></div>'
 
     misleading = page(77, "Brief.", LONG)
     rows = [(n, f"https://News.example/{n}", page(n, LONG, "Nice.")) for n in range(6)]
@@ -77,7 +84,7 @@ def test_the_host_outvotes_a_misleading_page(spark, configure, broadcast_limit):
     rows += [(8, None, misleading), (9, "http://news.example", "<main><p>Other layout.</main>")]
     rows += [(10, "http://news.example", None), (11, "no url", "")]
     found = by_id(extract_main_text(local_frame(spark, rows, COLUMNS)))
-    assert found[6][3:] == ("Brief.", "body div.k.z", True)
+    assert found[6][3:] == ("Brief.", "body div.k-.z", True)
     assert [found[n].text for n in range(7, 12)] == [LONG, LONG, "Other layout.", "", ""]
     assert not any(found[n].by_consensus for n in range(7, 12))
 

@@ -23,6 +23,8 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Tags that lay a page out and say nothing about what they hold.
+_LAYOUT_TAGS = {"div", "td"}
 # What marks page furniture: tags, roles, and words in classes and ids. Then what marks content.
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
 _FURNITURE_ROLES = set(
@@ -40,7 +42,7 @@ _DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-", "author-")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
-    rf"<(?:({_RAW})(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
+    rf"<(?:({_RAW})(?=[\s/>]){_ATTRIBUTES}>?(.*?)(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|!(?=--).*?(?:-->|\Z)"
     r"|[!?/][^>]*+>?)",
@@ -49,31 +51,40 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
-_DIGITS = re.compile(r"\d+")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d++(?!\S)")
+
+# A block's text counts for its container, and less for the two around that.
 _CREDIT_BY_DISTANCE = (1, 1 / 2, 1 / 3)
 _ARTICLE_BONUS, _CONTENT_BONUS = 3.5, 1.5
+_MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
+    """`box` is the element itself, or for an inline one the block-level element around it."""
+
     tag: str
     parent: "_Element | None" = None
     path: int = 0
     is_furniture: bool = False
     bonus: float = 1.0
-    has_blocks: bool = False
+    is_container: bool = False
+    chars: int = 0
+    link_chars: int = 0
+    links: int = 0
+    bare_children: int = 0
     box: "_Element" = field(init=False)
 
 
 class Outline:
     """A page's text blocks, and its elements under generalised paths.
 
-    A path lists the tags from the body down, each with its classes and id less their digits. Equal
-    paths share a number here, and all elements of a path count as one container.
+    A path lists the tags from the body down, each with its classes and id, but without numbers as
+    in `post-17`. A bare layout tag has its place among such siblings. Equal paths share a number.
     """
 
     def __init__(self, html: str):
-        root = _Element("body", has_blocks=True)
+        root = _Element("body", is_container=True)
         root.box = root
         self._elements = [root]
         self._open = [root]
@@ -82,41 +93,43 @@ class Outline:
         self._blocks: list[tuple[_Element, str, int]] = []
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._title = ""
         self._reached_story = False
         done = 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > done:
                 self._add_text(html[done : markup.start()])
             done = markup.end()
-            _, is_end, tag, attributes = markup.groups()
+            raw_tag, raw_text, is_end, tag, attributes = markup.groups()
             if tag and is_end:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
+            elif raw_tag and raw_tag.lower() == "title":
+                self._title = self._title or " ".join(unescape(raw_text).split())
         self._add_text(html[done:])
         self._end_block()
 
     def best_path(self) -> str | None:
-        """The path whose containers hold the most running text closely, if there is any text."""
-        scores: dict[int, float] = defaultdict(float)
+        """The path of the container that holds the most running text closely, if any has some."""
+        scores: dict[_Element, float] = defaultdict(float)
         for box, text, link_chars in self._blocks_below(0):
-            container = box if box.has_blocks or box.bonus > 1 else box.parent.box
+            container = box if box.is_container else box.parent.box
             for credit in _CREDIT_BY_DISTANCE:
-                scores[container.path] += max(len(text) - link_chars, 0) * credit * container.bonus
+                scores[container] += (len(text) - link_chars) * credit * container.bonus
                 if container.parent is None:
                     break
                 container = container.parent.box
-        path = max(scores, key=scores.get, default=0)
-        if not scores[path]:
+        if not any(scores.values()):
             return None
-        steps, parents = [], list(self._paths)
+        path, steps, parents = max(scores, key=scores.get).path, [], list(self._paths)
         while path:
             path, step = parents[path - 1]
             steps.append(step)
         return " ".join(["body", *reversed(steps)])
 
     def text_at(self, path: str) -> str | None:
-        """The blocks under a path, less any furniture inside; None if the page lacks the path."""
+        """The blocks of all elements of a path, less any furniture; None if the page lacks it."""
         number = 0
         for step in path.split(" ")[1:]:
             if (number := self._paths.get((number, step))) is None:
@@ -126,10 +139,8 @@ class Outline:
     def _blocks_below(self, path: int) -> Iterator[tuple[_Element, str, int]]:
         inside = set()
         for element in self._elements:
-            if element.path == path and element.box is element:
-                if not element.is_furniture:
-                    inside.add(element)
-            elif element.parent in inside and not element.is_furniture:
+            on_path = element.path == path and element.box is element
+            if (on_path or element.parent in inside) and not element.is_furniture:
                 inside.add(element)
         return (block for block in self._blocks if block[0] in inside)
 
@@ -139,6 +150,7 @@ class Outline:
         if tag in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             if tag == "br":
                 self._add_text(" ")
+                self._open[-1].box.is_container |= self._open[-1].box.tag in _LAYOUT_TAGS
             elif tag == "hr":
                 self._end_block()
             return
@@ -152,13 +164,20 @@ class Outline:
         step, is_furniture, bonus = _describe(tag, attributes)
         element = _Element(tag, parent, parent.path, is_furniture, bonus)
         if is_box:
-            element.box, parent.box.has_blocks = element, True
+            element.box, parent.box.is_container = element, True
+            element.is_container = bonus > 1 or (tag in _LAYOUT_TAGS and step != tag)
+            if step in _LAYOUT_TAGS:
+                parent.box.bare_children += 1
+                step = f"{step}:{parent.box.bare_children}"
             element.path = self._paths.setdefault((parent.path, step), len(self._paths) + 1)
         else:
             element.box = parent.box
             element.is_furniture |= parent.is_furniture and parent is not parent.box
         if tag == "main" or (tag == "h1" and self._open_tags["article"]):
             self._clear_wrappers()
+        if tag == "h1" and parent.tag == "header" and self._open_tags["article"]:
+            # The header that opens an article holds its headline.
+            parent.is_furniture = parent.parent.chars > 0
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -178,9 +197,22 @@ class Outline:
                 self._end_block()
             closed = self._open.pop()
             self._open_tags[closed.tag] -= 1
+            closed.parent.chars += closed.chars
+            closed.parent.link_chars += closed.link_chars
+            closed.parent.links += closed.links + (closed.tag == "a")
+            if closed.links >= _MENU_LINKS and closed.link_chars > _MENU_LINK_SHARE * closed.chars:
+                self._mark_menu(closed)
             if closed.tag == tag:
                 return
 
+    @staticmethod
+    def _mark_menu(element: _Element) -> None:
+        """Its links are taken off the parent's account, which a short story could not outweigh."""
+        if element.tag != "p" and element.bonus == 1:
+            element.is_furniture = True
+            element.parent.chars -= element.chars
+            element.parent.link_chars -= element.link_chars
+
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
         if element.box is element or not element.is_furniture:
@@ -188,10 +220,15 @@ class Outline:
             self._link_chars += len(text) if self._open_tags["a"] else 0
 
     def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self._blocks.append((self._open[-1].box, text, self._link_chars))
-            self._pieces, self._link_chars = [], 0
+        if text := " ".join("".join(self._pieces).split()):
+            box, link_chars = self._open[-1].box, min(self._link_chars, len(text))
+            self._blocks.append((box, text, link_chars))
+            box.chars += len(text)
+            box.link_chars += link_chars
+            # What holds the headline that the page is titled after is its article.
+            if box.tag == "h1" and self._title.startswith(text) and box.parent.parent:
+                box.parent.bonus = _ARTICLE_BONUS
+        self._pieces, self._link_chars = [], 0
 
 
 def _describe(tag: str, attribute_text: str) -> tuple[str, bool, float]:
@@ -201,8 +238,10 @@ def _describe(tag: str, attribute_text: str) -> tuple[str, bool, float]:
         return tag, tag in _FURNITURE_TAGS, bonus
     pairs = _ATTRIBUTE.findall(attribute_text)
     attributes = {name.lower(): "".join(value) for name, *value in pairs}
-    classes = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    classes = _CAMEL_HUMP.sub("-", _DIGITS.sub("", classes)).lower()
+    # The id of a heading or a paragraph is a link target, named after what the text is about.
+    own_id = "" if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") else attributes.get("id", "")
+    classes = f"{attributes.get('class', '')} {own_id}"
+    classes = _CAMEL_HUMP.sub("-", _SERIAL_NUMBER.sub("", classes)).lower()
     names = {name for name in classes.split() if not name.startswith(_DESCRIPTIVE)}
     words = {word for name in names for word in re.split("[-_]", name)}
     is_furniture = (
