@@ -3,9 +3,11 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.llm import queries
 from wardlens.session import local_frame
 
 # Names that the operators use for their own working columns.
@@ -56,6 +58,13 @@ def by_id(rows: DataFrame) -> dict:
     return {row[0]: row for row in collected}
 
 
+def stated_rows(name: str, data_dir: str, table: str) -> dict:
+    """The rows of a query's SQL statement by their first column."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return {row[0]: row for row in connection.sql(queries.statement(name)).fetchall()}
+
+
 def least_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     groups = {number: {number} for number in ids}
     for a, b in links:

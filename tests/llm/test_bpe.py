@@ -56,7 +56,8 @@ def test_texts_come_back_exactly(spark, vocabulary, corpus):
 
 def test_damaged_sequences_decode_as_in_the_library(spark, vocabulary, library):
     cut = library.encode("a😀").ids[:-1]
-    rows = local_frame(spark, enumerate([cut, [64, 10**6, None, -1], [], None]), "n int, ids array<int>")
+    sequences = [cut, [64, 10**6, None, -1], [], None]
+    rows = local_frame(spark, enumerate(sequences), "n int, ids array<int>")
     found = by_id(bpe.decode(rows, vocabulary, "ids"))
     assert [found[n].decoded for n in range(4)] == [library.decode(cut), "a", "", ""]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import WORKING_NAMES, by_id, prose, with_clashing_columns
+from tests.test_retries import dying_once
 from wardlens.llm import (
     bpe,
     character_models,
@@ -78,6 +79,13 @@ def test_odd_rows_and_clashing_columns_give_a_row_each(spark, made):
         assert all(row[name] == "mine" for name in [*WORKING_NAMES, "a.b"] if name in row)
 
 
+@pytest.mark.parametrize("made", ["sampled", "labels", "n_links", "fingerprint", "kept_text"])
+def test_tasks_that_die_and_are_run_again_change_nothing(spark, sample_dir, made):
+    docs = queries.read_table(spark, sample_dir).repartition(2, "doc_id")
+    docs = docs.withColumn("embedding", F.expr("array(sin(doc_id), cos(n_chars), tan(n_chars))"))
+    assert by_id(OPERATORS[made](dying_once(docs))) == by_id(OPERATORS[made](docs))
+
+
 @pytest.mark.parametrize("job", BUILT_IN_ONLY)
 def test_built_in_jobs_run_no_python_on_executors(spark, sample_dir, monkeypatch, capsys, job):
     write = DataFrameWriter.parquet

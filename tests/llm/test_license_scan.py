@@ -74,7 +74,7 @@ def test_an_edited_and_wrapped_notice_is_found_at_any_place(spark):
 
 
 def test_phrases_need_whole_words_of_one_text(spark):
-    texts = ["submit license", "mit licenseé", "the mit", "license", "MIT_License; mit\n-- LICENSE"]
+    texts = ["submit license", "mit licenseé", "the mit", "license", "MIT_License mit\n# LICENSE"]
     rows = keyed_documents(spark, [*enumerate(texts), (4, texts[4]), (None, "apache license")])
     found = license_scan.scan(rows.coalesce(1).sortWithinPartitions("doc_id")).collect()
     places = [(row.doc_id, row.phrases) for row in found if row.phrases]

@@ -47,7 +47,7 @@ def test_decoding_and_the_partition_function_equal_enumeration(seed):
     model = ChainCrf(chance.normal(size=3), chance.normal(size=(2, 2)))
     features = chance.normal(size=(2, 7, 3))
     labellings = list(product([0, 1], repeat=7))
-    scores = np.array([[score(model, items, labels) for labels in labellings] for items in features])
+    scores = np.array([[score(model, row, labels) for labels in labellings] for row in features])
     found = model.viterbi(features.reshape(14, 3), np.array([0, 7, 7, 14]))
     assert found.tolist() == [label for best in scores.argmax(axis=1) for label in labellings[best]]
     assert model.expectations(features)[0] == pytest.approx(np.log(np.exp(scores).sum(1)).sum())
@@ -57,7 +57,7 @@ def test_fitting_recovers_the_model_that_made_the_labels():
     chance = np.random.default_rng(0)
     truth = ChainCrf(np.array([2.0, -1.0]), np.array([[0.7, -0.7], [-0.7, 0.7]]))
     features, labellings = chance.normal(size=(1500, 4, 2)), list(product([0, 1], repeat=4))
-    scores = np.array([[score(truth, items, labels) for labels in labellings] for items in features])
+    scores = np.array([[score(truth, row, labels) for labels in labellings] for row in features])
     labels = np.array(labellings, bool)[(scores + chance.gumbel(size=scores.shape)).argmax(axis=1)]
     found = ChainCrf(np.zeros(2), np.zeros((2, 2))).fitted(features, labels, stiffness=0.1)
     assert found.weights == pytest.approx(truth.weights, abs=0.15)
@@ -94,4 +94,5 @@ def test_lines_are_labelled_singly_and_their_share_decides(spark, trained):
 def test_labels_of_one_kind_leave_the_rules(spark):
     docs = documents(spark, ["\n".join([prose(n, 30)] * 5) for n in range(20)])
     labels = [(n, 0) for n in range(19)] + [(19, None), (None, 1), (99, 1)]
-    assert quality.train(docs, local_frame(spark, labels, "doc_id long, quality int")) is quality.RULES
+    labels = local_frame(spark, labels, "doc_id long, quality int")
+    assert quality.train(docs, labels) is quality.RULES

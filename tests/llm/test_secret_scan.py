@@ -15,7 +15,11 @@ from wardlens.llm import character_models, queries, secret_scan
 from wardlens.session import local_frame
 
 ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FORMS = [("assign", ASSIGNED, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+FORMS = [
+    ("assign", ASSIGNED, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 IDENTIFIERS = """
 ConcurrentModificationException getElementsByClassName MAXIMUM_RETRY_ATTEMPTS_ALLOWED
 internationalization_settings usr/local/share/applications convolutional-neural-network-2019

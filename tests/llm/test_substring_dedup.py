@@ -18,7 +18,8 @@ from wardlens.llm.suffix_array import suffix_array
 
 def brute_force(texts: dict, length: int) -> dict[int, tuple[bytes, list[tuple[int, int]]]]:
     data = {number: (text or "").encode() for number, text in texts.items()}
-    seen = Counter(hash(d[i : i + length]) for d in data.values() for i in range(len(d) - length + 1))
+    windows = (d[i : i + length] for d in data.values() for i in range(len(d) - length + 1))
+    seen = Counter(map(hash, windows))
     expected = {}
     for number, content in data.items():
         gone = bytearray(len(content))

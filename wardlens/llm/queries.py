@@ -4,6 +4,8 @@
 are compact reports with one row per input row; the operators themselves return the texts and spans.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """The result of a query stated again in DuckDB's SQL, for the few that SQL can express."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text()
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> ChainCrf:
     """The line model, fitted to the labelled documents."""
     return quality.train(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
