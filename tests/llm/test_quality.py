@@ -91,7 +91,8 @@ def test_lines_are_labelled_singly_and_their_share_decides(spark, trained):
     assert (found[1].line_is_content, found[1].kept) == ([True] + [False] * 4, False)
 
 
-def test_labels_of_one_kind_leave_the_rules(spark):
+def test_no_labels_or_those_of_one_kind_leave_the_rules(spark, tmp_path):
+    assert queries.quality_model(spark, str(tmp_path)) is quality.RULES
     docs = documents(spark, ["\n".join([prose(n, 30)] * 5) for n in range(20)])
     labels = [(n, 0) for n in range(19)] + [(19, None), (None, 1), (99, 1)]
     labels = local_frame(spark, labels, "doc_id long, quality int")

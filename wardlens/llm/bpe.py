@@ -40,7 +40,7 @@ def encode(
     token's string in a text becomes its id. They are an array, or if `packed` little-endian
     unsigned 32-bit integers in a binary value, as training shards store them. Null and empty texts
     have no tokens. Rows are independent, so repeated rows, null ids and empty tables pass through.
-    A text above 4 MB is encoded alone, in about forty times its size of memory.
+    A very long text is encoded whole, in about fifteen times its size of memory.
     """
     result_type = "binary" if packed else "array<int>"
     encode_texts = partial(_encode_texts, vocabulary=vocabulary, packed=packed)

@@ -57,8 +57,8 @@ def assess(
     - `kept`: not `base_failed`, and a content share of `min_content_share` or more.
 
     A null or empty text has no words, a share of 0, and is not kept. Rows are independent, so
-    repeated rows, null ids and empty tables pass through. A text above 1 MB is measured alone, in
-    about thirty times its size of memory.
+    repeated rows, null ids and empty tables pass through. A very long text is measured whole, in
+    about forty times its size of memory.
     """
     fields = {name: "bigint" for name in _COUNTS}
     fields |= {"line_is_content": "array<boolean>", "content_share": "double"}

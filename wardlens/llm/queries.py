@@ -25,6 +25,7 @@ from wardlens.llm import (
 )
 from wardlens.llm.crf import ChainCrf
 from wardlens.llm.vocabulary import load_vocabulary
+from wardlens.sources.filesystem import FileSystem
 
 # The training mix: exponents that temper each margin's natural shares, and the tokens to keep.
 MIX_TARGETS = {"topic": 0.9, "lang": 0.7, "source": 0.5}
@@ -41,7 +42,9 @@ def statement(name: str) -> str:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> ChainCrf:
-    """The line model, fitted to the labelled documents."""
+    """The line model, fitted to the labelled documents; without a `labels` table, the rules."""
+    if not FileSystem(spark, data_dir).exists(f"{data_dir}/labels.parquet"):
+        return quality.RULES
     return quality.train(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
 
 
