@@ -66,7 +66,7 @@ BRONZE = {
 }
 
 
-class Lakehouse:
+class SmallLake:
     """Silver and gold locations over a bronze folder."""
 
     def __init__(self, spark, folder: Path, bronze_location: str | None = None):
@@ -74,7 +74,7 @@ class Lakehouse:
         self.bronze = BronzeLayer(spark, bronze_location or write_tables(folder / "bronze", BRONZE))
         self.silver, self.gold = (Layer(spark, str(folder / name)) for name in ("silver", "gold"))
 
-    def build(self, resume: bool = False) -> "Lakehouse":
+    def build(self, resume: bool = False) -> "SmallLake":
         bronze, silver, gold = (layer.location for layer in (self.bronze, self.silver, self.gold))
         self.silver_run = layers.build_silver(self.spark, bronze, silver, resume=resume)
         self.gold_run = layers.build_gold(self.spark, silver, gold, resume=resume)
@@ -85,8 +85,8 @@ class Lakehouse:
 
 
 @pytest.fixture(scope="module")
-def built(spark, tmp_path_factory) -> Lakehouse:
-    return Lakehouse(spark, tmp_path_factory.mktemp("lakehouse")).build()
+def built(spark, tmp_path_factory) -> SmallLake:
+    return SmallLake(spark, tmp_path_factory.mktemp("lakehouse")).build()
 
 
 def test_silver_keeps_the_first_row_of_a_key_with_all_its_columns(built):
@@ -148,7 +148,7 @@ def test_a_failed_table_is_reported_and_stops_only_what_needs_it(spark, tmp_path
     pq.write_table(bronze_table(HOSPITALS, BRONZE[HOSPITALS]), folder / "bronze_hospitals.parquet")
     without_scores = bronze_table(SPENDING, BRONZE[SPENDING]).drop_columns("score")
     pq.write_table(without_scores, folder / "bronze_spending.parquet")
-    house = Lakehouse(spark, tmp_path, str(folder)).build()
+    house = SmallLake(spark, tmp_path, str(folder)).build()
 
     assert isinstance(house.silver_run.errors[SPENDING.silver_table], MissingColumnError)
     assert isinstance(house.silver_run.errors[SURVEYS.silver_table], MissingTableError)
@@ -159,7 +159,7 @@ def test_a_failed_table_is_reported_and_stops_only_what_needs_it(spark, tmp_path
 
 
 def test_gold_on_a_failed_silver_step_is_marked_stale_and_fails_the_command(spark, tmp_path):
-    house = Lakehouse(spark, tmp_path).build()
+    house = SmallLake(spark, tmp_path).build()
     without_scores = bronze_table(SPENDING, BRONZE[SPENDING]).drop_columns("score")
     pq.write_table(without_scores, tmp_path / "bronze" / "bronze_spending.parquet")
     bronze, silver, gold = (f"--{name}={tmp_path / name}" for name in ("bronze", "silver", "gold"))
@@ -177,7 +177,7 @@ def test_gold_on_a_failed_silver_step_is_marked_stale_and_fails_the_command(spar
 def test_the_merge_command_gives_the_tables_of_a_rebuild(spark, tmp_path, built):
     late = {"ingested_at": NOON + timedelta(days=1)}
     earlier = {dataset: rows[:1] for dataset, rows in BRONZE.items()}
-    house = Lakehouse(spark, tmp_path, write_tables(tmp_path / "bronze", earlier)).build()
+    house = SmallLake(spark, tmp_path, write_tables(tmp_path / "bronze", earlier)).build()
     write_tables(
         tmp_path / "bronze",
         {dataset: [rows[0], *(row | late for row in rows[1:])] for dataset, rows in BRONZE.items()},
@@ -190,7 +190,7 @@ def test_the_merge_command_gives_the_tables_of_a_rebuild(spark, tmp_path, built)
 
 @pytest.mark.parametrize("resume", [False, True])
 def test_a_rerun_over_changed_bronze_leaves_no_stale_rows(spark, tmp_path, resume):
-    house = Lakehouse(spark, tmp_path).build()
+    house = SmallLake(spark, tmp_path).build()
     write_tables(tmp_path / "bronze", {HOSPITALS: [listing("9", JANUARY, "3")]})
     house.build(resume)
     assert_same_rows(house.rows(datasets.FACT_RATINGS).select("hospital_id"), [("000009",)])
@@ -199,7 +199,7 @@ def test_a_rerun_over_changed_bronze_leaves_no_stale_rows(spark, tmp_path, resum
 
 
 def test_resuming_rebuilds_only_an_unfinished_table_and_what_stands_on_it(spark, tmp_path, built):
-    house = Lakehouse(spark, tmp_path).build()
+    house = SmallLake(spark, tmp_path).build()
     finished = [house.silver.location, house.gold.table(datasets.FACT_RATINGS).path]
     before = list(map(stored_files, finished))
     (tmp_path / "gold" / datasets.FACT_QUALITY / RECORD_FILE).unlink()
@@ -214,8 +214,8 @@ def test_resuming_rebuilds_only_an_unfinished_table_and_what_stands_on_it(spark,
 
 
 @pytest.fixture(scope="module")
-def sample(spark, tmp_path_factory, sample_dir) -> Lakehouse:
-    return Lakehouse(spark, tmp_path_factory.mktemp("sample"), sample_dir).build()
+def sample(spark, tmp_path_factory, sample_dir) -> SmallLake:
+    return SmallLake(spark, tmp_path_factory.mktemp("sample"), sample_dir).build()
 
 
 def test_fact_files_are_ordered_by_hospital(sample):
