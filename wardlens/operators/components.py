@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.skew import with_group_minimum
+from wardlens.operators.skew import join_salted
 from wardlens.session import ship_with_tasks
-from wardlens.sources.scratch import intermediates, materialize
+from wardlens.sources.scratch import Store, intermediates, materialize
 
 ship_with_tasks(__name__)
 
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> Da
                 forest = store(combined.mapInArrow(contract, forest.schema))
             if _is_flat(forest):
                 return materialize(forest, "components")
-            forest = _hang_on_least_neighbour(forest)
+            forest = _hang_on_least_neighbour(forest, store)
 
 
 def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -57,11 +57,14 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
-def _hang_on_least_neighbour(forest: DataFrame) -> DataFrame:
+def _hang_on_least_neighbour(forest: DataFrame, store: Store) -> DataFrame:
     """The large-star step: move every node's greater neighbours to its least neighbour."""
     both_ways = forest.selectExpr("stack(2, node, parent, parent, node) AS (centre, neighbour)")
+    lowest = both_ways.groupBy("centre").agg(
+        F.min("neighbour").alias("lowest"), F.count("*").alias("count")
+    )
     return (
-        with_group_minimum(both_ways, ["centre"], "neighbour", "lowest")
+        join_salted(both_ways, lowest, ["centre"], "neighbour", store=store)
         .where("neighbour > centre")
         .selectExpr("neighbour AS node", "least(centre, lowest) AS parent")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import join_matching_nulls
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import Store, materialize
 
 SALTS = 1024
 # The session setting that limits the measured size of a broadcast summary, and its default.
@@ -37,10 +37,18 @@ def join_summary(
 
 
 def join_salted(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    store: Store | None = None,
 ) -> DataFrame:
-    """Like `join_summary`, for a summary that grows with the rows and so is never broadcast."""
-    summary = materialize(summary, "summary")
+    """Like `join_summary`, for a summary that grows with the rows and so is never broadcast.
+
+    With a `store`, the summary lasts only as long as that does.
+    """
+    summary = store(summary) if store else materialize(summary, "summary")
     covered = summary.agg(F.sum("count")).first()[0]
     return _join_on_salts(rows, summary, covered or 1, keys, spread_by, how)
 
