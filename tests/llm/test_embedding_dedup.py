@@ -3,10 +3,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import by_id, least_reachable
+from tests.llm.corpora import by_id, least_reachable, stated_rows
 from wardlens.llm import embedding_dedup, grid_join, queries
 from wardlens.session import local_frame
 
@@ -25,14 +26,19 @@ def on_a_circle(count: int) -> np.ndarray:
     return np.column_stack([np.cos(angles), np.sin(angles)])
 
 
-def test_the_report_equals_all_pairs(spark, sample_dir):
-    table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
-    expected = all_pairs(np.array(table["embedding"].to_pylist()), 0.9)
-    assert by_id(queries.embedding_groups(spark, sample_dir)) == expected
+def test_the_report_equals_all_pairs(spark, sample_dir, tmp_path):
+    sample = np.array(pq.read_table(f"{sample_dir}/embeddings.parquet")["embedding"].to_pylist())
+    blends = sample[:80] + np.linspace(0, 0.8, 80)[:, None] * sample[-80:]
+    vectors = np.vstack([sample, blends]).astype(np.float32)
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    expected = all_pairs(vectors.astype(float), 0.9)
+    assert stated_rows("embedding_groups", str(tmp_path), "embeddings") == expected
+    assert by_id(queries.embedding_groups(spark, str(tmp_path))) == expected
 
 
 @pytest.mark.parametrize(
-    "width, min_cosine, block_rows", [(32, 0.9, 2048), (32, 0.9, 300), (3, 0.995, 16)]
+    "width, min_cosine, block_rows", [(32, 0.9, 600), (32, 0.9, None), (3, 0.995, 16)]
 )
 def test_clusters_and_copies_equal_all_pairs(spark, as_on_a_cluster, width, min_cosine, block_rows):
     chance = np.random.default_rng(width)

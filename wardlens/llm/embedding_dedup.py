@@ -9,6 +9,7 @@ How much is skipped depends on the data. Vectors that spread evenly over many di
 block provably distant, and the work is then quadratic, as for any exact method.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -25,6 +26,8 @@ from wardlens.operators.skew import join_salted
 from wardlens.sources.scratch import Store, intermediates, materialize
 
 _FAN_OUT = 32
+# A task holds two blocks of at most this many numbers each.
+_BLOCK_NUMBERS = 2**22
 
 
 def near_duplicates(
@@ -33,7 +36,7 @@ def near_duplicates(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     grid_axes: int = 12,
-    block_rows: int = 2048,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """One row per row of `vectors`: its id, `n_links`, `component_id` and `kept`.
 
@@ -44,7 +47,8 @@ def near_duplicates(
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     nor do vectors of unequal length. A row without an id carries links and is never kept. An empty
     table gives an empty one; other columns are ignored. `grid_axes` and `block_rows` affect the
-    speed and the memory of a task, not the result.
+    speed and the memory of a task, not the result. A vector travels once for each block near its
+    own, so by default blocks are as large as leaves work for all tasks and fits their memory.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
@@ -60,9 +64,11 @@ def near_duplicates(
                 F.min("id").alias("first_id"), F.count("*").alias("count")
             )
         )
-        ordered = store(_in_grid_order(distinct, min_cosine, grid_axes, block_rows))
-        blocks = store(_blocks(ordered))
-        found = store(_join_blocks(blocks, _near_blocks(blocks, min_cosine, store), min_cosine))
+        axes = _principal_axes(distinct.select("vector"), grid_axes)
+        block_rows = block_rows or _block_rows(distinct, len(axes))
+        ordered = store(_in_grid_order(distinct, axes, min_cosine, block_rows))
+        pairs = _near_blocks(ordered, axes.shape[1], min_cosine, store)
+        found = store(_join_blocks(ordered, pairs, min_cosine))
         nodes = ordered.select("node", "digest", "first_id", "count").join(
             found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
         )
@@ -83,11 +89,16 @@ def _usable(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda x: x != 0), vector)
 
 
+def _block_rows(distinct: DataFrame, width: int) -> int:
+    blocks = 2 * math.isqrt(frames.task_count(distinct))
+    return max(1, min(math.ceil(distinct.count() / blocks), _BLOCK_NUMBERS // width))
+
+
 def _in_grid_order(
-    distinct: DataFrame, min_cosine: float, grid_axes: int, block_rows: int
+    distinct: DataFrame, axes: np.ndarray, min_cosine: float, block_rows: int
 ) -> DataFrame:
-    """Add each vector's `coordinates` on the axes, its `block` of the order and a `node` number."""
-    project = partial(_project, axes=_principal_axes(distinct.select("vector"), grid_axes))
+    """Add each vector's `coordinates` on the axes, its `rank` and `block`, and a `node` number."""
+    project = partial(_project, axes=axes)
     cells = F.transform("coordinates", lambda x: F.floor(x / grid_join.epsilon(min_cosine)))
     placed = (
         distinct.withColumn("coordinates", batches.sliced_udf(project, "array<double>")("vector"))
@@ -150,34 +161,24 @@ def _project(vectors: pa.Array, axes: np.ndarray) -> pa.Array:
     return batches.list_array(coordinates.ravel(), owners, len(vectors))
 
 
-def _blocks(ordered: DataFrame) -> DataFrame:
-    """One row per block, with its `members` in order and the corners of its bounding box."""
-    member = F.struct("rank", "node", "count", "vector", "coordinates")
-    blocks = ordered.groupBy("width", "block").agg(
-        F.sort_array(F.collect_list(member)).alias("members")
-    )
-    points = F.col("members.coordinates")
-    return blocks.withColumns({"low": _fold(points, F.least), "high": _fold(points, F.greatest)})
-
-
-def _fold(points: Column, pick) -> Column:
-    """Combine arrays of equal length, place by place."""
-    return F.aggregate(points, points[0], lambda a, b: F.zip_with(a, b, lambda x, y: pick(x, y)))
+def _near_blocks(ordered: DataFrame, axes: int, min_cosine: float, store: Store) -> DataFrame:
+    """The pairs of blocks `a <= b` that may hold a link, found from wide intervals down."""
 
+    def boxes_around(parts: DataFrame, stretch: str, low: str, high: str) -> DataFrame:
+        corners = (
+            F.array(*(end(F.col(column)[axis]) for axis in range(axes))).alias(name)
+            for end, column, name in ((F.min, low, "low"), (F.max, high, "high"))
+        )
+        return store(parts.groupBy("width", F.expr(stretch).alias("stretch")).agg(*corners))
 
-def _near_blocks(blocks: DataFrame, min_cosine: float, store: Store) -> DataFrame:
-    """The pairs of blocks `a <= b` that may hold a link, found from wide intervals down."""
-    levels = [blocks.selectExpr("width", "block AS stretch", "low", "high")]
-    last_block = blocks.agg(F.max("block")).first()[0] or 0
+    levels = [boxes_around(ordered, "block", "coordinates", "coordinates")]
+    last_block = levels[0].agg(F.max("stretch")).first()[0] or 0
     while last_block >= _FAN_OUT ** len(levels):
-        wider = levels[-1].groupBy("width", F.expr(f"stretch DIV {_FAN_OUT} AS stretch"))
-        low, high = F.collect_list("low"), F.collect_list("high")
-        box = _fold(low, F.least).alias("low"), _fold(high, F.greatest).alias("high")
-        levels.append(store(wider.agg(*box)))
+        levels.append(boxes_around(levels[-1], f"stretch DIV {_FAN_OUT}", "low", "high"))
 
     gap = "greatest(a_low[i] - b_high[i], b_low[i] - a_high[i], 0D)"
     squared_gap = f"aggregate(sequence(0, size(a_low) - 1), 0D, (sum, i) -> sum + pow({gap}, 2))"
-    pairs = blocks.selectExpr("width", "0L AS a", "0L AS b").distinct()
+    pairs = levels[-1].selectExpr("width", "0L AS a", "0L AS b").distinct()
     for boxes in reversed(levels):
         for side in "ab":
             parts = F.expr(f"sequence({side} * {_FAN_OUT}, ({side} + 1) * {_FAN_OUT} - 1)")
@@ -188,13 +189,14 @@ def _near_blocks(blocks: DataFrame, min_cosine: float, store: Store) -> DataFram
     return store(pairs)
 
 
-def _join_blocks(blocks: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
+def _join_blocks(ordered: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
     """Per pair of blocks, the `links` of each linked `node` and its `parent` in a forest."""
     needs = pairs.select("*", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    sent = needs.join(blocks.select("width", "block", "members").hint("merge"), ["width", "block"])
+    members = frames.spread(ordered.drop("digest", "first_id"), "width", "block")
+    sent = members.hint("merge").join(needs, ["width", "block"])
 
     def join_pair(pair: pa.Table) -> pa.Table:
-        return _links_of_pair(pair, min_cosine)
+        return _links_of_pair(pair.sort_by("rank").combine_chunks().to_batches()[0], min_cosine)
 
     return (
         frames.spread(sent, "width", "a", "b")
@@ -203,21 +205,21 @@ def _join_blocks(blocks: DataFrame, pairs: DataFrame, min_cosine: float) -> Data
     )
 
 
-def _links_of_pair(pair: pa.Table, min_cosine: float) -> pa.Table:
-    lists = pair["members"].combine_chunks()
-    members = lists.flatten()
-    units = _units(members.field("vector"), pair["width"][0].as_py())
-    coordinates = members.field("coordinates").flatten().to_numpy().reshape(len(units), -1)
+def _links_of_pair(members: pa.RecordBatch, min_cosine: float) -> pa.Table:
+    block, copies, node = (members[name].to_numpy() for name in ("block", "count", "node"))
+    units = _units(members["vector"], members["width"][0].as_py())
+    coordinates = members["coordinates"].flatten().to_numpy().reshape(len(units), -1)
     coordinates = np.asfortranarray(coordinates)
-    split = len(lists[0])
-    left = grid_join.Interval(0, units[:split], coordinates[:split])
+    split = int(np.searchsorted(block, block[-1]))
     right = grid_join.Interval(split, units[split:], coordinates[split:])
+    left = grid_join.Interval(0, units[:split], coordinates[:split]) if split else right
 
-    copies, node = members.field("count").to_numpy(), members.field("node").to_numpy()
     links, root = np.zeros(len(units), np.int64), np.arange(len(units))
-    for i, j in grid_join.links(left, right if len(lists) == 2 else left, min_cosine):
-        np.add.at(links, i, copies[j])
-        np.add.at(links, j, copies[i])
-        root = unite(root, i, j)
+    for rows, columns, near in grid_join.links(left, right, min_cosine):
+        links[rows] += near @ copies[columns]
+        links[columns] += copies[rows] @ near
+        # In a large group of near copies, nearly all links join what is connected already.
+        i, j = np.nonzero(near & (root[rows, None] != root[columns]))
+        root = unite(root, rows.start + i, columns.start + j)
     linked = links > 0
     return pa.table({"node": node[linked], "links": links[linked], "parent": node[root[linked]]})

@@ -53,9 +53,13 @@ def _row_fields(packed: DataFrame) -> list[str]:
     return packed.schema["row"].dataType.fieldNames()
 
 
+def task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows by key to all shuffle partitions, for work that far outweighs the rows' size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def with_component_id(nodes: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
@@ -68,4 +72,4 @@ def with_component_id(nodes: DataFrame, edges: DataFrame, store: Store) -> DataF
     least = rooted.groupBy("component").agg(
         F.min("first_id").alias("component_id"), F.count("*").alias("count")
     )
-    return join_salted(rooted, least, ["component"], "node")
+    return join_salted(rooted, least, ["component"], "node", store=store)

@@ -20,6 +20,9 @@ class Interval(NamedTuple):
     units: np.ndarray
     coordinates: np.ndarray
 
+    def ranks(self) -> slice:
+        return slice(self.first, self.first + len(self.units))
+
     def halves(self) -> tuple["Interval", "Interval"]:
         middle = len(self.units) // 2
         return (
@@ -41,15 +44,19 @@ def epsilon(min_cosine: float) -> float:
 
 def links(
     left: Interval, right: Interval, min_cosine: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ranks of the linked pairs, each once, of two disjoint intervals or of one with itself."""
+) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """The links of two disjoint intervals, or of one with itself, each once.
+
+    They come in tiles: two ranges of ranks, and a matrix that is true where their vectors link.
+    """
     if left.squared_gap(right) > epsilon(min_cosine) ** 2:
         return
     if max(len(left.units), len(right.units)) <= _LEAF_ROWS:
         near = left.units @ right.units.T >= min_cosine
+        if left.first == right.first:
+            near = np.triu(near, 1)
         if near.any():
-            i, j = np.nonzero(np.triu(near, 1) if left.first == right.first else near)
-            yield left.first + i, right.first + j
+            yield left.ranks(), right.ranks(), near
         return
     if left.first == right.first:
         low, high = left.halves()
