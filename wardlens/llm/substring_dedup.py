@@ -76,13 +76,14 @@ def _shared_excerpts(texts: DataFrame, windows: Windows, store: Store) -> DataFr
     cut_type = f"array<struct<{_PLACE_FIELDS}, crowd: bigint, bytes: binary>>"
     cut = batches.sliced_udf(windows.cut, cut_type)
     with intermediates(texts.sparkSession, "anchors") as store_places:
-        places = _with_shared_anchor(store_places(texts.select("doc", F.inline(locate("text")))))
+        places = store_places(texts.select("doc", F.inline(locate("text"))))
+        places = _with_shared_anchor(places, store_places)
         wanted = places.groupBy("doc").agg(F.collect_set(F.struct(*_PLACE, "crowd")).alias("at"))
         excerpts = F.inline(cut("text", F.sort_array("at")))
         return store(texts.join(wanted, "doc").select("doc", excerpts))
 
 
-def _with_shared_anchor(excerpts: DataFrame) -> DataFrame:
+def _with_shared_anchor(excerpts: DataFrame, store: Store) -> DataFrame:
     """Drop excerpts that are alone with their anchor, and add the `crowd` that shares it."""
     shared = (
         excerpts.groupBy("key")
@@ -90,7 +91,7 @@ def _with_shared_anchor(excerpts: DataFrame) -> DataFrame:
         .where("count > 1 OR most_copies > 1")
         .selectExpr("key", "count", "count AS crowd")
     )
-    return join_salted(excerpts, shared, ["key"], "doc, start")
+    return join_salted(excerpts, shared, ["key"], "doc, start", store=store)
 
 
 def _repeated_spans(
@@ -111,13 +112,13 @@ def _repeated_spans(
         )
         copied = variants.where("count > 1").drop("speaker")
         spans.append(
-            join_salted(crowded, copied, ["bytes"], "doc, start").selectExpr(
+            join_salted(crowded, copied, ["bytes"], "doc, start", store=store).selectExpr(
                 "doc", "start", f"start + copies * windows + {windows.length - 1} AS end"
             )
         )
         width = -(-width // _SPLIT_WAYS)
         parts = _split(variants.select("speaker.*", "bytes"), windows.length, width)
-        excerpts = store(_with_shared_anchor(parts))
+        excerpts = store(_with_shared_anchor(parts, store))
 
     def sort_suffixes(sorted_excerpts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in batches.whole_groups(sorted_excerpts, "key", _EXCERPTS_AT_ONCE):
