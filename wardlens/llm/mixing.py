@@ -3,11 +3,14 @@
 Documents are summed up into cells, one for each combination of categories. Iterative proportional
 fitting then scales the cells' sampling probabilities to one margin after the other until they
 settle, and each document is drawn with the probability of its cell. Only built-in functions are
-used, and the fitting works on the cells alone.
+used. The fitting works on the cells alone, so a hot source weighs no more than any other: a task
+holds the cells of one category, or one row for each category of a margin.
 """
 
 import json
 import logging
+import re
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +37,8 @@ TOPIC_WORDS = {
 }
 GENERAL_TOPIC = "general"
 
+# The JVM looks single characters up in a table, but tries ranges one by one.
+_WORD = f"[^{re.escape(string.whitespace + string.punctuation)}]+"
 _SWEEPS_PER_JOB = 3
 # A probability is its cell's weight, but at most 1. This weight marks a cell that is taken whole.
 _TAKE_ALL = 1e9
@@ -43,9 +48,11 @@ def profile(text: Column, topics: Mapping[str, Sequence[str]] = TOPIC_WORDS) ->
     """For texts that come without them, a struct of `n_tokens` and `topic`.
 
     Tokens are the words between white space and punctuation. The topic is the one with the most
-    distinct keywords in the text, the first listed on a tie, and `general` if there is none.
+    distinct keywords in the text, written in small letters, in capitals or capitalised. It is the
+    first listed on a tie, and `general` if there is none.
     """
-    keywords = F.lit([word for words in topics.values() for word in words])
+    keywords = [word for words in topics.values() for word in words]
+    spellings = [spell(word) for word in keywords for spell in (str.lower, str.upper, str.title)]
 
     def topic(found: Column) -> Column:
         hits = [F.size(F.array_intersect(found, F.lit(list(words)))) for words in topics.values()]
@@ -54,11 +61,11 @@ def profile(text: Column, topics: Mapping[str, Sequence[str]] = TOPIC_WORDS) ->
         return F.element_at(F.lit([GENERAL_TOPIC, *topics]), best)
 
     def describe(words: Column) -> Column:
-        label = frames.let(F.array_intersect(words, keywords), topic)
-        return F.struct(F.size(words).cast("long").alias("n_tokens"), label.alias("topic"))
+        found = F.transform(F.array_intersect(words, F.lit(spellings)), lambda word: F.lower(word))
+        count, label = F.size(words).cast("long"), frames.let(found, topic)
+        return F.struct(count.alias("n_tokens"), label.alias("topic"))
 
-    lower = F.lower(F.coalesce(text, F.lit("")))
-    return frames.let(F.regexp_extract_all(lower, F.lit(r"[^\s!-/:-@\[-`{-~]+"), 0), describe)
+    return frames.let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0), describe)
 
 
 def mix(
