@@ -6,6 +6,7 @@ other bits, which loses no link. Inside a task the fingerprints are stored as 64
 one word operation advances the distances from a fingerprint to 64 others.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import repeat
@@ -20,7 +21,6 @@ from wardlens.llm import batches, frames
 from wardlens.operators.components import unite
 from wardlens.operators.dedupe import first_per_key
 from wardlens.operators.skew import join_salted
-from wardlens.session import local_frame
 from wardlens.sources.scratch import Store, intermediates, materialize
 
 _SEED = 42
@@ -36,7 +36,8 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     Words are split at ASCII white space, with A-Z in lower case. Each shingle, repeats included,
     votes with its XXH64, and a bit is set by more than half of the votes. A shorter text is one
-    shingle. A null text or one without words has the fingerprint 0.
+    shingle. A null text or one without words has the fingerprint 0. A very long text is read whole,
+    in about thirty times its size of memory.
     """
     compute = partial(_fingerprints, shingle_words=shingle_words)
     return batches.sliced_udf(compute, "bigint")(text.cast("binary"))
@@ -113,16 +114,16 @@ def _buckets(nodes: DataFrame, radius: int, max_bucket: int, store: Store) -> Da
     """Put each fingerprint into buckets of bounded size, so that any two near ones share one."""
     crowded, masks, settled = nodes.selectExpr("node", "0L AS mask", "0L AS bucket"), [0], []
     while masks:
-        bands = [(mask, wider) for mask in masks for wider in _wider_masks(mask, radius + 1)]
-        bands = local_frame(nodes.sparkSession, bands, "mask bigint, wider bigint")
-        members = crowded.join(F.broadcast(bands), "mask").selectExpr(
+        banding = json.dumps({mask: _wider_masks(mask, radius + 1) for mask in masks})
+        wider = F.from_json(F.lit(banding), "map<string, array<bigint>>")[F.expr("string(mask)")]
+        members = crowded.withColumn("wider", F.explode(wider)).selectExpr(
             "node", "wider AS mask", "xxhash64(bucket, wider, node & wider) AS bucket"
         )
         full = store(members.groupBy("mask", "bucket").count().where(f"count > {max_bucket}"))
         masks = [row.mask for row in full.select("mask").distinct().collect()]
         if masks:
             marks = full.withColumn("is_full", F.lit(True))
-            members = store(join_salted(members, marks, ["mask", "bucket"], "node", "left"))
+            members = store(join_salted(members, marks, ["mask", "bucket"], "node", "left", store))
             crowded, members = members.where("is_full"), members.where("is_full IS NULL")
         settled.append(members.select("bucket", "node"))
     return reduce(DataFrame.union, settled)
