@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm import bpe, frames, line_dedup, quality, queries, simhash
+from wardlens.llm.batches import keep_batches_small
 from wardlens.llm.vocabulary import load_vocabulary
 from wardlens.sources.scratch import intermediates, materialize
 
@@ -17,6 +18,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The line model is fitted to the labelled documents in `sf_dir`.
     """
+    keep_batches_small(spark)
     return quality.drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
@@ -29,6 +31,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the least id, of each group of copies and near copies."""
+    keep_batches_small(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -39,15 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, and whether they decode to its text. Null has no tokens."""
-    vocabulary = load_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        "bigint(size(token_ids)) AS n_tokens",
-        "decoded = coalesce(text, '') AS round_trips",
-    )
+    keep_batches_small(spark)
+    tokens = ("token_ids", "bigint(size(token_ids)) AS n_tokens", "round_trips")
+    encoded = bpe.encode_checked(docs, load_vocabulary())
+    return encoded.selectExpr("doc_id", "lang", "source", *tokens)
 
 
 STAGES = [

@@ -7,10 +7,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITESPACE = b" \t\n\v\f\r"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Send Python 4 MB at a time, unless the session has a limit of its own.
+
+    By default a batch of texts takes up to 64 MB, in several copies. Results do not depend on it.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def sliced_udf(

@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm import batches, frames
@@ -45,8 +45,7 @@ def encode(
     result_type = "binary" if packed else "array<int>"
     encode_texts = partial(_encode_texts, vocabulary=vocabulary, packed=packed)
     ids = batches.sliced_udf(encode_texts, result_type, _BYTES_AT_ONCE)
-    text = F.make_valid_utf8(frames.named(text_column)).cast("binary")
-    return docs.withColumn(result_column, ids(text))
+    return docs.withColumn(result_column, ids(_valid_utf8(text_column)))
 
 
 def decode(
@@ -64,6 +63,27 @@ def decode(
     return rows.withColumn(result_column, spell(frames.named(ids_column)))
 
 
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """Like `encode`, but beside `token_ids` add `round_trips`: whether they decode to the text.
+
+    Decoding in the same step spares each task a second Python worker and the ids a second transfer.
+    """
+
+    def encode_and_compare(texts: pa.Array) -> pa.Array:
+        ids = _encode_texts(texts, vocabulary, packed=False)
+        decoded = _decode_ids(ids, vocabulary.token_bytes).cast(texts.type)
+        return batches.struct_array(token_ids=ids, round_trips=pc.equal(decoded, texts))
+
+    result_type = "struct<token_ids: array<int>, round_trips: boolean>"
+    checked = batches.sliced_udf(encode_and_compare, result_type, _BYTES_AT_ONCE)
+    results = {name: F.col("found")[name] for name in ("token_ids", "round_trips")}
+    return frames.unpack(frames.pack(docs, found=checked(_valid_utf8(text_column))), results)
+
+
+def _valid_utf8(text_column: str) -> Column:
+    return F.make_valid_utf8(frames.text_or_empty(text_column)).cast("binary")
+
+
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary, packed: bool) -> pa.Array:
     data, offsets = batches.flat_bytes(texts)
     borders = np.append(_piece_starts(data, offsets, vocabulary), len(data))
