@@ -67,6 +67,7 @@ def encode_checked(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "
     """Like `encode`, but beside `token_ids` add `round_trips`: whether they decode to the text.
 
     Decoding in the same step spares each task a second Python worker and the ids a second transfer.
+    It also indexes less text at a time than `encode`, which trades some speed for memory.
     """
 
     def encode_and_compare(texts: pa.Array) -> pa.Array:
@@ -75,7 +76,7 @@ def encode_checked(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "
         return batches.struct_array(token_ids=ids, round_trips=pc.equal(decoded, texts))
 
     result_type = "struct<token_ids: array<int>, round_trips: boolean>"
-    checked = batches.sliced_udf(encode_and_compare, result_type, _BYTES_AT_ONCE)
+    checked = batches.sliced_udf(encode_and_compare, result_type)
     results = {name: F.col("found")[name] for name in ("token_ids", "round_trips")}
     return frames.unpack(frames.pack(docs, found=checked(_valid_utf8(text_column))), results)
 
