@@ -5,8 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.comparison import plan_of
 from tests.llm.corpora import by_id, documents
 from wardlens.llm import mixing, queries
 from wardlens.session import local_frame
@@ -73,6 +75,23 @@ def test_the_draw_does_not_depend_on_partitions(docs, mixed):
     assert {row.doc_id for row in again} == {row.doc_id for row in mixed if row.sampled}
 
 
+@pytest.mark.parametrize("cells_per_task, shuffles", [(18, False), (4, True)])
+def test_sweeps_shuffle_only_cells_that_fill_several_tasks(
+    docs, mixed, as_on_a_cluster, monkeypatch, cells_per_task, shuffles
+):
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", cells_per_task)
+    assert by_id(mixing.mix(docs, TARGETS, keep_share=0.25)) == {row.doc_id: row for row in mixed}
+    sweeps = [plan for plan in plans if "AS before#" in plan]
+    assert {"Exchange" in plan for plan in sweeps} == {shuffles}
+
+
 def test_scarce_categories_are_taken_whole_and_unwanted_ones_left_out(spark):
     sizes = [("scarce", 10), ("a", 390), ("b", 400), ("unwanted", 200), ("void", None), ("a", -5)]
     rows = [(None, source, "en", 0, tokens) for source, tokens in sizes]

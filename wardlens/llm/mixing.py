@@ -3,12 +3,13 @@
 Documents are summed up into cells, one for each combination of categories. Iterative proportional
 fitting then scales the cells' sampling probabilities to one margin after the other until they
 settle, and each document is drawn with the probability of its cell. Only built-in functions are
-used. The fitting works on the cells alone, so a hot source weighs no more than any other: a task
-holds the cells of one category, or one row for each category of a margin.
+used. The fitting works on the cells alone, so a hot source weighs no more than any other, and the
+number of its tasks follows the number of cells and not the size of the corpus.
 """
 
 import json
 import logging
+import math
 import re
 import string
 from collections.abc import Mapping, Sequence
@@ -40,6 +41,7 @@ GENERAL_TOPIC = "general"
 # The JVM looks single characters up in a table, but tries ranges one by one.
 _WORD = f"[^{re.escape(string.whitespace + string.punctuation)}]+"
 _SWEEPS_PER_JOB = 3
+_CELLS_PER_TASK = 100_000
 # A probability is its cell's weight, but at most 1. This weight marks a cell that is taken whole.
 _TAKE_ALL = 1e9
 
@@ -116,8 +118,13 @@ def calibrate(
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("give at least one target, and a keep_share above 0 and at most 1")
     with intermediates(cells.sparkSession, "raking") as store:
-        fitted = store(_with_goals(store(cells), targets, keep_share))
+        cells = store(cells)
+        count, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+        # Cells that lie in one partition pass all margins without a shuffle.
+        tasks = max(1, math.ceil(count / _CELLS_PER_TASK))
+        fitted = store(_with_goals(cells.coalesce(tasks), targets, keep_share, tokens or 0))
         for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
+            fitted = fitted.coalesce(tasks)
             for _ in range(_SWEEPS_PER_JOB):
                 fitted = _sweep(fitted, list(targets))
             fitted = store(fitted)
@@ -129,13 +136,15 @@ def calibrate(
         return materialize(fitted.select(*cells.columns, probability), "probabilities")
 
 
-def _with_goals(cells: DataFrame, targets: Mapping[str, Target], keep_share: float) -> DataFrame:
+def _with_goals(
+    cells: DataFrame, targets: Mapping[str, Target], keep_share: float, all_tokens: int
+) -> DataFrame:
     """Add the tokens wanted of each of a cell's categories, and the cell's first `weight`."""
     usable = F.col("tokens") > 0
     for key, target in targets.items():
         usable &= _target_weight(key, target) > 0
     cells = cells.withColumn("usable", usable)
-    budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    budget = keep_share * all_tokens
     result, taken_whole = cells, F.lit(False)
     for key, target in targets.items():
         margin = cells.where("usable").groupBy(key).agg(F.sum("tokens").alias("tokens"))
