@@ -2,12 +2,14 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.made_up import JANUARY, bronze_table, score
 from wardlens.datasets import SPENDING
 from wardlens.operators.skew import BROADCAST_LIMIT
 from wardlens.plans import silver
+from wardlens.sources.bronze import BronzeLayer
 
 HOSPITAL_COUNT = 5000
 REPEAT_COUNT = 50
@@ -55,3 +57,16 @@ def test_cleaning_keeps_the_first_rows_however_little_may_be_broadcast(configure
     cleaned = silver.clean_measures(spending, SPENDING)
     assert cleaned.columns == silver.typed_measures(spending, SPENDING).columns
     assert_same_rows(cleaned.select("hospital_id", "score"), expected)
+
+
+def test_bronze_is_read_in_small_tasks_however_few_cores_there_are(spark, configure, tmp_path):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    stored = spark.range(200_000).selectExpr("id AS source_row", "sha2(string(id), 512) AS note")
+    stored.repartition(12).write.parquet(f"{tmp_path}/{SPENDING.extract_name}.parquet")
+    rows = BronzeLayer(spark, str(tmp_path)).rows(SPENDING)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000
+    assert max(sizes) < 70_000
+    assert rows.sparkSession is spark
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
