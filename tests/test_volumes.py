@@ -8,7 +8,7 @@ from tests.comparison import assert_same_rows
 from tests.made_up import JANUARY, bronze_table, score
 from wardlens.datasets import SPENDING
 from wardlens.operators.skew import BROADCAST_LIMIT
-from wardlens.plans import silver
+from wardlens.plans import audits, silver
 from wardlens.sources.bronze import BronzeLayer
 
 HOSPITAL_COUNT = 5000
@@ -70,3 +70,17 @@ def test_bronze_is_read_in_small_tasks_however_few_cores_there_are(spark, config
     assert max(sizes) < 70_000
     assert rows.sparkSession is spark
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_rejecting_shuffles_few_rows_when_the_repeats_fit_no_broadcast(configure, spending):
+    configure({BROADCAST_LIMIT: "1000"})
+    rejected = audits.rejected_rows(spending, SPENDING)
+    assert rows_shuffled(rejected) < HOSPITAL_COUNT / 3
+    last = HOSPITAL_COUNT + REPEAT_COUNT
+    expected = [
+        *((HOSPITAL_COUNT + kept, "repeated_key", kept) for kept in range(1, REPEAT_COUNT + 1)),
+        (last + 2, "repeated_key", last + 1),
+        (last + 3, "null_measure_id", None),
+    ]
+    assert rejected.columns == [*spending.columns, "hospital_id", "kept_source_row", "reason"]
+    assert_same_rows(rejected.select("source_row", "reason", "kept_source_row"), expected)

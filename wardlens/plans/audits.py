@@ -10,7 +10,8 @@ from wardlens.functions.ratings import BETTER_THAN_NATION, WORSE_THAN_NATION
 from wardlens.functions.text import BLANK_ID, padded_id, strip
 from wardlens.operators.columns import union_by_name
 from wardlens.operators.dedupe import first_values
-from wardlens.operators.skew import join_summary
+from wardlens.operators.sieve import flag_repeats
+from wardlens.operators.skew import join_salted, join_summary
 from wardlens.operators.snapshots import latest_date
 from wardlens.plans.measures import MEASURE_KEY
 from wardlens.plans.silver import TYPE_WITHHELD, measure_key, newest_per_hospital, with_tidy_names
@@ -26,6 +27,7 @@ def rejected_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """The bronze rows that do not reach silver, whole, each with its `reason`.
 
     `hospital_id` is the cleaned id. For a repeated key, `kept_source_row` names the row that won.
+    Only rows that lack a measure or may have a repeated key are shuffled.
     """
     rows = bronze.withColumn("hospital_id", padded_id("facility_id"))
     if dataset == HOSPITALS:
@@ -34,10 +36,12 @@ def rejected_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:
             {"kept_source_row": nothing_kept, "reason": F.lit(TYPE_NOT_AVAILABLE)}
         )
     key, has_measure = measure_key(dataset), F.isnotnull(dataset.measure_column)
+    flagged = flag_repeats(rows, key, "_may_repeat")
+    doubtful = flagged.where(~has_measure | F.col("_may_repeat")).drop("_may_repeat")
     kept = F.min(F.when(has_measure, F.col("source_row"))).alias("kept_source_row")
-    repeated = rows.groupBy(key).agg(F.count("*").alias("count"), kept).where("count > 1")
+    repeated = doubtful.groupBy(key).agg(F.count("*").alias("count"), kept).where("count > 1")
     return (
-        join_summary(rows, repeated, key, spread_by="source_row", how="left")
+        join_salted(doubtful, repeated, key, spread_by="source_row", how="left")
         .where(~has_measure | (F.col("source_row") > F.col("kept_source_row")))
         .withColumn("reason", F.when(has_measure, REPEATED_KEY).otherwise(NULL_MEASURE_ID))
     )
