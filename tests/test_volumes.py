@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.made_up import JANUARY, bronze_table, score
 from wardlens.datasets import SPENDING
+from wardlens.operators.dedupe import top_per_key
 from wardlens.operators.skew import BROADCAST_LIMIT
-from wardlens.plans import audits, silver
+from wardlens.plans import audits, benchmarks, silver
 from wardlens.sources.bronze import BronzeLayer
 
 HOSPITAL_COUNT = 5000
@@ -46,6 +47,10 @@ def rows_shuffled(rows: DataFrame) -> int:
     return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles_of(rows))
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_cleaning_shuffles_little_more_than_the_repeated_rows(spending):
     assert 0 < rows_shuffled(silver.clean_measures(spending, SPENDING)) < HOSPITAL_COUNT / 10
 
@@ -65,7 +70,7 @@ def test_bronze_is_read_in_small_tasks_however_few_cores_there_are(spark, config
     stored = spark.range(200_000).selectExpr("id AS source_row", "sha2(string(id), 512) AS note")
     stored.repartition(12).write.parquet(f"{tmp_path}/{SPENDING.extract_name}.parquet")
     rows = BronzeLayer(spark, str(tmp_path)).rows(SPENDING)
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = task_sizes(rows)
     assert sum(sizes) == 200_000
     assert max(sizes) < 70_000
     assert rows.sparkSession is spark
@@ -84,3 +89,27 @@ def test_rejecting_shuffles_few_rows_when_the_repeats_fit_no_broadcast(configure
     ]
     assert rejected.columns == [*spending.columns, "hospital_id", "kept_source_row", "reason"]
     assert_same_rows(rejected.select("source_row", "reason", "kept_source_row"), expected)
+
+
+def test_standings_are_sorted_in_small_tasks_even_on_one_core(spark, configure, monkeypatch):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    before, sizes = spark.conf.getAll, []
+
+    def measured(rows: DataFrame, *others) -> DataFrame:
+        sizes.extend(task_sizes(rows))
+        return top_per_key(rows, *others)
+
+    monkeypatch.setattr(benchmarks, "top_per_key", measured)
+    measures = spark.range(200_000, numPartitions=12).selectExpr(
+        "'spending' AS domain",
+        "sha2(string(id), 512) AS hospital_id",
+        "'M' AS measure_id",
+        f"'{JANUARY}' AS snapshot_date",
+        "double(id % 2) AS score",
+    )
+    placed = benchmarks.strengths_and_weaknesses(measures, F.lit(True))
+    assert sum(sizes) == 200_000
+    assert max(sizes) < 70_000
+    expected = [("weakness", 0.25, 100_000), ("strength", 0.75, 100_000)]
+    assert_same_rows(placed.groupBy("side", "standing").count(), expected)
+    assert spark.conf.getAll == before

@@ -24,7 +24,7 @@ from wardlens.operators.ordering import quantiles, value_counts, with_running_co
 from wardlens.operators.skew import join_summary
 from wardlens.plans.measures import MEASURE, MEASURE_KEY, MEASURE_SNAPSHOT
 from wardlens.plans.regional import with_state
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize_in_small_tasks
 
 # The subjects of a hospital's profile, and the column that holds each one's standard score.
 PROFILE_SUBJECTS = {
@@ -57,7 +57,7 @@ def national_benchmarks(measures: DataFrame) -> DataFrame:
 
 def outliers(measures: DataFrame, reach: float = 3.0, min_scores: int = 10) -> DataFrame:
     """Scores more than `reach` interquartile ranges outside their measure's quartiles."""
-    scores = materialize(_scored(measures), "scores")
+    scores = materialize_in_small_tasks(_scored(measures), "scores")
     spread = reach * (F.col("p75") - F.col("p25"))
     fences = (
         national_benchmarks(scores)
@@ -81,7 +81,7 @@ def outliers(measures: DataFrame, reach: float = 3.0, min_scores: int = 10) -> D
 
 def peer_ranks(measures: DataFrame, dimension: DataFrame) -> DataFrame:
     """Place each score among all hospitals and among those of its state, lowest first."""
-    scores = materialize(with_state(_scored(measures), dimension), "scores")
+    scores = materialize_in_small_tasks(with_state(_scored(measures), dimension), "scores")
     standing = ["score", *MEASURE_SNAPSHOT, "state"]
     counts = scores.groupBy(standing).count()
     places = with_running_count(counts, MEASURE_SNAPSHOT, "score", "count", "state").selectExpr(
@@ -115,7 +115,7 @@ def strengths_and_weaknesses(measures: DataFrame, direction: Column, count: int
     # Adding zero turns a negated zero back into the plain one.
     merit = F.when(direction, F.col("score")).when(~direction, -F.col("score")) + 0.0
     directed = _scored(measures).withColumn("merit", merit).where("merit IS NOT NULL")
-    scores = materialize(directed, "scores")
+    scores = materialize_in_small_tasks(directed, "scores")
     level = [*MEASURE_SNAPSHOT, "merit"]
     standings = value_counts(scores, MEASURE_SNAPSHOT, "merit").selectExpr(
         *level, "count", "(below + count / 2) / total AS standing", "total AS peer_count"
@@ -123,9 +123,10 @@ def strengths_and_weaknesses(measures: DataFrame, direction: Column, count: int
     placed = join_summary(scores, standings.where("standing != 0.5"), level, "hospital_id")
     sided = placed.withColumn("side", F.expr("if(standing > 0.5, 'strength', 'weakness')"))
     outermost_first = [F.expr("if(standing > 0.5, -standing, standing)"), *MEASURE]
-    return top_per_key(sided, [*HOSPITAL_SNAPSHOT, "side"], outermost_first, count, "place").select(
-        *HOSPITAL_SNAPSHOT, "side", "place", *MEASURE, "score", "standing", "peer_count"
-    )
+    chosen = top_per_key(sided, [*HOSPITAL_SNAPSHOT, "side"], outermost_first, count, "place")
+    shown = [*HOSPITAL_SNAPSHOT, "side", "place", *MEASURE, "score", "standing", "peer_count"]
+    # Computed here, the join and the sorts run in small tasks whatever the caller's settings are.
+    return materialize_in_small_tasks(chosen.select(shown), "places")
 
 
 def top_movers(measures: DataFrame, count: int = 10) -> DataFrame:
@@ -165,7 +166,7 @@ def correlations(measures: DataFrame, min_observations: int = 30) -> DataFrame:
 
 def with_scale(measures: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add the `mean` and `spread` of each group's values, leaving out groups that do not vary."""
-    rows = materialize(measures, "values")
+    rows = materialize_in_small_tasks(measures, "values")
     scales = (
         rows.groupBy(*group)
         .agg(
