@@ -108,6 +108,42 @@ def test_a_subject_waits_for_no_other_and_an_earlier_row_displaces_a_later(spark
     assert_same_rows(feed.run().select(shown), [(2.0, 1, 1.0)])
 
 
+def test_a_hospitals_reports_are_kept_together_so_that_the_fact_shuffles_only_its_totals(
+    spark, tmp_path, as_on_a_cluster
+):
+    feed = Feed(spark, tmp_path, live.QUALITY)
+    for dataset in (SPENDING, INFECTIONS, SPENDING):
+        feed.deliver(dataset, [score(str(n % 20), APRIL, f"M{n // 20}", "1") for n in range(200)])
+        feed.run()
+    kept = spark.read.parquet(f"{feed.target.location}/{live.QUALITY.name}_inputs")
+    in_files = kept.groupBy("hospital_id", "_metadata.file_path").count()
+    assert_same_rows(in_files.select("count"), [(20,)] * 20)
+
+
+def test_the_quality_stream_keeps_the_first_of_hot_null_and_odd_keys(spark, tmp_path):
+    feed = Feed(spark, tmp_path, live.QUALITY)
+    shown = ["hospital_id", "snapshot_date", "infections_avg_score", "infections_measure_count"]
+    feed.deliver(INFECTIONS, [])
+    assert feed.run().isEmpty()
+    odd = [
+        score(None, APRIL, "A", "1"),
+        score("2", APRIL, None, "1"),
+        score(" ", APRIL, "", None),
+        score("", APRIL, "", "1"),
+        score("3", APRIL, "A", "1", source_row=None),
+        score("3", APRIL, "B", "1", source_row=None),
+        score("3", APRIL, "B", "5"),
+    ]
+    feed.deliver(INFECTIONS, [*odd, *[score("1", APRIL, "A", "9")] * 10_000])
+    undated = bronze_table(INFECTIONS, [score("4", APRIL, "A", value) for value in "67"])
+    undated = undated.drop_columns("snapshot_date").append_column("snapshot_date", [["", None]])
+    feed.deliver(INFECTIONS, undated)
+    others = [("000000", APRIL, None, 1), ("000003", APRIL, 5.0, 2), ("000004", None, 6.0, 1)]
+    assert_same_rows(feed.run().select(shown), [("000001", APRIL, 9.0, 1), *others])
+    feed.deliver(INFECTIONS, [score("1", APRIL, "AB"[n % 2], str(n)) for n in range(10_000)])
+    assert_same_rows(feed.run().select(shown), [("000001", APRIL, 0.5, 2), *others])
+
+
 def test_deliveries_are_loaded_once_across_a_crash_and_broken_ones_are_logged(spark, tmp_path):
     arrivals, checkpoint = tmp_path / "arrivals", tmp_path / "checkpoint"
     arrivals.mkdir()

@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
-from tests.made_up import JANUARY, bronze_table, score
+from tests.comparison import assert_same_rows, plan_of
+from tests.made_up import APRIL, JANUARY, bronze_table, score, stored_files
 from wardlens.datasets import SPENDING
-from wardlens.operators.dedupe import top_per_key
-from wardlens.operators.skew import BROADCAST_LIMIT
-from wardlens.plans import audits, benchmarks, silver
+from wardlens.operators.dedupe import first_values, top_per_key
+from wardlens.operators.skew import BROADCAST_LIMIT, thin_hot_keys
+from wardlens.plans import audits, benchmarks, layers, silver
 from wardlens.sources.bronze import BronzeLayer
+from wardlens.sources.scratch import materialize
+from wardlens.sources.tables import Layout
 
 HOSPITAL_COUNT = 5000
 REPEAT_COUNT = 50
@@ -77,6 +79,16 @@ def test_bronze_is_read_in_small_tasks_however_few_cores_there_are(spark, config
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
+def test_only_hot_keys_are_thinned_and_the_other_rows_are_not_shuffled(spark):
+    rows = spark.range(41_000, numPartitions=4).selectExpr(
+        "id", "CASE WHEN id < 1000 THEN id % 500 WHEN id % 2 = 0 THEN -1 END AS key"
+    )
+    sizes = materialize(rows.groupBy("key").count(), "sizes")
+    thinned = thin_hot_keys(rows, sizes, ["key"], lambda hot: first_values(hot, ["key"], "id"))
+    assert rows_shuffled(thinned) == 2 * 4
+    assert_same_rows(thinned, [*((n, n % 500) for n in range(1000)), (1000, -1), (1001, None)])
+
+
 def test_rejecting_shuffles_few_rows_when_the_repeats_fit_no_broadcast(configure, spending):
     configure({BROADCAST_LIMIT: "1000"})
     rejected = audits.rejected_rows(spending, SPENDING)

Shuffle the quality stream's reports once per batch

Symptom: stream_quality_metrics wrote and read 573 MB of shuffle for 0.04 GB of input.
Evidence: A batch shuffled its rows by measure to condense them, again with the held rows, and again to choose first reports. That scattered each hospital, so the summary moved most of them a fourth time. It took 1,907 CPU seconds a GB and up to 176 MB in a task.
Fix: New and held rows meet in one shuffle by hospital and snapshot, without the columns that the fact never uses. They are stored together, so the summary shuffles only totals, and only keys that several files report are chosen again. Hot hospitals are still condensed first; at most 1,024 of their keys are broadcast.
Effect: at 1 GB of input CPU 1648 -> 1135 s, shuffle 8.08 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 1.65 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 738 -> 117 MB; at 6 GB of input CPU 8025 -> 4874 s, shuffle 52.34 -> 12.68 GB, spill 9.28 -> 0.00 GB, read 16.03 -> 11.59 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 1577 -> 436 MB; with hot keys, at 1 GB of input CPU 1583 -> 1125 s, shuffle 7.48 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 1.93 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 738 -> 117 MB.

@@ -18,6 +18,8 @@ SALTS = 1024
 BROADCAST_LIMIT = "spark.wardlens.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
+# A key with fewer rows holds up no task, whatever its share of them.
+_LEAST_HOT_ROWS = 10_000
 
 
 def join_summary(
@@ -84,6 +86,22 @@ def left_join_many(
     )
 
 
+def thin_hot_keys(
+    rows: DataFrame, sizes: DataFrame, keys: Sequence[str], thin: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `thin` to the rows of the largest keys, and leave all others where they are.
+
+    `sizes` has the `count` of each key; nulls match. At most `SALTS` keys are chosen, which bounds
+    the broadcast and leaves no large key with more than that fraction of the rows.
+    """
+    large = sizes.where(F.col("count") >= _LEAST_HOT_ROWS)
+    if not large.count():
+        return rows
+    hot_keys = F.broadcast(large.orderBy(F.desc("count"), *keys).limit(SALTS).select(*keys))
+    hot, others = (join_matching_nulls(rows, hot_keys, keys, how) for how in ("semi", "anti"))
+    return others.unionByName(thin(hot))
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], spread_by: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key; null where the key holds a null."""
     return _with_group_value(rows, keys, spread_by, name, F.count("*"), F.sum)

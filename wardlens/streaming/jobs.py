@@ -13,11 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardlens.datasets import Dataset
+from wardlens.datasets import HOSPITAL_SNAPSHOT, Dataset
+from wardlens.operators.skew import thin_hot_keys
 from wardlens.operators.snapshots import snapshot_dates
 from wardlens.plans import ingest
 from wardlens.plans.layers import as_gold
-from wardlens.session import in_session, raise_first, run_all, session_with
+from wardlens.session import (
+    in_session,
+    raise_first,
+    run_all,
+    session_settings,
+    session_with,
+    small_tasks,
+)
 from wardlens.sources import landing
 from wardlens.sources.bronze import BronzeLayer
 from wardlens.sources.scratch import intermediates
@@ -69,6 +77,11 @@ class LiveTable:
     summarise: Step
     """From all inputs of some partitions to the table's rows."""
     layout: Layout
+    merge: Step | None = None
+    """Condenses new and held inputs together, in one shuffle by hospital and snapshot.
+
+    It suits inputs that rarely repeat. Only a batch's hot hospitals then pass `condense` first.
+    """
 
     def catch_up(
         self,
@@ -139,16 +152,29 @@ class LiveTable:
 
         swap, touched = Swap(target, table.swap_name), EVERYTHING
         with intermediates(target.spark, "batch") as store:
-            inputs = placed(self.condense(rows))
+            if self.merge:
+                # The rows of a load had to be picked out of bronze, which is not done twice.
+                rows = rows if replaced_files is None else store(rows)
+                arrived = store(placed(rows.groupBy(HOSPITAL_SNAPSHOT).count()))
+                inputs = placed(thin_hot_keys(rows, arrived, HOSPITAL_SNAPSHOT, self.condense))
+            else:
+                condensed = placed(self.condense(rows))
+                inputs = arrived = store(condensed) if batch_no else condensed
             if batch_no:
-                arrived, held = store(inputs), kept.read()
+                held = kept.read().select(inputs.columns)
                 touched = set(self.layout.partitions_of(arrived))
                 if replaced_files is not None:
                     touched.update(self.layout.partitions_of(_from_files(held, replaced_files)))
                     held = held.join(replaced_files, "origin", "left_anti")
-                held = held.where(self.layout.within(touched))
-                inputs = placed(self.condense(held.unionByName(arrived)))
-            folder = swap.stage(kept, inputs, touched, **notes)
+                inputs = held.where(self.layout.within(touched)).unionByName(inputs)
+            settings = {}
+            if self.merge:
+                # Rows that travel by hospital compress so well that a task would get too many.
+                inputs, settings = self.merge(inputs), small_tasks(target.spark)
+            elif batch_no:
+                inputs = placed(self.condense(inputs))
+            with session_settings(inputs.sparkSession, settings):
+                folder = swap.stage(kept, inputs, touched, **notes)
         inputs = target.spark.read.schema(inputs.schema).parquet(folder)
         swap.stage(table, placed(as_gold(self.summarise(inputs.drop("origin", "bucket")))), touched)
         swap.commit()

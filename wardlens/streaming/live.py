@@ -10,7 +10,7 @@ from wardlens import datasets
 from wardlens.datasets import HOSPITAL_SNAPSHOT, HOSPITALS, QUALITY_DATASETS, SURVEYS, Dataset
 from wardlens.functions.dates import utc_day
 from wardlens.operators.columns import union_by_name
-from wardlens.operators.dedupe import first_values
+from wardlens.operators.dedupe import first_per_key, first_values
 from wardlens.plans import gold, history, measures, reports, silver
 from wardlens.sources.tables import BY_SNAPSHOT, Layout
 from wardlens.streaming.jobs import Bronze, LiveTable, Step
@@ -43,6 +43,26 @@ def _rating_reports(bronze: Bronze) -> DataFrame:
     return history.rating_reports(silver.hospital_history(bronze[HOSPITALS]))
 
 
+def _merged_reports(inputs: DataFrame) -> DataFrame:
+    """The first report of each key and origin, `settled` if it is known to be the one that counts.
+
+    Both windows use the order in which the rows are stored, so one sort serves all three.
+    """
+    key = [*_BY_SNAPSHOT_AND_BUCKET.partition_by, "hospital_id", *measures.MEASURE]
+    # Once stored, an empty date is null.
+    dated = inputs.withColumn("snapshot_date", F.expr("nullif(snapshot_date, '')"))
+    together = dated.repartition(*HOSPITAL_SNAPSHOT)
+    firsts = first_per_key(together, [*key, "origin"], [F.asc_nulls_last("source_row")])
+    alone = F.count("*").over(Window.partitionBy(key)) == 1
+    return firsts.withColumn("settled", alone & F.isnotnull("source_row"))
+
+
+def _quality(inputs: DataFrame) -> DataFrame:
+    """A hospital's settled reports lie together, so they are summed up before any shuffle."""
+    chosen = measures.first_reports(inputs.where("NOT settled"))
+    return gold.quality_fact(inputs.where("settled").unionByName(chosen))
+
+
 def _loaded_rows(bronze: Bronze) -> DataFrame:
     return union_by_name(
         rows.select(
@@ -79,10 +99,11 @@ QUALITY = LiveTable(
     datasets.FACT_QUALITY,
     QUALITY_DATASETS,
     _figure_columns,
-    prepare=measures.reported,
+    prepare=lambda bronze: measures.reported(bronze).drop("case_count", "stars"),
     condense=_first_by(measures.MEASURE_KEY),
-    summarise=lambda inputs: gold.quality_fact(measures.first_reports(inputs)),
+    summarise=_quality,
     layout=_BY_SNAPSHOT_AND_BUCKET,
+    merge=_merged_reports,
 )
 SATISFACTION = LiveTable(
     datasets.FACT_SATISFACTION,
